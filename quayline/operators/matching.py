@@ -79,11 +79,13 @@ def best_matches_in_cells(
         join_per_key(probes, cuts, ["cell"])
         .withColumn("block", _one_of("blocks", [matcher.probe_key]))
         .withColumn("shard", _each_of("shards"))
+        .drop("blocks", "shards")
     )
     tiled_items = (
         join_per_key(items, cuts, ["cell"])
         .withColumn("shard", _one_of("shards", matcher.item_key))
         .withColumn("block", _each_of("blocks"))
+        .drop("blocks", "shards")
     )
     schema, tile = _result_schema(probes, items, matcher), ("cell", "block", "shard")
     nothing = to_arrow_schema(schema).empty_table()
