@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from quayline.functions.core import ColumnOrName, as_column
 
@@ -22,12 +23,14 @@ def day_of_key(key: str) -> Column:
     return F.expr(f"CASE WHEN `{key}` BETWEEN 10000101 AND 99991231 AND month({day}) = {month} THEN {day} END")
 
 
-def key_of_day(day: ColumnOrName) -> Column:
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+def day_in(rows: DataFrame, column: str) -> Column:
+    """The day in a column that holds either date keys or dates."""
+    is_key = isinstance(rows.schema[column].dataType, IntegralType)
+    return day_of_key(column) if is_key else F.col(column).cast("date")
 
 
-def key_of_date(day: date) -> int:
-    return day.year * 10000 + day.month * 100 + day.day
+def key_of_day(day: ColumnOrName) -> Column:
+    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
 def week_start(moment: ColumnOrName) -> Column:

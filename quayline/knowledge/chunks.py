@@ -33,19 +33,12 @@ def with_embedding(rows: DataFrame, text: str) -> DataFrame:
     This needs no model or vocabulary and no shuffle. A text without words gets the zero vector.
     """
     # The vector size divides 256, so the digest's last byte decides its remainder.
-    buckets = F.transform(words(text), lambda word: F.conv(F.md5(word).substr(31, 2), 16, 10).cast("int") % VECTOR_SIZE)
-    counts = ", ".join(f"size(_buckets) - size(array_remove(_buckets, {bucket}))" for bucket in range(VECTOR_SIZE))
+    buckets = f"transform(_words, word -> int(conv(substr(md5(word), 31), 16, 10)) % {VECTOR_SIZE})"
+    counts = f"transform(sequence(0, {VECTOR_SIZE - 1}), i -> double(size(_buckets) - size(array_remove(_buckets, i))))"
+    scaled = "reduce(_counts, 0D, (sum, n) -> sum + n * n, sum -> transform(_counts, n -> n / sqrt(greatest(sum, 1))))"
     return (
-        rows.withColumn("_buckets", buckets)
-        .withColumn("_counts", F.expr(f"CAST(array({counts}) AS ARRAY<DOUBLE>)"))
-        .select(
-            *rows.columns,
-            F.size("_buckets").cast("bigint").alias("token_count"),
-            F.aggregate(
-                "_counts",
-                F.lit(0.0),
-                lambda squares, count: squares + count * count,
-                lambda squares: F.transform("_counts", lambda count: count / F.sqrt(F.greatest(squares, F.lit(1.0)))),
-            ).alias("embedding"),
-        )
+        rows.withColumn("_words", words(text))
+        .withColumn("_buckets", F.expr(buckets))
+        .withColumn("_counts", F.expr(counts))
+        .select(*rows.columns, F.size("_buckets").cast("bigint").alias("token_count"), F.expr(scaled).alias("embedding"))
     )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from quayline.functions.text import strip
 from quayline.knowledge.chunks import VECTOR_SIZE, with_embedding
 from quayline.knowledge.retrieval import HITS_PER_QUESTION
 from quayline.knowledge.scoring import dense_scores, vectors_of
@@ -27,9 +28,9 @@ from quayline.sources.workspace import materialize
 
 # Bounds the centroids, which every task gets a copy of, to 8 MB.
 MAX_CELLS = 16_384
-TRAINING_VECTORS_PER_CELL = 50
-TRAINING_ITERATIONS = 4
-PROBED_CELLS = 12
+TRAINING_VECTORS_PER_CELL = 40
+TRAINING_ITERATIONS = 3
+PROBED_CELLS = 8
 
 _SEED = 17
 _VECTORS_AT_ONCE = 512
@@ -59,7 +60,7 @@ class VectorIndex:
         """
         centroids = {int(cell): centroid for cell, centroid in self.vectors.note()["centroids"].items()}
         asked = questions.select(key, text, F.unhex(F.sha2(text, 256)).alias("wording"))
-        wordings = with_embedding(asked.select("wording", text).distinct(), text).where("token_count > 0")
+        wordings = with_embedding(asked.where(strip(text) != "").select("wording", text).distinct(), text)
         probes = _with_nearest_cells(wordings.select("wording", "embedding"), centroids, max(probed_cells, k))
         matcher = Matcher(dense_scores, ("similarity",), "wording", ("chunk_id",))
         hits = best_matches_in_cells(materialize(probes), self.vectors.read(), matcher, k)

@@ -47,7 +47,7 @@ def evaluate(
     are still read. A dimension that a fact does not have, such as the vendor of a shipment, leaves that fact's
     figures unsliced. Unknown names raise ``ValueError``.
     """
-    evaluation = _Evaluation(tables, metrics, TimeAxis(period, between), filters or {})
+    evaluation = _Evaluation(tables, metrics, TimeAxis(period, between and tuple(between)), filters or {})
     return evaluation.result(_known_dimensions(by), one_at_a_time=False)
 
 
@@ -63,7 +63,7 @@ def explore(
 
     Dimensions that slice the same figures share their scans of the facts.
     """
-    evaluation = _Evaluation(tables, metrics, TimeAxis(period, between), filters or {})
+    evaluation = _Evaluation(tables, metrics, TimeAxis(period, between and tuple(between)), filters or {})
     alike = defaultdict(list)
     for dimension in _known_dimensions(dimensions):
         alike[evaluation.sliced_by(dimension)].append(dimension)
@@ -105,7 +105,7 @@ class _Evaluation:
 
     def measure(self, measure: Measure, scope: Scope) -> Column:
         source = _Source(measure.fact, scope.ungrouped, scope.unfiltered.intersection(self._filters))
-        timeframe = scope.timeframe if measure.fact.date_key else CURRENT
+        timeframe = scope.timeframe if measure.fact.dated_by else CURRENT
         name = self._names.setdefault((source, measure), f"measure_{len(self._names)}")
         self._needs[source][timeframe][name] = measure
         figure = F.col(f"{name}_{timeframe.label}")
@@ -154,9 +154,13 @@ class _Evaluation:
         for source, by_timeframe in self._needs.items():
             grouped = tuple(filter(source.is_grouped_by, dimensions))
             filtered = tuple(filter(source.is_filtered_by, self._filters))
-            for timeframe, measures in by_timeframe.items():
-                scans[source.fact, grouped, filtered, self._axis_of(source.fact, timeframe)][timeframe] |= measures
-        for (fact, grouped, filtered, axis), needs in scans.items():
+            # Only the measures that are wanted over other timeframes pay for the detour through the calendar.
+            moved = {name for timeframe, named in by_timeframe.items() if timeframe != CURRENT for name in named}
+            for timeframe, named in by_timeframe.items():
+                axis = self._axis_of(source.fact, timeframe)
+                for name, measure in named.items():
+                    scans[source.fact, grouped, filtered, axis, name in moved][timeframe][name] = measure
+        for (fact, grouped, filtered, axis, _), needs in scans.items():
             measures = [measure for named in needs.values() for measure in named.values()]
             rows = self._rows(fact, grouped, one_at_a_time, filtered, measures)
             timeframes = list(dict.fromkeys([CURRENT, *needs]))
@@ -183,7 +187,7 @@ class _Evaluation:
         return rows
 
     def _axis_of(self, fact: Fact, timeframe: Timeframe) -> TimeAxis:
-        if not fact.date_key:
+        if not fact.dated_by:
             return TimeAxis()
         return self._axis if timeframe == CURRENT else self._bounded_axis
 

@@ -49,12 +49,12 @@ def summed(fact: Fact, value: str, where: str = "true", lookups: tuple[str, ...]
 
 
 def counted(fact: Fact, where: str = "true") -> Measure:
-    return Measure(fact, f"count_if({where})")
+    return Measure(fact, f"count(IF({where}, 1, NULL))")
 
 
 def distinct(fact: Fact, key: str, where: str = "true") -> Measure:
     """How many non-null values of ``key`` have at least one row that meets ``where``."""
-    return Distinct(fact, f"count_if({key} IS NOT NULL AND ({where}))", "count_if({0} > 0)", key)
+    return Distinct(fact, f"count(IF({where}, {key}, NULL))", "count(IF({0} > 0, 1, NULL))", key)
 
 
 def median(fact: Fact, value: str) -> Measure:

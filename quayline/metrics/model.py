@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.dates import day_of_key
+from quayline.functions.dates import day_in
 from quayline.metrics.vendor_months import vendor_months
 from quayline.operators.combine import look_up
 from quayline.sources.schemas import columns_of, is_flag
@@ -67,7 +67,7 @@ class Fact:
     """A table under one of its dates. The same table under another date key is another fact."""
 
     table: str
-    date_key: str | None
+    dated_by: str | None
     derive: Callable[[DataFrame], DataFrame] | None = None
     derived_keys: tuple[str, ...] = ()
 
@@ -80,8 +80,8 @@ class Fact:
         """The fact's rows with boolean flags, their ``day``, and those ``wanted`` columns that need a lookup."""
         rows = self.derive(tables[self.table]) if self.derive else tables[self.table]
         added = {name: F.expr(f"coalesce(CAST({name} AS INT) > 0, false)") for name in rows.columns if is_flag(name)}
-        if self.date_key:
-            added["day"] = day_of_key(self.date_key)
+        if self.dated_by:
+            added["day"] = day_in(rows, self.dated_by)
         missing = set(wanted).difference(rows.columns)
         rows = rows.withColumns(added)
         for lookup in LOOKUPS:
@@ -102,4 +102,4 @@ PURCHASES = Fact("fact_procurement", "po_date_key")
 PROMISES = Fact("fact_procurement", "promised_date_key")
 RETURNS = Fact("fact_returns", "return_date_key")
 PRODUCTS = Fact("dim_product", None)
-VENDOR_MONTHS = Fact("fact_orders", "date_key", vendor_months, ("vendor_key",))
+VENDOR_MONTHS = Fact("fact_orders", "month_end", vendor_months, ("vendor_key",))

@@ -6,7 +6,7 @@ WITH lines AS (
 )
 SELECT
     vendor_key,
-    strftime(last_day(day), '%Y%m%d')::INT AS date_key,
+    last_day(day) AS month_end,
     count(DISTINCT order_id) AS orders,
     coalesce(sum(quantity) FILTER (is_revenue > 0), 0)::BIGINT AS units,
     coalesce(sum(net_sales) FILTER (is_revenue > 0), 0) AS revenue,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.core import is_set, or_zero, ratio, total
-from quayline.functions.dates import day_of_key, key_of_day
+from quayline.functions.dates import day_of_key
 from quayline.functions.sales import profit, revenue
 
 # A lead-time spread of this many days counts as the full weight of that risk.
@@ -31,7 +31,7 @@ def sample_variance(count: Column, total_value: Column, total_square: Column) ->
 
 
 def vendor_months(orders: DataFrame) -> DataFrame:
-    """One row per vendor and month, under the month's last day as ``date_key``: volume, rates and risk.
+    """One row per vendor and ``month_end`` with the month's volume, rates and risk.
 
     Rates are shares of the vendor's orders that have at least one such line of that vendor.
     """
@@ -53,7 +53,7 @@ def vendor_months(orders: DataFrame) -> DataFrame:
     )
     spread = F.sqrt(sample_variance(F.sum("timed_lines"), F.sum("days"), F.sum("days_squared")))
     risk = vendor_risk(_order_share("is_late"), _order_share("is_defective"), spread, _order_share("is_canceled"))
-    return vendor_orders.groupBy("vendor_key", key_of_day("month_end").alias("date_key")).agg(
+    return vendor_orders.groupBy("vendor_key", "month_end").agg(
         F.count("order_id").alias("orders"),
         *(F.sum(name).alias(name) for name in ("units", "revenue", "profit")),
         ratio(F.sum("days"), F.sum("timed_lines")).alias("lead_time"),

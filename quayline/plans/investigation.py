@@ -13,8 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayline.decisions.attribution import with_warehouse_name
 from quayline.decisions.cards import bind_definitions
 from quayline.decisions.policy import recommend_action
+from quayline.functions.core import is_set, percent
 from quayline.functions.dates import day_of_key
 from quayline.functions.text import present_strings
 from quayline.graph.answers import answer_from_graph
@@ -23,7 +25,7 @@ from quayline.guard.rules import screen
 from quayline.knowledge.chunks import split_sections
 from quayline.knowledge.evaluation import ranked_lists
 from quayline.knowledge.retrieval import retrieve
-from quayline.kpis import finance, inventory, logistics, service
+from quayline.kpis import finance, inventory, logistics
 from quayline.kpis.views import kpi_view
 from quayline.operators.combine import stack, with_scalars
 from quayline.operators.concurrency import for_each, together
@@ -45,13 +47,13 @@ def _view(name: str) -> Callable[[Star], DataFrame]:
     return lambda tables: kpi_view(tables, name)
 
 
-def _latest_warehouse(tables: Star) -> DataFrame:
-    members = service.service_breakdowns(tables["fact_orders"], tables["dim_warehouse"], tables["dim_product"])
-    warehouses = members.where("dimension = 'warehouse'").select("member", "late_pct")
-    return warehouses.orderBy(F.desc("late_pct"), "member").limit(1)
+def _least_punctual_warehouse(tables: Star) -> DataFrame:
+    lines = with_warehouse_name(tables["fact_orders"], tables["dim_warehouse"])
+    rates = lines.groupBy("warehouse_name").agg(percent(is_set("is_late")).alias("late_pct"))
+    return rates.orderBy(F.desc("late_pct"), "warehouse_name").limit(1)
 
 
-def _latest_carrier(tables: Star) -> DataFrame:
+def _least_punctual_carrier(tables: Star) -> DataFrame:
     return logistics.carrier_service(tables["fact_shipments"]).orderBy(F.desc("late_pct"), "carrier_key").limit(1)
 
 
@@ -65,8 +67,8 @@ def _riskiest_product(tables: Star) -> DataFrame:
 
 EVIDENCE = {
     "otif": Evidence(_view("kpi_otif"), "{otif_pct:.1f}% of orders were OTIF and {perfect_order_pct:.1f}% perfect."),
-    "late_by_warehouse": Evidence(_latest_warehouse, "{member} is late most often, on {late_pct:.1f}% of lines."),
-    "late_by_carrier": Evidence(_latest_carrier, "Carrier {carrier_key} is late most often, at {late_pct:.1f}%."),
+    "late_by_warehouse": Evidence(_least_punctual_warehouse, "{warehouse_name} is late most often, at {late_pct:.1f}%."),
+    "late_by_carrier": Evidence(_least_punctual_carrier, "Carrier {carrier_key} is late most often, at {late_pct:.1f}%."),
     "logistics": Evidence(
         _view("kpi_logistics"),
         "{delay_rate_pct:.1f}% of shipments were late; freight cost ${freight_m:,.2f}M and {co2_tonnes:,.1f} t of CO2.",

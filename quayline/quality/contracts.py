@@ -9,10 +9,9 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from quayline.functions.core import row_count, total
-from quayline.functions.dates import day_of_key
+from quayline.functions.dates import day_in
 from quayline.operators.combine import stack
 from quayline.sources.literals import literal_frame
 from quayline.sources.reports import Record
@@ -146,7 +145,4 @@ def _flag_check(flag: str) -> str:
 
 
 def _event_day(rows: DataFrame, column: str) -> Column:
-    if column not in rows.columns:
-        return F.lit(None).cast("date")
-    is_key = isinstance(rows.schema[column].dataType, IntegralType)
-    return day_of_key(column) if is_key else F.col(column).cast("date")
+    return day_in(rows, column) if column in rows.columns else F.lit(None).cast("date")

@@ -1,8 +1,14 @@
-"""Column profiles. Each table is scanned once, with its cells turned into rows of column number and value."""
+"""Column profiles.
+
+Columns are profiled a few at a time. Parquet is columnar, so every cell is still read once, and narrow steps
+compile to fast code and run side by side even when a table has few files.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +20,29 @@ from quayline.sources.literals import literal_frame
 
 PROFILED_TABLES = ("fact_orders", "fact_shipments", "fact_inventory", "dim_customer", "dim_product")
 
+COLUMNS_PER_SCAN = 12
 # 2**14 sketch buckets give distinct counts within about 1%; the median's rank is off by at most 1/1000.
 SKETCH_BITS = 14
 MEDIAN_ACCURACY = 1000
 
-_COLUMN_LIST = "column_id int, table_name string, column_name string, data_type string, is_numeric boolean"
+_NESTED = (T.ArrayType, T.MapType, T.StructType)
+
+
+class _Column(NamedTuple):
+    column_id: int
+    table: str
+    name: str
+    kind: T.DataType
+
+    @property
+    def sql(self) -> str:
+        """The column's value, with a nested one as JSON text."""
+        quoted = "`{}`".format(self.name.replace("`", "``"))
+        return f"to_json({quoted})" if isinstance(self.kind, _NESTED) else quoted
+
+    @property
+    def is_numeric(self) -> bool:
+        return isinstance(self.kind, T.NumericType)
 
 
 def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -27,7 +51,11 @@ def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     Equal values are counted before the shuffle and then spread by value, so no column or hot value lands in one
     task.
     """
-    columns, cells = _cells(tables, _by_kind, "whole, fraction, text")
+    scans = list(_scans(tables))
+    cells = stack(
+        rows.selectExpr(f"stack({len(columns)}, {', '.join(map(_cell, columns))}) AS (column_id, whole, fraction, text)")
+        for rows, columns in scans
+    )
     occurrences, number = F.col("occurrences"), F.coalesce("fraction", F.col("whole").cast("double"))
     is_null = F.expr("whole IS NULL AND fraction IS NULL AND text IS NULL")
     figures = (
@@ -43,7 +71,7 @@ def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             ratio(F.sum(number * occurrences), F.sum(F.when(~is_null, occurrences))).alias("mean_value"),
         )
     )
-    return columns.join(figures, "column_id", "left").select(
+    return _with_names(figures, scans).select(
         "table_name",
         "column_name",
         "data_type",
@@ -57,61 +85,66 @@ def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def approximate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: exact row and null counts, with sketched distinct counts and medians. Only sketches shuffle."""
-    columns, cells = _cells(tables, _for_sketches, "fingerprint, number")
-    figures = cells.groupBy("column_id").agg(
-        row_count().alias("row_count"),
-        F.count_if(F.col("fingerprint").isNull()).alias("null_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("fingerprint", SKETCH_BITS)).alias("distinct_estimate"),
-        F.percentile_approx("number", 0.5, MEDIAN_ACCURACY).alias("median_estimate"),
+    scans = list(_scans(tables))
+    sketched = stack(rows.selectExpr(f"array({', '.join(map(_sketches, columns))}) AS found") for rows, columns in scans)
+    return _with_names(sketched.select(F.inline("found")), scans).select(
+        "table_name", "column_name", "row_count", "null_count", "distinct_estimate", "median_estimate"
     )
-    counts = (or_zero(name).alias(name) for name in ("row_count", "null_count", "distinct_estimate"))
-    return columns.join(figures, "column_id", "left").select("table_name", "column_name", *counts, "median_estimate")
 
 
-def _cells(
-    tables: Mapping[str, DataFrame], encode: Callable[[str, T.DataType], str], encoded_names: str
-) -> tuple[DataFrame, DataFrame]:
-    """A list of all columns, and one row per cell with its ``column_id`` and encoded value."""
-    listed, cells = [], []
+def _scans(tables: Mapping[str, DataFrame]) -> Iterator[tuple[DataFrame, list[_Column]]]:
+    ids = count()
     for table, rows in tables.items():
-        entries = []
-        for column in rows.schema:
-            quoted = "`{}`".format(column.name.replace("`", "``"))
-            entries.append(f"{len(listed)}, {encode(quoted, column.dataType)}")
-            listed.append(
-                {
-                    "column_id": len(listed),
-                    "table_name": table,
-                    "column_name": column.name,
-                    "data_type": column.dataType.simpleString(),
-                    "is_numeric": isinstance(column.dataType, T.NumericType),
-                }
-            )
-        cells.append(rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (column_id, {encoded_names})"))
-    return literal_frame(cells[0].sparkSession, listed, _COLUMN_LIST), stack(cells)
-
-
-def _by_kind(column: str, kind: T.DataType) -> str:
-    """SQL that keeps a value, without loss, as a whole number, a fraction or text."""
+        columns = [_Column(next(ids), table, column.name, column.dataType) for column in rows.schema]
+        scans = -(-len(columns) // COLUMNS_PER_SCAN)
+        yield from ((rows, columns[scan::scans]) for scan in range(scans))
+
+
+def _with_names(figures: DataFrame, scans: Sequence[tuple[DataFrame, list[_Column]]]) -> DataFrame:
+    """A row for every column, with its description and whatever figures there are for its ``column_id``."""
+    described = (
+        {
+            "column_id": column.column_id,
+            "table_name": column.table,
+            "column_name": column.name,
+            "data_type": column.kind.simpleString(),
+            "is_numeric": column.is_numeric,
+        }
+        for _, columns in scans
+        for column in columns
+    )
+    schema = "column_id int, table_name string, column_name string, data_type string, is_numeric boolean"
+    return literal_frame(figures.sparkSession, described, schema).join(figures, "column_id", "left")
+
+
+def _cell(column: _Column) -> str:
+    """SQL for the column's id and its value, kept without loss as a whole number, a fraction or text."""
     whole = fraction = text = "NULL"
-    if isinstance(kind, (T.IntegralType, T.BooleanType)):
-        whole = column
-    elif isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+    if isinstance(column.kind, (T.IntegralType, T.BooleanType)):
+        whole = column.sql
+    elif isinstance(column.kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         # On a single machine word this hash is one-to-one, and it involves no time zone.
-        whole = f"xxhash64({column})"
-    elif isinstance(kind, T.DecimalType):
-        fraction = text = column
-    elif isinstance(kind, T.FractionalType):
-        fraction = column
-    elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
-        text = f"to_json({column})"
+        whole = _fingerprint(column)
+    elif isinstance(column.kind, T.DecimalType):
+        fraction = text = column.sql
+    elif isinstance(column.kind, T.FractionalType):
+        fraction = column.sql
     else:
-        text = column
-    return f"CAST({whole} AS BIGINT), CAST({fraction} AS DOUBLE), CAST({text} AS STRING)"
+        text = column.sql
+    return f"{column.column_id}, CAST({whole} AS BIGINT), CAST({fraction} AS DOUBLE), CAST({text} AS STRING)"
+
+
+def _sketches(column: _Column) -> str:
+    """SQL that aggregates a column into a struct of its counts and estimates."""
+    number = f"CAST({column.sql} AS DOUBLE)"
+    median = f"percentile_approx(IF(abs({number}) < double('inf'), {number}, NULL), 0.5, {MEDIAN_ACCURACY})"
+    return f"""struct(
+        {column.column_id} AS column_id,
+        count(*) AS row_count,
+        count(*) - count({column.sql}) AS null_count,
+        hll_sketch_estimate(hll_sketch_agg({_fingerprint(column)}, {SKETCH_BITS})) AS distinct_estimate,
+        CAST({median if column.is_numeric else 'NULL'} AS DOUBLE) AS median_estimate)"""
 
 
-def _for_sketches(column: str, kind: T.DataType) -> str:
-    """SQL for a value's 64-bit fingerprint and, if it is a finite number, the number."""
-    hashed = f"to_json({column})" if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)) else column
-    number = f"CAST({column if isinstance(kind, T.NumericType) else 'NULL'} AS DOUBLE)"
-    return f"IF({column} IS NULL, NULL, xxhash64({hashed})), IF(abs({number}) < double('inf'), {number}, NULL)"
+def _fingerprint(column: _Column) -> str:
+    return f"IF({column.sql} IS NULL, NULL, xxhash64({column.sql}))"

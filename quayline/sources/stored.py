@@ -65,7 +65,9 @@ class StoredTable:
         rows.write.parquet(files.join(self.path, folder))
         self._commit(version + 1, rows.schema, {_WHOLE: folder}, note())
 
-    def replace_partitions(self, rows: DataFrame, partition: Column, replaced: Collection[str]) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partition: Column, replaced: Collection[str] = (), note: Mapping[str, Any] | None = None
+    ) -> None:
         """Store ``rows`` by ``partition``, in place of the partitions they fall in and those ``replaced``.
 
         Partition values must be short plain text or numbers, and never null.
@@ -79,7 +81,7 @@ class StoredTable:
         for name in files.list_names(self.spark, files.join(self.path, folder)):
             if name.startswith(f"{_PART}="):
                 folders[name.removeprefix(f"{_PART}=")] = files.join(folder, name)
-        self._commit(version + 1, rows.schema, folders, {})
+        self._commit(version + 1, rows.schema, folders, note or {})
 
     def _latest(self) -> dict[str, Any]:
         version = self.version()

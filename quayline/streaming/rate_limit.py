@@ -95,7 +95,7 @@ class RateLimiter:
         """Take in requests, in any order. One that was seen before changes nothing."""
         day, ts = F.col("ts").cast("date"), F.col("ts")
         if not self._table.exists():
-            self._table.replace_partitions(decide(batch.distinct(), self._limit), day, replaced=())
+            self._table.replace_partitions(decide(batch.distinct(), self._limit), day)
             return
         (earliest,) = batch.agg(F.min("ts")).first()
         if earliest is None:

@@ -4,48 +4,56 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.operators.ranking import first_per_group
 from quayline.sources.stored import StoredTable, partitions_of
-from quayline.sources.workspace import materialize
+
+# The first batch is cut into this many key ranges, whose width then stays. Later ranges take turns in the folders.
+RANGES_IN_FIRST_BATCH = 8
+MIN_RANGE_WIDTH = 5_000
+MAX_PARTITIONS = 4096
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per integer ``key``: the one with the greatest ``version`` delivered so far.
 
-    Rows are stored by ranges of ``keys_per_range`` keys, dealt out over at most ``partitions`` folders. Keys are
-    issued in sequence, so a nightly batch touches few folders and the rest of the table is not even read. Both
-    numbers are fixed for the life of the table.
+    Rows are stored by key range. Keys are issued in sequence and corrections concern recent ones, so a batch
+    touches few ranges and the rest of the table is not even read.
     """
 
     storage: StoredTable
     key: str
     version: str
-    keys_per_range: int = 10_000_000
-    partitions: int = 1024
 
     def read(self) -> DataFrame:
         return self.storage.read()
 
     def merge(self, batch: DataFrame) -> None:
         """Insert new keys and replace older rows whole. A batch that brings nothing newer writes nothing."""
-        partition = self._partition()
-        newest = first_per_group(batch, [self.key], [F.desc(self.version)])
         if not self.storage.exists():
-            self.storage.replace_partitions(newest, partition, replaced=())
+            self._store(batch, self._layout_for(batch))
             return
+        layout = self.storage.note()["layout"]
+        partition, versions = F.expr(layout), batch.groupBy(self.key).agg(F.max(self.version).alias("_offered"))
         held = self.storage.read(partitions_of(batch, partition)).select(self.key, F.col(self.version).alias("_held"))
-        is_newer = F.col("_held").isNull() | (F.col(self.version) > F.col("_held"))
-        winners = materialize(newest.join(held, self.key, "left").where(is_newer).select(*batch.columns))
-        if changed := partitions_of(winners, partition):
-            untouched = self.storage.read(changed).join(winners.select(self.key), self.key, "left_anti")
-            self.storage.replace_partitions(winners.unionByName(untouched), partition, changed)
-
-    def _partition(self) -> Column:
-        return F.expr(f"pmod(`{self.key}` DIV {self.keys_per_range}, {self.partitions})")
+        newer = versions.join(held, self.key, "left").where("_held IS NULL OR _offered > _held")
+        if changed := partitions_of(newer, partition):
+            offered = batch.where(partition.isin([int(name) for name in changed]))
+            self._store(offered.unionByName(self.storage.read(changed)), layout)
+
+    def _store(self, rows: DataFrame, layout: str) -> None:
+        newest = first_per_group(rows, [self.key], [F.desc(self.version)])
+        self.storage.replace_partitions(newest, F.expr(layout), note={"layout": layout})
+
+    def _layout_for(self, first_batch: DataFrame) -> str:
+        """SQL for a row's partition. The middle half of the keys sets the width, so stray keys cannot stretch it."""
+        (quartiles,) = first_batch.agg(F.percentile_approx(self.key, [0.25, 0.75], 100)).first()
+        lower, upper = quartiles or (0, 0)
+        width = max(2 * (upper - lower) // RANGES_IN_FIRST_BATCH, MIN_RANGE_WIDTH)
+        return f"pmod(`{self.key}` DIV {width}, {MAX_PARTITIONS})"
 
 
 def order_line_table(spark: SparkSession, folder: str) -> KeyedTable:
