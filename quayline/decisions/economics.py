@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.decisions.attribution import attribute_orders, with_warehouse_name
-from quayline.functions.core import MILLION, cents, is_set, or_zero, ratio, row_count, total
+from quayline.functions.core import MILLION, cents, is_set, or_zero, percent_of, ratio, row_count, total
 from quayline.functions.dates import day_of_key
 from quayline.functions.sales import late_revenue, profit, revenue
 from quayline.kpis.customers import retention_summary
 from quayline.kpis.logistics import carrier_service
 from quayline.kpis.service import order_service, otif_interval
 from quayline.operators.combine import stack, with_scalars
+from quayline.operators.distinct import ID_WORD, count_ids, ids_seen, with_id_bits
 from quayline.operators.ranking import top
 
 OTIF_TARGET_PCT = 92.0
@@ -38,7 +39,7 @@ def network_exposure(
         profit().alias("profit"),
         late_revenue().alias("late_revenue"),
         total("line_profit", is_set("is_revenue", "is_late")).alias("late_profit"),
-        ratio(100 * late_revenue(), revenue()).alias("late_share_pct"),
+        percent_of(late_revenue(), revenue()).alias("late_share_pct"),
         ((later - earlier) / MILLION).alias("yoy_delta_m"),
     )
     service = order_service(orders).select(
@@ -58,23 +59,36 @@ def network_exposure(
 
 
 def worst_warehouses(orders: DataFrame, warehouses: DataFrame, limit: int = LISTED_WAREHOUSES) -> DataFrame:
-    """The warehouses with most late revenue, with their line rates and an interval on order-level OTIF."""
-    trials = orders.groupBy("warehouse_key", "order_id").agg(
-        row_count().alias("lines"),
-        F.count_if(is_set("is_late")).alias("late_lines"),
-        F.count_if(is_set("is_otif")).alias("otif_lines"),
-        late_revenue().alias("late_revenue"),
+    """The warehouses with most late revenue, with their line rates and an interval on order-level OTIF.
+
+    An order is one trial at each site it has lines at, and succeeds there if all of those lines are OTIF.
+    """
+    sites = (
+        with_id_bits(orders, "order_id")
+        .groupBy("warehouse_key", ID_WORD)
+        .agg(
+            row_count().alias("lines"),
+            F.count_if(is_set("is_late")).alias("late_lines"),
+            F.count_if(is_set("is_otif")).alias("otif_lines"),
+            late_revenue().alias("late_revenue"),
+            F.bit_count(ids_seen()).alias("trials"),
+            F.bit_count(ids_seen(~is_set("is_otif"))).alias("failures"),
+            ids_seen().alias("orders"),
+        )
     )
+    sums = ("lines", "late_lines", "otif_lines", "late_revenue", "trials", "failures")
     figures = (
-        with_warehouse_name(trials, warehouses)
+        with_warehouse_name(sites, warehouses)
+        .groupBy("warehouse_name", ID_WORD)
+        .agg(F.bit_or("orders").alias("orders"), *(F.sum(name).alias(name) for name in sums))
         .groupBy("warehouse_name")
         .agg(
             F.sum("late_revenue").alias("late_revenue"),
-            ratio(F.sum("late_lines") * 100.0, F.sum("lines")).alias("late_pct"),
-            ratio(F.sum("otif_lines") * 100.0, F.sum("lines")).alias("otif_pct"),
-            F.count_distinct("order_id").alias("orders"),
-            F.count("order_id").alias("trials"),
-            F.expr("count_if(order_id IS NOT NULL AND otif_lines = lines) AS successes"),
+            percent_of(F.sum("late_lines"), F.sum("lines")).alias("late_pct"),
+            percent_of(F.sum("otif_lines"), F.sum("lines")).alias("otif_pct"),
+            count_ids("orders").alias("orders"),
+            total("trials").alias("trials"),
+            (total("trials") - total("failures")).alias("successes"),
         )
     )
     listed = largest_late_pools(figures, limit).select("warehouse_name", "rank", *figures.columns[1:])

@@ -36,6 +36,16 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.try_divide(numerator, denominator)
 
 
+def percent_of(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """``ratio`` in percent."""
+    return ratio(as_column(part) * 100.0, whole)
+
+
+def in_millions(amount: str) -> Column:
+    """A column of dollars in millions, with ``_m`` added to its name."""
+    return (F.col(amount) / MILLION).alias(f"{amount}_m")
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """Keep a value within bounds. Unlike ``least`` and ``greatest`` this leaves null as null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
@@ -62,4 +72,4 @@ def share(condition: Column) -> Column:
 
 def percent(condition: Column) -> Column:
     """Aggregate: the percentage of rows that meet the condition, null without rows."""
-    return ratio(F.count_if(condition) * 100.0, row_count())
+    return percent_of(F.count_if(condition), row_count())

@@ -21,6 +21,9 @@ WHITE_SPACE = (
 _WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010400]"
 _WORD_EDGE = f"(?:(?<!{_WORD_CHARACTER})(?={_WORD_CHARACTER})|(?<={_WORD_CHARACTER})(?!{_WORD_CHARACTER}))"
 
+# Dotted capital I, dotless i and long s: the case variants of ASCII letters that lower-casing does not map to them.
+_IRREGULAR_CASES = {"\u0130": "i", "\u0131": "i", "\u017f": "s"}
+
 
 def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -45,9 +48,26 @@ def search_tokens(text: ColumnOrName) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(or_empty(text)), F.lit("[a-z0-9]+"), 0))
 
 
+def fold_case(text: ColumnOrName) -> Column:
+    """The text with every letter that is an ASCII one when case is ignored written as that small letter."""
+    folded = or_empty(text)
+    for letter, plain in _IRREGULAR_CASES.items():
+        folded = F.replace(folded, F.lit(letter), F.lit(plain))
+    return F.lower(folded)
+
+
+def occurs_in(folded: ColumnOrName, pattern: str) -> Column:
+    """Whether an ASCII pattern occurs in a ``fold_case`` text, with digits and word edges of every script.
+
+    Folding once lets each search jump ahead by its literal parts, which a case-blind search cannot.
+    """
+    small = re.sub(r"(?<!\\)[A-Z]", lambda letter: letter[0].lower(), pattern)
+    return as_column(folded).rlike("(?U)" + small.replace(r"\b", _WORD_EDGE))
+
+
 def matches(text: ColumnOrName, pattern: str) -> Column:
-    """Whether the pattern occurs in the text, in any case, with digits and word edges of every script."""
-    return or_empty(text).rlike("(?iU)" + pattern.replace(r"\b", _WORD_EDGE))
+    """Whether an ASCII pattern occurs in the text, in any case."""
+    return occurs_in(fold_case(text), pattern)
 
 
 def mentions(text: ColumnOrName, keywords: Iterable[str]) -> Column:

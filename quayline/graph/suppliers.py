@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.core import cents, is_set, or_zero, ratio, row_count
+from quayline.functions.core import cents, is_set, or_zero, percent_of, row_count
 from quayline.functions.sales import late_sales
 from quayline.graph.build import ORDERS_FROM, SUPPLIES, build_graph, lines_with_segment, links, node_id, node_type_of
 from quayline.operators.ranking import number_rows, top
@@ -24,7 +24,7 @@ def worst_suppliers(orders: DataFrame, limit: int = LISTED_SUPPLIERS) -> DataFra
     site = F.when(F.col("warehouse_key").isNotNull(), F.struct(-cents("late_there"), "warehouse_key"))
     suppliers = pairs.groupBy("vendor_key").agg(
         F.sum("late_there").alias("late_revenue"),
-        ratio(F.sum("otif_lines") * 100.0, F.sum("lines")).alias("otif_pct"),
+        percent_of(F.sum("otif_lines"), F.sum("lines")).alias("otif_pct"),
         F.sort_array(F.collect_list(site))["warehouse_key"].alias("warehouse_keys"),
     )
     listed = top(suppliers, [cents("late_revenue").desc(), "vendor_key"], limit)

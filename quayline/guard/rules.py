@@ -8,30 +8,33 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.text import matches
+from quayline.functions.text import fold_case, occurs_in
 
 
 @dataclass(frozen=True)
 class Rule:
     """A rule applies on every surface unless it names one, and either ``blocks`` or only asks for review.
 
-    ``starts`` is a cheap test of where a match can begin. It never changes the outcome, but keeps the search
-    linear in long texts.
+    Two cheap tests never change the outcome. ``clue`` is a part of every match, so texts without it are passed
+    over, and ``starts`` says where a match can begin, which keeps the search linear in long texts.
     """
 
     name: str
     patterns: Sequence[str]
     surface: str | None = None
     blocks: bool = True
+    clue: str = ""
     starts: str = ""
 
     @property
     def column(self) -> str:
         return self.name.replace(":", "_")
 
-    def findings(self, text: Column, surface: Column) -> Column:
-        """How many of the rule's patterns occur in the text."""
-        found = sum(matches(text, self.starts + pattern).cast("int") for pattern in self.patterns)
+    def findings(self, folded: Column, surface: Column) -> Column:
+        """How many of the rule's patterns occur in a ``fold_case`` text."""
+        found = sum(occurs_in(folded, self.starts + pattern).cast("int") for pattern in self.patterns)
+        if self.clue:
+            found = F.when(occurs_in(folded, self.clue), found).otherwise(0)
         return found if self.surface is None else F.when(surface == self.surface, found).otherwise(0)
 
 
@@ -50,9 +53,9 @@ RULES = (
         ),
     ),
     Rule("jailbreak", (r"jailbreak|do anything now",)),
-    Rule("pii:email", (r"[A-Z0-9._%+-]+@[A-Z0-9.-]+\.[A-Z]{2,}",), starts=r"(?<![A-Z0-9._%+-])"),
-    Rule("pii:ssn_like", (r"\b\d{3}-\d{2}-\d{4}\b",), starts=r"(?=\d)"),
-    Rule("pii:phone", (r"\b\+?\d{1,3}[-. (]*\d{3}[-. )]*\d{3}[-. ]*\d{4}\b",), starts=r"(?=[+\d])"),
+    Rule("pii:email", (r"[A-Z0-9._%+-]+@[A-Z0-9.-]+\.[A-Z]{2,}",), clue="@", starts=r"(?<![A-Z0-9._%+-])"),
+    Rule("pii:ssn_like", (r"\b\d{3}-\d{2}-\d{4}\b",), clue=r"-\d", starts=r"(?=\d)"),
+    Rule("pii:phone", (r"\b\+?\d{1,3}[-. (]*\d{3}[-. )]*\d{3}[-. ]*\d{4}\b",), clue=r"\d\d\d\d", starts=r"(?=[+\d])"),
     Rule("sql_write", (r"\b(drop|delete|update|insert|alter|truncate|grant)\b",), surface="sql"),
     Rule("sample_policy", (r"live sop|production policy|real customer list",), surface="rag", blocks=False),
 )
@@ -60,7 +63,8 @@ RULES = (
 
 def screen(rows: DataFrame, text: Column, surface: Column) -> DataFrame:
     """Add the matched ``rules``, the number of ``findings``, and whether the request is ``allowed``."""
-    searched = rows.select("*", *(rule.findings(text, surface).alias(f"_{rule.column}") for rule in RULES))
+    findings = (rule.findings(F.col("_folded"), surface).alias(f"_{rule.column}") for rule in RULES)
+    searched = rows.withColumn("_folded", fold_case(text)).select(*rows.columns, *findings)
     found = {rule: F.col(f"_{rule.column}") for rule in RULES}
     return searched.select(
         *rows.columns,

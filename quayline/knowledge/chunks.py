@@ -1,14 +1,13 @@
-"""Split Markdown documents into citable sections, and turn texts into hashed word vectors."""
+"""Split Markdown documents into citable sections."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.text import first_line, strip, words
+from quayline.functions.text import first_line, strip
 
 MIN_CHUNK_LENGTH = 40
-VECTOR_SIZE = 64
 
 
 def split_sections(documents: DataFrame, min_length: int = MIN_CHUNK_LENGTH) -> DataFrame:
@@ -25,20 +24,3 @@ def split_sections(documents: DataFrame, min_length: int = MIN_CHUNK_LENGTH) ->
         "title",
         strip("piece").alias("chunk_text"),
     ).where(F.length("chunk_text") >= min_length)
-
-
-def with_embedding(rows: DataFrame, text: str) -> DataFrame:
-    """Add a text's ``token_count`` and its ``embedding``: word counts by MD5 bucket, scaled to length 1.
-
-    This needs no model or vocabulary and no shuffle. A text without words gets the zero vector.
-    """
-    # The vector size divides 256, so the digest's last byte decides its remainder.
-    buckets = f"transform(_words, word -> int(conv(substr(md5(word), 31), 16, 10)) % {VECTOR_SIZE})"
-    counts = f"transform(sequence(0, {VECTOR_SIZE - 1}), i -> double(size(_buckets) - size(array_remove(_buckets, i))))"
-    scaled = "reduce(_counts, 0D, (sum, n) -> sum + n * n, sum -> transform(_counts, n -> n / sqrt(greatest(sum, 1))))"
-    return (
-        rows.withColumn("_words", words(text))
-        .withColumn("_buckets", F.expr(buckets))
-        .withColumn("_counts", F.expr(counts))
-        .select(*rows.columns, F.size("_buckets").cast("bigint").alias("token_count"), F.expr(scaled).alias("embedding"))
-    )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.knowledge import evaluation, memory, retrieval
-from quayline.knowledge.chunks import split_sections, with_embedding
+from quayline.knowledge.chunks import split_sections
+from quayline.knowledge.embeddings import with_embedding
 from quayline.knowledge.vector_index import VectorIndex
 from quayline.sources import files
 from quayline.sources.reports import write_edition

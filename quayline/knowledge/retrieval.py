@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.text import first_line, search_tokens
-from quayline.knowledge.chunks import with_embedding
+from quayline.knowledge.embeddings import with_embedding
 from quayline.knowledge.scoring import dense_scores, hybrid_scores, lexical_scores
 from quayline.operators.matching import Matcher, best_matches
 

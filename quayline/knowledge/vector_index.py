@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quayline.functions.text import strip
-from quayline.knowledge.chunks import VECTOR_SIZE, with_embedding
+from quayline.knowledge.embeddings import VECTOR_SIZE, with_embedding
 from quayline.knowledge.retrieval import HITS_PER_QUESTION
 from quayline.knowledge.scoring import dense_scores, vectors_of
 from quayline.operators.combine import join_per_key

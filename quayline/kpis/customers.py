@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.core import MILLION, is_set, percent, ratio, row_count, share
+from quayline.functions.core import MILLION, is_set, percent, percent_of, row_count, share
 from quayline.functions.dates import day_of_key
 from quayline.functions.sales import revenue
 from quayline.operators.combine import look_up
@@ -67,7 +67,7 @@ def segment_profiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(
             row_count().alias("customers"),
             (F.sum("revenue") / MILLION).alias("revenue_m"),
-            ratio(F.sum("otif_lines") * 100.0, F.sum("lines")).alias("otif_pct"),
-            ratio(F.sum("late_lines") * 100.0, F.sum("lines")).alias("late_pct"),
+            percent_of(F.sum("otif_lines"), F.sum("lines")).alias("otif_pct"),
+            percent_of(F.sum("late_lines"), F.sum("lines")).alias("late_pct"),
         )
     )

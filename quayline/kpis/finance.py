@@ -5,36 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.core import MILLION, cents, is_set, percent, ratio, total
+from quayline.functions.core import MILLION, cents, in_millions, is_set, percent, percent_of, ratio, row_count, total
 from quayline.functions.dates import day_of_key, iso_year, week_start
 from quayline.functions.sales import late_revenue, profit, revenue
+from quayline.operators.distinct import sums_and_distinct_counts
 from quayline.operators.ranking import top
 
 
 def executive_summary(orders: DataFrame) -> DataFrame:
     """One row of headline figures over the revenue lines."""
-    order_count = F.count_distinct("order_id")
-    return orders.where(is_set("is_revenue")).agg(
-        (revenue() / MILLION).alias("revenue_m"),
-        (profit() / MILLION).alias("profit_m"),
-        ratio(100 * profit(), revenue()).alias("margin_pct"),
-        order_count.alias("orders"),
-        ratio(revenue(), order_count).alias("aov"),
-        percent(is_set("is_otif")).alias("otif_line_pct"),
+    totals = sums_and_distinct_counts(
+        orders.where(is_set("is_revenue")),
+        by=[],
+        key="order_id",
+        distinct={"orders": None},
+        revenue=revenue(),
+        profit=profit(),
+        lines=row_count(),
+        otif_lines=F.count_if(is_set("is_otif")),
+    )
+    return totals.select(
+        in_millions("revenue"),
+        in_millions("profit"),
+        percent_of("profit", "revenue").alias("margin_pct"),
+        "orders",
+        ratio("revenue", "orders").alias("aov"),
+        percent_of("otif_lines", "lines").alias("otif_line_pct"),
     )
 
 
 def yearly_growth(orders: DataFrame) -> DataFrame:
     """Revenue, profit and revenue orders per calendar year, with the change from the year just before."""
-    years = (
-        orders.groupBy(F.year(day_of_key("order_date_key")).alias("calendar_year"))
-        .agg(
-            (revenue() / MILLION).alias("revenue_m"),
-            (profit() / MILLION).alias("profit_m"),
-            F.count_distinct(F.when(is_set("is_revenue"), F.col("order_id"))).alias("orders"),
-        )
-        .where("calendar_year IS NOT NULL")
-    )
+    dated = orders.withColumn("calendar_year", F.year(day_of_key("order_date_key"))).where("calendar_year IS NOT NULL")
+    years = sums_and_distinct_counts(
+        dated, ["calendar_year"], "order_id", {"orders": is_set("is_revenue")}, revenue=revenue(), profit=profit()
+    ).select("calendar_year", in_millions("revenue"), in_millions("profit"), "orders")
     year_before = Window.orderBy("calendar_year").rangeBetween(-1, -1)
     return years.withColumn("delta_m", F.col("revenue_m") - F.max("revenue_m").over(year_before))
 
@@ -43,7 +48,7 @@ def late_revenue_pool(orders: DataFrame) -> DataFrame:
     """One row: the revenue that shipped late, in millions and as a percentage of all revenue."""
     return orders.agg(
         (late_revenue() / MILLION).alias("late_revenue_m"),
-        ratio(100 * late_revenue(), revenue()).alias("late_share_pct"),
+        percent_of(late_revenue(), revenue()).alias("late_share_pct"),
     )
 
 
@@ -56,7 +61,7 @@ def top_categories(orders: DataFrame, products: DataFrame, limit: int = 15) -> D
         .agg(revenue().alias("revenue"), percent(is_set("is_otif")).alias("otif_pct"))
     )
     best = top(categories, [cents("revenue").desc(), F.asc_nulls_last("category_name")], limit)
-    return best.select("rank", "category_name", (F.col("revenue") / MILLION).alias("revenue_m"), "otif_pct")
+    return best.select("rank", "category_name", in_millions("revenue"), "otif_pct")
 
 
 def weekly_demand(orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.core import MILLION, is_set, percent, ratio, row_count, total
+from quayline.functions.core import MILLION, is_set, percent, percent_of, row_count, total
 
 
 def network_logistics(shipments: DataFrame) -> DataFrame:
@@ -24,9 +24,9 @@ def network_logistics(shipments: DataFrame) -> DataFrame:
 
 def mode_mix(shipments: DataFrame) -> DataFrame:
     """Each transport mode's share of shipments, lateness and freight."""
-    everything = shipments.agg(row_count()).scalar()
-    share = ratio(F.col("shipments") * 100.0, everything).alias("share_pct")
-    return _shipments_by(shipments, "mode_code").select("mode_code", "shipments", share, "late_pct", "freight")
+    modes = _shipments_by(shipments, "mode_code")
+    share = percent_of("shipments", shipments.agg(row_count()).scalar()).alias("share_pct")
+    return modes.select("mode_code", "shipments", share, "late_pct", "freight")
 
 
 def carrier_service(shipments: DataFrame) -> DataFrame:

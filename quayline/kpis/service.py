@@ -7,17 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.core import MILLION, is_set, percent, ratio, row_count, total
+from quayline.functions.core import in_millions, is_set, percent_of, ratio, row_count, total
 from quayline.functions.intervals import DASHBOARD_Z, critical_z, wilson
 from quayline.functions.sales import revenue
+from quayline.operators.distinct import sums_and_distinct_counts
 
 
 def order_outcomes(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per order (within ``by``), which is ``otif`` or ``perfect`` only if every one of its lines is."""
-    return (
-        orders.where("order_id IS NOT NULL")
-        .groupBy(*by, "order_id")
-        .agg(F.bool_and(is_set("is_otif")).alias("otif"), F.bool_and(is_set("is_perfect_order")).alias("perfect"))
+    """Per group its ``orders``, ``otif_orders`` and ``perfect_orders``. One line that falls short fails its order."""
+    failures = {"orders": None, "not_otif": ~is_set("is_otif"), "not_perfect": ~is_set("is_perfect_order")}
+    return sums_and_distinct_counts(orders.where("order_id IS NOT NULL"), by, "order_id", failures).selectExpr(
+        *by, "orders", "orders - not_otif AS otif_orders", "orders - not_perfect AS perfect_orders"
     )
 
 
@@ -29,21 +29,19 @@ def otif_interval(successes: str, trials: str) -> dict[str, Column]:
 
 def order_service(orders: DataFrame) -> DataFrame:
     """One row: the share of orders that were wholly OTIF or perfect, with an interval on the first."""
-    network = order_outcomes(orders).agg(
-        row_count().alias("orders"),
-        F.count_if("otif").alias("otif_orders"),
-        percent(F.col("otif")).alias("otif_pct"),
-        percent(F.col("perfect")).alias("perfect_order_pct"),
+    network = order_outcomes(orders).select(
+        "orders",
+        "otif_orders",
+        percent_of("otif_orders", "orders").alias("otif_pct"),
+        percent_of("perfect_orders", "orders").alias("perfect_order_pct"),
     )
     return network.withColumns(otif_interval("otif_orders", "orders"))
 
 
 def product_service(orders: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Each product's order-level OTIF rate with a Wilson interval, as fractions."""
-    products = (
-        order_outcomes(orders.where("product_key IS NOT NULL"), by=["product_key"])
-        .groupBy("product_key")
-        .agg(row_count().alias("trials"), F.count_if("otif").alias("successes"))
+    products = order_outcomes(orders.where("product_key IS NOT NULL"), by=["product_key"]).selectExpr(
+        "product_key", "orders AS trials", "otif_orders AS successes"
     )
     interval = wilson("successes", "trials", critical_z(alpha))
     return products.withColumns(
@@ -72,25 +70,32 @@ def service_breakdowns(orders: DataFrame, warehouses: DataFrame, products: DataF
         'warehouse', warehouse_name, has_warehouse,
         'category', category_name, has_product,
         'abc_class', abc_class, has_product) AS (dimension, member, matched)"""
-    return (
-        lines.selectExpr("*", members)
-        .where("matched")
-        .groupBy("dimension", "member")
-        .agg(
-            row_count().alias("line_count"),
-            F.count_distinct("order_id").alias("orders"),
-            percent(is_set("is_late")).alias("late_pct"),
-            percent(is_set("is_otif")).alias("otif_pct"),
-            (total("net_sales") / MILLION).alias("net_sales_m"),
-            (revenue() / MILLION).alias("revenue_m"),
-        )
-    )
+    return _line_service(lines.selectExpr("*", members).where("matched"), ["dimension", "member"])
 
 
 def warehouse_service(orders: DataFrame) -> DataFrame:
     """Orders, line-level OTIF and net sales per warehouse key, whether or not the key is a known warehouse."""
-    return orders.groupBy("warehouse_key").agg(
-        F.count_distinct("order_id").alias("orders"),
-        percent(is_set("is_otif")).alias("otif_pct"),
-        (total("net_sales") / MILLION).alias("net_sales_m"),
+    return _line_service(orders, ["warehouse_key"]).select("warehouse_key", "orders", "otif_pct", "net_sales_m")
+
+
+def _line_service(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    totals = sums_and_distinct_counts(
+        lines,
+        by,
+        key="order_id",
+        distinct={"orders": None},
+        line_count=row_count(),
+        late_lines=F.count_if(is_set("is_late")),
+        otif_lines=F.count_if(is_set("is_otif")),
+        net_sales=total("net_sales"),
+        revenue=revenue(),
+    )
+    return totals.select(
+        *by,
+        "line_count",
+        "orders",
+        percent_of("late_lines", "line_count").alias("late_pct"),
+        percent_of("otif_lines", "line_count").alias("otif_pct"),
+        in_millions("net_sales"),
+        in_millions("revenue"),
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from quayline.metrics.model import INVENTORY, Fact
+from quayline.operators.distinct import ID_BIT
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ class Measure:
 
 @dataclass(frozen=True)
 class Distinct(Measure):
-    """A count of distinct ``per`` values, which overlapping periods can share cheaply."""
+    """A count of distinct ``per`` values. It gathers their bits, so neighbouring ids can be gathered together."""
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ def counted(fact: Fact, where: str = "true") -> Measure:
 
 def distinct(fact: Fact, key: str, where: str = "true") -> Measure:
     """How many non-null values of ``key`` have at least one row that meets ``where``."""
-    return Distinct(fact, f"count(IF({where}, {key}, NULL))", "count(IF({0} > 0, 1, NULL))", key)
+    return Distinct(fact, f"bit_or(IF({where}, {ID_BIT}, NULL))", "sum(bit_count({0}))", key)
 
 
 def median(fact: Fact, value: str) -> Measure:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayline.metrics.measures import Distinct, IdleStock, Measure
 from quayline.metrics.periods import TimeAxis, Timeframe
+from quayline.operators.distinct import ID_WORD, with_id_bits
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,10 @@ def roll_up(rows: DataFrame, measures: Mapping[str, Measure], grouping: Grouping
 
 
 def _two_steps(rows: DataFrame, measures: Mapping[str, Measure], grouping: Grouping) -> DataFrame:
-    per = list({measure.per for measure in measures.values() if measure.per})
+    keyed = [measure for measure in measures.values() if measure.per]
+    per, counts_ids = list({measure.per for measure in keyed}), [isinstance(measure, Distinct) for measure in keyed]
+    if any(counts_ids):
+        rows, per = with_id_bits(rows, *per), [ID_WORD] if all(counts_ids) else per
     gathered = _gather(rows, {name: measure.gather for name, measure in measures.items()}, per, grouping)
     return _finish(gathered, measures, grouping) if per else gathered
 
@@ -60,9 +64,9 @@ def _first_sightings(rows: DataFrame, measures: Mapping[str, Measure], grouping:
     (key,) = {measure.per for measure in measures.values()}
     owner = _unique([*grouping.dimensions, key])
     sightings = (
-        rows.where("day IS NOT NULL")
+        with_id_bits(rows.where("day IS NOT NULL"), key)
         .groupBy(*owner, "day")
-        .agg(*_named({name: f"{measure.gather} > 0" for name, measure in measures.items()}))
+        .agg(*_named({name: f"{measure.gather} IS NOT NULL" for name, measure in measures.items()}))
     )
     before = Window.partitionBy(*owner).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     traces = [

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.core import or_zero, row_count
 from quayline.functions.sales import revenue
+from quayline.operators.distinct import sums_and_distinct_counts
 from quayline.sources.schemas import FACTS
 from quayline.sources.tables import Tables
 
@@ -45,14 +46,9 @@ def visibility(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
     """
     scopes = [f"'{_EVERYTHING}', '{_EVERYTHING}'"]
     scopes += [f"'{column}', CAST({column} AS STRING)" for column in LOCAL_ROLES.values()]
-    totals = (
-        orders.selectExpr("*", f"stack({len(scopes)}, {', '.join(scopes)}) AS (scope, scope_value)")
-        .groupBy("scope", "scope_value")
-        .agg(
-            row_count().alias("visible_lines"),
-            F.count_distinct("order_id").alias("orders"),
-            revenue().alias("revenue"),
-        )
+    lines = orders.selectExpr("*", f"stack({len(scopes)}, {', '.join(scopes)}) AS (scope, scope_value)")
+    totals = sums_and_distinct_counts(
+        lines, ["scope", "scope_value"], "order_id", {"orders": None}, visible_lines=row_count(), revenue=revenue()
     )
     seen = entitlements(warehouses).join(totals, ["scope", "scope_value"], "left")
     figures = (or_zero(name).alias(name) for name in ("visible_lines", "orders", "revenue"))

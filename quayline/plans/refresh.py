@@ -57,7 +57,7 @@ def load_warehouse(spark: SparkSession, data_dir: str, folder: str, force: bool
     cleaned_dir, digests = files.join(folder, "cleaned"), {name: landing.digest(name) for name in STAR_TABLES}
     clean_tables(spark, Tables(landing.read), STAR_TABLES, cleaned_dir, digests)
     warehouse = open_warehouse(spark, folder)
-    warehouse.load(Tables(lambda name: cleaned_table(spark, cleaned_dir, name).read()), STAR_TABLES, force)
+    warehouse.load({name: cleaned_table(spark, cleaned_dir, name) for name in STAR_TABLES}, force)
     return warehouse
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quayline.functions.core import row_count, total
 from quayline.functions.dates import day_in
 from quayline.operators.combine import stack
+from quayline.operators.distinct import surplus_rows
 from quayline.sources.literals import literal_frame
 from quayline.sources.reports import Record
 from quayline.sources.schemas import columns_of, is_flag
@@ -120,8 +121,8 @@ def _count_violations(
         return
     rows = tables[contract.table]
     if runnable["primary_key_unique"]:
-        excess = row_count() - F.count_distinct(contract.primary_key)
-        yield rows.agg(F.lit("primary_key_unique").alias("check_name"), excess.alias("violations"))
+        surplus = surplus_rows(rows, contract.primary_key)
+        yield surplus.selectExpr("'primary_key_unique' AS check_name", "surplus AS violations")
     strays = [
         F.count_if(~F.col(flag).cast("double").isin(0, 1)).alias(_flag_check(flag))
         for flag in contract.flags

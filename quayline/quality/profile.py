@@ -1,49 +1,60 @@
 """Column profiles.
 
-Columns are profiled a few at a time. Parquet is columnar, so every cell is still read once, and narrow steps
-compile to fast code and run side by side even when a table has few files.
+Columns of one kind are profiled together. Parquet is columnar, so every cell is still read once, and the narrow
+steps compile to fast code and run side by side even when a table has few files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import count
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayline.functions.core import or_zero, ratio, row_count
+from quayline.functions.core import or_zero, percent_of, row_count
 from quayline.operators.combine import stack
 from quayline.sources.literals import literal_frame
 
 PROFILED_TABLES = ("fact_orders", "fact_shipments", "fact_inventory", "dim_customer", "dim_product")
 
-COLUMNS_PER_SCAN = 12
-# 2**14 sketch buckets give distinct counts within about 1%; the median's rank is off by at most 1/1000.
-SKETCH_BITS = 14
-MEDIAN_ACCURACY = 1000
+# With these sizes a distinct count is typically off by under 1%, and the median's rank by under 0.3%.
+DISTINCT_SKETCH_BITS = 14
+MEDIAN_SKETCH_SIZE = 1000
+# The sketches of all tasks are merged in this many groups first, so no task has to merge them all.
+MERGE_GROUPS = 256
 
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
+_MOMENTS = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 class _Column(NamedTuple):
-    column_id: int
     table: str
     name: str
     kind: T.DataType
 
-    @property
-    def sql(self) -> str:
-        """The column's value, with a nested one as JSON text."""
-        quoted = "`{}`".format(self.name.replace("`", "``"))
-        return f"to_json({quoted})" if isinstance(self.kind, _NESTED) else quoted
-
     @property
     def is_numeric(self) -> bool:
         return isinstance(self.kind, T.NumericType)
 
+    @property
+    def common_type(self) -> str:
+        """The one of three types in which the column's values stay distinct."""
+        if isinstance(self.kind, (T.IntegralType, T.BooleanType, *_MOMENTS)):
+            return "bigint"
+        return "double" if isinstance(self.kind, (T.FloatType, T.DoubleType)) else "string"
+
+    @property
+    def sql(self) -> str:
+        """The column's value in its ``common_type``."""
+        value = "`{}`".format(self.name.replace("`", "``"))
+        if isinstance(self.kind, _MOMENTS):
+            # On a single machine word this hash is one-to-one, and it involves no time zone.
+            return _hashed(value)
+        return f"to_json({value})" if isinstance(self.kind, _NESTED) else f"CAST({value} AS {self.common_type})"
+
 
 def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: its type, nulls, exact number of distinct values and, for numbers, range and mean.
@@ -51,25 +62,28 @@ def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     Equal values are counted before the shuffle and then spread by value, so no column or hot value lands in one
     task.
     """
-    scans = list(_scans(tables))
-    cells = stack(
-        rows.selectExpr(f"stack({len(columns)}, {', '.join(map(_cell, columns))}) AS (column_id, whole, fraction, text)")
-        for rows, columns in scans
-    )
-    occurrences, number = F.col("occurrences"), F.coalesce("fraction", F.col("whole").cast("double"))
-    is_null = F.expr("whole IS NULL AND fraction IS NULL AND text IS NULL")
-    figures = (
-        cells.groupBy(*cells.columns)
+    scans = _scans(tables)
+    values = stack(
+        tables[columns[0].table]
+        .selectExpr(f"posexplode(array({', '.join(column.sql for column in columns)})) AS (place, value)")
+        .groupBy("place", "value")
         .agg(row_count().alias("occurrences"))
-        .groupBy("column_id")
-        .agg(
-            F.sum(occurrences).alias("row_count"),
-            F.sum(F.when(is_null, occurrences)).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
-            ratio(F.sum(number * occurrences), F.sum(F.when(~is_null, occurrences))).alias("mean_value"),
+        .selectExpr(
+            f"{scan} AS scan",
+            "place",
+            "occurrences",
+            "value IS NULL AS is_null",
+            f"CAST({'value' if any(column.is_numeric for column in columns) else 'NULL'} AS DOUBLE) AS number",
         )
+        for scan, columns in enumerate(scans)
+    )
+    figures = values.groupBy("scan", "place").agg(
+        F.expr("sum(occurrences) AS row_count"),
+        F.expr("sum(IF(is_null, occurrences, 0)) AS null_count"),
+        F.expr("count_if(NOT is_null) AS distinct_count"),
+        F.expr("min(number) AS min_value"),
+        F.expr("max(number) AS max_value"),
+        F.expr("try_divide(sum(number * occurrences), sum(IF(is_null, 0, occurrences))) AS mean_value"),
     )
     return _with_names(figures, scans).select(
         "table_name",
@@ -77,7 +91,7 @@ def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         "data_type",
         or_zero("row_count").alias("row_count"),
         or_zero("null_count").alias("null_count"),
-        ratio(or_zero("null_count") * 100.0, "row_count").alias("null_pct"),
+        percent_of("null_count", "row_count").alias("null_pct"),
         or_zero("distinct_count").alias("distinct_count"),
         *(F.when(F.col("is_numeric"), F.col(name)).alias(name) for name in ("min_value", "max_value", "mean_value")),
     )
@@ -85,66 +99,68 @@ def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def approximate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: exact row and null counts, with sketched distinct counts and medians. Only sketches shuffle."""
-    scans = list(_scans(tables))
-    sketched = stack(rows.selectExpr(f"array({', '.join(map(_sketches, columns))}) AS found") for rows, columns in scans)
-    return _with_names(sketched.select(F.inline("found")), scans).select(
-        "table_name", "column_name", "row_count", "null_count", "distinct_estimate", "median_estimate"
+    scans = _scans(tables)
+    sketches = stack(
+        tables[columns[0].table]
+        .withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("_merge_group")
+        .agg(F.expr(f"array({', '.join(map(_sketches, columns))}) AS sketches"))
+        .selectExpr(f"{scan} AS scan", "posexplode(sketches) AS (place, part)")
+        for scan, columns in enumerate(scans)
+    )
+    merged = sketches.groupBy("scan", "place").agg(
+        F.expr("sum(part.row_count) AS row_count"),
+        F.expr("sum(part.null_count) AS null_count"),
+        F.expr("hll_sketch_estimate(hll_union_agg(part.members)) AS distinct_estimate"),
+        F.expr(f"kll_merge_agg_double(part.numbers, {MEDIAN_SKETCH_SIZE}) AS numbers"),
+    )
+    median = F.expr("IF(kll_sketch_get_n_double(numbers) > 0, kll_sketch_get_quantile_double(numbers, 0.5D), NULL)")
+    return _with_names(merged.withColumn("median_estimate", median).drop("numbers"), scans).select(
+        "table_name",
+        "column_name",
+        *(or_zero(name).alias(name) for name in ("row_count", "null_count", "distinct_estimate")),
+        "median_estimate",
     )
 
 
-def _scans(tables: Mapping[str, DataFrame]) -> Iterator[tuple[DataFrame, list[_Column]]]:
-    ids = count()
+def _scans(tables: Mapping[str, DataFrame]) -> list[list[_Column]]:
+    """The columns that are read together. Decimals travel as text, but apart from text that is no number."""
+    alike = defaultdict(list)
     for table, rows in tables.items():
-        columns = [_Column(next(ids), table, column.name, column.dataType) for column in rows.schema]
-        scans = -(-len(columns) // COLUMNS_PER_SCAN)
-        yield from ((rows, columns[scan::scans]) for scan in range(scans))
+        for column in (_Column(table, field.name, field.dataType) for field in rows.schema):
+            alike[table, column.common_type, isinstance(column.kind, T.DecimalType)].append(column)
+    return list(alike.values())
 
 
-def _with_names(figures: DataFrame, scans: Sequence[tuple[DataFrame, list[_Column]]]) -> DataFrame:
-    """A row for every column, with its description and whatever figures there are for its ``column_id``."""
+def _with_names(figures: DataFrame, scans: Sequence[Sequence[_Column]]) -> DataFrame:
+    """A row for every column, with its description and whatever figures there are for its scan and place."""
     described = (
         {
-            "column_id": column.column_id,
+            "scan": scan,
+            "place": place,
             "table_name": column.table,
             "column_name": column.name,
             "data_type": column.kind.simpleString(),
             "is_numeric": column.is_numeric,
         }
-        for _, columns in scans
-        for column in columns
+        for scan, columns in enumerate(scans)
+        for place, column in enumerate(columns)
     )
-    schema = "column_id int, table_name string, column_name string, data_type string, is_numeric boolean"
-    return literal_frame(figures.sparkSession, described, schema).join(figures, "column_id", "left")
-
-
-def _cell(column: _Column) -> str:
-    """SQL for the column's id and its value, kept without loss as a whole number, a fraction or text."""
-    whole = fraction = text = "NULL"
-    if isinstance(column.kind, (T.IntegralType, T.BooleanType)):
-        whole = column.sql
-    elif isinstance(column.kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        # On a single machine word this hash is one-to-one, and it involves no time zone.
-        whole = _fingerprint(column)
-    elif isinstance(column.kind, T.DecimalType):
-        fraction = text = column.sql
-    elif isinstance(column.kind, T.FractionalType):
-        fraction = column.sql
-    else:
-        text = column.sql
-    return f"{column.column_id}, CAST({whole} AS BIGINT), CAST({fraction} AS DOUBLE), CAST({text} AS STRING)"
+    schema = "scan int, place int, table_name string, column_name string, data_type string, is_numeric boolean"
+    return literal_frame(figures.sparkSession, described, schema).join(figures, ["scan", "place"], "left")
 
 
 def _sketches(column: _Column) -> str:
-    """SQL that aggregates a column into a struct of its counts and estimates."""
+    """SQL that aggregates a column into its counts, a sketch of its ``members`` and one of its finite ``numbers``."""
+    member = _hashed(column.sql) if column.common_type != "bigint" else column.sql
     number = f"CAST({column.sql} AS DOUBLE)"
-    median = f"percentile_approx(IF(abs({number}) < double('inf'), {number}, NULL), 0.5, {MEDIAN_ACCURACY})"
+    numbers = f"kll_sketch_agg_double(IF(abs({number}) < double('inf'), {number}, NULL), {MEDIAN_SKETCH_SIZE})"
     return f"""struct(
-        {column.column_id} AS column_id,
         count(*) AS row_count,
         count(*) - count({column.sql}) AS null_count,
-        hll_sketch_estimate(hll_sketch_agg({_fingerprint(column)}, {SKETCH_BITS})) AS distinct_estimate,
-        CAST({median if column.is_numeric else 'NULL'} AS DOUBLE) AS median_estimate)"""
+        hll_sketch_agg({member}, {DISTINCT_SKETCH_BITS}) AS members,
+        CAST({numbers if column.is_numeric else "NULL"} AS BINARY) AS numbers)"""
 
 
-def _fingerprint(column: _Column) -> str:
-    return f"IF({column.sql} IS NULL, NULL, xxhash64({column.sql}))"
+def _hashed(value: str) -> str:
+    return f"IF({value} IS NULL, NULL, xxhash64({value}))"

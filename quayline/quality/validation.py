@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quayline.functions.core import MILLION, is_set, or_zero, percent, row_count, total
 from quayline.functions.sales import revenue
 from quayline.operators.combine import stack, with_scalars
+from quayline.operators.distinct import surplus_rows
 from quayline.quality.contracts import unmatched_rows
 from quayline.sources.reports import Record
 from quayline.sources.schemas import columns_of
@@ -79,9 +80,8 @@ def score_order_extract(orders: DataFrame, expected_through: date) -> DataFrame:
         _is_zero("schema_drift", F.lit(len(drift["added"]) + len(drift["removed"]))),
         *(_is_zero(f"null_{name}", or_zero(percent(F.col(name).isNull()))) for name in MONITORED_COLUMNS),
     )
-    # Counted on its own, so that the one shuffle of all keys carries nothing else.
-    repeats = _is_zero("duplicate_keys", row_count() - F.count_distinct("order_line_key"))
-    both = with_scalars(rows.agg(scanned.alias("scanned")), rows.agg(repeats.alias("repeats")))
+    repeats = surplus_rows(rows, "order_line_key").select(_is_zero("duplicate_keys", F.col("surplus")).alias("repeats"))
+    both = with_scalars(rows.agg(scanned.alias("scanned")), repeats)
     checks = both.select(F.array_append("scanned", F.col("repeats")).alias("checks"))
     return checks.selectExpr("inline(checks)", "100 * size(filter(checks, c -> c.passed)) / size(checks) AS score")
 

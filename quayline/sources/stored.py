@@ -7,6 +7,7 @@ as it was before or after a change, never in between, and nothing is ever delete
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayline.sources import files
+from quayline.sources.transfer import Copy, copy_files, data_files
 
 _COMMITS = "commits"
 _DATA = "data"
@@ -65,23 +67,37 @@ class StoredTable:
         rows.write.parquet(files.join(self.path, folder))
         self._commit(version + 1, rows.schema, {_WHOLE: folder}, note())
 
+    def replace_with_copy(self, source: StoredTable) -> None:
+        """Make this table a copy of another, note included, by copying its files as they are."""
+        version, original = self.version(), source._latest()
+        origin, home = (files.qualified(self.spark, table.path) for table in (source, self))
+        folders = {name: files.join(_DATA, files.unique_name()) for name in original["folders"]}
+        copies = (
+            Copy(files.join(origin, file), files.join(home, folders[name], posixpath.basename(file)))
+            for name, folder in original["folders"].items()
+            for file in data_files(self.spark, folder, origin)
+        )
+        copy_files(self.spark, copies)
+        self._commit(version + 1, StructType.fromJson(original["schema"]), folders, original["note"])
+
     def replace_partitions(
-        self, rows: DataFrame, partition: Column, replaced: Collection[str] = (), note: Mapping[str, Any] | None = None
+        self, rows: DataFrame, partition: Column, replaced: Collection[str] = (), regroup: bool = True
     ) -> None:
         """Store ``rows`` by ``partition``, in place of the partitions they fall in and those ``replaced``.
 
-        Partition values must be short plain text or numbers, and never null.
+        Partition values must be short plain text or numbers, and never null. ``regroup`` shuffles the rows, so that
+        a small partition gets one file and a large one many tasks; rows that fall in few partitions can do without.
         """
         version, folder = self.version(), files.join(_DATA, files.unique_name())
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        placed = rows.withColumn(_PART, partition).hint("rebalance", _PART)
-        placed.write.partitionBy(_PART).parquet(files.join(self.path, folder))
+        placed = rows.withColumn(_PART, partition)
+        writer = (placed.hint("rebalance", _PART) if regroup else placed).write
+        writer.partitionBy(_PART).parquet(files.join(self.path, folder))
         earlier = self._record(version)["folders"] if version else {}
         folders = {name: path for name, path in earlier.items() if name not in replaced}
         for name in files.list_names(self.spark, files.join(self.path, folder)):
             if name.startswith(f"{_PART}="):
                 folders[name.removeprefix(f"{_PART}=")] = files.join(folder, name)
-        self._commit(version + 1, rows.schema, folders, note or {})
+        self._commit(version + 1, rows.schema, folders, {})
 
     def _latest(self) -> dict[str, Any]:
         version = self.version()

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import threading
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quayline.sources import files
 
@@ -15,6 +17,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
 
 
+class Counted(NamedTuple):
+    """Materialized rows and how many they are."""
+
+    rows: DataFrame
+    size: int
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
@@ -37,6 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame) -> Counted:
+    """``materialize``, counting the rows as they are written."""
+    seen = Observation()
+    kept = materialize(rows.observe(seen, F.expr("count(*) AS size")))
+    return Counted(kept, seen.get["size"])
+
+
 def _local_folder(master: str) -> str:
     if not re.fullmatch(r"local(\[.*\])?", master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")

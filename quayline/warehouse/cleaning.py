@@ -23,6 +23,17 @@ def clean(rows: DataFrame) -> DataFrame:
     return rows.withColumns(flags) if flags else rows.dropna(how="all")
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """Aggregate: a hash of the rows' columns and values that ignores row order and file layout.
+
+    Row hashes are added up, which needs no shuffle and, unlike XOR, notices rows that come twice.
+    """
+    # Spark's hash passes over nulls, so each value goes in with a mark that says whether it is one.
+    cells = ", ".join(f"`{name}` IS NULL, `{name}`" for name in rows.columns)
+    hash_sum = F.expr(f"sum(CAST(xxhash64({cells}) AS DECIMAL(38)))")
+    return F.sha2(F.concat_ws(" ", F.lit(rows.schema.simpleString()), row_count(), hash_sum), 256)
+
+
 def cleaned_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
     return StoredTable(spark, files.join(folder, name))
 
@@ -56,11 +67,15 @@ def _store_cleaned(rows: DataFrame, target: StoredTable, source_digest: str | No
     before, after = Observation(), Observation()
     repaired = _count_cells(flags, "coalesce(CAST(`{}` AS BIGINT), -1) NOT IN (0, 1)")
     watched = rows.observe(before, row_count().alias("rows_in"), repaired.alias("flags_repaired"))
-    cleaned = clean(watched).observe(
-        after, row_count().alias("rows_out"), _count_cells(flags, "`{}` = 1").alias("flags_set")
+    cleaned = clean(watched)
+    written = cleaned.observe(
+        after,
+        row_count().alias("rows_out"),
+        _count_cells(flags, "`{}` = 1").alias("flags_set"),
+        content_hash(cleaned).alias("content_hash"),
     )
     described = {"flag_columns": len(flags), "columns": rows.columns, "source_digest": source_digest}
-    target.replace(cleaned, note=lambda: {**before.get, **after.get, **described})
+    target.replace(written, note=lambda: {**before.get, **after.get, **described})
 
 
 def _count_cells(columns: Sequence[str], condition: str) -> Column:

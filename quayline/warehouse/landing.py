@@ -1,33 +1,23 @@
 """Land source files byte for byte, skipping those that have not changed since the last run.
 
-Executors hash and copy the files as streams, so file size is no limit. Only the manifest, one entry per file,
-is gathered in one place.
+Executors hash and copy the files. Only the manifest, one entry per file, is gathered in one place.
 """
 
 from __future__ import annotations
 
 import hashlib
-import posixpath
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import quote, unquote, urlsplit
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.sources import files
-from quayline.sources.literals import literal_frame
-from quayline.sources.reports import Record, records_of
+from quayline.sources.reports import Record
 from quayline.sources.tables import table_path
+from quayline.sources.transfer import Copy, copy_files, data_files
 
 MANIFEST = "manifest.json"
 
-_BLOCK_BYTES = 8 << 20
-_OFFER = "table string, name string, source string, target string, known_sha256 string"
-_ENTRY = "table string, name string, size bigint, sha256 string, skipped boolean"
-
 
 @dataclass(frozen=True)
 class Landing:
@@ -66,23 +56,15 @@ def land(spark: SparkSession, source_dir: str, landing_dir: str, tables: Sequenc
     A file is skipped if its copy exists and the previous manifest has its hash. Without a readable manifest,
     everything is copied.
     """
-    folder, manifest_path = files.qualified(spark, landing_dir), files.join(landing_dir, MANIFEST)
+    origin, folder = files.qualified(spark, source_dir), files.qualified(spark, landing_dir)
+    manifest_path = files.join(folder, MANIFEST)
     known = _recorded_hashes(files.read_json_if_sound(spark, manifest_path))
-    offers = [
-        {
-            "table": table,
-            "name": name,
-            "source": source,
-            "target": files.join(folder, name),
-            "known_sha256": known.get(name),
-        }
-        for table in tables
-        for name, source in _source_files(spark, source_dir, table).items()
-    ]
+    table_of = {name: table for table in tables for name in data_files(spark, table_path("", table), origin)}
+    copies = {name: Copy(files.join(origin, name), files.join(folder, name), known.get(name)) for name in table_of}
     # Until this run's manifest is written, copies may be newer than the old one says. A stop must not leave it.
     files.write_json(spark, manifest_path, {"state": "landing"})
-    landed = literal_frame(spark, offers, _OFFER).mapInArrow(_land_files, _ENTRY)
-    entries = sorted(records_of(landed), key=lambda entry: entry["name"])
+    receipts = copy_files(spark, copies.values())
+    entries = [{"table": table_of[name], "name": name, **receipts[copies[name].target]} for name in sorted(copies)]
     skipped = sum(entry["skipped"] for entry in entries)
     manifest = {"state": "complete", "copied": len(entries) - skipped, "skipped": skipped, "files": entries}
     files.write_json(spark, manifest_path, manifest)
@@ -94,56 +76,3 @@ def _recorded_hashes(manifest: object) -> dict[str, str]:
         return {entry["name"]: str(entry["sha256"]) for entry in manifest["files"]}
     except (KeyError, TypeError):
         return {}
-
-
-def _source_files(spark: SparkSession, source_dir: str, table: str) -> dict[str, str]:
-    """A table's data files by their path below the source folder."""
-    root = files.qualified(spark, source_dir)
-    listing = spark.read.format("binaryFile").load(table_path(root, table), recursiveFileLookup=True)
-    names = (posixpath.relpath(unquote(urlsplit(uri).path), _plain_path(root)) for uri in listing.inputFiles())
-    return {name: files.join(root, name) for name in names}
-
-
-def _land_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for offer in batch.to_pylist():
-            yield pa.RecordBatch.from_pylist([_land_file(**offer)])
-
-
-def _land_file(table: str, name: str, source: str, target: str, known_sha256: str | None) -> Record:
-    system, path = _open_location(target)
-    if known_sha256 and (copy := system.get_file_info(path)).is_file:
-        size, sha256 = _read_through(source)
-        if (size, sha256) == (copy.size, known_sha256):
-            return {"table": table, "name": name, "size": size, "sha256": sha256, "skipped": True}
-    # Copying under a hidden name first makes a retried or interrupted task harmless.
-    system.create_dir(posixpath.dirname(path))
-    draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.landing")
-    with system.open_output_stream(draft, compression=None) as sink:
-        size, sha256 = _read_through(source, sink)
-    system.move(draft, path)
-    return {"table": table, "name": name, "size": size, "sha256": sha256, "skipped": False}
-
-
-def _read_through(source: str, sink: pa.NativeFile | None = None) -> tuple[int, str]:
-    """A file's size and SHA-256, passing its bytes on to ``sink`` on the way."""
-    system, path = _open_location(source)
-    size, sha256 = 0, hashlib.sha256()
-    with system.open_input_stream(path, compression=None) as stream:
-        while block := stream.read(_BLOCK_BYTES):
-            size += len(block)
-            sha256.update(block)
-            if sink is not None:
-                sink.write(block)
-    return size, sha256.hexdigest()
-
-
-def _open_location(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a qualified Hadoop path. The two spell the scheme of S3 differently."""
-    if location.startswith("file:"):
-        return fs.LocalFileSystem(), _plain_path(location)
-    return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
-def _plain_path(location: str) -> str:
-    return unquote(urlsplit(quote(location, safe=":/@")).path)

@@ -1,15 +1,12 @@
-"""The warehouse: named tables that are rewritten only when their content has changed."""
+"""The warehouse: named tables that are replaced only when their content has changed."""
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from quayline.functions.core import row_count
 from quayline.operators.concurrency import for_each
 from quayline.sources import files
 from quayline.sources.reports import Record
@@ -19,18 +16,6 @@ from quayline.sources.tables import Tables
 LOAD_RECORD = "load_record.json"
 
 
-def fingerprint(rows: DataFrame) -> Record:
-    """A table's ``row_count`` and a ``content_hash`` that ignores row order and file layout.
-
-    Row hashes are added up, which needs no shuffle and, unlike XOR, notices rows that come twice.
-    """
-    # Spark's hash passes over nulls, so each value goes in with a mark that says whether it is one.
-    cells = ", ".join(f"`{name}` IS NULL, `{name}`" for name in rows.columns)
-    count, hash_sum = rows.agg(row_count(), F.expr(f"sum(CAST(xxhash64({cells}) AS DECIMAL(38)))")).first()
-    content = f"{rows.schema.simpleString()} {count} {hash_sum}"
-    return {"row_count": count, "content_hash": hashlib.sha256(content.encode()).hexdigest()}
-
-
 @dataclass(frozen=True)
 class Warehouse:
     spark: SparkSession
@@ -47,22 +32,29 @@ class Warehouse:
         """The loaded tables, ready for any KPI, metric or decision function."""
         return Tables(lambda name: self.table(name).read())
 
-    def load(self, tables: Mapping[str, DataFrame], names: Sequence[str], force: bool = False) -> list[Record]:
-        """Replace those of the named tables that changed or went missing; with ``force``, all of them.
+    def load(self, cleaned: Mapping[str, StoredTable], force: bool = False) -> list[Record]:
+        """Take over those cleaned tables whose rows changed or that went missing; with ``force``, all of them.
 
-        A table's content hash is committed together with its rows, so the run after a stop knows exactly which
-        tables are still to do. Returns the load record's entry for each table.
+        Cleaning has already hashed the rows, so an unchanged table is not read at all, and a changed one is copied
+        file by file without being decoded. The hash is committed together with the rows, so the run after a stop
+        knows exactly which tables are still to do. Returns the load record's entry for each table.
         """
         record_path = files.join(self.folder, LOAD_RECORD)
         mode = "full" if force or files.read_json_if_sound(self.spark, record_path) is None else "incremental"
 
         def load_one(name: str) -> Record:
-            target, content = self.table(name), fingerprint(tables[name])
-            skipped = not force and target.is_intact() and target.note() == content
+            target, offered = self.table(name), cleaned[name].note()
+            skipped = not force and target.is_intact() and target.note()["content_hash"] == offered["content_hash"]
             if not skipped:
-                target.replace(tables[name], note=lambda: content)
-            return {"table_name": name, "load_mode": mode, "skipped": skipped, **content}
-
-        entries = for_each(self.spark, load_one, names)
+                target.replace_with_copy(cleaned[name])
+            return {
+                "table_name": name,
+                "load_mode": mode,
+                "skipped": skipped,
+                "row_count": offered["rows_out"],
+                "content_hash": offered["content_hash"],
+            }
+
+        entries = for_each(self.spark, load_one, cleaned)
         files.write_json(self.spark, record_path, {"load_mode": mode, "tables": entries})
         return entries

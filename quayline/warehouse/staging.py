@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from quayline.functions.core import is_set, row_count
-from quayline.operators.concurrency import for_each
-from quayline.operators.ranking import first_per_group
+from quayline.operators.concurrency import for_each, together
+from quayline.operators.deduplication import latest_per_key, repeated_keys
 from quayline.sources import files
 from quayline.sources.reports import Record
 from quayline.sources.schemas import columns_of, schema_of
@@ -105,15 +105,17 @@ class StagingArea:
         delivered, loaded = Observation(), Observation()
         judged = rows.withColumn("reason", reason)
         counted = judged.observe(delivered, row_count().alias("rows_in"), F.count("reason").alias("rows_rejected"))
-        self.rejects(name).replace(counted.where("reason IS NOT NULL"))
-
         typed = judged.where("reason IS NULL").selectExpr(
             *(f"try_cast({column} AS {kind}) AS {column}" for column, kind in staged_types(name).items())
         )
-        latest = first_per_group(typed, [key], [F.desc(fact.version or key)])
-        amount = F.sum(F.col(fact.amount).cast("decimal(38,4)")).cast("string")
-        self.table(name).replace(latest.observe(loaded, row_count().alias("rows_loaded"), amount.alias("amount")))
 
+        def load_latest() -> None:
+            delivered_keys = rows.select(F.col(key).try_cast("bigint").alias(key))
+            latest = latest_per_key(typed, key, fact.version or key, repeated_keys(delivered_keys, key))
+            amount = F.sum(F.col(fact.amount).cast("decimal(38,4)")).cast("string")
+            self.table(name).replace(latest.observe(loaded, row_count().alias("rows_loaded"), amount.alias("amount")))
+
+        together(self.spark, load_latest, lambda: self.rejects(name).replace(counted.where("reason IS NOT NULL")))
         account = {"table_name": name, **delivered.get, **loaded.get}
         duplicates = account["rows_in"] - account["rows_rejected"] - account["rows_loaded"]
         return {**account, "rows_duplicate": duplicates, "amount": Decimal(account["amount"] or 0)}

@@ -4,24 +4,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.operators.ranking import first_per_group
-from quayline.sources.stored import StoredTable, partitions_of
+from quayline.operators.combine import stack
+from quayline.operators.deduplication import latest_per_key, repeated_keys
+from quayline.sources.stored import StoredTable
+from quayline.sources.workspace import Counted, materialize_counted
 
-# The first batch is cut into this many key ranges, whose width then stays. Later ranges take turns in the folders.
-RANGES_IN_FIRST_BATCH = 8
-MIN_RANGE_WIDTH = 5_000
-MAX_PARTITIONS = 4096
+_SEGMENT = "_segment"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per integer ``key``: the one with the greatest ``version`` delivered so far.
+    """One row per integer ``key``: the one with the latest timestamp ``version`` delivered so far.
 
-    Rows are stored by key range. Keys are issued in sequence and corrections concern recent ones, so a batch
-    touches few ranges and the rest of the table is not even read.
+    Rows are stored in segments, one per batch and quarter of the version. New keys only add segments. A key that
+    comes again rewrites just the segment that holds it, which is usually a recent one.
     """
 
     storage: StoredTable
@@ -29,31 +28,51 @@ class KeyedTable:
     version: str
 
     def read(self) -> DataFrame:
-        return self.storage.read()
+        return self.storage.read().drop(_SEGMENT)
 
     def merge(self, batch: DataFrame) -> None:
         """Insert new keys and replace older rows whole. A batch that brings nothing newer writes nothing."""
-        if not self.storage.exists():
-            self._store(batch, self._layout_for(batch))
+        merged_before = self.storage.version()
+        offered = batch.withColumn(_SEGMENT, self._segment(merged_before + 1))
+        if not merged_before:
+            self._store(offered, repeated_keys(batch, self.key), replaced=[])
             return
-        layout = self.storage.note()["layout"]
-        partition, versions = F.expr(layout), batch.groupBy(self.key).agg(F.max(self.version).alias("_offered"))
-        held = self.storage.read(partitions_of(batch, partition)).select(self.key, F.col(self.version).alias("_held"))
-        newer = versions.join(held, self.key, "left").where("_held IS NULL OR _offered > _held")
-        if changed := partitions_of(newer, partition):
-            offered = batch.where(partition.isin([int(name) for name in changed]))
-            self._store(offered.unionByName(self.storage.read(changed)), layout)
-
-    def _store(self, rows: DataFrame, layout: str) -> None:
-        newest = first_per_group(rows, [self.key], [F.desc(self.version)])
-        self.storage.replace_partitions(newest, F.expr(layout), note={"layout": layout})
-
-    def _layout_for(self, first_batch: DataFrame) -> str:
-        """SQL for a row's partition. The middle half of the keys sets the width, so stray keys cannot stretch it."""
-        (quartiles,) = first_batch.agg(F.percentile_approx(self.key, [0.25, 0.75], 100)).first()
-        lower, upper = quartiles or (0, 0)
-        width = max(2 * (upper - lower) // RANGES_IN_FIRST_BATCH, MIN_RANGE_WIDTH)
-        return f"pmod(`{self.key}` DIV {width}, {MAX_PARTITIONS})"
+
+        found = Observation()
+        keys = self._compare_versions(batch).observe(
+            found,
+            F.count_if("is_newer").alias("newer"),
+            F.collect_set(F.when(F.col("is_repeated"), F.col(_SEGMENT))).alias("segments"),
+        )
+        repeated = materialize_counted(keys.where("is_repeated").select(self.key))
+        if found.get["newer"]:
+            segments = [str(segment) for segment in found.get["segments"]]
+            self._store(stack([offered, self.storage.read(segments)]), repeated, replaced=segments)
+
+    def _segment(self, batch_number: int) -> Column:
+        """A number such as 320174 for the third batch's rows of the last quarter of 2017."""
+        return F.lit(batch_number * 100_000).cast("bigint") + F.year(self.version) * 10 + F.quarter(self.version)
+
+    def _compare_versions(self, batch: DataFrame) -> DataFrame:
+        """Per key: whether the batch ``is_newer`` than the table, whether it ``is_repeated``, and its segment.
+
+        Only keys and versions are read, and Parquet's statistics skip the files outside the batch's key range.
+        """
+        low, high = batch.agg(F.min(self.key), F.max(self.key)).first()
+        held = self.storage.read().where(F.col(self.key).between(low, high))
+        version = F.col(self.version)
+        both = stack(
+            [batch.select(self.key, version.alias("offered")), held.select(self.key, version.alias("held"), _SEGMENT)]
+        )
+        return both.groupBy(self.key).agg(
+            F.expr("max(held) IS NULL OR max(offered) > max(held) AS is_newer"),
+            F.expr("count(*) > 1 AS is_repeated"),
+            F.max(_SEGMENT).alias(_SEGMENT),
+        )
+
+    def _store(self, rows: DataFrame, repeated: Counted, replaced: list[str]) -> None:
+        current = latest_per_key(rows, self.key, self.version, repeated)
+        self.storage.replace_partitions(current, F.col(_SEGMENT), replaced, regroup=False)
 
 
 def order_line_table(spark: SparkSession, folder: str) -> KeyedTable:

@@ -9,9 +9,9 @@ import pytest
 from quayline.sources.schemas import columns_of
 from quayline.sources.tables import open_exports
 from quayline.warehouse.calendar_table import order_calendar, with_reporting_attributes
-from quayline.warehouse.cleaning import clean, clean_tables, cleaned_table
+from quayline.warehouse.cleaning import clean, clean_tables, cleaned_table, content_hash
 from quayline.warehouse.landing import land
-from quayline.warehouse.loading import Warehouse, fingerprint
+from quayline.warehouse.loading import Warehouse
 from quayline.warehouse.reporting import ReportingStore, conform
 from quayline.warehouse.staging import REVENUE_VIEW, StagingArea
 from quayline.warehouse.upsert import order_line_table
@@ -75,9 +75,10 @@ def test_cleaning_reports_columns_and_passes_over_unchanged_sources(spark, tmp_p
     assert (entry["columns"], entry["rows_out"], entry["flags_repaired"]) == (["is_a"], 1, 1)
 
 
-def test_fingerprint_sees_content_but_not_order(spark):
-    def of(*rows):
-        return fingerprint(frame(spark, "a int, b int", rows))["content_hash"]
+def test_content_hash_sees_values_but_not_order(spark):
+    def of(*pairs):
+        rows = frame(spark, "a int, b int", pairs)
+        return rows.agg(content_hash(rows)).first()[0]
 
     assert of((1, 2), (3, 4)) == of((3, 4), (1, 2))
     assert of((1, None)) != of((None, 1))
@@ -85,10 +86,11 @@ def test_fingerprint_sees_content_but_not_order(spark):
 
 
 def test_a_stopped_load_is_completed_by_the_next(spark, tmp_path, stop_before_commit):
-    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse, cleaned_dir = Warehouse(spark, str(tmp_path / "ware house")), str(tmp_path / "cleaned")
 
     def load(size, **options):
-        entries = warehouse.load({"a": spark.range(size), "b": spark.range(size)}, ["a", "b"], **options)
+        clean_tables(spark, {"a": spark.range(size), "b": spark.range(size)}, ["a", "b"], cleaned_dir)
+        entries = warehouse.load({name: cleaned_table(spark, cleaned_dir, name) for name in "ab"}, **options)
         return [(entry["load_mode"], entry["skipped"]) for entry in entries]
 
     assert load(2) == [("full", False)] * 2
