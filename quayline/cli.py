@@ -26,11 +26,13 @@ from quayline.session import build_session
 from quayline.sources.literals import literal_frame
 from quayline.sources.schemas import STAR_TABLES
 from quayline.sources.tables import open_tables
+from quayline.streaming.runtime import Pace
 
 QUERY_MODULES = (
     "plans.refresh",
     "plans.training",
     "plans.investigation",
+    "plans.brief",
     "warehouse.queries",
     "quality.queries",
     "kpis.queries",
@@ -45,14 +47,16 @@ QUERY_MODULES = (
 SHOWN_ROWS = 50
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit code is 1 for a failed gate or a refused statement, and 2 for bad arguments."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run a command, in the given session or a new one.
+
+    The exit code is 1 for a failed gate or a refused statement, and 2 for bad arguments.
+    """
+    options = _parser().parse_args(arguments)
     if options.command == "list":
         _list_names()
         return 0
-    return options.run(build_session(options.master, dict(options.conf)), options)
+    return options.run(spark or build_session(options.master, dict(options.conf)), options)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -92,6 +96,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     return _deliver(query(spark, options.data, **stores), options)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
+    pace = Pace(options.every, options.files_per_batch)
+    return _deliver(named_queries()[options.name](spark, options.data, options.out, pace), options)
+
+
 def _metrics(spark: SparkSession, options: argparse.Namespace) -> int:
     tables = open_tables(spark, options.data)
     visible = tables_for_user(tables, options.user) if options.user else tables
@@ -145,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable[..., int], purpose: str) -> argparse.ArgumentParser:
         own = commands.add_parser(name, help=purpose, description=purpose)
         own.set_defaults(run=run)
-        own.add_argument("--data", required=True, help="folder that holds the tables as <name>.parquet")
+        own.add_argument("--data", required=True, help="folder of extracts called <name>.parquet, or a warehouse")
         own.add_argument("--save", help="new folder for the whole result as Parquet, instead of showing its first rows")
         own.add_argument("--master", help="Spark master, unless spark-submit sets it")
         own.add_argument("--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
@@ -163,6 +172,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--out", help="folder for the tables and reports that the query stores")
 
+    stream = command("stream", _stream, "run or resume a streaming job")
+    stream.add_argument("name", choices=[name for name in named_queries() if name.endswith("_stream")])
+    stream.add_argument("--out", required=True, help="folder of the job's progress and results")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
+
     metrics = command("metrics", _metrics, "evaluate metrics by name")
     metrics.add_argument("names", nargs="+", type=_metric_name, metavar="METRIC")
     metrics.add_argument("--by", nargs="+", choices=DIMENSIONS, default=[])

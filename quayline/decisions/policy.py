@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.decisions.attribution import late_revenue_by_warehouse
@@ -44,3 +44,13 @@ def recommend_action(tables: Mapping[str, DataFrame], design: StudyDesign = Stud
             refused_signal.alias("refused_signal"),
         )
     )
+
+
+def worded_decision() -> Column:
+    """The row of ``recommend_action`` as a sentence."""
+    gap = F.format_string("%s, whose late rate is %+.1f points off the rest at equal mix", "warehouse_name", "gap_pp")
+    return (
+        F.when(F.col("decision") == "investigate", F.format_string("Investigate %s.", gap))
+        .when(F.col("verdict").isNotNull(), F.format_string("Do not single out %s (verdict: %s).", gap, "verdict"))
+        .otherwise("Do not single out a warehouse: there are too few orders to compare them.")
+    )

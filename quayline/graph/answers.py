@@ -40,7 +40,8 @@ def answer_from_graph(questions: DataFrame, tables: Mapping[str, DataFrame], k:
     segment, warehouse = node_id("segment", "segment"), node_id("warehouse", "warehouse_key")
     worst = materialize(worst_suppliers(orders, k))
     exposed = exposed_segments(tables).join(worst.where("rank = 1"), "vendor_key", "left_semi")
-    dependent = first_per_group(links(orders, SUPPLIES), ["warehouse_key"], [cents("late_revenue").desc(), "vendor_key"])
+    most_late = cents("late_revenue").desc()
+    dependent = first_per_group(links(orders, SUPPLIES), ["warehouse_key"], [most_late, "vendor_key"])
     answers = (
         ("late_suppliers", worst, supplier, F.concat(F.array(supplier), _warehouse_nodes("warehouse_keys"))),
         ("exposed_segments", exposed, segment, F.concat(F.array(supplier), _warehouse_nodes("via_warehouses"))),
@@ -56,7 +57,7 @@ def answer_from_graph(questions: DataFrame, tables: Mapping[str, DataFrame], k:
         )
         for intent, rows, node, path in answers
     )
-    best = top_per_group(hits, ["intent"], [cents("late_revenue").desc(), "node_id"], k)
+    best = top_per_group(hits, ["intent"], [most_late, "node_id"], k)
     asked = questions.select("case_id", graph_intent("question").alias("intent"))
     return asked.join(best, "intent").select("case_id", "intent", "rank", "node_id", "late_revenue", "path")
 

@@ -8,15 +8,14 @@ from quayline.knowledge import evaluation, memory, retrieval
 from quayline.knowledge.chunks import split_sections
 from quayline.knowledge.embeddings import with_embedding
 from quayline.knowledge.vector_index import VectorIndex
-from quayline.sources import files
 from quayline.sources.reports import write_edition
-from quayline.sources.tables import read_markdown_folder, read_table, table_path
+from quayline.sources.tables import has_table, read_markdown_folder, read_table
 from quayline.sources.workspace import job_folder
 
 
 def knowledge_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The citable sections of the ``knowledge_docs`` table or, without one, of the folder's Markdown files."""
-    if files.exists(spark, table_path(data_dir, "knowledge_docs")):
+    if has_table(spark, data_dir, "knowledge_docs"):
         return split_sections(read_table(spark, data_dir, "knowledge_docs"))
     return split_sections(read_markdown_folder(spark, data_dir))
 
@@ -43,9 +42,9 @@ def hybrid_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dense_retrieval_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the vector index and answer every logged knowledge question from it with three chunks."""
+    """Bring the vector index up to date and answer every logged knowledge question with three chunks from it."""
     index = VectorIndex(spark, job_folder(spark, "vector_index", out_dir))
-    index.build(knowledge_chunks(spark, data_dir))
+    index.refresh(knowledge_chunks(spark, data_dir))
     questions = read_table(spark, data_dir, "request_log").where("surface = 'rag'")
     return index.search(questions, key="request_id", text="request_text")
 

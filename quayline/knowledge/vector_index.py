@@ -13,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from quayline.functions.core import content_hash
 from quayline.functions.text import strip
 from quayline.knowledge.embeddings import VECTOR_SIZE, with_embedding
 from quayline.knowledge.retrieval import HITS_PER_QUESTION
@@ -24,7 +25,7 @@ from quayline.knowledge.scoring import dense_scores, vectors_of
 from quayline.operators.combine import join_per_key
 from quayline.operators.matching import Matcher, best_matches_in_cells, highest_per_row
 from quayline.sources.stored import StoredTable
-from quayline.sources.workspace import materialize
+from quayline.sources.workspace import Counted, materialize, materialize_counted
 
 # Bounds the centroids, which every task gets a copy of, to 8 MB.
 MAX_CELLS = 16_384
@@ -42,13 +43,18 @@ class VectorIndex:
     def __init__(self, spark: SparkSession, folder: str):
         self.vectors = StoredTable(spark, folder)
 
-    def build(self, chunks: DataFrame) -> None:
-        """Index all chunks, in place of whatever the index held."""
-        embedded = materialize(with_embedding(chunks, "chunk_text").select("chunk_id", "embedding"))
+    def refresh(self, chunks: DataFrame) -> None:
+        """Index all chunks in place of whatever the index held, unless it holds exactly these already."""
+        texts, source, filing = chunks.select("chunk_id", "chunk_text"), Observation(), Observation()
+        content = content_hash(texts).alias("content_hash")
+        if self.vectors.is_intact() and self.vectors.note()["content_hash"] == texts.agg(content).first()[0]:
+            return
+        embedded = materialize_counted(with_embedding(texts, "chunk_text").observe(source, content).drop("chunk_text"))
         centroids = _train_centroids(embedded)
-        filed = materialize(_with_nearest_cells(embedded, centroids, 1))
-        occupied = sorted(cell for (cell,) in filed.select("cell").distinct().collect())
-        self.vectors.replace(filed, note=lambda: {"centroids": {cell: centroids[cell] for cell in occupied}})
+        filed = _with_nearest_cells(embedded.rows, centroids, 1).observe(filing, F.collect_set("cell").alias("cells"))
+        self.vectors.replace(
+            filed, lambda: {**source.get, "centroids": {cell: centroids[cell] for cell in sorted(filing.get["cells"])}}
+        )
 
     def search(
         self, questions: DataFrame, key: str, text: str, k: int = HITS_PER_QUESTION, probed_cells: int = PROBED_CELLS
@@ -68,16 +74,15 @@ class VectorIndex:
         return answered.select(key, "rank", "chunk_id", "similarity")
 
 
-def _train_centroids(embedded: DataFrame) -> dict[int, list[float]]:
+def _train_centroids(embedded: Counted) -> dict[int, list[float]]:
     """Unit-length centroids by cell number, fitted to a sample. Their number grows as the root of the chunks'."""
-    count = embedded.count()
-    cells = min(2 * math.isqrt(count), MAX_CELLS)
+    cells = min(2 * math.isqrt(embedded.size), MAX_CELLS)
     if cells <= PROBED_CELLS:
         return {0: [0.0] * VECTOR_SIZE}
-    sample = embedded.sample(min(1.0, cells * TRAINING_VECTORS_PER_CELL / count), _SEED)
-    model = KMeans(k=cells, maxIter=TRAINING_ITERATIONS, initMode="random", seed=_SEED).fit(
-        sample.select(array_to_vector("embedding").alias("features"))
-    )
+    sample = embedded.rows.sample(min(1.0, cells * TRAINING_VECTORS_PER_CELL / embedded.size), _SEED)
+    # The block solver fails when copies leave fewer distinct vectors than cells.
+    k_means = KMeans(k=cells, maxIter=TRAINING_ITERATIONS, initMode="random", solver="row", seed=_SEED)
+    model = k_means.fit(sample.select(array_to_vector("embedding").alias("features")))
     return {cell: (mean / (np.linalg.norm(mean) or 1)).tolist() for cell, mean in enumerate(model.clusterCenters())}
 
 

@@ -261,7 +261,7 @@ VENDOR: Subject = {
     "vendor_lead_time": _mean(ORDERS, "days_ship_real"),
     "vendor_risk": lambda m: vendor_risk(m.late_rate, m.vendor_defect_rate, m.lead_time_std, m.cancel_rate),
     "vendor_score": _vendor_score,
-    "vendor_score_rank": lambda m: m.rank(F.round(m.vendor_score, 6), among="vendor"),
+    "vendor_score_rank": lambda m: m.rank(lambda own: F.round(own.vendor_score, 6), among="vendor"),
     "vendor_count": distinct(ORDERS, "vendor_key"),
     "vendor_spend": _same_as("revenue"),
     "vendor_po_spend": _same_as("po_spend"),

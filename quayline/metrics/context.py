@@ -31,7 +31,7 @@ class Figures(Protocol):
 
     def days(self, timeframe: Timeframe) -> Column: ...
 
-    def rank(self, value: Column, among: str) -> Column: ...
+    def rank(self, value: Formula, among: str, scope: Scope) -> Column: ...
 
 
 @dataclass(frozen=True)
@@ -53,9 +53,12 @@ class Context:
         """The number of calendar days that figures are taken over."""
         return self.figures.days(self.scope.timeframe)
 
-    def rank(self, value: Column, among: str) -> Column:
-        """The dense rank of a value among a dimension's members, highest first; null unless grouped by it."""
-        return self.figures.rank(value, among)
+    def rank(self, value: Formula, among: str) -> Column:
+        """The dense rank of a value among a dimension's members, highest first.
+
+        A row that is not grouped by the dimension gets the rank that its own value would take among them.
+        """
+        return self.figures.rank(value, among, self.scope)
 
     def earlier(self, months: int) -> Context:
         """The same stretch of days, some months back."""

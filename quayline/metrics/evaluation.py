@@ -84,6 +84,14 @@ class _Source(NamedTuple):
         return dimension not in self.unfiltered and self.fact.reaches(DIMENSIONS[dimension])
 
 
+class _Rank(NamedTuple):
+    """The ``value`` of a ``formula`` for the row at hand, to be ranked ``among`` a dimension's members."""
+
+    value: Column
+    formula: Formula
+    among: str
+
+
 class _Evaluation:
     """Notes down what a selection's formulas ask for, then computes it for a grouping."""
 
@@ -92,7 +100,7 @@ class _Evaluation:
         self._tables, self._axis, self._filters = tables, axis, filters
         self._names: dict[tuple[_Source, Measure], str] = {}
         self._needs: dict[_Source, dict[Timeframe, dict[str, Measure]]] = defaultdict(lambda: defaultdict(dict))
-        self._ranks: dict[str, tuple[Column, str]] = {}
+        self._ranks: dict[str, _Rank] = {}
         self._metrics: dict[tuple[str, Scope], Column] = {}
         self._outputs = [formula(Context(self)).alias(name) for name, formula in _formulas(metrics).items()]
 
@@ -114,14 +122,14 @@ class _Evaluation:
     def days(self, timeframe: Timeframe) -> Column:
         return self._bounded_axis.days(timeframe)
 
-    def rank(self, value: Column, among: str) -> Column:
+    def rank(self, value: Formula, among: str, scope: Scope) -> Column:
         name = f"rank_{len(self._ranks)}"
-        self._ranks[name] = (value, among)
+        self._ranks[name] = _Rank(value(Context(self, scope)), lambda m: value(Context(m.figures, scope)), among)
         return F.col(name)
 
     def sliced_by(self, dimension: str) -> tuple[bool, ...]:
         """Which of the needed sources and ranks a dimension takes part in."""
-        ranked = (among == dimension for _, among in self._ranks.values())
+        ranked = (rank.among == dimension for rank in self._ranks.values())
         return (*(source.is_grouped_by(dimension) for source in self._needs), *ranked)
 
     def result(self, dimensions: Sequence[str], one_at_a_time: bool) -> DataFrame:
@@ -143,11 +151,27 @@ class _Evaluation:
             result = (
                 join_null_safe(result, coarser, coarser_keys, "left") if coarser_keys else with_scalars(result, coarser)
             )
-        for name, (value, among) in self._ranks.items():
-            member = ("member" if one_at_a_time else DIMENSIONS[among]) if among in dimensions else None
-            result = _with_rank(result, name, value, member, keys)
+        for name, rank in self._ranks.items():
+            if rank.among in dimensions:
+                member = "member" if one_at_a_time else DIMENSIONS[rank.among]
+                result = _with_rank(result, name, rank.value, member, keys)
+            else:
+                result = _with_standing(result, name, rank.value, self._rivals(rank, dimensions, one_at_a_time), keys)
         return result.select(*keys, *self._outputs)
 
+    def _rivals(self, rank: _Rank, dimensions: Sequence[str], one_at_a_time: bool) -> DataFrame:
+        """Under the result's keys, the ``ranked_value`` of every member that a row is ranked among."""
+        if one_at_a_time:
+            return stack(
+                self._rivals(rank, [name], False)
+                .withColumns({"dimension": F.lit(name), "member": F.col(DIMENSIONS[name]).cast("string")})
+                .drop(DIMENSIONS[name])
+                for name in dimensions
+            )
+        members = _Evaluation(self._tables, {"ranked_value": rank.formula}, self._axis, self._filters)
+        column = DIMENSIONS[rank.among]
+        return members.result([*dimensions, rank.among], False).where(F.col(column).isNotNull()).drop(column)
+
     def _aggregates(self, dimensions: Sequence[str], one_at_a_time: bool) -> Iterator[tuple[tuple, DataFrame]]:
         """Frames that hold all needed figures, each with the key columns it is grouped by."""
         scans = defaultdict(lambda: defaultdict(dict))
@@ -233,6 +257,13 @@ def _with_rank(rows: DataFrame, name: str, value: Column, member: str | None, ke
     return ranked.withColumn(name, F.when(F.col("ranked_value").isNotNull(), F.col(name)))
 
 
+def _with_standing(rows: DataFrame, name: str, value: Column, rivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rank each row's value among the rivals that have its keys."""
+    entrants = stack([rows.withColumns({"ranked_value": value, "is_own": F.lit(True)}), rivals])
+    ranked = dense_rank_descending(entrants, "ranked_value", keys, name).where("is_own")
+    return ranked.withColumn(name, F.when(F.col("ranked_value").isNotNull(), F.col(name)))
+
+
 def _columns_of(dimensions: Sequence[str], one_at_a_time: bool) -> list[str]:
     if dimensions and one_at_a_time:
         return ["dimension", "member"]
@@ -245,6 +276,8 @@ def _is_member(column: str, members: Collection[Any]) -> Column:
 
 
 def _formulas(metrics: Selection) -> dict[str, Formula]:
+    if not metrics:
+        raise ValueError("name at least one metric")
     named = metrics if isinstance(metrics, Mapping) else {name: name for name in metrics}
     formulas = {name: Pick(choice) if isinstance(choice, str) else choice for name, choice in named.items()}
     for formula in formulas.values():

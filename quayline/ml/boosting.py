@@ -17,8 +17,9 @@ from quayline.sources import files
 from quayline.sources.workspace import materialize
 
 SEED = 42
-# Boosting runs a job per tree level, so a task should have enough rows to be worth scheduling.
-ROWS_PER_TASK = 100_000
+# Boosting runs a job per tree level, so it gets one wave of tasks unless that would make them too small or too large.
+MIN_ROWS_PER_TASK = 25_000
+MAX_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -111,5 +112,9 @@ def _fit(
         minInstancesPerNode=boosting.min_leaf_rows,
         seed=SEED,
     )
-    tasks = math.ceil(rows.count() / ROWS_PER_TASK)
-    return BoostedModel(inputs, estimator.fit(materialize(examples.repartition(tasks))))
+    return BoostedModel(inputs, estimator.fit(materialize(examples.repartition(_task_count(rows)))))
+
+
+def _task_count(rows: DataFrame) -> int:
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, math.ceil(count / MIN_ROWS_PER_TASK)), math.ceil(count / MAX_ROWS_PER_TASK))

@@ -57,7 +57,11 @@ def holdout_metrics(scored: DataFrame, label: str, probability: str) -> dict[str
     holdout = scored.where(F.col("in_holdout") & F.col(probability).isNotNull())
     actual, flagged = F.count_if(label), F.count_if(F.col(probability) >= 0.5)
     right = F.count_if(F.col(label) & (F.col(probability) >= 0.5))
-    rates = {"precision": ratio(right, flagged), "recall": ratio(right, actual), "f1": ratio(2 * right, flagged + actual)}
+    rates = {
+        "precision": ratio(right, flagged),
+        "recall": ratio(right, actual),
+        "f1": ratio(2 * right, flagged + actual),
+    }
     rows, positives, *values = holdout.agg(row_count(), actual, *map(or_zero, rates.values())).first()
     metrics = {"auc": None, **{name: value if rows else None for name, value in zip(rates, values)}}
     if 0 < positives < rows:

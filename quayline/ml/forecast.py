@@ -13,7 +13,7 @@ from quayline.ml.features import sorted_values
 from quayline.ml.registry import TrainingRun
 from quayline.operators.drift import stability_index
 from quayline.sources.literals import literal_frame
-from quayline.sources.workspace import materialize
+from quayline.sources.workspace import materialize, materialize_counted
 
 MODEL_ID = "demand_forecast_v1"
 FEATURES = ("lag1", "lag2", "lag4", "roll4", "week_of_year", "month_number", "cat_code")
@@ -27,8 +27,9 @@ def holdout_length(weeks: int) -> int:
 
 def train_forecast(series: DataFrame, boosting: Boosting = BOOSTING) -> TrainingRun:
     """Train on all but the latest weeks of a ``demand_series``. The run's scored rows are those latest weeks."""
-    series = materialize(series)
-    rows, weeks, categories = series.agg(row_count(), sorted_values("week_start"), sorted_values("category_name")).first()
+    # Order counts are by far the dearest part of the series, and the model does not use them.
+    series, rows = materialize_counted(series.drop("orders"))
+    weeks, categories = series.agg(sorted_values("week_start"), sorted_values("category_name")).first()
     held_out = F.col("week_start").isin(weeks[-holdout_length(len(weeks)) :])
     past, latest = series.where(~held_out), series.where(held_out)
     train_rows = past.count()

@@ -35,8 +35,11 @@ def forecast_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_summary(errors, files.join(job_folder(spark, "forecast_evaluation", out_dir), "forecast_errors.json"))
 
 
-def forecast_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which inputs the demand model relies on."""
+def forecast_feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which inputs the demand model relies on: the one registered at ``out_dir``, or else one trained now."""
+    registry = Registry(spark, job_folder(spark, "models", out_dir))
+    if forecast.MODEL_ID in registry.model_ids():
+        return forecast.ranked_importances(spark, registry.load(forecast.MODEL_ID))
     return forecast.ranked_importances(spark, forecast.train_forecast(demand_features(spark, data_dir)).model)
 
 

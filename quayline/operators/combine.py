@@ -8,7 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.sources.workspace import materialize
+from quayline.sources.workspace import Counted, materialize
+
+# For rows of a few numbers, this bounds a broadcast to some tens of megabytes.
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -46,6 +49,11 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     return rows.join(per_key.hint("rebalance"), list(keys), how)
 
 
+def broadcast_if_small(side: Counted) -> DataFrame:
+    """Counted rows of a few numbers as a join side: broadcast if they are few, else left to a shuffle."""
+    return F.broadcast(side.rows) if side.size <= MAX_BROADCAST_ROWS else side.rows
+
+
 def look_up(rows: DataFrame, dimension: DataFrame, key: str, *attributes: str, how: str = "inner") -> DataFrame:
     """Add attributes from a dimension that may list a member more than once.
 

@@ -1,18 +1,19 @@
-"""Keep one row per key without shuffling the many rows whose key comes only once."""
+"""Keep one row per key, shuffling as few rows as possible to do so."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.core import row_count
-from quayline.operators.combine import stack
+from quayline.operators.combine import MAX_BROADCAST_ROWS, stack
 from quayline.operators.ranking import first_per_group
 from quayline.sources.workspace import Counted, materialize_counted
 
-# Integer keys, so this bounds the broadcast to a few tens of megabytes.
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 def repeated_keys(rows: DataFrame, key: str) -> Counted:
     """The values of an integer key that several rows have. Only the key column is read and shuffled."""
@@ -20,7 +21,7 @@ def repeated_keys(rows: DataFrame, key: str) -> Counted:
 
 
 def latest_per_key(
-    rows: DataFrame, key: str, version: str, repeated: Counted, max_broadcast_keys: int = MAX_BROADCAST_KEYS
+    rows: DataFrame, key: str, version: str, repeated: Counted, max_broadcast_keys: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """Each non-null key's row with the greatest ``version``. ``repeated`` has at least the keys that come twice.
 
@@ -33,3 +34,16 @@ def latest_per_key(
     contested = F.broadcast(repeated.rows)
     winners = first_per_group(rows.join(contested, key, "left_semi"), [key], [F.desc(version)])
     return stack([rows.join(contested, key, "left_anti"), winners]).select(*rows.columns)
+
+
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Of rows with one key, which must be copies, keep one per Arrow batch. This needs no shuffle and no state.
+
+    A stream's ``dropDuplicates`` has no map-side step, so a flood of copies would all travel to a single task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(first_of_each, rows.schema)

@@ -13,8 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from quayline.functions.core import row_count
-from quayline.operators.combine import join_per_key
+from quayline.operators.combine import broadcast_if_small
 from quayline.operators.ranking import top_per_group
+from quayline.sources.workspace import materialize_counted
 
 MAX_BROADCAST_BYTES = 32 << 20
 PROBES_PER_TILE = 5_000
@@ -49,7 +50,7 @@ def best_matches(
     """
     (probe_bytes,) = probes.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     if (probe_bytes or 0) > max_broadcast_bytes:
-        return best_matches_in_cells(probes.withColumn("cell", F.lit(0)), items.withColumn("cell", F.lit(0)), matcher, k)
+        return best_matches_in_cells(*(rows.withColumn("cell", F.lit(0)) for rows in (probes, items)), matcher, k)
 
     shared = probes.sparkSession.sparkContext.broadcast(probes.toArrow())
 
@@ -74,15 +75,16 @@ def best_matches_in_cells(
     A crowded cell is cut into tiles of about the given size, which are spread over the cluster. Both frames are
     read twice, so they should be stored or cheap.
     """
-    cuts = _pieces(probes, probes_per_tile, "blocks").join(_pieces(items, items_per_tile, "shards"), "cell")
+    sizes = _pieces(probes, probes_per_tile, "blocks").join(_pieces(items, items_per_tile, "shards"), "cell")
+    cuts = broadcast_if_small(materialize_counted(sizes))
     tiled_probes = (
-        join_per_key(probes, cuts, ["cell"])
+        probes.join(cuts, "cell")
         .withColumn("block", _one_of("blocks", [matcher.probe_key]))
         .withColumn("shard", _each_of("shards"))
         .drop("blocks", "shards")
     )
     tiled_items = (
-        join_per_key(items, cuts, ["cell"])
+        items.join(cuts, "cell")
         .withColumn("shard", _one_of("shards", matcher.item_key))
         .withColumn("block", _each_of("blocks"))
         .drop("blocks", "shards")

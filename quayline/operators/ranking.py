@@ -54,7 +54,8 @@ def number_rows(
         (F.sum("_rows").over(group.orderBy("_slice")) - F.col("_last")).alias("_offset"),
         F.sum("_rows").over(group).alias("_size"),
     )
-    return join_null_safe(placed, offsets, [*by, "_slice"]).select(
+    # Without groups there is just one offset per shuffle partition.
+    return join_null_safe(placed, offsets if by else F.broadcast(offsets), [*by, "_slice"]).select(
         *rows.columns,
         (F.col("_place") + F.col("_offset")).alias(name),
         *([F.col("_size").alias(size)] if size else []),

@@ -6,16 +6,14 @@ among them: they are screened, routed by their keywords, and joined to evidence,
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from string import Formatter
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.decisions.attribution import with_warehouse_name
 from quayline.decisions.cards import bind_definitions
-from quayline.decisions.policy import recommend_action
+from quayline.decisions.policy import recommend_action, worded_decision
 from quayline.functions.core import is_set, percent
 from quayline.functions.dates import day_of_key
 from quayline.functions.text import present_strings
@@ -29,19 +27,11 @@ from quayline.kpis import finance, inventory, logistics
 from quayline.kpis.views import kpi_view
 from quayline.operators.combine import stack, with_scalars
 from quayline.operators.concurrency import for_each, together
+from quayline.plans.statements import Star, Statement
 from quayline.sources.literals import literal_frame
 from quayline.sources.tables import open_tables
 from quayline.sources.workspace import materialize
 
-Star = Mapping[str, DataFrame]
-
-
-class Evidence(NamedTuple):
-    """A query that gives at most one row, and a sentence with that row's columns in braces."""
-
-    query: Callable[[Star], DataFrame]
-    sentence: str
-
 
 def _view(name: str) -> Callable[[Star], DataFrame]:
     return lambda tables: kpi_view(tables, name)
@@ -66,32 +56,38 @@ def _riskiest_product(tables: Star) -> DataFrame:
 
 
 EVIDENCE = {
-    "otif": Evidence(_view("kpi_otif"), "{otif_pct:.1f}% of orders were OTIF and {perfect_order_pct:.1f}% perfect."),
-    "late_by_warehouse": Evidence(_least_punctual_warehouse, "{warehouse_name} is late most often, at {late_pct:.1f}%."),
-    "late_by_carrier": Evidence(_least_punctual_carrier, "Carrier {carrier_key} is late most often, at {late_pct:.1f}%."),
-    "logistics": Evidence(
+    "otif": Statement(_view("kpi_otif"), "{otif_pct:.1f}% of orders were OTIF and {perfect_order_pct:.1f}% perfect."),
+    "late_by_warehouse": Statement(
+        _least_punctual_warehouse, "{warehouse_name} is late most often, at {late_pct:.1f}%."
+    ),
+    "late_by_carrier": Statement(
+        _least_punctual_carrier, "Carrier {carrier_key} is late most often, at {late_pct:.1f}%."
+    ),
+    "logistics": Statement(
         _view("kpi_logistics"),
         "{delay_rate_pct:.1f}% of shipments were late; freight cost ${freight_m:,.2f}M and {co2_tonnes:,.1f} t of CO2.",
     ),
-    "fill_rate": Evidence(_view("kpi_logistics"), "{fill_rate_pct:.1f}% of shipments left complete."),
-    "inventory_coverage": Evidence(
+    "fill_rate": Statement(_view("kpi_logistics"), "{fill_rate_pct:.1f}% of shipments left complete."),
+    "inventory_coverage": Statement(
         _view("kpi_inventory"),
         "{stockout_pct:.1f}% of stock counts found a stockout, at {coverage_ratio:.2f} units held per unit of demand.",
     ),
-    "exec_kpis": Evidence(
-        _view("kpi_executive"), "{orders:,} orders brought ${revenue_m:,.2f}M of revenue and ${profit_m:,.2f}M of profit."
+    "exec_kpis": Statement(
+        _view("kpi_executive"), "{orders:,} orders brought ${revenue_m:,.2f}M of revenue and ${profit_m:,.2f}M profit."
     ),
-    "category_revenue": Evidence(
+    "category_revenue": Statement(
         _best_category, "{category_name} sells most, with ${revenue_m:,.2f}M at {otif_pct:.1f}% OTIF."
     ),
-    "late_revenue": Evidence(
+    "late_revenue": Statement(
         _view("kpi_late_revenue"), "${late_revenue_m:,.2f}M, or {late_share_pct:.1f}% of revenue, shipped late."
     ),
-    "customer_kpis": Evidence(
+    "customer_kpis": Statement(
         _view("kpi_customer"),
         "{churn_180d_pct:.1f}% of {customers:,} customers, worth ${avg_ltv:,.0f} on average, have gone quiet.",
     ),
-    "stockout_risk": Evidence(_riskiest_product, "Product {product_key} runs out most, in {stockout_pct:.1f}% of counts."),
+    "stockout_risk": Statement(
+        _riskiest_product, "Product {product_key} runs out most, in {stockout_pct:.1f}% of counts."
+    ),
 }
 RISK_RULES = (KeywordRule(("stock", "inventory", "risk"), ("stockout_risk",)),)
 
@@ -169,14 +165,8 @@ def investigate(questions: DataFrame, tables: Star, hold_for_approval: bool = Fa
 
 def _evidence_sentences(spark: SparkSession, tables: Star) -> DataFrame:
     """A ``sentence`` for each ``label`` whose figures are all known."""
-
-    def phrase(evidence: Evidence) -> str | None:
-        columns = [field for _, field, _, _ in Formatter().parse(evidence.sentence) if field]
-        figures = evidence.query(tables).select(*columns).dropna().collect()
-        return evidence.sentence.format(**figures[0].asDict()) if figures else None
-
-    phrased = zip(EVIDENCE, for_each(spark, phrase, EVIDENCE.values()))
-    known = ({"label": label, "sentence": sentence} for label, sentence in phrased if sentence)
+    phrased = zip(EVIDENCE, for_each(spark, lambda statement: statement.phrase(tables), EVIDENCE.values()))
+    known = ({"label": label, "sentence": sentence} for label, sentences in phrased for sentence in sentences)
     return literal_frame(spark, known, "label string, sentence string")
 
 
@@ -198,21 +188,12 @@ def _action_cards(questions: DataFrame, hits: DataFrame, decision: DataFrame) ->
         "case_id",
         F.lit(len(ADVICE) + 1).alias("place"),
         F.lit("inferential").alias("metric_id"),
-        decision.select(_study_action()).scalar().alias("action"),
+        decision.select(worded_decision()).scalar().alias("action"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", F.struct(*_CARD).alias("card"))))
     return bind_definitions(stack([advice, policy, study])).groupBy("case_id").agg(in_order["card"].alias("actions"))
 
 
-def _study_action() -> Column:
-    gap = F.format_string("%s, whose late rate is %+.1f points against the rest at equal mix", "warehouse_name", "gap_pp")
-    return (
-        F.when(F.col("decision") == "investigate", F.format_string("Investigate %s.", gap))
-        .when(F.col("verdict").isNotNull(), F.format_string("Do not single out %s (verdict: %s).", gap, "verdict"))
-        .otherwise("Do not single out a warehouse: there are too few orders to compare them.")
-    )
-
-
 def _confidence() -> Column:
     figures = F.least(F.size(present_strings("evidence")), F.lit(3))
     sources = F.least(F.size(present_strings("citations")), F.lit(2))

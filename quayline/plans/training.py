@@ -33,7 +33,7 @@ class ModelJob:
 
 MODEL_JOBS = {
     forecast.MODEL_ID: ModelJob(
-        features.demand_series,
+        lambda orders, products: features.demand_series(orders, products).drop("orders"),
         ("fact_orders", "dim_product"),
         forecast.train_forecast,
         entity="category_name",

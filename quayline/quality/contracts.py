@@ -76,8 +76,8 @@ def check_contracts(spark: SparkSession, tables: Mapping[str, DataFrame], contra
         ]
         for checks in _count_violations(tables, contract, runnable):
             counted.append(checks.withColumn("table_name", F.lit(contract.table)))
-    results = stack([literal_frame(spark, settled, "table_name string, check_name string, violations bigint"), *counted])
-    return results.withColumn("passed", F.col("violations").eqNullSafe(0))
+    known = literal_frame(spark, settled, "table_name string, check_name string, violations bigint")
+    return stack([known, *counted]).withColumn("passed", F.col("violations").eqNullSafe(0))
 
 
 def table_verdicts(checks: Sequence[Record]) -> Record:
@@ -100,8 +100,8 @@ def check_freshness(tables: Mapping[str, DataFrame], contracts: Sequence[Contrac
         if contract.event_date
     )
     lag = F.datediff(F.lit(as_of), "max_event_date")
-    passed = F.coalesce(lag <= F.col("threshold_days"), F.lit(False))
-    return newest.select("table_name", "max_event_date", lag.alias("lag_days"), "threshold_days", passed.alias("passed"))
+    passed = F.coalesce(lag <= F.col("threshold_days"), F.lit(False)).alias("passed")
+    return newest.select("table_name", "max_event_date", lag.alias("lag_days"), "threshold_days", passed)
 
 
 def unmatched_rows(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:

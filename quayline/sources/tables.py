@@ -1,15 +1,19 @@
-"""Readers for the extracts, and the bundle of tables that the larger jobs take."""
+"""Readers for a folder of tables, and the bundle of tables that the larger jobs take.
+
+The folder holds either raw extracts called ``<name>.parquet``, or stored tables such as a loaded warehouse's.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.operators.concurrency import for_each
 from quayline.sources import files
 from quayline.sources.schemas import DDL, schema_of
+from quayline.sources.stored import StoredTable
 
 UNPARSED_LINE = "unparsed_line"
 
@@ -30,14 +34,18 @@ def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     return files.join(data_dir, f"{name}.{file_format}")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return files.exists(spark, table_path(data_dir, name)) or StoredTable(spark, files.join(data_dir, name)).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet extract in its documented schema, which spares Spark a job to infer one."""
-    return spark.read.schema(DDL[name]).parquet(table_path(data_dir, name))
+    """A table. An extract is read in its documented schema, which spares Spark a job to infer one."""
+    return _read(spark, data_dir, name, spark.read.schema(DDL[name]))
 
 
 def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet extract with the columns and types its files really have, for jobs that check or load it."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """A table with the columns and types its files really have, for jobs that check or load it."""
+    return _read(spark, data_dir, name, spark.read)
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -50,7 +58,7 @@ def open_as_delivered(spark: SparkSession, data_dir: str, names: Sequence[str])
 
 def present_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Those of the named extracts that exist, for checks that report an absent one instead of failing."""
-    found = [name for name in names if files.exists(spark, table_path(data_dir, name))]
+    found = [name for name in names if has_table(spark, data_dir, name)]
     return open_as_delivered(spark, data_dir, found)
 
 
@@ -81,7 +89,7 @@ def open_exports(spark: SparkSession, data_dir: str) -> Tables:
     """Tables that may each have been delivered as Parquet or, failing that, as CSV."""
 
     def read_export(name: str) -> DataFrame:
-        read = read_as_delivered if files.exists(spark, table_path(data_dir, name)) else read_csv_export
+        read = read_as_delivered if has_table(spark, data_dir, name) else read_csv_export
         return read(spark, data_dir, name)
 
     return Tables(read_export)
@@ -93,3 +101,8 @@ def read_markdown_folder(spark: SparkSession, folder: str) -> DataFrame:
     # File names arrive percent-encoded; a plus sign in them is literal.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return texts.select(name.alias("doc_name"), F.col("value").alias("body"))
+
+
+def _read(spark: SparkSession, data_dir: str, name: str, reader: DataFrameReader) -> DataFrame:
+    stored = StoredTable(spark, files.join(data_dir, name))
+    return stored.read() if stored.exists() else reader.parquet(table_path(data_dir, name))

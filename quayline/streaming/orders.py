@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.core import is_set, or_zero, percent, ratio, row_count, total
+from quayline.functions.core import is_set, or_zero, percent, percent_of, row_count, total
 from quayline.functions.dates import week_start
 from quayline.functions.sales import late_revenue, revenue
-from quayline.operators.combine import stack
+from quayline.operators.distinct import ID_WORD, count_ids, ids_seen, with_id_bits
 
 # A week is anomalous below this OTIF percentage, or above this late share of its revenue.
 POOR_OTIF_PCT = 32
@@ -16,25 +16,33 @@ HIGH_LATE_SHARE = 0.7
 ALLOWED_LATENESS_DAYS = 7
 
 
-def weekly_ticks(lines: DataFrame) -> DataFrame:
-    """One tick per order week with its revenue, service and exact number of orders.
+def weekly_tallies(lines: DataFrame) -> DataFrame:
+    """What ``weekly_ticks`` are made from: running sums, and the order ids seen, per week and word of 64 ids.
 
-    Streams cannot count distinct values, so each order's first line in a week is sent into the aggregation a
-    second time as a marker. There is no watermark: a line counts however late it comes.
+    Streams cannot count distinct values, but they can keep them as bits, which also keeps the state small. There is
+    no watermark: a line counts however late it comes.
     """
-    weekly = _by_week(lines)
-    measured = weekly.select("week_start", "net_sales", "is_revenue", "is_late", "is_otif", F.lit(1).alias("line"))
-    markers = weekly.select("week_start", "order_id").dropna().dropDuplicates()
-    ticks = (
-        stack([measured, markers])
-        .groupBy("week_start")
+    return (
+        with_id_bits(_by_week(lines), "order_id")
+        .groupBy("week_start", ID_WORD)
         .agg(
+            ids_seen().alias("orders"),
             revenue().alias("revenue"),
             late_revenue().alias("late_revenue"),
-            ratio(F.count_if(is_set("is_otif")) * 100.0, F.count("line")).alias("otif_pct"),
-            F.count("order_id").alias("orders"),
+            row_count().alias("lines"),
+            F.count_if(is_set("is_otif")).alias("otif_lines"),
         )
     )
+
+
+def weekly_ticks(tallies: DataFrame) -> DataFrame:
+    """One tick per order week with its revenue, service and exact number of orders."""
+    ticks = tallies.groupBy("week_start").agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum("late_revenue").alias("late_revenue"),
+        percent_of(F.sum("otif_lines"), F.sum("lines")).alias("otif_pct"),
+        count_ids("orders").alias("orders"),
+    )
     late_share = F.col("late_revenue") / F.greatest("revenue", F.lit(1.0))
     is_anomaly = (F.col("otif_pct") < POOR_OTIF_PCT) | (late_share > HIGH_LATE_SHARE)
     return ticks.withColumn("kind", F.when(is_anomaly, "anomaly").otherwise("order_week"))

@@ -1,6 +1,7 @@
 """The streaming jobs as queries: each works off the files that have arrived and returns its stored result.
 
-Given the same ``out_dir`` again, a job resumes where it stopped and reads only new files.
+Given the same ``out_dir`` again, a job resumes where it stopped and reads only new files. A ``pace`` can keep it
+running, and a ``horizon`` such as '2 days' bounds how long request ids are remembered.
 """
 
 from __future__ import annotations
@@ -12,15 +13,21 @@ from quayline.sources.reports import write_summary
 from quayline.sources.workspace import job_folder
 from quayline.streaming import orders, request_log
 from quayline.streaming.rate_limit import RateLimiter
-from quayline.streaming.runtime import AppendLog, RunningTotals, read_arrivals
+from quayline.streaming.runtime import AppendLog, Pace, RunningTotals, await_all, read_arrivals
 
 
-def weekly_replay_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def weekly_replay_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Weekly ticks of revenue and service with poor weeks flagged; ``summary.json`` has the anomaly rate."""
     folder = job_folder(spark, "weekly_ticks", out_dir)
-    ticks = RunningTotals(orders.weekly_ticks(read_arrivals(spark, data_dir, "fact_orders")), folder)
-    summary_path = files.join(folder, "summary.json")
-    ticks.start(after_batch=lambda: write_summary(orders.tick_summary(ticks.read()), summary_path)).awaitTermination()
+    tallies = orders.weekly_tallies(read_arrivals(spark, data_dir, "fact_orders", pace))
+    ticks = RunningTotals(tallies, folder, finish=orders.weekly_ticks)
+
+    def summarize() -> None:
+        write_summary(orders.tick_summary(ticks.read()), files.join(folder, "summary.json"))
+
+    await_all(ticks.start(pace, after_batch=summarize))
     return ticks.read()
 
 
@@ -28,44 +35,50 @@ def late_arrival_stream(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    pace: Pace = Pace(),
     allowed_lateness_days: int = orders.ALLOWED_LATENESS_DAYS,
 ) -> DataFrame:
     """Timely and overdue lines per order week. The overdue lines themselves are set aside under ``overdue``."""
     folder = job_folder(spark, "late_arrivals", out_dir)
-    marked = orders.mark_overdue(read_arrivals(spark, data_dir, "fact_orders"), allowed_lateness_days)
+    marked = orders.mark_overdue(read_arrivals(spark, data_dir, "fact_orders", pace), allowed_lateness_days)
     weeks = RunningTotals(orders.arrival_totals(marked), files.join(folder, "weeks"))
     set_aside = AppendLog(marked.where("overdue").drop("overdue"), files.join(folder, "overdue"))
-    for query in [weeks.start(), set_aside.start()]:
-        query.awaitTermination()
+    await_all(weeks.start(pace), set_aside.start(pace))
     return weeks.read()
 
 
-def rate_limit_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rate_limit_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Whether each request is admitted under a limit of 60 calls a minute per client."""
     limiter = RateLimiter(spark, job_folder(spark, "rate_limit", out_dir))
-    limiter.start(read_arrivals(spark, data_dir, "request_log")).awaitTermination()
+    await_all(limiter.start(read_arrivals(spark, data_dir, "request_log", pace), pace))
     return limiter.read().drop("ts")
 
 
-def route_stats_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def route_stats_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace(), horizon: str | None = None
+) -> DataFrame:
     """Running call, latency, token, cache and cost figures per model route."""
-    totals = request_log.route_totals(read_arrivals(spark, data_dir, "request_log"))
+    totals = request_log.route_totals(read_arrivals(spark, data_dir, "request_log", pace), horizon)
     routes = RunningTotals(totals, job_folder(spark, "route_stats", out_dir))
-    routes.start().awaitTermination()
+    await_all(routes.start(pace))
     return request_log.with_overall_hit_rate(routes.read())
 
 
-def guardrail_report_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def guardrail_report_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace(), horizon: str | None = None
+) -> DataFrame:
     """Running guardrail findings per day, surface and rule."""
-    totals = request_log.guard_totals(read_arrivals(spark, data_dir, "request_log"))
+    totals = request_log.guard_totals(read_arrivals(spark, data_dir, "request_log", pace), horizon)
     report = RunningTotals(totals, job_folder(spark, "guardrail_report", out_dir))
-    report.start().awaitTermination()
+    await_all(report.start(pace))
     return report.read()
 
 
-def audit_log_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def audit_log_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace(), horizon: str | None = None
+) -> DataFrame:
     """The append-only audit trail of investigations and SQL calls, with its JSON details decoded."""
-    entries = request_log.audit_entries(read_arrivals(spark, data_dir, "request_log"))
+    entries = request_log.audit_entries(read_arrivals(spark, data_dir, "request_log", pace), horizon)
     trail = AppendLog(entries, job_folder(spark, "audit_log", out_dir))
-    trail.start().awaitTermination()
+    await_all(trail.start(pace))
     return request_log.decode_details(trail.read())

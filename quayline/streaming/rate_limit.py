@@ -25,8 +25,8 @@ from quayline.operators.ranking import number_rows, top_per_group
 from quayline.sources import files
 from quayline.sources.literals import literal_frame
 from quayline.sources.stored import StoredTable
-from quayline.sources.workspace import materialize
-from quayline.streaming.runtime import start
+from quayline.sources.workspace import job_folder, materialize
+from quayline.streaming.runtime import Pace, start
 
 ANONYMOUS = "anon"
 
@@ -83,10 +83,10 @@ class RateLimiter:
         self._spark, self._folder, self._limit = spark, folder, limit
         self._table = StoredTable(spark, files.join(folder, "table"))
 
-    def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, requests: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
         calls = requests.select("request_id", F.coalesce("actor", F.lit(ANONYMOUS)).alias("client"), "ts")
         writer = calls.writeStream.foreachBatch(lambda batch, _batch_id: self.merge(batch))
-        return start(writer, self._spark, files.join(self._folder, "progress"), every)
+        return start(writer, self._spark, files.join(self._folder, "progress"), pace)
 
     def read(self) -> DataFrame:
         return self._table.read() if self._table.exists() else literal_frame(self._spark, [], _DECISION)
@@ -129,10 +129,11 @@ def _replay_bursts(requests: DataFrame, longest: int, limit: RateLimit) -> Itera
         yield from [_replay(requests, limit)] if longest else []
         return
     numbered = number_rows(requests, _ARRIVAL_ORDER, by=_BURST, name="number")
+    slices = StoredTable(requests.sparkSession, job_folder(requests.sparkSession, "burst_slices"))
+    slices.replace_partitions(numbered, F.expr(f"(number - 1) DIV {limit.slice_rows}"))
     carried = numbered.limit(0)
     for done in range(0, longest, limit.slice_rows):
-        next_slice = numbered.where(F.col("number").between(done + 1, done + limit.slice_rows))
-        replayed = _replay(stack([carried, next_slice]), limit)
+        replayed = _replay(stack([carried, slices.read([str(done // limit.slice_rows)])]), limit)
         # Replayed at the head of the next slice, these are all admitted again and so restore the window.
         carried = top_per_group(replayed.where("admitted"), _BURST, [F.desc("number")], limit.calls)
         carried = carried.select(*numbered.columns)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayline.functions.core import is_set, ratio, row_count, share, total
 from quayline.guard.rules import RULES, screen_requests
 from quayline.operators.combine import with_scalars
+from quayline.operators.deduplication import thin_copies
 
 # The audit trail keeps only this much of a caller's key and of a question.
 ACTOR_PREFIX_LENGTH = 6
@@ -20,9 +21,10 @@ def first_deliveries(requests: DataFrame, horizon: str | None = None) -> DataFra
     By default every id is remembered, so a request counts once however late or often it comes. A ``horizon``
     such as '2 days' bounds the state with a watermark instead; requests later than that are then dropped.
     """
+    thinned = thin_copies(requests, "request_id")
     if horizon is None:
-        return requests.dropDuplicates(["request_id"])
-    timed = requests.withColumn("event_time", F.col("ts").cast("timestamp")).withWatermark("event_time", horizon)
+        return thinned.dropDuplicates(["request_id"])
+    timed = thinned.withColumn("event_time", F.col("ts").cast("timestamp")).withWatermark("event_time", horizon)
     return timed.dropDuplicates(["request_id", "event_time"]).drop("event_time")
 
 

@@ -9,6 +9,7 @@ import re
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,52 +27,71 @@ _STATE_DEFAULTS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_POLL_SECONDS = 10
 
 _starting = threading.Lock()
 
 
-def read_arrivals(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+class Pace(NamedTuple):
+    """A job runs ``every`` so often, such as '1 minute', or by default works off what has arrived and stops."""
+
+    every: str | None = None
+    files_per_batch: int | None = None
+
+
+def read_arrivals(spark: SparkSession, data_dir: str, table: str, pace: Pace = Pace()) -> DataFrame:
     """The Parquet files of a table as a stream, in its declared schema."""
     reader = spark.readStream.schema(DDL[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # The source insists on a folder unless given a pattern. This one matches only the table, file or folder.
     literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", table_path(data_dir, table))
     return reader.parquet(f"{literal[:-1]}[{literal[-1]}]")
 
 
-def start(writer: DataStreamWriter, spark: SparkSession, progress_dir: str, every: str | None) -> StreamingQuery:
-    """Start a query that resumes from ``progress_dir``.
-
-    It runs ``every`` so often, such as '1 minute', or if that is None works off what has arrived and stops.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+def start(writer: DataStreamWriter, spark: SparkSession, progress_dir: str, pace: Pace) -> StreamingQuery:
+    """Start a query that resumes from ``progress_dir``."""
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     with _state_defaults(spark):
         return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until the queries have ended. If one fails, or the wait is interrupted, all are stopped."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 class RunningTotals:
-    """A streaming aggregation with few groups, kept current as a stored table under ``folder``."""
+    """A streaming aggregation, kept current as a stored table under ``folder``.
+
+    ``finish`` turns the aggregation's rows into the table's, by steps that a stream itself does not allow.
+    """
 
-    def __init__(self, totals: DataFrame, folder: str):
-        self._totals, self._folder = totals, folder
+    def __init__(self, totals: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows):
+        self._totals, self._folder, self._finish = totals, folder, finish
         self._table = StoredTable(totals.sparkSession, files.join(folder, "table"))
 
-    def start(self, every: str | None = None, after_batch: Callable[[], object] = lambda: None) -> StreamingQuery:
+    def start(self, pace: Pace = Pace(), after_batch: Callable[[], object] = lambda: None) -> StreamingQuery:
         """Each batch stores all totals, so repeating one after a stop changes nothing."""
 
         def store(totals: DataFrame, _batch_id: int) -> None:
-            self._table.replace(totals)
+            self._table.replace(self._finish(totals))
             after_batch()
 
         writer = self._totals.writeStream.outputMode("complete").foreachBatch(store)
-        return start(writer, self._totals.sparkSession, files.join(self._folder, "progress"), every)
+        return start(writer, self._totals.sparkSession, files.join(self._folder, "progress"), pace)
 
     def read(self) -> DataFrame:
         """The totals so far; none before the first batch."""
         if self._table.exists():
             return self._table.read()
-        return literal_frame(self._totals.sparkSession, [], self._totals.schema)
+        return self._finish(literal_frame(self._totals.sparkSession, [], self._totals.schema))
 
 
 class AppendLog:
@@ -81,9 +101,9 @@ class AppendLog:
         self._rows, self._folder = rows, folder
         self._path = files.join(folder, "rows")
 
-    def start(self, every: str | None = None) -> StreamingQuery:
+    def start(self, pace: Pace = Pace()) -> StreamingQuery:
         writer = self._rows.writeStream.format("parquet").option("path", self._path)
-        return start(writer, self._rows.sparkSession, files.join(self._folder, "progress"), every)
+        return start(writer, self._rows.sparkSession, files.join(self._folder, "progress"), pace)
 
     def read(self) -> DataFrame:
         """The rows of all committed batches."""

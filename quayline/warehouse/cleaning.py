@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.functions.core import is_set, row_count
+from quayline.functions.core import content_hash, is_set, row_count
 from quayline.operators.concurrency import for_each
 from quayline.sources import files
 from quayline.sources.reports import Record
@@ -20,18 +20,9 @@ REPORT = "cleaning_report.json"
 def clean(rows: DataFrame) -> DataFrame:
     """Make every flag 1 if it is set and 0 otherwise, then drop the rows that are null in every column."""
     flags = {name: is_set(name).cast("int") for name in rows.columns if is_flag(name)}
-    return rows.withColumns(flags) if flags else rows.dropna(how="all")
-
-
-def content_hash(rows: DataFrame) -> Column:
-    """Aggregate: a hash of the rows' columns and values that ignores row order and file layout.
-
-    Row hashes are added up, which needs no shuffle and, unlike XOR, notices rows that come twice.
-    """
-    # Spark's hash passes over nulls, so each value goes in with a mark that says whether it is one.
-    cells = ", ".join(f"`{name}` IS NULL, `{name}`" for name in rows.columns)
-    hash_sum = F.expr(f"sum(CAST(xxhash64({cells}) AS DECIMAL(38)))")
-    return F.sha2(F.concat_ws(" ", F.lit(rows.schema.simpleString()), row_count(), hash_sum), 256)
+    if flags:
+        return rows.withColumns(flags)
+    return rows.where(" OR ".join(f"`{name}` IS NOT NULL" for name in rows.columns))
 
 
 def cleaned_table(spark: SparkSession, folder: str, name: str) -> StoredTable:

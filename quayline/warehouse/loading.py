@@ -18,15 +18,17 @@ LOAD_RECORD = "load_record.json"
 
 @dataclass(frozen=True)
 class Warehouse:
+    """Stored tables side by side in a ``folder``, which any query takes in place of a folder of extracts."""
+
     spark: SparkSession
     folder: str
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, files.join(self.folder, "tables", name))
+        return StoredTable(self.spark, files.join(self.folder, name))
 
     def table_names(self) -> list[str]:
-        names = files.list_names(self.spark, files.join(self.folder, "tables"))
-        return [name for name in names if self.table(name).exists()]
+        names = files.list_names(self.spark, self.folder)
+        return [name for name in names if name != LOAD_RECORD and self.table(name).exists()]
 
     def tables(self) -> Tables:
         """The loaded tables, ready for any KPI, metric or decision function."""

@@ -16,6 +16,7 @@ from quayline.warehouse.calendar_table import order_calendar, with_reporting_att
 from quayline.warehouse.cleaning import clean_tables
 from quayline.warehouse.reporting import ReportingStore
 from quayline.warehouse.staging import StagingArea
+from quayline.warehouse.upsert import order_line_table
 
 # The reporting store is filled with the whole history, after which only the recent months are refreshed.
 HISTORY = (datetime(2015, 1, 1), datetime(2018, 3, 1))
@@ -44,6 +45,13 @@ def staging_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
+def merge_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the delivered order lines into the table that keeps each line's latest version, and return that."""
+    lines = order_line_table(spark, job_folder(spark, "order_lines", out_dir))
+    lines.merge(read_table(spark, data_dir, "fact_orders"))
+    return lines.read()
+
+
 def reporting_range_refresh(
     spark: SparkSession,
     data_dir: str,

@@ -36,7 +36,7 @@ def network(spark, *cells):
         spark,
         fact_orders=[line | {"order_id": number} for number, line in enumerate(lines)],
         fact_shipments=[{"is_late": late, "is_advance": rushed, "warehouse_key": 1} for late, rushed in shipments],
-        dim_warehouse=[{"warehouse_key": 1, "warehouse_name": "North"}, {"warehouse_key": 2, "warehouse_name": "South"}],
+        dim_warehouse=[{"warehouse_key": key, "warehouse_name": name} for key, name in ((1, "North"), (2, "South"))],
         dim_product=[{"product_key": 1, "category_name": "Tools"}, {"product_key": 2}],
     )
 

@@ -78,7 +78,8 @@ def test_student_critical_values(df, tabulated):
 @pytest.mark.parametrize("df", [9e4, 2e5, 9e5, 2e6])
 def test_student_tails_approach_the_normal(t, df):
     first_correction = math.exp(-t * t / 2) / math.sqrt(2 * math.pi) * (t**3 + t) / (2 * df)
-    assert distributions.student_tails(t, df) == pytest.approx(distributions.normal_tails(t) + first_correction, rel=1e-5)
+    expected = distributions.normal_tails(t) + first_correction
+    assert distributions.student_tails(t, df) == pytest.approx(expected, rel=1e-5)
 
 
 def test_words_split_at_all_unicode_white_space(spark):

@@ -43,7 +43,9 @@ def stretch(variant, start, months):
 @pytest.mark.parametrize(("period", "months"), [("month", 1), ("quarter", 3)])
 def test_variants_recompute_measures_that_cannot_be_added_up(spark, period, months):
     draw = random.Random(5)
-    rows = [(date(2015, 1, 1) + timedelta(draw.randrange(900)), draw.randrange(25), draw.randrange(9)) for _ in range(70)]
+    rows = [
+        (date(2015, 1, 1) + timedelta(draw.randrange(900)), draw.randrange(25), draw.randrange(9)) for _ in range(70)
+    ]
     tables = star(
         spark,
         fact_shipments=[{"order_date_key": key_of(day), "order_id": id_, "days_ship_real": n} for day, id_, n in rows],
@@ -204,3 +206,15 @@ def test_users_see_what_their_roles_allow(spark, user, role, lines, counts):
     )
     visible = tables_for_user(tables, user, role)
     assert (values(visible["fact_orders"], "order_id"), visible["fact_inventory"].count()) == (lines, counts)
+
+
+def test_a_group_of_vendors_ranks_where_its_own_score_falls_among_them(spark):
+    outcomes = [(1, "EU", 1), (2, "EU", 1), (3, "EU", 0), (1, "US", 1), (None, "US", 0)]
+    lines = [
+        {"order_id": order, "vendor_key": vendor, "market_code": market, "is_otif": otif}
+        for order, (vendor, market, otif) in enumerate(outcomes)
+    ]
+    tables, rank = star(spark, fact_orders=lines), "vendor_score_rank"
+    assert values(evaluate(tables, [rank]), rank) == [2]
+    ranks = values(explore(tables, [rank], ["market", "vendor"]), "member", rank)
+    assert ranks == [(None, None), ("1", 1), ("2", 1), ("3", 2), ("EU", 2), ("US", 2)]

@@ -10,6 +10,8 @@ from quayline.functions.distributions import normal_tails
 from quayline.kpis.queries import late_sales_welch_test, mode_otif_ab_test
 from quayline.operators.combine import join_per_key, look_up, with_scalars
 from quayline.operators.comparisons import correlations, mean_intervals, two_proportion_test, welch_test
+from quayline.operators.deduplication import latest_per_key, repeated_keys, thin_copies
+from quayline.operators.distinct import sums_and_distinct_counts
 from quayline.operators.drift import stability_index
 from quayline.operators.quantiles import exact_percentiles, histogram
 from quayline.operators.ranking import dense_rank_descending, number_rows, top_per_group
@@ -134,7 +136,7 @@ def test_correlation_with_a_constant_is_null(spark):
 
 
 def test_stability_index_edge_cases(spark):
-    rows = [(late, float(n), n + 1000.0 * late, 1.0, n if n < 19 else None) for late in (False, True) for n in range(50)]
+    rows = [(late, float(n), n + 1e3 * late, 1.0, n if n < 19 else None) for late in (False, True) for n in range(50)]
     features = frame(spark, "late boolean, same double, moved double, flat double, scarce double", rows)
     found = by_key(stability_index(features, features.columns[1:], F.col("late")), "feature")
     assert {name: (row.psi, row.drifted) for name, row in found.items()} == {
@@ -147,7 +149,8 @@ def test_stability_index_edge_cases(spark):
 
 def test_search_takes_the_smallest_of_equally_near_neighbours(spark):
     edges = ["sb", "as", "bc", "ac", "ab", "dc", "de", "ee", "xy"]
-    reached = shortest_hops(frame(spark, "source_id string, target_id string", edges), frame(spark, "node_id string", "s"))
+    starts = frame(spark, "node_id string", "s")
+    reached = shortest_hops(frame(spark, "source_id string, target_id string", edges), starts)
     assert values(reached, *reached.columns) == [
         ("a", 1, "s"),
         ("b", 1, "s"),
@@ -156,3 +159,31 @@ def test_search_takes_the_smallest_of_equally_near_neighbours(spark):
         ("e", 4, "d"),
         ("s", 0, None),
     ]
+
+
+@pytest.mark.parametrize("kind", ["bigint", "smallint", "string"])
+def test_distinct_ids_are_counted_exactly(spark, kind):
+    extremes = [-(2**63), 2**63 - 1, 2**32 + 1] if kind == "bigint" else []
+    ids = map(str if kind == "string" else int, [*extremes, *range(-130, 130), *range(0, 9000, 64)])
+    rows = [(number % 2, value) for number, value in enumerate([None, *ids] * 3)]
+    numbered = frame(spark, f"g int, id {kind}, n int", [(*row, number) for number, row in enumerate(rows)])
+    counted = sums_and_distinct_counts(numbered, ["g"], "id", {"every": None, "some": F.col("n") < 99}, n=F.sum("n"))
+    for group, every, some, total in counted.collect():
+        own = [(number, value) for number, (g, value) in enumerate(rows) if g == group]
+        assert every == len({value for _, value in own} - {None})
+        assert some == len({value for number, value in own if number < 99} - {None})
+        assert total == sum(number for number, _ in own)
+
+
+@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
+def test_the_latest_row_of_a_key_wins_with_or_without_a_broadcast(spark, max_broadcast_keys):
+    rows = spark.range(300).selectExpr("id AS version", "IF(id % 3 = 0, -1, id) AS key")
+    latest = latest_per_key(rows, "key", "version", repeated_keys(rows, "key"), max_broadcast_keys)
+    assert values(latest, "key", "version") == [(-1, 297), *((key, key) for key in range(300) if key % 3)]
+    assert latest.columns == rows.columns and ("Broadcast" in executed_plan(latest)) == bool(max_broadcast_keys)
+
+
+def test_copies_are_thinned_without_a_shuffle(spark):
+    thinned = thin_copies(spark.range(0, 900, 1, 2).selectExpr(f"{2**62} + id % 3 AS key"), "key")
+    assert values(thinned, "key") == [2**62 + key for key in (0, 0, 1, 1, 2, 2)]
+    assert "Exchange" not in executed_plan(thinned)

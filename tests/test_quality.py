@@ -55,7 +55,10 @@ def test_quality_snapshot_names_drift_and_incidents(spark, tmp_path):
     checks = by_key(queries.quality_score(spark, str(tmp_path), str(tmp_path)), "check_name")
     snapshot = read_json(tmp_path / "quality.json")
     assert snapshot["schema_drift"] == {"added": ["supplier"], "removed": ["vendor_key"]}
-    assert snapshot["incidents"] == [{"check": "schema_drift", "observed": 2}, {"check": "null_vendor_key", "observed": 100}]
+    assert snapshot["incidents"] == [
+        {"check": "schema_drift", "observed": 2},
+        {"check": "null_vendor_key", "observed": 100},
+    ]
     assert tuple(checks["extract_complete"]) == ("extract_complete", -1, True, pytest.approx(100 * 9 / 11))
 
 

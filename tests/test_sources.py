@@ -68,7 +68,8 @@ def test_a_commit_never_replaces_another(spark, tmp_path):
 
 def test_reports_hold_what_they_return(spark, tmp_path):
     rows = frame(spark, "name string, x double", [("Zürich", 1.5), ("none", None)])
-    assert write_summary(rows, str(tmp_path / "a.json"), lambda found: {"total": len(found)}).collect() == rows.collect()
+    returned = write_summary(rows, str(tmp_path / "a.json"), lambda found: {"total": len(found)})
+    assert returned.collect() == rows.collect()
     assert read_json(tmp_path / "a.json") == {"total": 2, "rows": [row.asDict() for row in rows.collect()]}
     for _ in range(2):
         write_edition(rows, str(tmp_path / "b"))

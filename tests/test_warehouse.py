@@ -6,10 +6,11 @@ from decimal import Decimal
 
 import pytest
 
+from quayline.functions.core import content_hash
 from quayline.sources.schemas import columns_of
 from quayline.sources.tables import open_exports
 from quayline.warehouse.calendar_table import order_calendar, with_reporting_attributes
-from quayline.warehouse.cleaning import clean, clean_tables, cleaned_table, content_hash
+from quayline.warehouse.cleaning import clean, clean_tables, cleaned_table
 from quayline.warehouse.landing import land
 from quayline.warehouse.loading import Warehouse
 from quayline.warehouse.reporting import ReportingStore, conform
@@ -94,7 +95,7 @@ def test_a_stopped_load_is_completed_by_the_next(spark, tmp_path, stop_before_co
         return [(entry["load_mode"], entry["skipped"]) for entry in entries]
 
     assert load(2) == [("full", False)] * 2
-    stop_before_commit("tables/b")
+    stop_before_commit("ware house/b")
     with pytest.raises(InterruptedError):
         load(3)
     assert load(3) == [("incremental", True), ("incremental", False)]
@@ -147,7 +148,8 @@ def test_upserts_do_not_depend_on_batching_order_or_stops(spark, tmp_path, stop_
         for key in range(-5, 25)
         for day in draw.choices(range(1, 6), k=3)
     ]
-    latest = {row["order_line_key"]: tuple(row.values()) for row in sorted(deliveries, key=lambda row: row["landed_at"])}
+    deliveries.sort(key=lambda row: row["landed_at"])
+    latest = {row["order_line_key"]: tuple(row.values()) for row in deliveries}
     draw.shuffle(deliveries)
     batches = [table(spark, "fact_orders", deliveries[start::3]) for start in range(3)]
 
@@ -174,10 +176,12 @@ def test_reporting_names_and_types(spark):
 
 def test_a_refresh_replaces_its_range_and_nothing_else(spark, tmp_path):
     def orders(amount, *days):
-        return table(spark, "fact_orders", [{"order_ts": day and datetime(2017, *day), "net_sales": amount} for day in days])
+        lines = [{"order_ts": day and datetime(2017, *day), "net_sales": amount} for day in days]
+        return table(spark, "fact_orders", lines)
 
     store = ReportingStore(spark, str(tmp_path))
-    first, second = orders(1.0, (1, 5), (2, 9), (2, 10), (3, 5), (4, 2), None), orders(2.0, (1, 5), (2, 10), (4, 2), None)
+    first = orders(1.0, (1, 5), (2, 9), (2, 10), (3, 5), (4, 2), None)
+    second = orders(2.0, (1, 5), (2, 10), (4, 2), None)
     store.refresh_table("fact_orders", first, datetime(2017, 1, 1), datetime(2018, 1, 1))
     january = store.table("fact_orders").read(["2017-01"]).inputFiles()
     store.refresh_table("fact_orders", second, datetime(2017, 2, 10), datetime(2017, 4, 2))
@@ -198,5 +202,6 @@ def test_calendar_attributes(spark):
     assert len(days) == 366 and not days[20160229].is_partial_year
     assert (days[20160630].fiscal_year, days[20160630].fiscal_month, days[20160630].is_quarter_end) == (2016, 12, True)
     assert (days[20160701].fiscal_year, days[20160701].fiscal_quarter, days[20160701].season) == (2017, 1, "Summer")
-    assert (days[20161225].holiday_name, days[20161225].day_name, days[20161225].season) == ("Christmas", "Sunday", "Winter")
+    christmas = days[20161225]
+    assert (christmas.holiday_name, christmas.day_name, christmas.season) == ("Christmas", "Sunday", "Winter")
     assert (days[20161226].is_holiday, days[20161226].year_quarter) == (False, "2016-Q4")
