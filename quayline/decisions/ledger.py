@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.functions.core import or_zero
-from quayline.operators.combine import join_per_key
+from quayline.operators.combine import broadcast_if_small, join_per_key
 from quayline.operators.concurrency import together
 from quayline.operators.ranking import first_per_group, number_rows
 from quayline.sources import files
@@ -28,9 +28,16 @@ def proposals(events: DataFrame) -> DataFrame:
     return first_per_group(events.where("event_kind = 'add'"), ["item_id"], _EVENT_ORDER)
 
 
-def judge_events(events: DataFrame) -> DataFrame:
-    """Every distinct event with the ``refusal`` that keeps it out of the ledger, null if it applies."""
+def judge_events(events: DataFrame, items: DataFrame | None = None) -> DataFrame:
+    """Every distinct event with the ``refusal`` that keeps it out of the ledger, null if it applies.
+
+    ``items`` are distinct ``item_id`` values to restrict this to.
+    """
     starts = proposals(events).select("item_id", F.struct(*_EVENT_ORDER).alias("start"))
+    if items is None:
+        dated = join_per_key(events, starts, ["item_id"], "left")
+    else:
+        dated = events.join(broadcast_if_small(items.join(starts, "item_id", "left")), "item_id")
     moment, start, kind = F.struct(*_EVENT_ORDER), F.col("start"), F.col("event_kind")
     refusal = (
         F.when(kind == "add", F.when(moment != start, "already_added"))
@@ -39,8 +46,7 @@ def judge_events(events: DataFrame) -> DataFrame:
         .when(moment < start, "before_item_was_added")
         .when(F.col("status").isNull() | ~F.col("status").isin(*STATUSES), "unknown_status")
     )
-    dated = join_per_key(events.distinct(), starts, ["item_id"], "left")
-    return dated.select(*events.columns, refusal.alias("refusal"))
+    return dated.select(*events.columns, refusal.alias("refusal")).dropDuplicates(["event_id"])
 
 
 def current_items(judged: DataFrame) -> DataFrame:
@@ -109,7 +115,7 @@ class Ledger:
         events.write.mode("append").parquet(self._journal)
         touched = events.select("item_id").distinct()
         history = self._spark.read.schema(events.schema).parquet(self._journal)
-        judged = materialize(judge_events(history.join(touched, "item_id", "left_semi")))
+        judged = materialize(judge_events(history, touched))
         buckets = partitions_of(events, self._bucket())
         together(
             self._spark,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.core import row_count
 from quayline.functions.text import words
+from quayline.operators.combine import broadcast_if_small
 from quayline.operators.ranking import number_rows
 
 MIN_TERM_LENGTH = 3
@@ -29,7 +30,7 @@ def search_notes(questions: DataFrame, notes: DataFrame) -> DataFrame:
     )
     containing = _words_containing(note_words.select("word").distinct(), terms.select("term").distinct())
     scores = (
-        note_words.join(containing, "word")
+        note_words.join(broadcast_if_small(containing), "word")
         .select("doc_name", "written_at", "term")
         .distinct()
         .join(terms, "term")

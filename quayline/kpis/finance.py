@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.core import MILLION, cents, in_millions, is_set, percent, percent_of, ratio, row_count, total
+from quayline.functions.core import MILLION, cents, in_millions, is_set, percent_of, ratio, row_count, total
 from quayline.functions.dates import day_of_key, iso_year, week_start
 from quayline.functions.sales import late_revenue, profit, revenue
 from quayline.operators.distinct import sums_and_distinct_counts
@@ -56,9 +56,11 @@ def top_categories(orders: DataFrame, products: DataFrame, limit: int = 15) -> D
     """The categories with most revenue, and the OTIF rate of their revenue lines."""
     categories = (
         orders.where(is_set("is_revenue"))
+        .groupBy("product_key")
+        .agg(revenue().alias("revenue"), F.count_if(is_set("is_otif")).alias("otif_lines"), row_count().alias("lines"))
         .join(products.select("product_key", "category_name"), "product_key")
         .groupBy("category_name")
-        .agg(revenue().alias("revenue"), percent(is_set("is_otif")).alias("otif_pct"))
+        .agg(F.sum("revenue").alias("revenue"), percent_of(F.sum("otif_lines"), F.sum("lines")).alias("otif_pct"))
     )
     best = top(categories, [cents("revenue").desc(), F.asc_nulls_last("category_name")], limit)
     return best.select("rank", "category_name", in_millions("revenue"), "otif_pct")

@@ -20,7 +20,7 @@ from quayline.functions.core import or_zero
 from quayline.metrics.catalogue import METRICS
 from quayline.metrics.context import Context, Formula, Scope
 from quayline.metrics.measures import Measure, counted
-from quayline.metrics.model import DIMENSIONS, ORDERS, Fact
+from quayline.metrics.model import DIMENSIONS, ORDERS, Fact, with_lookups
 from quayline.metrics.periods import CURRENT, TimeAxis, Timeframe
 from quayline.metrics.rollups import Grouping, roll_up
 from quayline.metrics.variants import Pick
@@ -139,9 +139,8 @@ class _Evaluation:
             by_keys[own_keys].append(figures)
         if tuple(keys) not in by_keys:
             # No figure is sliced this finely, so the order lines, which have every dimension, say what occurs.
-            rows = self._rows(ORDERS, dimensions, one_at_a_time, list(self._filters), [])
-            grouping = Grouping(_columns_of(dimensions, one_at_a_time), self._axis)
-            by_keys[tuple(keys)] = list(_figures(rows, {CURRENT: {"lines": counted(ORDERS)}}, grouping))
+            grouping = self._grouping(ORDERS, dimensions, one_at_a_time, list(self._filters), self._axis)
+            by_keys[tuple(keys)] = list(_figures({CURRENT: {"lines": counted(ORDERS)}}, grouping))
 
         result = _line_up(by_keys.pop(tuple(keys)), keys)
         if keys:
@@ -185,30 +184,29 @@ class _Evaluation:
                 for name, measure in named.items():
                     scans[source.fact, grouped, filtered, axis, name in moved][timeframe][name] = measure
         for (fact, grouped, filtered, axis, _), needs in scans.items():
-            measures = [measure for named in needs.values() for measure in named.values()]
-            rows = self._rows(fact, grouped, one_at_a_time, filtered, measures)
-            timeframes = list(dict.fromkeys([CURRENT, *needs]))
-            grouping = Grouping(_columns_of(grouped, one_at_a_time), axis, timeframes if timeframes[1:] else ())
-            for figures in _figures(rows, needs, grouping):
+            grouping = self._grouping(fact, grouped, one_at_a_time, filtered, axis, list(needs))
+            for figures in _figures(needs, grouping):
                 yield (*axis.keys, *grouping.dimensions), figures
 
-    def _rows(
+    def _grouping(
         self,
         fact: Fact,
         grouped: Sequence[str],
         one_at_a_time: bool,
         filtered: Sequence[str],
-        measures: Iterable[Measure],
-    ) -> DataFrame:
-        wanted = [DIMENSIONS[dimension] for dimension in (*grouped, *filtered)]
-        wanted += [column for measure in measures for column in (measure.per, *measure.lookups)]
-        rows = fact.rows(self._tables, wanted)
+        axis: TimeAxis,
+        timeframes: Sequence[Timeframe] = (),
+    ) -> Grouping:
+        moved = [timeframe for timeframe in timeframes if timeframe != CURRENT]
+        rows = fact.rows(self._tables)
+        bridge = axis.bridge(rows, [CURRENT, *moved]) if moved else None
+        rows = with_lookups(rows, self._tables, (DIMENSIONS[dimension] for dimension in (*grouped, *filtered)))
         for dimension in filtered:
             rows = rows.where(_is_member(DIMENSIONS[dimension], self._filters[dimension]))
         if grouped and one_at_a_time:
             members = ", ".join(f"'{name}', CAST({DIMENSIONS[name]} AS STRING)" for name in grouped)
             rows = rows.selectExpr("*", f"stack({len(grouped)}, {members}) AS (dimension, member)")
-        return rows
+        return Grouping(self._tables, rows, _columns_of(grouped, one_at_a_time), axis, bridge)
 
     def _axis_of(self, fact: Fact, timeframe: Timeframe) -> TimeAxis:
         if not fact.dated_by:
@@ -220,18 +218,16 @@ class _Evaluation:
         """The axis for formulas that need a last day. If none was asked for, the order history sets it."""
         if self._axis.grain or self._axis.between:
             return self._axis
-        first, last = ORDERS.rows(self._tables, ()).agg(F.min("day"), F.max("day")).first()
+        first, last = ORDERS.rows(self._tables).agg(F.min("day"), F.max("day")).first()
         return TimeAxis(between=(first or date(1970, 1, 1), last or date(1970, 1, 1)))
 
 
-def _figures(
-    rows: DataFrame, needs: Mapping[Timeframe, Mapping[str, Measure]], grouping: Grouping
-) -> Iterator[DataFrame]:
+def _figures(needs: Mapping[Timeframe, Mapping[str, Measure]], grouping: Grouping) -> Iterator[DataFrame]:
     """Roll up a fact, with a column per needed measure and timeframe, and whether the group ``occurs`` now."""
     measures = {name: measure for named in needs.values() for name, measure in named.items()}
     keys = [*grouping.axis.keys, *grouping.dimensions]
-    own_timeframe = "timeframe" if grouping.timeframes else f"'{CURRENT.label}'"
-    for rolled_up in roll_up(rows, measures, grouping):
+    own_timeframe = "timeframe" if grouping.has_timeframes else f"'{CURRENT.label}'"
+    for rolled_up in roll_up(measures, grouping):
         figures = [
             f"IF({own_timeframe} = '{timeframe.label}', {name}, NULL) AS {name}_{timeframe.label}"
             for timeframe, named in needs.items()

@@ -79,5 +79,5 @@ def largest_member(measure: Measure, key: str) -> Measure:
     return Measure(measure.fact, measure.gather, finish, key, measure.lookups, zero_if_empty=False)
 
 
-IDLE_STOCK_VALUE = IdleStock(INVENTORY, "sum(on_hand_value)", LAST_KNOWN, "day", ("is_listed",))
-IDLE_PRODUCTS = IdleStock(INVENTORY, "count_if(is_first_count)", "sum({0})", "day", ("is_listed",))
+IDLE_STOCK_VALUE = IdleStock(INVENTORY, "sum(on_hand_value)", LAST_KNOWN, "day")
+IDLE_PRODUCTS = IdleStock(INVENTORY, "count_if(is_first_count)", "sum({0})", "day")

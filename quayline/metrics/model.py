@@ -76,21 +76,24 @@ class Fact:
         own = self.derived_keys or columns_of(self.table)
         return column in own or any(column in lookup.columns and lookup.key in own for lookup in LOOKUPS)
 
-    def rows(self, tables: Mapping[str, DataFrame], wanted: Iterable[str]) -> DataFrame:
-        """The fact's rows with boolean flags, their ``day``, and those ``wanted`` columns that need a lookup."""
+    def rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """The fact's rows with boolean flags and their ``day``."""
         rows = self.derive(tables[self.table]) if self.derive else tables[self.table]
         added = {name: F.expr(f"coalesce(CAST({name} AS INT) > 0, false)") for name in rows.columns if is_flag(name)}
         if self.dated_by:
             added["day"] = day_in(rows, self.dated_by)
-        missing = set(wanted).difference(rows.columns)
-        rows = rows.withColumns(added)
-        for lookup in LOOKUPS:
-            if names := [name for name in lookup.columns if name in missing]:
-                attributes = tables[lookup.table].selectExpr(
-                    lookup.key, *(f"{lookup.columns[name]} AS {name}" for name in names)
-                )
-                rows = look_up(rows, attributes, lookup.key, *names, how="left")
-        return rows
+        return rows.withColumns(added)
+
+
+def with_lookups(rows: DataFrame, tables: Mapping[str, DataFrame], wanted: Iterable[str | None]) -> DataFrame:
+    """Add those ``wanted`` columns that the rows lack and a dimension table has."""
+    missing = set(wanted).difference(rows.columns)
+    for lookup in LOOKUPS:
+        if names := [name for name in lookup.columns if name in missing]:
+            attributes = (f"{lookup.columns[name]} AS {name}" for name in names)
+            dimension = tables[lookup.table].selectExpr(lookup.key, *attributes)
+            rows = look_up(rows, dimension, lookup.key, *names, how="left")
+    return rows
 
 
 ORDERS = Fact("fact_orders", "order_date_key")

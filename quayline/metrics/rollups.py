@@ -1,4 +1,4 @@
-"""The Spark aggregations behind measures. Each takes a fact's rows and gives one row per group."""
+"""The Spark aggregations behind measures. Each scans a fact once and gives one row per group."""
 
 from __future__ import annotations
 
@@ -9,31 +9,46 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.metrics.measures import Distinct, IdleStock, Measure
-from quayline.metrics.periods import TimeAxis, Timeframe
+from quayline.metrics.model import with_lookups
+from quayline.metrics.periods import TimeAxis
 from quayline.operators.distinct import ID_WORD, with_id_bits
 
 
 @dataclass(frozen=True)
 class Grouping:
-    """What a fact is grouped by. With ``timeframes``, every period is taken over each of them."""
+    """A fact's ``rows`` and what to group them by.
 
+    With a ``bridge`` from days to timeframes, every period is taken over each timeframe.
+    """
+
+    tables: Mapping[str, DataFrame]
+    rows: DataFrame
     dimensions: Sequence[str]
     axis: TimeAxis
-    timeframes: Sequence[Timeframe] = ()
+    bridge: DataFrame | None = None
+
+    @property
+    def has_timeframes(self) -> bool:
+        return self.bridge is not None
 
     @property
     def keys(self) -> list[str]:
-        return [*self.dimensions, *self.axis.keys, *(["timeframe"] if self.timeframes else [])]
+        return [*self.dimensions, *self.axis.keys, *(["timeframe"] if self.has_timeframes else [])]
+
+    def rows_for(self, measures: Mapping[str, Measure]) -> DataFrame:
+        """The rows with the attributes these measures read, so that no scan pays for another's joins."""
+        wanted = (column for measure in measures.values() for column in (measure.per, *measure.lookups))
+        return with_lookups(self.rows, self.tables, wanted)
 
 
-def roll_up(rows: DataFrame, measures: Mapping[str, Measure], grouping: Grouping) -> list[DataFrame]:
+def roll_up(measures: Mapping[str, Measure], grouping: Grouping) -> list[DataFrame]:
     """Frames keyed by the grouping that together hold the named measures, in as few scans as their shapes allow."""
     scans: dict[tuple, dict[str, Measure]] = {}
     additive = {}
     for name, measure in measures.items():
         if isinstance(measure, IdleStock):
             scans.setdefault((_idle_stock,), {})[name] = measure
-        elif isinstance(measure, Distinct) and grouping.timeframes:
+        elif isinstance(measure, Distinct) and grouping.has_timeframes:
             scans.setdefault((_first_sightings, measure.per), {})[name] = measure
         elif measure.per:
             scans.setdefault((_two_steps, measure.per), {})[name] = measure
@@ -43,19 +58,20 @@ def roll_up(rows: DataFrame, measures: Mapping[str, Measure], grouping: Grouping
         # Sums come out the same whatever the first step groups by, so they join another scan if there is one.
         host = next((scan for scan in scans if scan[0] is _two_steps), (_two_steps, None))
         scans.setdefault(host, {}).update(additive)
-    return [aggregate(rows, members, grouping) for (aggregate, *_), members in scans.items()]
+    return [aggregate(members, grouping) for (aggregate, *_), members in scans.items()]
 
 
-def _two_steps(rows: DataFrame, measures: Mapping[str, Measure], grouping: Grouping) -> DataFrame:
-    keyed = [measure for measure in measures.values() if measure.per]
+def _two_steps(measures: Mapping[str, Measure], grouping: Grouping) -> DataFrame:
+    rows, keyed = grouping.rows_for(measures), [measure for measure in measures.values() if measure.per]
     per, counts_ids = list({measure.per for measure in keyed}), [isinstance(measure, Distinct) for measure in keyed]
     if any(counts_ids):
-        rows, per = with_id_bits(rows, *per), [ID_WORD] if all(counts_ids) else per
+        rows = with_id_bits(rows, *per)
+        per = [ID_WORD] if all(counts_ids) else per
     gathered = _gather(rows, {name: measure.gather for name, measure in measures.items()}, per, grouping)
     return _finish(gathered, measures, grouping) if per else gathered
 
 
-def _first_sightings(rows: DataFrame, measures: Mapping[str, Measure], grouping: Grouping) -> DataFrame:
+def _first_sightings(measures: Mapping[str, Measure], grouping: Grouping) -> DataFrame:
     """Exact distinct counts over overlapping timeframes, without copying each value into every one of them.
 
     A value counts in a timeframe on the first day it is seen there, which is the day whose previous sighting lies
@@ -64,7 +80,7 @@ def _first_sightings(rows: DataFrame, measures: Mapping[str, Measure], grouping:
     (key,) = {measure.per for measure in measures.values()}
     owner = _unique([*grouping.dimensions, key])
     sightings = (
-        with_id_bits(rows.where("day IS NOT NULL"), key)
+        with_id_bits(grouping.rows_for(measures).where("day IS NOT NULL"), key)
         .groupBy(*owner, "day")
         .agg(*_named({name: f"{measure.gather} IS NOT NULL" for name, measure in measures.items()}))
     )
@@ -84,18 +100,18 @@ def _first_sightings(rows: DataFrame, measures: Mapping[str, Measure], grouping:
     )
     is_new = "(previous_day IS NULL OR previous_day < first_day)"
     counts = {name: f"sum(IF(measure = {number} AND {is_new}, sightings, 0))" for number, name in enumerate(measures)}
-    bridge = grouping.axis.bridge(rows, grouping.timeframes)
-    return gaps.join(bridge, "day").groupBy(*grouping.keys).agg(*_named(counts))
+    return gaps.join(grouping.bridge, "day").groupBy(*grouping.keys).agg(*_named(counts))
 
 
-def _idle_stock(rows: DataFrame, measures: Mapping[str, Measure], grouping: Grouping) -> DataFrame:
+def _idle_stock(measures: Mapping[str, Measure], grouping: Grouping) -> DataFrame:
     figures = {"issues_units": "sum(issues_units)", "on_hand_value": "sum(on_hand_value)"}
-    counts = _gather(rows.where("is_listed"), figures, ["product_key", "day"], grouping)
+    counts = _gather(grouping.rows, figures, ["product_key", "day"], grouping)
     product = Window.partitionBy(*_unique([*grouping.keys, "product_key"]))
     idle = counts.withColumns(
         {"issued": F.sum("issues_units").over(product), "is_first_count": F.col("day") == F.min("day").over(product)}
     ).where("coalesce(issued, 0) = 0")
-    daily = idle.groupBy(*grouping.keys, "day").agg(
+    listed = with_lookups(idle, grouping.tables, ["is_listed"]).where("is_listed")
+    daily = listed.groupBy(*grouping.keys, "day").agg(
         *_named({name: measure.gather for name, measure in measures.items()})
     )
     return _finish(daily, measures, grouping)
@@ -104,10 +120,10 @@ def _idle_stock(rows: DataFrame, measures: Mapping[str, Measure], grouping: Grou
 def _gather(rows: DataFrame, aggregates: Mapping[str, str], per: Sequence[str], grouping: Grouping) -> DataFrame:
     """The aggregates per group and ``per`` value. For timeframes, days are summed up first and then fanned out."""
     keys = _unique([*grouping.keys, *per])
-    if not grouping.timeframes:
+    if not grouping.has_timeframes:
         return grouping.axis.assign(rows).groupBy(*keys).agg(*_named(aggregates))
     daily = rows.groupBy(*_unique([*grouping.dimensions, *per, "day"])).agg(*_named(aggregates))
-    fanned_out = daily.join(grouping.axis.bridge(rows, grouping.timeframes), "day")
+    fanned_out = daily.join(grouping.bridge, "day")
     if "day" in per:
         return fanned_out
     return fanned_out.groupBy(*keys).agg(*_named({name: f"sum({name})" for name in aggregates}))

@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quayline.sources.workspace import Counted, materialize
+from quayline.sources.workspace import materialize
 
-# For rows of a few numbers, this bounds a broadcast to some tens of megabytes.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -49,9 +48,19 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     return rows.join(per_key.hint("rebalance"), list(keys), how)
 
 
-def broadcast_if_small(side: Counted) -> DataFrame:
-    """Counted rows of a few numbers as a join side: broadcast if they are few, else left to a shuffle."""
-    return F.broadcast(side.rows) if side.size <= MAX_BROADCAST_ROWS else side.rows
+def size_in_bytes(rows: DataFrame) -> Column:
+    """Aggregate: the size of the rows as JSON text, a generous measure of the memory they take."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))), F.lit(0))
+
+
+def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialize one side of a join, and have it broadcast if it turns out to be small.
+
+    Adaptive planning would find that out too, but only after shuffling the other side.
+    """
+    measured = Observation()
+    kept = materialize(side.observe(measured, size_in_bytes(side).alias("bytes")))
+    return F.broadcast(kept) if measured.get["bytes"] <= max_bytes else kept
 
 
 def look_up(rows: DataFrame, dimension: DataFrame, key: str, *attributes: str, how: str = "inner") -> DataFrame:

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.core import row_count
-from quayline.operators.combine import MAX_BROADCAST_ROWS, stack
+from quayline.operators.combine import stack
 from quayline.operators.ranking import first_per_group
 from quayline.sources.workspace import Counted, materialize_counted
 
+# The keys are integers, so this bounds the broadcast to a few tens of megabytes.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def repeated_keys(rows: DataFrame, key: str) -> Counted:
     """The values of an integer key that several rows have. Only the key column is read and shuffled."""
@@ -21,7 +24,7 @@ def repeated_keys(rows: DataFrame, key: str) -> Counted:
 
 
 def latest_per_key(
-    rows: DataFrame, key: str, version: str, repeated: Counted, max_broadcast_keys: int = MAX_BROADCAST_ROWS
+    rows: DataFrame, key: str, version: str, repeated: Counted, max_broadcast_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
     """Each non-null key's row with the greatest ``version``. ``repeated`` has at least the keys that come twice.
 

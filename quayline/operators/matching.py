@@ -13,11 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from quayline.functions.core import row_count
-from quayline.operators.combine import broadcast_if_small
+from quayline.operators.combine import MAX_BROADCAST_BYTES, broadcast_if_small, size_in_bytes
 from quayline.operators.ranking import top_per_group
-from quayline.sources.workspace import materialize_counted
 
-MAX_BROADCAST_BYTES = 32 << 20
 PROBES_PER_TILE = 5_000
 ITEMS_PER_TILE = 20_000
 # A task never holds more scores than this at once.
@@ -48,8 +46,7 @@ def best_matches(
     Probes that are measured to be small are broadcast, and the items are then never shuffled. Larger sets are
     matched tile by tile.
     """
-    (probe_bytes,) = probes.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if (probe_bytes or 0) > max_broadcast_bytes:
+    if probes.agg(size_in_bytes(probes)).first()[0] > max_broadcast_bytes:
         return best_matches_in_cells(*(rows.withColumn("cell", F.lit(0)) for rows in (probes, items)), matcher, k)
 
     shared = probes.sparkSession.sparkContext.broadcast(probes.toArrow())
@@ -76,7 +73,7 @@ def best_matches_in_cells(
     read twice, so they should be stored or cheap.
     """
     sizes = _pieces(probes, probes_per_tile, "blocks").join(_pieces(items, items_per_tile, "shards"), "cell")
-    cuts = broadcast_if_small(materialize_counted(sizes))
+    cuts = broadcast_if_small(sizes)
     tiled_probes = (
         probes.join(cuts, "cell")
         .withColumn("block", _one_of("blocks", [matcher.probe_key]))

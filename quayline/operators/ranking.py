@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.functions.core import ColumnOrName, row_count
-from quayline.operators.combine import join_null_safe
+from quayline.operators.combine import broadcast_if_small, join_null_safe
 from quayline.sources.workspace import materialize
 
 
@@ -55,7 +55,8 @@ def number_rows(
         F.sum("_rows").over(group).alias("_size"),
     )
     # Without groups there is just one offset per shuffle partition.
-    return join_null_safe(placed, offsets if by else F.broadcast(offsets), [*by, "_slice"]).select(
+    offsets = broadcast_if_small(offsets) if by else F.broadcast(offsets)
+    return join_null_safe(placed, offsets, [*by, "_slice"]).select(
         *rows.columns,
         (F.col("_place") + F.col("_offset")).alias(name),
         *([F.col("_size").alias(size)] if size else []),

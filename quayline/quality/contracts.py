@@ -107,10 +107,10 @@ def check_freshness(tables: Mapping[str, DataFrame], contracts: Sequence[Contrac
 def unmatched_rows(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """One row: how many ``rows`` have a key, null included, that the dimension lacks.
 
-    Rows are counted per key first, so the join sees each key once however hot it is.
+    Both sides are reduced to their keys first, so the join sees each key once however hot it is.
     """
     per_key = rows.groupBy(key).agg(row_count().alias("rows"))
-    return per_key.join(dimension, key, "left_anti").agg(total("rows").alias("rows"))
+    return per_key.join(dimension.select(key).distinct(), key, "left_anti").agg(total("rows").alias("rows"))
 
 
 def _count_violations(
