@@ -22,7 +22,7 @@ from quayline.metrics.variants import BASES, PERIOD_VARIANTS, VARIANCE_VIEWS, Pi
 from quayline.plans.investigation import investigate
 from quayline.plans.refresh import warehouse_refresh
 from quayline.plans.training import model_training_run
-from quayline.session import build_session
+from quayline.session import build_session, size_shuffles
 from quayline.sources.literals import literal_frame
 from quayline.sources.schemas import STAR_TABLES
 from quayline.sources.tables import open_tables
@@ -56,7 +56,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command == "list":
         _list_names()
         return 0
-    return options.run(spark or build_session(options.master, dict(options.conf)), options)
+    spark = spark or build_session(options.master, dict(options.conf))
+    size_shuffles(spark, options.data)
+    return options.run(spark, options)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from quayline.functions.dates import day_in
 from quayline.metrics.vendor_months import vendor_months
-from quayline.operators.combine import look_up
 from quayline.sources.schemas import columns_of, is_flag
 
 # The names users pick dimensions by, and the column each one stands for.
@@ -42,6 +41,7 @@ class Lookup:
     table: str
     key: str
     columns: Mapping[str, str]
+    has_copies: bool = False
 
 
 LOOKUPS = (
@@ -58,7 +58,9 @@ LOOKUPS = (
             "is_listed": "true",
         },
     ),
-    Lookup("dim_customer", "customer_key", {"segment": "segment", "bill_to_country": "bill_to_country"}),
+    Lookup(
+        "dim_customer", "customer_key", {"segment": "segment", "bill_to_country": "bill_to_country"}, has_copies=True
+    ),
 )
 
 
@@ -92,7 +94,7 @@ def with_lookups(rows: DataFrame, tables: Mapping[str, DataFrame], wanted: Itera
         if names := [name for name in lookup.columns if name in missing]:
             attributes = (f"{lookup.columns[name]} AS {name}" for name in names)
             dimension = tables[lookup.table].selectExpr(lookup.key, *attributes)
-            rows = look_up(rows, dimension, lookup.key, *names, how="left")
+            rows = rows.join(dimension.distinct() if lookup.has_copies else dimension, lookup.key, "left")
     return rows
 
 

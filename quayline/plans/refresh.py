@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 from itertools import pairwise
 
@@ -41,8 +40,7 @@ def warehouse_refresh(
     """
     folder = job_folder(spark, "warehouse_refresh", out_dir)
     warehouse = load_warehouse(spark, data_dir, folder, force)
-    tables = {name: warehouse.table(name).read() for name in warehouse.table_names()}
-    outcome = _check_and_document(spark, tables, files.join(folder, "reports"), as_of or date.today())
+    outcome = _check_and_document(warehouse, files.join(folder, "reports"), as_of or date.today())
     return literal_frame(spark, [outcome], _OUTCOME)
 
 
@@ -74,8 +72,9 @@ def lineage() -> list[tuple[str, str]]:
     return loads + views
 
 
-def _check_and_document(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, as_of: date) -> Record:
-    declared = contracts.standard_contracts()
+def _check_and_document(warehouse: Warehouse, folder: str, as_of: date) -> Record:
+    spark, declared = warehouse.spark, contracts.standard_contracts()
+    tables = {name: warehouse.table(name).read() for name in warehouse.table_names()}
     # A dropped column must fail its contract, not the job, so all other readers see it as null.
     padded = {name: with_documented_columns(rows, name) for name, rows in tables.items()}
 
@@ -88,7 +87,7 @@ def _check_and_document(spark: SparkSession, tables: Mapping[str, DataFrame], fo
         lambda: report("validation", validation.validate_warehouse(padded), validation.pass_counts),
         lambda: report("contracts", contracts.check_contracts(spark, tables, declared), contracts.table_verdicts),
         lambda: records_of(write_catalog(tables, folder)),
-        lambda: report("profile", profile.exact_profile({name: tables[name] for name in profile.PROFILED_TABLES})),
+        lambda: _update_profile(warehouse, files.join(folder, "profile.json")),
         lambda: report("freshness", contracts.check_freshness(tables, declared, as_of), validation.pass_counts),
         lambda: publish_views(padded),
         lambda: _write_lineage(spark, folder),
@@ -106,6 +105,17 @@ def _check_and_document(spark: SparkSession, tables: Mapping[str, DataFrame], fo
     return outcome
 
 
+def _update_profile(warehouse: Warehouse, path: str) -> None:
+    """Profiling reads every cell, so a table keeps its earlier profile for as long as its content stays the same."""
+    hashes = {name: warehouse.table(name).note()["content_hash"] for name in profile.PROFILED_TABLES}
+    earlier = files.read_json_if_sound(warehouse.spark, path) or {}
+    changed = [name for name, content in hashes.items() if earlier.get("content_hashes", {}).get(name) != content]
+    rows = [row for row in earlier.get("rows", []) if row["table_name"] not in changed]
+    if changed:
+        rows += records_of(profile.exact_profile({name: warehouse.table(name).read() for name in changed}))
+    files.write_json(warehouse.spark, path, {"content_hashes": hashes, "rows": rows})
+
+
 def _write_lineage(spark: SparkSession, folder: str) -> None:
     edges = lineage()
     document = {"edges": [{"source": source, "target": target} for source, target in edges]}

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from quayline.sources import files
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,8 +20,23 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Parquet grows several times over when it is decoded, so this much of it makes a partition that fits in memory.
+INPUT_BYTES_PER_PARTITION = 128 << 20
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("quayline").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Choose the number of shuffle partitions from the size of the input, unless the session has been given one.
+
+    Adaptive planning merges partitions that turn out small, but cannot add any to an aggregation or a stream.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        wanted = min(files.total_bytes(spark, data_dir) // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, max(wanted, spark.sparkContext.defaultParallelism))

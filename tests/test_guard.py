@@ -63,7 +63,7 @@ def test_statement_verdicts(spark):
         ("SELECT 1 -- Copy", None): ("not_read_only", None),
         ("selected", None): ("bad_start", None),
         (None, None): ("bad_start", None),
-        ("\u2003WITH a AS (SELECT created_at) TABLE a ;;\n", None): ("accepted", "WITH a AS (SELECT created_at) TABLE a "),
+        ("\u2003WITH a AS (SELECT created) TABLE a ;;\n", None): ("accepted", "WITH a AS (SELECT created) TABLE a "),
     }
     judged = judge_statements(frame(spark, "request_text string, user_role string", cases))
     assert {(row[0], row[1]): (row.verdict, row.statement) for row in judged.collect()} == cases

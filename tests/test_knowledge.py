@@ -75,7 +75,7 @@ def test_a_folder_of_markdown_files_is_a_knowledge_base(spark, tmp_path):
 
 
 def test_embeddings_count_words_by_their_hash(spark):
-    texts = [None, "", WHITE_SPACE, f"A{WHITE_SPACE}a ", "ΟΔΟΣ \u0130 \U00010400", "joined\x1fword\u200bstays", "late " * 999]
+    texts = [None, "", WHITE_SPACE, f"A{WHITE_SPACE}a ", "ΟΔΟΣ \u0130 \U00010400", "one\x1fwo\u200brd", "late " * 999]
     embedded = by_key(with_embedding(frame(spark, "n int, text string", enumerate(texts)).coalesce(1), "text"), "n")
     assert [embedded[n].token_count for n in range(len(texts))] == [0, 0, 0, 2, 3, 1, 999]
     for number, text in enumerate(texts):

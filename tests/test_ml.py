@@ -10,7 +10,7 @@ import pytest
 from quayline.ml import anomalies, classifiers, forecast, queries
 from quayline.ml.registry import Registry
 from quayline.sources.literals import literal_frame
-from tests.support import by_key, frame, read_json, values, write_extracts
+from tests.support import frame, read_json, values, write_extracts
 
 FIRST_MONDAY = date(2015, 1, 5)
 # Small ensembles show the same behaviour as the full ones, which test_plans.py trains.

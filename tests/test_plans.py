@@ -63,6 +63,9 @@ def test_a_stopped_refresh_is_finished_and_then_reloads_only_changes(spark, tmp_
     write_file(tmp_path / "extracts" / "fact_orders.parquet", "fact_orders", reversed(LINES))
     write_file(tmp_path / "extracts" / "dim_customer.parquet", "dim_customer", [{"customer_key": 1}] * 2)
     assert reloaded() == (8, False, ["dim_customer"])
+    profiled = read_json(tmp_path / "reports" / "profile.json")["rows"]
+    sizes = sorted((row["table_name"], row["row_count"]) for row in profiled if row["column_name"] == "customer_key")
+    assert sizes == [("dim_customer", 2), ("fact_orders", 2), ("fact_shipments", 1)]
 
 
 def test_an_investigation_cites_figures_policy_and_graph(spark, extracts):

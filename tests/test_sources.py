@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from quayline import session
 from quayline.kpis.queries import exec_kpis
 from quayline.sources import files
 from quayline.sources.reports import write_edition, write_summary
@@ -75,3 +76,14 @@ def test_reports_hold_what_they_return(spark, tmp_path):
         write_edition(rows, str(tmp_path / "b"))
     editions = [spark.read.json(str(edition)) for edition in (tmp_path / "b").iterdir()]
     assert [values(edition, "name", "x") for edition in editions] == [values(rows, "name", "x")] * 2
+
+
+def test_shuffles_are_sized_by_the_input_unless_the_session_chose(spark, tmp_path, monkeypatch):
+    (tmp_path / "table").write_bytes(bytes(5000))
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 10)
+    own = spark.newSession()
+    session.size_shuffles(own, str(tmp_path))
+    assert own.conf.get(session.SHUFFLE_PARTITIONS) == "8"
+    own.conf.unset(session.SHUFFLE_PARTITIONS)
+    session.size_shuffles(own, str(tmp_path))
+    assert own.conf.get(session.SHUFFLE_PARTITIONS) == "500"

@@ -165,6 +165,14 @@ def test_rate_decisions_equal_taking_requests_one_by_one(spark, slice_rows):
     assert decisions_of(decided) == limit_one_by_one(requests, 3, 10)
 
 
+def test_a_burst_too_long_for_one_task_is_replayed_in_slices_within_a_stream(spark, tmp_path):
+    requests = [{**row, "actor": row["client"]} for row in bursty_requests(seed=2)]
+    write_file(tmp_path / "request_log.parquet", "request_log", requests)
+    limiter = RateLimiter(spark, str(tmp_path / "out"), RateLimit(calls=3, seconds=10, slice_rows=80))
+    assert limiter.start(read_arrivals(spark, str(tmp_path), "request_log")).awaitTermination(300)
+    assert decisions_of(limiter.read()) == limit_one_by_one(requests, 3, 10)
+
+
 def test_late_requests_revise_the_decisions_after_them(spark, tmp_path):
     requests = sorted(bursty_requests(seed=1), key=lambda row: row["ts"])
     limiter = RateLimiter(spark, str(tmp_path), RateLimit(calls=3, seconds=10))

@@ -158,7 +158,7 @@ def test_upserts_do_not_depend_on_batching_order_or_stops(spark, tmp_path, stop_
     stop_before_commit("commits")
     with pytest.raises(InterruptedError):
         lines.merge(batches[1])
-    for batch in (batches[1], batches[2], batches[0]):
+    for batch in (batches[1], batches[2], batches[0], batches[0].limit(0)):
         lines.merge(batch)
     assert values(lines.read(), "order_line_key", "landed_at", "quantity") == sorted(latest.values())
     assert (lines.storage.version(), lines.read().columns) == (3, columns_of("fact_orders"))
