@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -12,11 +13,13 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.functions.core import is_finite
+from quayline.functions.core import is_finite, row_count
 from quayline.sources import files
-from quayline.sources.workspace import materialize
+from quayline.sources.workspace import materialize, materialize_counted
 
 SEED = 42
+# Features keep this many binary digits: they are off by under 0.4%, and whole numbers up to 256 stay exact.
+SIGNIFICANT_BITS = 8
 # Boosting runs a job per tree level, so it gets one wave of tasks unless that would make them too small or too large.
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
@@ -30,7 +33,6 @@ class Boosting:
     trees: int
     learning_rate: float
     bins: int = 255
-    min_leaf_rows: int = 1
 
 
 @dataclass(frozen=True)
@@ -52,10 +54,10 @@ class Inputs:
     features: Sequence[str]
     encodings: Mapping[str, Encoding] = field(default_factory=dict)
 
-    def vector(self) -> Column:
-        """The feature vector, in which a value that is null or not finite counts as 0."""
+    def numbers(self) -> list[Column]:
+        """The features as the trees see them: rounded, and 0 where null or not finite."""
         values = (self.encodings[name].code() if name in self.encodings else F.col(name) for name in self.features)
-        return array_to_vector(F.array(*(F.when(is_finite(value), value).otherwise(0.0) for value in values)))
+        return [_rounded(value).alias(name) for name, value in zip(self.features, values)]
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,7 @@ class BoostedModel:
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``: the predicted value or, for a classifier, the probability of the label."""
-        scored = self.trees.transform(rows.withColumn("features", self.inputs.vector()))
+        scored = self.trees.transform(rows.withColumn("features", array_to_vector(F.array(*self.inputs.numbers()))))
         value = vector_to_array(F.col("probability"))[1] if self.is_classifier else F.col("prediction")
         return scored.select(*rows.columns, value.alias(name))
 
@@ -103,18 +105,31 @@ def fit_classifier(rows: DataFrame, label: str, inputs: Inputs, boosting: Boosti
 def _fit(
     estimator: GBTRegressor | GBTClassifier, rows: DataFrame, label: str, inputs: Inputs, boosting: Boosting
 ) -> BoostedModel:
-    examples = rows.select(inputs.vector().alias("features"), F.col(label).cast("double").alias("label"))
     estimator.setParams(
         maxDepth=boosting.depth,
         maxIter=boosting.trees,
         stepSize=boosting.learning_rate,
         maxBins=boosting.bins,
-        minInstancesPerNode=boosting.min_leaf_rows,
+        weightCol="weight",
         seed=SEED,
     )
-    return BoostedModel(inputs, estimator.fit(materialize(examples.repartition(_task_count(rows)))))
+    return BoostedModel(inputs, estimator.fit(_weighted_examples(rows, label, inputs)))
 
 
-def _task_count(rows: DataFrame) -> int:
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, math.ceil(count / MIN_ROWS_PER_TASK)), math.ceil(count / MAX_ROWS_PER_TASK))
+def _weighted_examples(rows: DataFrame, label: str, inputs: Inputs) -> DataFrame:
+    """Rows that look alike to the trees as one example, weighted by their number.
+
+    Boosting passes over its examples hundreds of times. Merged, they grow far more slowly than the rows do.
+    """
+    alike = rows.select(*inputs.numbers(), F.col(label).cast("double").alias("label"))
+    examples, count = materialize_counted(alike.groupBy(*alike.columns).agg(row_count().alias("weight")))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, math.ceil(count / MIN_ROWS_PER_TASK)), math.ceil(count / MAX_ROWS_PER_TASK))
+    # A fixed order makes the trees the same in every run, however the rows were partitioned.
+    spread = examples.repartition(tasks, *alike.columns).sortWithinPartitions(*alike.columns)
+    return materialize(spread.select(array_to_vector(F.array(*inputs.features)).alias("features"), "label", "weight"))
+
+
+def _rounded(value: Column) -> Column:
+    step = F.pow(2.0, F.floor(F.log2(F.abs(value))) + 1 - SIGNIFICANT_BITS)
+    return F.when(is_finite(value) & (F.abs(value) > sys.float_info.min), F.rint(value / step) * step).otherwise(0.0)

@@ -27,7 +27,8 @@ def spark(tmp_path_factory):
         # Results must not depend on the session's time zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # Every task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
