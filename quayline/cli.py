@@ -5,9 +5,12 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +28,7 @@ from quayline.plans.training import model_training_run
 from quayline.session import build_session, size_shuffles
 from quayline.sources.literals import literal_frame
 from quayline.sources.schemas import STAR_TABLES
-from quayline.sources.tables import open_tables
+from quayline.sources.tables import Tables, open_tables
 from quayline.streaming.runtime import Pace
 
 QUERY_MODULES = (
@@ -92,27 +95,31 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> int:
     return _deliver(model_training_run(spark, options.data, options.out), options)
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> int:
-    query = named_queries()[options.name]
-    stores = {"out_dir": options.out} if "out_dir" in inspect.signature(query).parameters else {}
-    return _deliver(query(spark, options.data, **stores), options)
+def _query(spark: SparkSession, options: argparse.Namespace, **fixed: Any) -> int:
+    query, arguments = named_queries()[options.name], {name: _value(text) for name, text in options.set}
+    known = list(inspect.signature(query).parameters)[2:]
+    if unknown := sorted(set(arguments).difference(known)):
+        print(f"{options.name} has no {unknown[0]!r}; its parameters: {', '.join(known) or 'none'}", file=sys.stderr)
+        return 2
+    if options.out and "out_dir" in known:
+        arguments["out_dir"] = options.out
+    return _deliver(query(spark, options.data, **arguments, **fixed), options)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     pace = Pace(options.every, options.files_per_batch)
-    return _deliver(named_queries()[options.name](spark, options.data, options.out, pace), options)
+    return _query(spark, options, pace=pace)
 
 
 def _metrics(spark: SparkSession, options: argparse.Namespace) -> int:
-    tables = open_tables(spark, options.data)
-    visible = tables_for_user(tables, options.user) if options.user else tables
     picks = {name: Pick(name, options.variant, options.basis, options.view) for name in options.names}
     filters = {dimension: members.split(",") for dimension, members in options.where}
-    return _deliver(evaluate(visible, picks, options.by, options.period, filters, options.between), options)
+    figures = evaluate(_visible_tables(spark, options), picks, options.by, options.period, filters, options.between)
+    return _deliver(figures.orderBy(*figures.columns), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
-    tables = open_tables(spark, options.data)
+    tables = _visible_tables(spark, options)
     publish_views(tables)
     console = SqlConsole(spark, {name: tables[name] for name in STAR_TABLES})
     answer = console.submit(options.statement, limit=options.limit)
@@ -124,7 +131,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> int:
     asked = literal_frame(spark, [{"case_id": "1", "question": options.question}], "case_id string, question string")
-    return _deliver(investigate(asked, open_tables(spark, options.data)), options, vertical=True)
+    return _deliver(investigate(asked, open_tables(spark, options.data), options.hold), options, vertical=True)
+
+
+def _visible_tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    tables = open_tables(spark, options.data)
+    return tables_for_user(tables, options.user) if options.user else tables
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace, shown_rows: int = SHOWN_ROWS, vertical: bool = False) -> int:
@@ -142,6 +154,14 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _value(text: str) -> Any:
+    """A parameter's value: JSON, a date such as 2018-01-31, or else the text itself."""
+    for parse in (json.loads, date.fromisoformat):
+        with suppress(ValueError):
+            return parse(text)
+    return text
+
+
 def _metric_name(name: str) -> str:
     if not any(name in metrics for metrics in SUBJECTS.values()):
         raise argparse.ArgumentTypeError(f"unknown metric {name!r}; 'quayline list' names them all")
@@ -179,6 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--out", required=True, help="folder of the job's progress and results")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
+    for own in (query, stream):
+        own.add_argument("--set", type=_pair, action="append", default=[], metavar="PARAMETER=VALUE")
 
     metrics = command("metrics", _metrics, "evaluate metrics by name")
     metrics.add_argument("names", nargs="+", type=_metric_name, metavar="METRIC")
@@ -189,11 +211,14 @@ def _parser() -> argparse.ArgumentParser:
     metrics.add_argument("--variant", choices=PERIOD_VARIANTS, default="current")
     metrics.add_argument("--basis", choices=BASES, default="net")
     metrics.add_argument("--view", choices=VARIANCE_VIEWS, default="actual")
-    metrics.add_argument("--user", help="count only the rows that this user may see")
 
     sql = command("sql", _sql, "run a read-only statement over the tables and KPI views")
     sql.add_argument("statement")
     sql.add_argument("--limit", type=int, default=DEFAULT_ROW_LIMIT)
+    for own in (metrics, sql):
+        own.add_argument("--user", help="use only the rows that this user may see")
 
-    command("ask", _ask, "investigate a business question").add_argument("question")
+    ask = command("ask", _ask, "investigate a business question")
+    ask.add_argument("question")
+    ask.add_argument("--hold", action="store_true", help="mark the actions as awaiting approval")
     return parser

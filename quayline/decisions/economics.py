@@ -24,6 +24,9 @@ LISTED_CARRIERS = 8
 # The share of a late pool that is due to the late rate: below the first it is negligible, from the second dominant.
 SMALL_EXCESS = 0.1
 LARGE_EXCESS = 0.5
+# The fractions of late revenue and of expedited freight that the standard scenarios address.
+CLOSE_LATE = 0.25
+CUT_EXPEDITE = 0.30
 
 
 def network_exposure(
@@ -143,8 +146,8 @@ def split_exposure(orders: DataFrame, warehouses: DataFrame, warehouse: str | No
 
 def scenario_pools(
     tables: Mapping[str, DataFrame],
-    close_late: float = 0.25,
-    cut_expedite: float = 0.30,
+    close_late: float = CLOSE_LATE,
+    cut_expedite: float = CUT_EXPEDITE,
     warehouse: str | None = None,
 ) -> DataFrame:
     """The dollars addressed by closing a fraction of late revenue or cutting a fraction of expedited freight.

@@ -64,15 +64,21 @@ def carrier_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return economics.worst_carriers(read_table(spark, data_dir, "fact_shipments"))
 
 
-def exposure_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each warehouse's late revenue comes from being large or from being late."""
+def exposure_split(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Whether the late revenue of each warehouse, or of the one named, comes from being large or from being late."""
     tables = open_tables(spark, data_dir)
-    return economics.split_exposure(tables["fact_orders"], tables["dim_warehouse"])
-
-
-def what_if_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dollars addressed by closing a quarter of late revenue or cutting expedited freight by 30%."""
-    return economics.scenario_pools(open_tables(spark, data_dir))
+    return economics.split_exposure(tables["fact_orders"], tables["dim_warehouse"], warehouse)
+
+
+def what_if_pools(
+    spark: SparkSession,
+    data_dir: str,
+    close_late: float = economics.CLOSE_LATE,
+    cut_expedite: float = economics.CUT_EXPEDITE,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """The dollars addressed by closing a fraction of late revenue or cutting a fraction of expedited freight."""
+    return economics.scenario_pools(open_tables(spark, data_dir), close_late, cut_expedite, warehouse)
 
 
 def next_action(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.text import matches, or_empty, strip
 from quayline.guard.rules import screen
+from quayline.session import temporary_settings
 from quayline.sources.literals import literal_frame
 from quayline.sources.workspace import materialize
 
@@ -68,7 +69,10 @@ class SqlConsole:
         if verdict != "accepted":
             return Answer(verdict, error=f"the statement was refused: {verdict}")
         try:
-            return Answer(verdict, rows=materialize(self._spark.sql(statement).limit(limit)))
+            # Otherwise a statement could name any file in place of a table.
+            with temporary_settings(self._spark, {"spark.sql.runSQLOnFiles": "false"}):
+                rows = self._spark.sql(statement)
+            return Answer(verdict, rows=materialize(rows.limit(limit)))
         except (PySparkException, Py4JJavaError) as fault:
             return Answer("failed", error=str(fault).strip())
 

@@ -395,4 +395,3 @@ SUBJECTS: dict[str, Subject] = {
 }
 
 METRICS: Subject = {name: definition for subject in SUBJECTS.values() for name, definition in subject.items()}
-TEXT_METRICS = frozenset(name for name in METRICS if name.endswith("_label"))

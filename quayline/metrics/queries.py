@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.metrics import reports
-from quayline.metrics.evaluation import explore
+from quayline.metrics.catalogue import METRICS
+from quayline.metrics.evaluation import Filters, Selection, explore
 from quayline.metrics.security import visibility
+from quayline.metrics.variants import Pick
 from quayline.metrics.vendor_months import vendor_months
 from quayline.sources.tables import open_tables, read_table
 
+DASHBOARD_METRICS = {
+    "revenue": "revenue",
+    "profit": "profit",
+    "order_volume": "order_volume",
+    "reliability": "vendor_reliability",
+    "sla_rate": "vendor_sla_rate",
+    "revenue_share": "revenue_share",
+}
+DASHBOARD_DIMENSIONS = "market region vendor carrier mode warehouse category abc_class segment".split()
+
 
 def sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, discount, profit and volume per month and warehouse, also per order and per customer."""
@@ -113,23 +127,30 @@ def revenue_variance_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.variance_by_basis(open_tables(spark, data_dir))
 
 
-def metric_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales and service metrics by each of the dashboard's dimensions in turn."""
-    metrics = {
-        "revenue": "revenue",
-        "profit": "profit",
-        "order_volume": "order_volume",
-        "reliability": "vendor_reliability",
-        "sla_rate": "vendor_sla_rate",
-        "revenue_share": "revenue_share",
-    }
-    dimensions = ["market", "region", "vendor", "carrier", "mode", "warehouse", "category", "abc_class", "segment"]
-    return explore(open_tables(spark, data_dir), metrics, dimensions)
-
-
-def metric_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every metric of the catalogue per year and warehouse, a row each."""
-    return reports.every_metric(open_tables(spark, data_dir), by=["site"], period="year")
+def metric_explorer(
+    spark: SparkSession,
+    data_dir: str,
+    metrics: Selection = DASHBOARD_METRICS,
+    dimensions: Sequence[str] = DASHBOARD_DIMENSIONS,
+    filters: Filters | None = None,
+) -> DataFrame:
+    """Chosen metrics by each chosen dimension in turn, as the dashboard's pickers offer them."""
+    return explore(open_tables(spark, data_dir), metrics, dimensions, filters=filters)
+
+
+def metric_catalogue(
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = ("site",),
+    period: str | None = "year",
+    filters: Filters | None = None,
+    variant: str = "current",
+    basis: str = "net",
+    view: str = "actual",
+) -> DataFrame:
+    """Every metric of the catalogue, a row each, under any grouping, filter, period variant, basis and view."""
+    picks = {name: Pick(name, variant, basis, view) for name in METRICS}
+    return reports.metric_rows(open_tables(spark, data_dir), picks, by, period, filters)
 
 
 def vendor_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.core import or_zero
 from quayline.functions.text import signed_percent
-from quayline.metrics.catalogue import SUBJECTS, TEXT_METRICS
+from quayline.metrics.catalogue import SUBJECTS
 from quayline.metrics.context import Formula
 from quayline.metrics.evaluation import Filters, evaluate
 from quayline.metrics.variants import BASES, VARIANCE_VIEWS, Pick
@@ -305,21 +305,21 @@ def variance_by_basis(tables: Mapping[str, DataFrame], by: Sequence[str] = (), p
     return long.select(*keys, "basis", "actual", "delta", "delta_rate", label, "target", "status")
 
 
-def every_metric(
+def metric_rows(
     tables: Mapping[str, DataFrame],
+    picks: Mapping[str, Pick],
     by: Sequence[str] = (),
     period: str | None = None,
     filters: Filters | None = None,
-    between: tuple[date, date] | None = None,
 ) -> DataFrame:
-    """The whole catalogue: a row per group and metric, with its ``metric_value`` or, for labels, ``metric_text``."""
+    """A row per group and pick, with its ``subject`` and its ``metric_value`` or, for text, its ``metric_text``."""
     subject_of = {name: subject for subject, metrics in SUBJECTS.items() for name in metrics}
-    wide = evaluate(tables, list(subject_of), by, period, filters, between)
-    entries = []
-    for name, subject in subject_of.items():
-        number, text = ("NULL", name) if name in TEXT_METRICS else (name, "NULL")
-        entries.append(f"'{subject}', '{name}', CAST({number} AS DOUBLE), CAST({text} AS STRING)")
+    wide = evaluate(tables, picks, by, period, filters)
+    kinds, entries = dict(wide.dtypes), []
+    for name, pick in picks.items():
+        number, text = ("NULL", name) if kinds[name] == "string" else (name, "NULL")
+        entries.append(f"'{subject_of[pick.metric]}', '{name}', CAST({number} AS DOUBLE), CAST({text} AS STRING)")
     return wide.selectExpr(
-        *(column for column in wide.columns if column not in subject_of),
+        *(column for column in wide.columns if column not in picks),
         f"stack({len(entries)}, {', '.join(entries)}) AS (subject, metric, metric_value, metric_text)",
     )

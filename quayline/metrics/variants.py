@@ -83,6 +83,9 @@ VARIANCE_VIEWS: dict[str, Callable[[Formula, Formula | None], Formula]] = {
     "status": _status,
 }
 
+# The variants and views that subtract, which means nothing for a label.
+_COMPARISONS = {"mom", "mom_rate", "yoy", "yoy_rate", "ytd_rate", "delta", "delta_rate"}
+
 
 @dataclass(frozen=True)
 class Pick:
@@ -101,5 +104,7 @@ class Pick:
 
     def __call__(self, m: Context) -> Column:
         shown, vary = BASES[self.basis](self.metric), PERIOD_VARIANTS[self.variant]
+        if shown.endswith("_label") and {self.variant, self.view} & _COMPARISONS:
+            return F.lit(None).cast("string")
         target = vary(attrgetter(TARGETS[shown])) if shown in TARGETS else None
         return VARIANCE_VIEWS[self.view](vary(attrgetter(shown)), target)(m)

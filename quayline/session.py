@@ -1,8 +1,10 @@
-"""The Spark session the command line runs its jobs in."""
+"""The Spark session the command line runs its jobs in, and settings that jobs need for a moment."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +27,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 INPUT_BYTES_PER_PARTITION = 128 << 20
 MAX_SHUFFLE_PARTITIONS = 100_000
 
+_changing_settings = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
@@ -40,3 +44,21 @@ def size_shuffles(spark: SparkSession, data_dir: str) -> None:
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         wanted = min(files.total_bytes(spark, data_dir) // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
         spark.conf.set(SHUFFLE_PARTITIONS, max(wanted, spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str], override: bool = True) -> Iterator[None]:
+    """Apply settings and then restore the session. Without ``override``, those that it has chosen stay."""
+    with _changing_settings:
+        chosen = {key: spark.conf.get(key, None) for key in settings}
+        changed = [key for key in settings if override or chosen[key] is None]
+        for key in changed:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in changed:
+                if chosen[key] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, chosen[key])

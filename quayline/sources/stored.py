@@ -8,6 +8,7 @@ as it was before or after a change, never in between, and nothing is ever delete
 from __future__ import annotations
 
 import posixpath
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -32,12 +33,21 @@ class StoredTable:
     path: str
 
     def version(self) -> int:
-        """How many changes have been committed; 0 for a table that does not exist."""
-        names = files.list_names(self.spark, files.join(self.path, _COMMITS))
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """How many changes have been committed; 0 for a table that does not exist.
+
+        Commits are numbered without gaps, so bisection finds the last without listing a stream's many thousands.
+        """
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._record_path(version))
+
+        known, beyond = 0, 1
+        while not is_missing(beyond):
+            known, beyond = beyond, 2 * beyond
+        return known + bisect_left(range(known + 1, beyond), True, key=is_missing)
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return files.exists(self.spark, self._record_path(1))
 
     def is_intact(self) -> bool:
         """Whether the table exists and none of its folders has gone missing."""

@@ -6,14 +6,13 @@ A job takes any streaming DataFrame with the table's columns, so a message broke
 from __future__ import annotations
 
 import re
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quayline.session import temporary_settings
 from quayline.sources import files
 from quayline.sources.literals import literal_frame
 from quayline.sources.schemas import DDL
@@ -29,8 +28,6 @@ _STATE_DEFAULTS = {
 }
 _POLL_SECONDS = 10
 
-_starting = threading.Lock()
-
 
 class Pace(NamedTuple):
     """A job runs ``every`` so often, such as '1 minute', or by default works off what has arrived and stops."""
@@ -52,7 +49,8 @@ def read_arrivals(spark: SparkSession, data_dir: str, table: str, pace: Pace = P
 def start(writer: DataStreamWriter, spark: SparkSession, progress_dir: str, pace: Pace) -> StreamingQuery:
     """Start a query that resumes from ``progress_dir``."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _state_defaults(spark):
+    # A query copies the session's settings as it starts, so ours are needed for that moment only.
+    with temporary_settings(spark, _STATE_DEFAULTS, override=False):
         return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
 
 
@@ -108,17 +106,3 @@ class AppendLog:
     def read(self) -> DataFrame:
         """The rows of all committed batches."""
         return self._rows.sparkSession.read.schema(self._rows.schema).parquet(self._path)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so ours are needed for that moment only."""
-    with _starting:
-        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)

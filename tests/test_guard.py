@@ -91,6 +91,13 @@ def test_the_console_answers_bad_statements_with_an_error(spark, console, statem
     assert spark.table("numbers").count() == 100
 
 
+def test_the_console_reads_tables_but_not_files(spark, console, tmp_path):
+    (tmp_path / "private.txt").write_text("not a table")
+    statement = f"SELECT * FROM text.`{tmp_path / 'private.txt'}`"
+    assert console.submit(statement).verdict == "failed"
+    assert spark.sql(statement).count() == 1
+
+
 def test_customers_with_most_late_lines(spark, tmp_path):
     draw = random.Random(2)
     lines = [

@@ -10,7 +10,7 @@ from quayline.metrics.evaluation import evaluate, explore
 from quayline.metrics.security import tables_for_user
 from quayline.metrics.variants import Pick
 from quayline.sources.tables import open_tables
-from tests.support import assert_same_rows, by_key, executed_plan, star, values
+from tests.support import assert_same_rows, by_key, executed_plan, star, values, write_extracts
 
 
 def key_of(day):
@@ -172,6 +172,18 @@ def test_the_whole_catalogue_agrees_with_its_metrics_taken_in_small_groups(spark
             assert [figures[(*row[:2], metric)].metric_value for metric in metrics] == pytest.approx(list(row[2:]))
 
 
+def test_variants_apply_to_the_whole_catalogue(spark, tmp_path):
+    lines = [
+        {"order_id": year, "order_date_key": year * 10000 + 301, "is_revenue": 1, "gross_sales": sales, "vendor_key": 1}
+        for year, sales in ((2016, 10.0), (2017, 25.0))
+    ]
+    folder = write_extracts(tmp_path, fact_orders=lines)
+    changes = queries.metric_catalogue(spark, folder, by=[], variant="yoy", basis="gross")
+    figures = by_key(changes.where("year(year_start) = 2017"), "metric")
+    assert set(figures) == set(METRICS) and figures["revenue_yoy_label"].metric_text is None
+    assert [figures[name].metric_value for name in ("revenue", "order_volume", "vendor_score_rank")] == [15, 0, 0]
+
+
 # The user names are made up for the test.
 @pytest.mark.parametrize(
     ("user", "role", "lines", "counts"),

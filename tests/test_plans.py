@@ -140,6 +140,9 @@ def test_the_exit_code_of_a_refresh_follows_the_gate(spark, tmp_path, extracts):
     "command, column, expected",
     [
         (["query", "late_revenue_share"], "late_share_pct", [25.0]),
+        (["query", "what_if_pools", "--set", "close_late=0.5", "--set", "warehouse=North"], "addressed", [0, 5e5, 5e5]),
+        (["query", "table_freshness", "--set", "as_of=2017-03-16"], "lag_days", [None, None, 1, 15]),
+        (["sql", "SELECT orders FROM kpi_otif", "--user", "nobody"], "orders", [0]),
         (["query", "merge_order_lines", "--out", "{out}"], "order_line_key", [1, 2]),
         (["stream", "weekly_replay_stream", "--out", "{out}", "--files-per-batch", "1"], "orders", []),
         (["metrics", "revenue", "--by", "warehouse", "--period", "year", "--where", "site=1,2"], "revenue", [4e6]),
@@ -160,6 +163,11 @@ def test_a_refused_statement_fails_the_command(spark, extracts, capsys):
     assert "guard_blocked" in capsys.readouterr().err
 
 
+def test_an_unknown_parameter_is_a_usage_error(spark, extracts, capsys):
+    assert main(["query", "exposure_split", "--set", "site=North", "--data", extracts], spark) == 2
+    assert "warehouse" in capsys.readouterr().err
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listing = capsys.readouterr().out

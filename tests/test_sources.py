@@ -59,6 +59,13 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, tmp_path):
     assert stored.read(["1"]).count() == 0
 
 
+def test_the_latest_of_many_versions_is_found(spark, tmp_path):
+    (tmp_path / "commits").mkdir()
+    for version in range(1, 20):
+        (tmp_path / "commits" / f"{version:010d}.json").touch()
+        assert StoredTable(spark, str(tmp_path)).version() == version
+
+
 def test_a_commit_never_replaces_another(spark, tmp_path):
     path = str(tmp_path / "1.json")
     files.create_json(spark, path, "first")
