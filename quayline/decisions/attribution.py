@@ -16,6 +16,11 @@ def with_warehouse_name(rows: DataFrame, warehouses: DataFrame, how: str = "inne
     return rows.join(warehouses.select("warehouse_key", "warehouse_name"), "warehouse_key", how)
 
 
+def warehouse_names(warehouses: DataFrame) -> DataFrame:
+    """The names that a scenario or split can be asked for, in order."""
+    return warehouses.select("warehouse_name").distinct().orderBy("warehouse_name")
+
+
 def late_revenue_by_warehouse(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
     """``late_revenue`` per ``warehouse_name`` that has lines."""
     lines = with_warehouse_name(orders, warehouses)

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.decisions.attribution import attribute_orders, with_warehouse_name
+from quayline.decisions.attribution import attribute_orders, warehouse_names, with_warehouse_name
 from quayline.functions.core import MILLION, cents, is_set, or_zero, percent_of, ratio, row_count, total
 from quayline.functions.dates import day_of_key
 from quayline.functions.sales import late_revenue, profit, revenue
@@ -180,10 +180,10 @@ def _fraction(value: float) -> Column:
 
 def _is_known_warehouse(warehouses: DataFrame, name: str) -> Column:
     """The condition that selects a warehouse, once its name has been found in the dimension."""
-    named = F.col("warehouse_name") == name
-    if warehouses.where(named).isEmpty():
-        raise ValueError(f"unknown warehouse: {name!r}")
-    return named
+    known = [row.warehouse_name for row in warehouse_names(warehouses).collect()]
+    if name not in known:
+        raise ValueError(f"unknown warehouse: {name!r}; choose from {', '.join(known)}")
+    return F.col("warehouse_name") == name
 
 
 def _expedite_freight() -> Column:

@@ -51,6 +51,9 @@ class EntityGraph:
     nodes: DataFrame
     edges: DataFrame
 
+    def node(self, node: str) -> DataFrame:
+        return self.nodes.where(F.col("node_id") == node)
+
     def nodes_of_type(self, node_type: str) -> DataFrame:
         return self.nodes.where(F.col("node_type") == node_type)
 

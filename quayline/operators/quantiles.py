@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.core import is_finite, or_zero, row_count
 from quayline.operators.combine import with_scalars
-from quayline.operators.ranking import number_rows
+from quayline.operators.ranking import running_total
 
 
 def exact_percentiles(
@@ -17,15 +17,16 @@ def exact_percentiles(
 ) -> DataFrame:
     """One row of ``percent`` and ``value`` per group and percentile, interpolated between finite values.
 
-    Spark's own ``percentile`` gathers a group's distinct values in one task. This sorts them across the cluster
-    and keeps only the two neighbours of each wanted position.
+    Spark's own ``percentile`` gathers a group's distinct values in one task. This counts them, sorts the counts
+    across the cluster, and keeps only the two neighbours of each wanted position.
     """
     values = rows.select(*by, F.col(column).cast("double").alias("value")).where(is_finite("value"))
-    numbered = number_rows(values, ["value"], by, name="number", size="size")
+    counts = values.groupBy(*by, "value").agg(row_count().alias("occurrences"))
     neighbours = (
-        numbered.withColumn("percent", F.explode(F.lit(list(percents))))
-        .where("number - 1 - percent * (size - 1) DIV 100 IN (0, 1)")
-        .withColumn("fraction", F.expr("percent * (size - 1) % 100 / 100"))
+        running_total(counts, "occurrences", ["value"], by)
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where("percent * (total - 1) DIV 100 + 1 BETWEEN so_far - occurrences AND so_far")
+        .withColumn("fraction", F.expr("percent * (total - 1) % 100 / 100"))
     )
     below, above = F.min("value"), F.max("value")
     return neighbours.groupBy(*by, "percent").agg((below + (above - below) * F.max("fraction")).alias("value"))

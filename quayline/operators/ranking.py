@@ -40,26 +40,25 @@ def number_rows(
     The rows are range-partitioned, so a large group spans many slices. A row's number is its place in its slice
     plus the sizes of the group's earlier slices; only those sizes pass through a window.
     """
-    keys = [*by, *order]
-    in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    # Slice bounds come from a sample, so the placement is stored before it is read twice.
-    placed = materialize(
-        in_order.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
-    group = Window.partitionBy(*by)
-    slices = placed.groupBy(*by, "_slice").agg(F.max("_place").alias("_last"), row_count().alias("_rows"))
-    offsets = slices.select(
-        *by,
-        "_slice",
-        (F.sum("_rows").over(group.orderBy("_slice")) - F.col("_last")).alias("_offset"),
-        F.sum("_rows").over(group).alias("_size"),
+    placed = _in_slices(rows, [*by, *order])
+    slices = placed.groupBy(*by, "_slice").agg(row_count().alias("_own"), F.min("_place").alias("_first"))
+    return _with_offsets(placed, slices, by).selectExpr(
+        *(f"`{column}`" for column in rows.columns),
+        f"_before + _place - _first + 1 AS {name}",
+        *([f"_total AS {size}"] if size else []),
     )
-    # Without groups there is just one offset per shuffle partition.
-    offsets = broadcast_if_small(offsets) if by else F.broadcast(offsets)
-    return join_null_safe(placed, offsets, [*by, "_slice"]).select(
-        *rows.columns,
-        (F.col("_place") + F.col("_offset")).alias(name),
-        *([F.col("_size").alias(size)] if size else []),
+
+
+def running_total(rows: DataFrame, value: str, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
+    """Add the sum of ``value`` ``so_far`` in each group, this row included, and the group's ``total``.
+
+    Like ``number_rows`` this works in slices, and no window sees more than one of them.
+    """
+    placed = _in_slices(rows, [*by, *order])
+    slices = placed.groupBy(*by, "_slice").agg(F.sum(value).alias("_own"))
+    in_slice = F.sum(value).over(Window.partitionBy(*by, "_slice").orderBy("_place"))
+    return _with_offsets(placed, slices, by).select(
+        *rows.columns, (F.col("_before") + in_slice).alias("so_far"), F.col("_total").alias("total")
     )
 
 
@@ -68,3 +67,22 @@ def dense_rank_descending(rows: DataFrame, value: str, by: Sequence[str] = (), n
     kept = materialize(rows)
     levels = number_rows(kept.select(*by, value).distinct(), [F.desc(value)], by, name)
     return join_null_safe(kept, levels, [*by, value])
+
+
+def _in_slices(rows: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
+    """The rows sorted across the cluster, each with its ``_slice`` and a ``_place`` that counts up within that."""
+    in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # Slice bounds come from a sample, so the placement is stored before it is read twice.
+    return materialize(
+        in_order.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place")
+    )
+
+
+def _with_offsets(placed: DataFrame, slices: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From each slice's ``_own`` amount, tell its rows what their group has ``_before`` it and in ``_total``."""
+    group, own = Window.partitionBy(*by), F.col("_own")
+    offsets = slices.withColumns(
+        {"_before": F.sum(own).over(group.orderBy("_slice")) - own, "_total": F.sum(own).over(group)}
+    )
+    # Without groups there is just one offset per shuffle partition.
+    return join_null_safe(placed, broadcast_if_small(offsets) if by else F.broadcast(offsets), [*by, "_slice"])

@@ -9,10 +9,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.core import clamp, ratio, total
 from quayline.functions.intervals import critical_z
 
 # Keeps the weight of a stratum finite when an arm's rate is exactly 0 or 1.
@@ -44,64 +43,50 @@ def stratum_table(units: DataFrame, design: StudyDesign = StudyDesign()) -> Data
         F.expr("count_if(treated AND outcome) AS events_treated"),
         F.expr("count_if(NOT treated AND outcome) AS events_control"),
     )
-    treated, control = ratio("events_treated", "n_treated"), ratio("events_control", "n_control")
-    variance = sum(
-        ratio(F.greatest(rate * (1 - rate), F.lit(VARIANCE_FLOOR)), size)
-        for rate, size in ((treated, "n_treated"), (control, "n_control"))
+    noise = "greatest(p_{0} * (1 - p_{0}), {1}D) / n_{0}"
+    variance = " + ".join(noise.format(arm, VARIANCE_FLOOR) for arm in ("treated", "control"))
+    strata = counts.selectExpr(
+        "*",
+        "try_divide(events_treated, n_treated) AS p_treated",
+        "try_divide(events_control, n_control) AS p_control",
+        f"least(n_treated, n_control) >= {max(design.min_stratum_arm, 1)} AS used",
+    ).selectExpr(
+        "*", "IF(used, p_treated - p_control, NULL) AS stratum_rd", f"IF(used, 1 / ({variance}), NULL) AS weight"
     )
-    used = F.least("n_treated", "n_control") >= max(design.min_stratum_arm, 1)
-    strata = counts.withColumns(
-        {"used": used, "stratum_rd": F.when(used, treated - control), "weight": F.when(used, 1 / variance)}
+    others = f"try_divide({_sum_of_others('weight * stratum_rd')}, {_sum_of_others('weight')})"
+    return strata.selectExpr(
+        "*",
+        "try_divide(sum(weight * stratum_rd) OVER (), sum(weight) OVER ()) AS adjusted_rd",
+        f"IF(used, {others}, NULL) AS rd_without",
+    ).selectExpr(
+        "*",
+        "abs(rd_without - adjusted_rd) AS shift",
+        f"adjusted_rd * rd_without < 0 AND abs(adjusted_rd) >= {design.min_flip_effect}D AS sign_flip",
     )
 
-    # The other strata are summed on either side of each one. Subtracting it from the total instead would lose
-    # their digits whenever its floored variance gives it nearly all the weight.
-    in_order = Window.orderBy("stratum")
-    sides = [
-        window.rowsBetween(Window.unboundedPreceding, -1)
-        for window in (in_order, Window.orderBy(F.desc("stratum")))
-    ]
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    weight, pull = F.col("weight"), F.col("weight") * F.col("stratum_rd")
-    other_pull, other_weight = (
-        sum(F.coalesce(F.sum(value).over(side), F.lit(0.0)) for side in sides) for value in (pull, weight)
-    )
-    refitted = strata.withColumns(
-        {
-            "adjusted_rd": ratio(F.sum(pull).over(everything), F.sum(weight).over(everything)),
-            "rd_without": F.when(F.col("used"), ratio(other_pull, other_weight)),
-        }
-    )
-    full, without = F.col("adjusted_rd"), F.col("rd_without")
-    flips = (full * without < 0) & (F.abs(full) >= design.min_flip_effect)
-    return refitted.withColumns({"shift": F.abs(without - full), "sign_flip": flips})
-
 
 def adjusted_difference(strata: DataFrame, design: StudyDesign = StudyDesign()) -> DataFrame:
     """One row from a ``stratum_table``: the crude and adjusted differences, the interval and its stability."""
-    fit = strata.agg(
-        total("n_treated").alias("n_treated"),
-        total("n_control").alias("n_control"),
-        ratio(F.sum("events_treated"), F.sum("n_treated")).alias("p_treated"),
-        ratio(F.sum("events_control"), F.sum("n_control")).alias("p_control"),
-        F.expr("count_if(used) AS strata_used"),
-        F.expr("count_if(NOT used) AS strata_dropped"),
-        F.expr("try_divide(sum(weight * stratum_rd), sum(weight)) AS adjusted_rd"),
-        F.expr("try_divide(1, sqrt(sum(weight))) AS se"),
-        F.expr("count_if(sign_flip) > 0 AS sign_flip"),
-        F.max("shift").alias("max_shift"),
-        F.expr("max_by(stratum, struct(shift, stratum)) FILTER (WHERE shift IS NOT NULL) AS pivotal_stratum"),
-    )
-    treated, control = F.col("p_treated"), F.col("p_control")
-    crude_variance = ratio(treated * (1 - treated), "n_treated") + ratio(control * (1 - control), "n_control")
-    reach = critical_z(design.alpha) * F.col("se")
-    return fit.withColumns(
-        {
-            "crude_rd": treated - control,
-            "crude_se": F.sqrt(crude_variance),
-            "ci_low": F.col("adjusted_rd") - reach,
-            "ci_high": F.col("adjusted_rd") + reach,
-        }
+    z = critical_z(design.alpha)
+    return strata.selectExpr(
+        "coalesce(sum(n_treated), 0) AS n_treated",
+        "coalesce(sum(n_control), 0) AS n_control",
+        "try_divide(sum(events_treated), sum(n_treated)) AS p_treated",
+        "try_divide(sum(events_control), sum(n_control)) AS p_control",
+        "count_if(used) AS strata_used",
+        "count_if(NOT used) AS strata_dropped",
+        "max(adjusted_rd) AS adjusted_rd",
+        "try_divide(1, sqrt(sum(weight))) AS se",
+        "count_if(sign_flip) > 0 AS sign_flip",
+        "max(shift) AS max_shift",
+        "max_by(stratum, struct(shift, stratum)) FILTER (WHERE shift IS NOT NULL) AS pivotal_stratum",
+    ).selectExpr(
+        "*",
+        "p_treated - p_control AS crude_rd",
+        """sqrt(try_divide(p_treated * (1 - p_treated), n_treated) + try_divide(p_control * (1 - p_control), n_control))
+        AS crude_se""",
+        f"adjusted_rd - {z}D * se AS ci_low",
+        f"adjusted_rd + {z}D * se AS ci_high",
     )
 
 
@@ -112,30 +97,36 @@ def with_verdict(fit: DataFrame, design: StudyDesign = StudyDesign()) -> DataFra
     whether the arms could have shown one. ``nullification_bias`` and ``e_value`` say how much hidden bias would
     explain the result away. ``verdict`` is the signal unless it is unstable or rests on too few units.
     """
-    z = critical_z(design.alpha)
-    thin = F.least("n_treated", "n_control") < design.min_arm
-    base_rate = clamp(F.col("p_control"), 0.01, 0.99)
-    noise = F.sqrt(base_rate * (1 - base_rate) * F.expr("try_divide(1, n_treated) + try_divide(1, n_control)"))
-    judged = fit.withColumns(
-        {
-            "signal": F.when(thin, "hold")
-            .when(F.col("ci_low") > design.practical_effect, "prioritize")
-            .when(F.col("ci_high") < -design.practical_effect, "do_not_prioritize")
-            .otherwise("hold"),
-            "detectable_effect": (z + NormalDist().inv_cdf(design.power)) * noise,
-            "nullification_bias": clamp(F.abs("adjusted_rd") - z * F.col("se"), 0.0, 1.0),
-            "risk_ratio": F.when(F.col("p_treated") > 0, ratio("p_treated", "p_control")),
-        }
-    )
-    signal, powered = F.col("signal"), F.col("detectable_effect") <= design.practical_effect
-    strength = F.expr("greatest(risk_ratio, try_divide(1, risk_ratio))")
-    return judged.withColumns(
-        {
-            "powered": powered,
-            "e_value": strength + F.sqrt(strength * (strength - 1)),
-            "verdict": F.when(thin, "hold")
-            .when((signal == "prioritize") & F.col("sign_flip"), "unstable")
-            .when((signal == "hold") & ~powered, "underpowered")
-            .otherwise(signal),
-        }
+    z, z_power, effect = critical_z(design.alpha), NormalDist().inv_cdf(design.power), f"{design.practical_effect}D"
+    thin = f"least(n_treated, n_control) < {design.min_arm}"
+    base_rate = "least(greatest(p_control, 0.01D), 0.99D)"
+    noise = f"sqrt({base_rate} * (1 - {base_rate}) * (try_divide(1, n_treated) + try_divide(1, n_control)))"
+    strength = "greatest(risk_ratio, 1 / risk_ratio)"
+    return fit.selectExpr(
+        "*",
+        f"""CASE WHEN {thin} THEN 'hold'
+                 WHEN ci_low > {effect} THEN 'prioritize'
+                 WHEN ci_high < -{effect} THEN 'do_not_prioritize'
+                 ELSE 'hold' END AS signal""",
+        f"{z + z_power}D * {noise} AS detectable_effect",
+        f"abs(adjusted_rd) - least(abs(adjusted_rd), {z}D * se) AS nullification_bias",
+        "IF(p_treated > 0, try_divide(p_treated, p_control), NULL) AS risk_ratio",
+    ).selectExpr(
+        "*",
+        f"detectable_effect <= {effect} AS powered",
+        f"{strength} + sqrt({strength} * ({strength} - 1)) AS e_value",
+        f"""CASE WHEN {thin} THEN 'hold'
+                 WHEN signal = 'prioritize' AND sign_flip THEN 'unstable'
+                 WHEN signal = 'hold' AND detectable_effect > {effect} THEN 'underpowered'
+                 ELSE signal END AS verdict""",
     )
+
+
+def _sum_of_others(value: str) -> str:
+    """SQL for the sum of a value over all other strata, taken on either side of each one.
+
+    Subtracting a stratum from the total would lose the others' digits whenever its floored variance gives it nearly
+    all the weight.
+    """
+    side = "coalesce(sum({}) OVER (ORDER BY stratum {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+    return f"{side.format(value, 'ASC')} + {side.format(value, 'DESC')}"

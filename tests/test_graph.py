@@ -39,6 +39,7 @@ def test_every_edge_ends_in_a_stored_node_and_none_is_a_person(spark, tmp_path,
 
 def test_neighbourhoods(spark, folder):
     graph = build_graph(open_tables(spark, folder))
+    assert values(graph.node("supplier:1"), "late_revenue", "otif_pct") == [(80.0, 0.0)]
     assert values(graph.nodes_of_type("inventory"), "node_id") == ["inventory:10", "inventory:40"]
     assert values(graph.edges_from("supplier:1"), "target_id") == ["warehouse:10", "warehouse:20"]
     assert values(graph.edges_into("warehouse:10"), "source_id") == ["segment:Trade", "supplier:1"]

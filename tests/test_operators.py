@@ -79,6 +79,12 @@ def test_percentiles_interpolate_like_numpy(spark, as_on_a_cluster):
     assert {key: row["value"] for key, row in found.items()} == pytest.approx(expected)
 
 
+def test_percentiles_beside_a_value_that_many_rows_share(spark, as_on_a_cluster):
+    numbers = [*range(60), *[20] * 30, *[59] * 11]
+    found = exact_percentiles(frame(spark, "x int", zip(numbers)), "x", range(101))
+    assert values(found, "percent", "value") == list(enumerate(sorted(numbers)))
+
+
 def test_histogram_of_one_value_is_centred_on_it(spark):
     bins = histogram(frame(spark, "x double", [(3.0,), (3.0,), (None,), (math.inf,)]), "x", 2)
     assert values(bins, *bins.columns) == [(0, 2.5, 3.0, 0), (1, 3.0, 3.5, 2)]
