@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from itertools import pairwise
 
@@ -89,7 +90,7 @@ def _check_and_document(warehouse: Warehouse, folder: str, as_of: date) -> Recor
         lambda: records_of(write_catalog(tables, folder)),
         lambda: _update_profile(warehouse, files.join(folder, "profile.json")),
         lambda: report("freshness", contracts.check_freshness(tables, declared, as_of), validation.pass_counts),
-        lambda: publish_views(padded),
+        lambda: _publish(spark, padded, files.join(folder, "views.json")),
         lambda: _write_lineage(spark, folder),
     )
     outcome = {
@@ -105,6 +106,11 @@ def _check_and_document(warehouse: Warehouse, folder: str, as_of: date) -> Recor
     return outcome
 
 
+def _publish(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) -> None:
+    """Register the KPI views, and list them with their columns for the users of the SQL console."""
+    files.write_json(spark, path, {name: dict(view.dtypes) for name, view in publish_views(tables).items()})
+
+
 def _update_profile(warehouse: Warehouse, path: str) -> None:
     """Profiling reads every cell, so a table keeps its earlier profile for as long as its content stays the same."""
     hashes = {name: warehouse.table(name).note()["content_hash"] for name in profile.PROFILED_TABLES}

@@ -38,11 +38,13 @@ class Pace(NamedTuple):
 
 def read_arrivals(spark: SparkSession, data_dir: str, table: str, pace: Pace = Pace()) -> DataFrame:
     """The Parquet files of a table as a stream, in its declared schema."""
-    reader = spark.readStream.schema(DDL[table])
+    path, reader = table_path(data_dir, table), spark.readStream.schema(DDL[table])
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"there is no file or folder to watch at {path}")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # The source insists on a folder unless given a pattern. This one matches only the table, file or folder.
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", table_path(data_dir, table))
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
     return reader.parquet(f"{literal[:-1]}[{literal[-1]}]")
 
 

@@ -89,6 +89,11 @@ def test_the_forecast_beats_repeating_last_week_on_unseen_weeks(demand_run):
     assert metrics["lift_pct"] > 80
 
 
+def test_training_does_not_depend_on_partitioning(series, demand_run):
+    again = forecast.train_forecast(series.repartition(5), FEW_REGRESSION_TREES)
+    assert values(again.scored, *again.scored.columns) == values(demand_run.scored, *again.scored.columns)
+
+
 def test_a_registered_model_is_explained_without_training_again(spark, tmp_path, demand_run):
     Registry(spark, str(tmp_path)).register(demand_run)
     ranked = queries.forecast_feature_importance(spark, str(tmp_path / "no data"), str(tmp_path)).collect()

@@ -43,10 +43,11 @@ def test_a_refresh_builds_a_warehouse_that_queries_can_read(spark, tmp_path, ext
     outcome = warehouse_refresh(spark, extracts, str(tmp_path), as_of=date(2017, 4, 1))
     assert tuple(outcome.first()) == (8, 7, 9, 9, 4, 4, True)
     reports = {path.name for path in (tmp_path / "reports").glob("[a-z]*.json")}
-    names = ("validation", "contracts", "catalog", "profile", "freshness", "lineage", "gate")
+    names = ("validation", "contracts", "catalog", "profile", "freshness", "lineage", "views", "gate")
     assert reports == {f"{name}.json" for name in names}
     assert exec_kpis(spark, str(tmp_path / "warehouse")).first() == exec_kpis(spark, extracts).first()
     assert spark.table("kpi_executive").first().revenue_m == 4
+    assert read_json(tmp_path / "reports" / "views.json")["kpi_executive"]["orders"] == "bigint"
 
 
 def test_a_stopped_refresh_is_finished_and_then_reloads_only_changes(spark, tmp_path, extracts, stop_before_commit):

@@ -114,6 +114,18 @@ def test_a_horizon_drops_requests_that_come_later_than_it(deliver):
     assert values(routes, "calls") == [2]
 
 
+def test_a_stream_from_nowhere_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        queries.audit_log_stream(spark, str(tmp_path))
+
+
+def test_streams_are_empty_until_the_first_file_arrives(spark, tmp_path):
+    for name in ("fact_orders", "request_log"):
+        (tmp_path / f"{name}.parquet").mkdir()
+    for job in (queries.weekly_replay_stream, queries.rate_limit_stream, queries.audit_log_stream):
+        assert job(spark, str(tmp_path)).count() == 0
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     folder = tmp_path / "request_log.parquet"
     write_file(folder / "a.parquet", "request_log", [request(1, route="mock")])
