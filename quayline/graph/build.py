@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.core import ColumnOrName, as_column, is_set, percent
+from quayline.functions.core import ColumnOrName, as_column, is_set, percent_of, row_count
 from quayline.functions.sales import late_sales
 from quayline.operators.combine import look_up, stack
 
@@ -84,7 +84,6 @@ def links(lines: DataFrame, relation: Relation) -> DataFrame:
 
 def build_graph(tables: Mapping[str, DataFrame]) -> EntityGraph:
     """The whole graph. All order relations come from one aggregation with a grouping set each, and so do nodes."""
-    lines = lines_with_segment(tables)
     stocked = tables["fact_inventory"].select("warehouse_key").dropna().distinct()
     holds = stocked.select(
         node_id("warehouse", "warehouse_key").alias("source_id"),
@@ -93,7 +92,7 @@ def build_graph(tables: Mapping[str, DataFrame]) -> EntityGraph:
         F.lit(0.0).alias("late_revenue"),
         F.lit(0).alias("orders"),
     )
-    return EntityGraph(_nodes(lines, holds), stack([_order_edges(lines), holds]))
+    return EntityGraph(_nodes(tables, holds), stack([_order_edges(lines_with_segment(tables)), holds]))
 
 
 def _edge_figures() -> list[Column]:
@@ -112,14 +111,19 @@ def _order_edges(lines: DataFrame) -> DataFrame:
     return edges.where("edge IS NOT NULL").select("edge.*", "late_revenue", "orders")
 
 
-def _nodes(lines: DataFrame, holds: DataFrame) -> DataFrame:
-    members = lines.groupingSets([[column] for column in NODE_COLUMNS.values()], *NODE_COLUMNS.values())
-    ordered = members.agg(late_sales().alias("late_revenue"), percent(is_set("is_otif")).alias("otif_pct")).select(
-        F.coalesce(*(node_id(*node) for node in NODE_COLUMNS.items())).alias("node_id"), "late_revenue", "otif_pct"
+def _nodes(tables: Mapping[str, DataFrame], holds: DataFrame) -> DataFrame:
+    """Lines are totalled by customer before segments are looked up, so no line passes through a join."""
+    keys = ["customer_key" if column == "segment" else column for column in NODE_COLUMNS.values()]
+    members = tables["fact_orders"].groupingSets([[key] for key in keys], *keys)
+    totals = members.agg(
+        late_sales().alias("late_revenue"), F.count_if(is_set("is_otif")).alias("otif"), row_count().alias("lines")
+    )
+    ordered = look_up(totals, tables["dim_customer"], "customer_key", "segment", how="left").select(
+        F.coalesce(*(node_id(*node) for node in NODE_COLUMNS.items())).alias("node_id"), "late_revenue", "otif", "lines"
     )
     stocked = holds.select(F.explode(F.array("source_id", "target_id")).alias("node_id"), "late_revenue")
     return (
         stack([ordered.where("node_id IS NOT NULL"), stocked])
         .groupBy("node_id", node_type_of("node_id").alias("node_type"))
-        .agg(F.sum("late_revenue").alias("late_revenue"), F.max("otif_pct").alias("otif_pct"))
+        .agg(F.sum("late_revenue").alias("late_revenue"), percent_of(F.sum("otif"), F.sum("lines")).alias("otif_pct"))
     )
