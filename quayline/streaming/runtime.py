@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from quayline.session import temporary_settings
 from quayline.sources import files
@@ -25,6 +26,9 @@ _STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # An executor holds one store for each of its partitions. They share a budget and reserve no disk in advance.
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 _POLL_SECONDS = 10
 
@@ -38,7 +42,12 @@ class Pace(NamedTuple):
 
 def read_arrivals(spark: SparkSession, data_dir: str, table: str, pace: Pace = Pace()) -> DataFrame:
     """The Parquet files of a table as a stream, in its declared schema."""
-    path, reader = table_path(data_dir, table), spark.readStream.schema(DDL[table])
+    return watch_files(spark, table_path(data_dir, table), DDL[table], pace)
+
+
+def watch_files(spark: SparkSession, path: str, schema: StructType | str, pace: Pace = Pace()) -> DataFrame:
+    """A Parquet file, or a folder that such files arrive in, as a stream."""
+    reader = spark.readStream.schema(schema)
     if not files.exists(spark, path):
         raise FileNotFoundError(f"there is no file or folder to watch at {path}")
     if pace.files_per_batch:
@@ -108,3 +117,7 @@ class AppendLog:
     def read(self) -> DataFrame:
         """The rows of all committed batches."""
         return self._rows.sparkSession.read.schema(self._rows.schema).parquet(self._path)
+
+    def follow(self) -> DataFrame:
+        """The committed batches as a stream for another query."""
+        return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self._path)
