@@ -58,11 +58,14 @@ def link_within_cells(cells: np.ndarray, fingerprints: np.ndarray, max_distance:
 def _connect(fingerprints: np.ndarray, cell_ends: np.ndarray, max_distance: int) -> np.ndarray:
     """Each fingerprint's group, found by searching the rest of its cell.
 
-    Nodes that lie wholly in the searcher's own group have nothing to add, so a dense cluster is not paired off.
+    Close neighbours in Gray order are united first. Nodes that lie wholly in the searcher's own group have nothing
+    to add, so a dense cluster is not paired off.
     """
-    levels, groups = build_levels(fingerprints), np.arange(len(fingerprints))
+    levels, places = build_levels(fingerprints), np.arange(len(fingerprints))
+    is_close = (np.bitwise_count(fingerprints[:-1] ^ fingerprints[1:]) <= max_distance) & (places[1:] < cell_ends[:-1])
+    groups = _unite(places.copy(), places[:-1][is_close], places[1:][is_close])
     node_groups = _groups_of_nodes(groups)
-    pending = [(len(levels) - 1, groups.copy(), np.zeros_like(groups), np.zeros(len(groups), np.uint8))]
+    pending = [(len(levels) - 1, places, np.zeros_like(places), np.zeros(len(places), np.uint8))]
     while pending:
         level, searchers, nodes, distances = pending.pop()
         if len(searchers) > _MAX_FRONTIER:
