@@ -84,9 +84,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from whole-number grades, where 0 is clean and more is worse.
 
-    Labels that only flag abuse say nothing about how bad it is. ``split_top_grade`` then moves the flagged texts with
-    more than the median amount of abusive terms up one grade. Labels with a null id or grade, or without a document,
-    are ignored; a text with two grades counts under both. Without any labels the model finds everything clean.
+    Labels that only flag abuse say nothing about how bad it is. ``split_top_grade`` then moves the half of the flagged
+    texts that a first fit finds worst up one grade. Labels with a null id or grade, or without a document, are
+    ignored; a text with two grades counts under both. Without any labels the model finds everything clean.
     """
     graded = labels.select(F.col(id_col).alias("doc_id"), F.col(grade_col).cast("int").alias("label")).dropna()
     chosen = F.broadcast(balanced_sample(graded, "doc_id", training.max_rows))
@@ -97,12 +97,17 @@ def fit_toxicity(
     )
     terms = _telling_terms(examples, training)
     features, grades, row_weights = _design(examples, terms)
-    if split_top_grade and grades.max(initial=0) > 0:
-        amount, worst = features.times(np.ones(len(terms))), grades == grades.max()
-        grades = grades + (worst & (amount > np.median(amount[worst])))
-    levels, ranks = np.unique(grades, return_inverse=True)
-    weights, thresholds = fit_ordinal(features, ranks, row_weights, training.l2)
-    return ToxicityModel(terms, weights, thresholds, levels if len(levels) else np.zeros(1, np.int32))
+
+    def fit(grades: np.ndarray) -> ToxicityModel:
+        levels, ranks = np.unique(grades, return_inverse=True)
+        weights, thresholds = fit_ordinal(features, ranks, row_weights, training.l2)
+        return ToxicityModel(terms, weights, thresholds, levels if len(levels) else np.zeros(1, np.int32))
+
+    model = fit(grades)
+    if not (split_top_grade and terms):
+        return model
+    scores, worst = features.times(model.weights), grades == grades.max()
+    return fit(grades + (worst & (scores > np.median(scores[worst]))))
 
 
 def score_toxicity(
