@@ -19,10 +19,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         links = materialize(links.distinct())
         ends = links.selectExpr("explode(array(high, low)) AS node", "low")
-        nodes, progress = ends.groupBy("node").agg(F.min("low").alias("root"), row_count().alias("links")), Observation()
+        nodes = ends.groupBy("node").agg(F.min("low").alias("root"), row_count().alias("links"))
+        progress = Observation()
         nodes = materialize(nodes.observe(progress, F.expr("count_if(root < node AND links > 1) AS unsettled")))
         if not progress.get["unsettled"]:
             return nodes.drop("links")
         lifted = links.join(nodes.selectExpr("node AS low", "root"), "low").selectExpr("high", "root AS low")
         lowest = lifted.groupBy("high").agg(F.min("low").alias("lowest"))
-        links = join_per_key(lifted, lowest, ["high"]).selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
+        stars = join_per_key(lifted, lowest, ["high"])
+        links = stars.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")

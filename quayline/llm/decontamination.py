@@ -124,8 +124,8 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .withColumn("keys", keys)
         .withColumn("question", F.unhex(F.sha2(F.to_json(F.struct("keys", repeats.alias("repeats"))), 256)))
     )
-    windows = first_per_group(questions, ["question"], ["item_id", "words"]).withColumn("start", F.explode(_starts(width)))
-    return windows.selectExpr(
+    distinct = first_per_group(questions, ["question"], ["item_id", "words"])
+    return distinct.withColumn("start", F.explode(_starts(width))).selectExpr(
         "item_id",
         "question",
         "size(words) AS item_tokens",

@@ -63,7 +63,7 @@ class ExactDedup:
         return self
 
     def groups(self) -> DataFrame:
-        """Each row's ``doc_id``, ``identity`` and ``digest``, its ``keep_id`` and ``group_size``, and if it is ``kept``.
+        """Each row's ``doc_id``, ``identity``, ``digest``, ``keep_id`` and ``group_size``, and if it is ``kept``.
 
         Texts are equal only if all their bytes are, however long; a null text equals an empty one. The row with the
         largest id stays, and a null id is the smallest. Of repeated rows, which tie, exactly one is kept: the last to

@@ -208,7 +208,8 @@ def _decode(raw: str) -> str:
 def _mark_of(tag: str, attributes: dict[str, str]) -> str | None:
     if tag in ("html", "body", "main", "h1"):
         return None
-    names = " ".join(attributes.get(name, "") for name in ("role", "class", "id") if name != "id" or tag not in HEADINGS)
+    # The id of a heading is usually made from its words, and says nothing about its role.
+    names = " ".join(attributes.get(name, "") for name in ("role", "class", *["id"] * (tag not in HEADINGS)))
     words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))}
     if tag in _FURNITURE_TAGS:
         words.add(tag)

@@ -131,7 +131,8 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel, id_col: str = "doc_id",
 
 def _count_tokens(batch: pa.RecordBatch) -> pa.RecordBatch:
     tokens, counts = split_words(pc.ascii_lower(batch["text"])).values.value_counts().flatten()
-    return pa.record_batch({"token": pa.concat_arrays([tokens, pa.array([END])]), "count": np.append(counts, len(batch))})
+    tokens, counts = pa.concat_arrays([tokens, pa.array([END])]), np.append(counts, len(batch))
+    return pa.record_batch({"token": tokens, "count": counts})
 
 
 def _next_level(texts: DataFrame, sequences: Sequences, least: int) -> Level:

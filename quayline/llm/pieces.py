@@ -25,7 +25,8 @@ _WORDWISE_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 # The last two bytes of every white space character beyond ASCII.
-_WIDE_SPACE_TAILS = [int.from_bytes(chr(code).encode()[-2:], "big") for code in range(128, 0x3001) if chr(code).isspace()]
+_WIDE_SPACES = filter(str.isspace, map(chr, range(0x80, 0x3001)))
+_WIDE_SPACE_TAILS = [int.from_bytes(space.encode()[-2:], "big") for space in _WIDE_SPACES]
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -42,7 +43,8 @@ def cuts_at_words(spec: dict[str, Any]) -> bool:
     return (
         ((byte_level and not first["add_prefix_space"]) or word_level)
         and all(step in _WORDWISE_NORMALIZERS for step in normalizers)
-        and not any(depends_on_context(token) or re.search(r"[\s.,]", token["content"]) for token in spec["added_tokens"])
+        and not any(map(depends_on_context, spec["added_tokens"]))
+        and not any(re.search(r"[\s.,]", token["content"]) for token in spec["added_tokens"])
     )
 
 

@@ -51,7 +51,8 @@ class RansCoder:
     def __init__(self, frequencies: np.ndarray):
         self._frequencies = frequencies.astype(np.uint64)
         self._starts = np.cumsum(self._frequencies) - self._frequencies
-        self._symbol_at = np.repeat(np.arange(len(frequencies), dtype=np.min_scalar_type(len(frequencies))), frequencies)
+        symbols = np.arange(len(frequencies), dtype=np.min_scalar_type(len(frequencies)))
+        self._symbol_at = symbols.repeat(frequencies)
 
     def encode(self, symbols: np.ndarray) -> tuple[bytes, list[Checkpoint]]:
         """The stream and its checkpoints. Symbols are coded from last to first, so that they decode in order."""

@@ -31,7 +31,7 @@ CASES = {
     "respaced": (re.sub(r"\W+", " |\n", ITEM), (1, False)),
     "lower case": (ITEM.lower(), (1, False)),
     "capitals": (ITEM.upper(), (1, False)),
-    "other slots": (QUESTION.format("Éva", "1,200.5", "pounds", "nine", "pounds", "Li", "pounds", "Éva", "Li"), (1, True)),
+    "other slots": (QUESTION.format("Éva", "1,200.5", "tons", "nine", "tons", "Li", "tons", "Éva", "Li"), (1, True)),
     "a name changes halfway": (QUESTION.format("Eva", "7", "kg", "2", "kg", "Li", "kg", "Max", "Li"), None),
     "two people become one": (QUESTION.format("Eva", "7", "kg", "2", "kg", "Eva", "kg", "Eva", "Eva"), None),
     "units disagree": (QUESTION.format("Eva", "7", "miles", "2", "hours", "Li", "cups", "Eva", "Li"), None),

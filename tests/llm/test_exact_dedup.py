@@ -57,7 +57,8 @@ def test_state_outlives_runs_and_a_stop_and_only_changes_are_written(spark, tmp_
     with pytest.raises(StreamingQueryException):
         deliver("b", [(1, "x")])
     groups = deliver("c", [(9, "y")])
-    assert values(groups, *VERDICT) == [(1, 5, 2, False), (5, 5, 2, True), (6, 9, 2, False), (7, 7, 1, True), (9, 9, 2, True)]
+    assert values(groups, "doc_id", "keep_id", "group_size") == [(1, 5, 2), (5, 5, 2), (6, 9, 2), (7, 7, 1), (9, 9, 2)]
+    assert values(groups.where("kept"), "doc_id") == [5, 7, 9]
     assert StoredTable(spark, str(tmp_path / "out" / "changes")).read(["2"]).count() == 1
     assert list((tmp_path / "out" / "state").rglob("*.changelog"))
 

@@ -31,7 +31,8 @@ LAYOUTS = {
         <div class="c5">Imprint</div></div>""",
     "tables": f"<table><tr><td>{LINKS}<td>{STORY}<td>Buy now<tr><td>All rights reserved</table>",
     "flat": f"<body>{LINKS}{STORY}<div>&copy; Port News</div></body>",
-    "wrapped in a form": f'<body class="sidebar"><form><div class="sidebar-layout">{LINKS}<div>{STORY}</div></div></form>',
+    "wrapped in a form": f"""<body class="sidebar"><form><div class="sidebar-layout">{LINKS}<div>{STORY}</div></div>
+        </form>""",
     "menu never closed": f'<nav>{LINKS}<article class="tag-social has-comments">{STORY}</article><div>{NOTICE}</div>',
     "comments by heading": f"{LINKS}<article>{STORY}<h3>2 Comments</h3><div><p>{COMMENT}</p></div></article>",
     "furniture inside": f"""<article><header><h1>Harbour shut</h1><p>By Pat Example</p></header><p>{FIRST}</p>

@@ -58,7 +58,8 @@ def test_document_frequencies_cover_every_labelled_text(model):
 
 def test_the_whole_text_decides(spark, model):
     text = f"{prose(1, 5000, letters=LETTERS['aa'][:2])} {prose(2, 100_000, letters=LETTERS['cy'])}"
-    predicted = identify_language(documents(spark, [(1, text), (2, prose(3, 20, letters=LETTERS["bb"]).upper())]), model)
+    shouted = prose(3, 20, letters=LETTERS["bb"]).upper()
+    predicted = identify_language(documents(spark, [(1, text), (2, shouted)]), model)
     assert values(predicted, "doc_id", "lang_pred") == [(1, "cy"), (2, "bb")]
 
 

@@ -35,7 +35,8 @@ class PlainTree:
 
     def __init__(self, texts):
         lengths = range(1, GROWTH.max_depth + 2)
-        self.counts = Counter(t[i : i + n] for t in map(tokens_of, texts) for n in lengths for i in range(len(t) - n + 1))
+        grams = (t[i : i + n] for t in map(tokens_of, texts) for n in lengths for i in range(len(t) - n + 1))
+        self.counts = Counter(grams)
         self.vocabulary = [gram[0] for gram in self.counts if len(gram) == 1 and gram != (START,)]
         self.size = sum(self.counts[(token,)] for token in self.vocabulary)
         self.successors = defaultdict(list)
@@ -84,11 +85,10 @@ def test_every_state_is_a_distribution(plain, history):
 
 def test_odd_rows_are_scored_as_by_the_definition(spark, model, plain):
     rows = [*odd_rows(), *enumerate(corpus(2, 20), start=100)]
-    known = set(plain.vocabulary)
-    expected = [
-        (n, len(tokens_of(text)) - 1, sum(t in known for t in tokens_of(text)), plain.score(text, 0), plain.score(text, 3))
-        for n, text in rows
-    ]
+    known, expected = set(plain.vocabulary), []
+    for doc_id, text in rows:
+        is_known = [token in known for token in tokens_of(text)[1:]]
+        expected.append((doc_id, len(is_known), sum(is_known), plain.score(text, 0), plain.score(text, 3)))
     scores = score_texts(documents(spark, rows), model)
     assert_same_rows(scores.select("doc_id", "n_tokens", "n_known", "base_score", "score").collect(), expected)
 

@@ -60,7 +60,8 @@ def test_every_bit_is_held_once_on_the_way_to_a_leaf():
     fingerprints = clustered_fingerprints(1, 100).view(np.uint64)
     levels = build_levels(fingerprints)
     for leaf, fingerprint in enumerate(fingerprints):
-        path = [(masks[leaf // FANOUT**up], patterns[leaf // FANOUT**up]) for up, (masks, patterns) in enumerate(levels)]
+        nodes = [leaf // FANOUT**height for height in range(len(levels))]
+        path = [(level.masks[node], level.patterns[node]) for level, node in zip(levels, nodes)]
         assert sum(int(mask) for mask, _ in path) == (1 << 64) - 1
         assert sum(int(mask & pattern) for mask, pattern in path) == fingerprint
 

@@ -17,7 +17,11 @@ from tests.support import assert_same_rows
 @pytest.fixture(scope="module")
 def packed_ids():
     library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / BYTE_TOKENIZER))
-    return lambda text, end=0: np.array([*library.encode(text or "", add_special_tokens=False).ids, end], "<u4").tobytes()
+
+    def pack(text, end_id=0):
+        return np.array([*library.encode(text or "", add_special_tokens=False).ids, end_id], "<u4").tobytes()
+
+    return pack
 
 
 def coded(symbols):
