@@ -1,8 +1,8 @@
 """Deal documents into shards that are even in bytes, tokens and rows, by vector bin packing.
 
-Equal texts form a group that goes to one shard. Groups are placed from the largest down, each where the dot product
-of its demand and the shard's residual capacity is highest (Panigrahy et al., 2011). The few heavy groups are placed
-first. The others are hashed into lanes of bounded size, and each lane fills its own share of the room that is left.
+Equal texts form a group that goes to one shard. Each group is placed where the dot product of its demand and the
+shard's residual capacity is highest (Panigrahy et al., 2011). The few heavy groups are placed first. The others are
+hashed into lanes of bounded size, and each lane fills its own share of the room that is left.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ DIMENSIONS = ("bytes", "tokens", "rows")
 GROUPS_PER_LANE = 8192
 # A group is heavy beyond this part of a shard in any dimension, so a shard has fewer than 96 of them.
 _HEAVY_SHARE = 1 / 32
+_GOLDEN_RATIO = (1 + 5**0.5) / 2
 _PLACEMENT = "group long, shard int"
 
 
@@ -93,22 +94,32 @@ def pack(demands: np.ndarray, room: np.ndarray) -> np.ndarray:
     return bins
 
 
+def packing_order(count: int) -> np.ndarray:
+    """The order in which to place groups that are sorted from the largest down.
+
+    The last ones must be the smallest, to even out bytes. But if long texts all came first, nothing could offset
+    their rows, so two thirds of the groups are moved forward by evenly scattered amounts.
+    """
+    ranks = np.arange(count)
+    return np.argsort(ranks * np.minimum(1.5 * (ranks * _GOLDEN_RATIO % 1), 1), kind="stable")
+
+
 def _place(groups: DataFrame, capacity: np.ndarray, shards: int, lanes: int) -> DataFrame:
     """The shard of every group."""
 
-    def largest_first(table: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray]:
-        table = table.sort_by([("bytes", "descending"), ("group", "ascending")])
+    def in_packing_order(table: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray]:
+        table = table.sort_by([("bytes", "descending"), ("group", "ascending")]).take(packing_order(len(table)))
         return table["group"], np.column_stack([table[name].to_numpy() for name in DIMENSIONS]) / capacity
 
     is_heavy = F.greatest(*(F.col(name) / size for name, size in zip(DIMENSIONS, capacity.tolist()))) > _HEAVY_SHARE
-    keys, demands = largest_first(groups.where(is_heavy).toArrow())
+    keys, demands = in_packing_order(groups.where(is_heavy).toArrow())
     room = np.ones((shards, len(DIMENSIONS)))
     heavy = pa.table({"group": keys, "shard": pack(demands, room)})
     left = np.maximum(room, np.finfo(float).eps)
     shares = left / left.sum(axis=0)
 
     def pack_lane(lane: pa.Table) -> pa.Table:
-        keys, demands = largest_first(lane)
+        keys, demands = in_packing_order(lane)
         return pa.table({"group": keys, "shard": pack(demands, shares * demands.sum(axis=0))})
 
     light = groups.where(~is_heavy).withColumn("lane", F.pmod("group", F.lit(lanes)))
