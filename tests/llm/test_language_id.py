@@ -53,7 +53,9 @@ def test_the_temperature_undoes_overconfidence():
 
 def test_document_frequencies_cover_every_labelled_text(model):
     assert model.languages == list(LETTERS)
-    assert (model.idf.min(), model.idf.max()) == pytest.approx((1, 1 + np.log(241 / 2)))
+    holders = Counter(bucket for _, text, _ in labelled_rows(80) for bucket in ngram_counts(pa.array([text])).buckets)
+    expected = {bucket: 1 + np.log(241 / (1 + count)) for bucket, count in holders.items()}
+    assert dict(zip(model.buckets, model.idf)) == pytest.approx(expected)
 
 
 def test_the_whole_text_decides(spark, model):
