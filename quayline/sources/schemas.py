@@ -9,6 +9,15 @@ from pyspark.sql.types import StructType
 FACTS = ("fact_orders", "fact_shipments", "fact_inventory", "fact_procurement", "fact_returns")
 DIMENSIONS = ("dim_customer", "dim_product", "dim_warehouse")
 STAR_TABLES = FACTS + DIMENSIONS
+LOOKUP_TABLES = ("dim_vendor", "dim_carrier", "dim_region")
+# The date key that most questions about each fact are limited by.
+FACT_DATES = {
+    "fact_orders": "order_date_key",
+    "fact_shipments": "order_date_key",
+    "fact_inventory": "date_key",
+    "fact_procurement": "po_date_key",
+    "fact_returns": "return_date_key",
+}
 
 DDL = {
     "fact_orders": """
@@ -57,6 +66,16 @@ DDL = {
         warehouse_key bigint, warehouse_code string, warehouse_name string, market_code string,
         warehouse_type string, timezone string,
         user_grants array<struct<user_principal_name: string, role_code: string>>""",
+    "dim_vendor": """
+        vendor_key bigint, vendor_nk string, vendor_name string, vendor_type string, sla_lead_time_days int,
+        preferred_flag int, risk_tier string""",
+    "dim_carrier": """
+        carrier_key bigint, carrier_code string, carrier_name string, carrier_type string, service_class string,
+        risk_tier string""",
+    "dim_region": """
+        region_key bigint, market_code string, market_name string, region_name string, country_name string,
+        state_name string, city_name string""",
+    "graph_questions": "case_id string, question string",
     "knowledge_docs": "doc_name string, kind string, written_at timestamp_ntz, body string, tags array<string>",
     "eval_cases": """
         case_id string, question string, agent string, relevant_doc_ids array<string>,
