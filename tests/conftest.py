@@ -1,4 +1,5 @@
 import os
+import re
 from pathlib import Path
 
 import duckdb
@@ -6,12 +7,12 @@ import pytest
 
 from quayline.session import build_session
 from quayline.sources import files
-from quayline.sources.schemas import DDL, columns_of
+from quayline.sources.schemas import DDL, LOOKUP_TABLES, columns_of
 
 pytest.register_assert_rewrite("tests.support")
 
 NEVER_NULL = {"landed_at", "warehouse_name", "kind", "question", "ts", "event_kind", "event_ts", "item_id"}
-UNIQUE_TABLES = {"dim_product", "dim_warehouse", "knowledge_docs", "eval_cases"}
+UNIQUE_TABLES = {"dim_product", "dim_warehouse", "knowledge_docs", "eval_cases", "graph_questions", *LOOKUP_TABLES}
 HOT_COLUMNS = {"customer_key", "vendor_key", "actor", "item_id"}
 
 
@@ -21,6 +22,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # The plans that Spark records should name their tables and filters in full.
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -72,6 +76,35 @@ def rough_dir(spark, sample_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def plans(spark):
+    """Call for the physical plan of everything that the test has run so far, checkpoints and writes included."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    def executed() -> list[str]:
+        runs = (history.execution(number) for number in range(first, newest_execution() + 1))
+        return [run.get().physicalPlanDescription() for run in runs if run.isDefined()]
+
+    first = newest_execution() + 1
+    return executed
+
+
+@pytest.fixture
+def scans(plans):
+    """Call with part of a path for the scans of it that the test has run so far."""
+
+    def of(part_of_path: str) -> list[str]:
+        final = (re.split(r"(?m)^\+- == Initial Plan ==", plan)[0] for plan in plans())
+        return [line for plan in final for line in plan.splitlines() if "FileScan" in line and part_of_path in line]
+
+    return of
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Call with part of a path: the next commit under it fails, as if the job were stopped just before."""

@@ -13,11 +13,11 @@ SQL_FILES = sorted(Path(quayline.__file__).parent.glob("*/sql/*.sql"))
 
 @pytest.mark.parametrize("folder", ["rough_dir", "empty_dir"])
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda path: path.stem)
-def test_query_matches_its_sql(spark, request, folder, sql_file):
+def test_query_matches_its_sql(spark, request, plans, folder, sql_file):
     data_dir = request.getfixturevalue(folder)
     result = named_queries()[sql_file.stem](spark, data_dir)
     assert_matches_sql(result, data_dir, sql_file.read_text(encoding="utf-8"))
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = "".join(plans())
     for unscalable_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable_step not in plan
