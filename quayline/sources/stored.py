@@ -14,9 +14,11 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayline.sources import files
+from quayline.sources.literals import literal_frame
 from quayline.sources.transfer import Copy, copy_files, data_files
 
 _COMMITS = "commits"
@@ -68,8 +70,18 @@ class StoredTable:
         """The current rows, of all partitions or only of those named."""
         commit = self._latest()
         chosen = [path for name, path in commit["folders"].items() if partitions is None or name in partitions]
-        reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
-        return reader.parquet(*(files.join(self.path, folder) for folder in chosen))
+        return self.read_folders(StructType.fromJson(commit["schema"]), chosen)
+
+    def read_folders(self, schema: StructType, folders: Collection[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(files.join(self.path, folder) for folder in folders))
+
+    def read_or_empty(self, schema: StructType | str, partitions: Collection[str] | None = None) -> DataFrame:
+        """``read``, or no rows if nothing has been stored yet."""
+        return self.read(partitions) if self.exists() else literal_frame(self.spark, [], schema)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows as a partition of their own, and rewrite nothing."""
+        self.replace_partitions(rows, F.lit(self.version()), regroup=False)
 
     def replace(self, rows: DataFrame, note: Callable[[], Mapping[str, Any]] = dict) -> None:
         """Make ``rows`` the whole table. ``note`` is asked once they are written and is committed with them."""
@@ -98,16 +110,22 @@ class StoredTable:
         Partition values must be short plain text or numbers, and never null. ``regroup`` shuffles the rows, so that
         a small partition gets one file and a large one many tasks; rows that fall in few partitions can do without.
         """
-        version, folder = self.version(), files.join(_DATA, files.unique_name())
-        placed = rows.withColumn(_PART, partition)
+        version = self.version()
+        earlier = self._record(version)["folders"] if version else {}
+        kept = {name: path for name, path in earlier.items() if name not in replaced}
+        self._commit(version + 1, rows.schema, kept | self.write_partitions(rows, partition, regroup), {})
+
+    def write_partitions(self, rows: DataFrame, partition: Column, regroup: bool = True) -> dict[str, str]:
+        """Write the rows without committing them, and return the folder of each partition."""
+        folder, placed = files.join(_DATA, files.unique_name()), rows.withColumn(_PART, partition)
         writer = (placed.hint("rebalance", _PART) if regroup else placed).write
         writer.partitionBy(_PART).parquet(files.join(self.path, folder))
-        earlier = self._record(version)["folders"] if version else {}
-        folders = {name: path for name, path in earlier.items() if name not in replaced}
-        for name in files.list_names(self.spark, files.join(self.path, folder)):
-            if name.startswith(f"{_PART}="):
-                folders[name.removeprefix(f"{_PART}=")] = files.join(folder, name)
-        self._commit(version + 1, rows.schema, folders, {})
+        names, prefix = files.list_names(self.spark, files.join(self.path, folder)), f"{_PART}="
+        return {name.removeprefix(prefix): files.join(folder, name) for name in names if name.startswith(prefix)}
+
+    def adopt(self, schema: StructType, folders: dict[str, str]) -> None:
+        """Make some folders from ``write_partitions`` the whole table, with these of their columns."""
+        self._commit(self.version() + 1, schema, folders, {})
 
     def _latest(self) -> dict[str, Any]:
         version = self.version()
