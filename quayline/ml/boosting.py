@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -18,8 +17,6 @@ from quayline.sources import files
 from quayline.sources.workspace import materialize, materialize_counted
 
 SEED = 42
-# Features keep this many binary digits: they are off by under 0.4%, and whole numbers up to 256 stay exact.
-SIGNIFICANT_BITS = 8
 # Boosting runs a job per tree level, so it gets one wave of tasks unless that would make them too small or too large.
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
@@ -55,9 +52,10 @@ class Inputs:
     encodings: Mapping[str, Encoding] = field(default_factory=dict)
 
     def numbers(self) -> list[Column]:
-        """The features as the trees see them: rounded, and 0 where null or not finite."""
+        """The features as the trees see them: unchanged, but 0 where null or not finite."""
         values = (self.encodings[name].code() if name in self.encodings else F.col(name) for name in self.features)
-        return [_rounded(value).alias(name) for name, value in zip(self.features, values)]
+        numbers = (F.when(is_finite(value), value.cast("double")).otherwise(0.0) for value in values)
+        return [number.alias(name) for name, number in zip(self.features, numbers)]
 
 
 @dataclass(frozen=True)
@@ -117,10 +115,7 @@ def _fit(
 
 
 def _weighted_examples(rows: DataFrame, label: str, inputs: Inputs) -> DataFrame:
-    """Rows that look alike to the trees as one example, weighted by their number.
-
-    Boosting passes over its examples hundreds of times. Merged, they grow far more slowly than the rows do.
-    """
+    """Equal rows as one example, weighted by their number, since boosting passes over them hundreds of times."""
     alike = rows.select(*inputs.numbers(), F.col(label).cast("double").alias("label"))
     examples, count = materialize_counted(alike.groupBy(*alike.columns).agg(row_count().alias("weight")))
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -128,8 +123,3 @@ def _weighted_examples(rows: DataFrame, label: str, inputs: Inputs) -> DataFrame
     # A fixed order makes the trees the same in every run, however the rows were partitioned.
     spread = examples.repartition(tasks, *alike.columns).sortWithinPartitions(*alike.columns)
     return materialize(spread.select(array_to_vector(F.array(*inputs.features)).alias("features"), "label", "weight"))
-
-
-def _rounded(value: Column) -> Column:
-    step = F.pow(2.0, F.floor(F.log2(F.abs(value))) + 1 - SIGNIFICANT_BITS)
-    return F.when(is_finite(value) & (F.abs(value) > sys.float_info.min), F.rint(value / step) * step).otherwise(0.0)

@@ -7,7 +7,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.functions.core import cents, ratio, row_count
+from quayline.functions.core import cents, content_hash, ratio, row_count
 from quayline.ml.boosting import BoostedModel, Boosting, Encoding, Inputs, fit_regressor
 from quayline.ml.features import sorted_values
 from quayline.ml.registry import TrainingRun
@@ -42,10 +42,16 @@ def train_forecast(series: DataFrame, boosting: Boosting = BOOSTING) -> Training
         model, predicted = None, latest.withColumn("predicted_units", F.lit(None).cast("double"))
     compared = predicted.selectExpr("category_name", "week_start", "units", "lag1 AS naive_units", "predicted_units")
     metrics = {"train_rows": train_rows, **forecast_errors(compared).first().asDict()}
-    parameters = {**asdict(boosting), "holdout_weeks": holdout_length(len(weeks))}
+    parameters = {**asdict(boosting), "holdout_weeks": holdout_length(len(weeks)), "data": series_hash(series)}
     return TrainingRun(MODEL_ID, model, rows, parameters, metrics, "mae", compared if model else compared.limit(0))
 
 
+def series_hash(series: DataFrame) -> str:
+    """Identifies the demand that a run has learned from."""
+    demand = series.select("category_name", "week_start", "units", *FEATURES[:-1])
+    return demand.agg(content_hash(demand)).first()[0]
+
+
 def forecast_errors(compared: DataFrame) -> DataFrame:
     """One row of the errors of ``predicted_units`` against ``units``, and the gain over ``naive_units``."""
     error, size = F.abs(F.col("units") - F.col("predicted_units")), F.abs("units")

@@ -30,9 +30,14 @@ def demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def forecast_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The demand model's errors on the latest weeks, and its gain over repeating the week before."""
-    errors = literal_frame(spark, [forecast.train_forecast(demand_features(spark, data_dir)).metrics], _FORECAST_ERRORS)
-    return write_summary(errors, files.join(job_folder(spark, "forecast_evaluation", out_dir), "forecast_errors.json"))
+    """The demand model's errors on the latest weeks, and its gain over repeating the week before.
+
+    A run that is registered at ``out_dir`` for the same demand is reported as it is; otherwise one is trained.
+    """
+    folder, series = job_folder(spark, "forecast_evaluation", out_dir), demand_features(spark, data_dir)
+    logged = {run["parameters"].get("data"): run["metrics"] for run in Registry(spark, folder).runs(forecast.MODEL_ID)}
+    metrics = (logged and logged.get(forecast.series_hash(series))) or forecast.train_forecast(series).metrics
+    return write_summary(literal_frame(spark, [metrics], _FORECAST_ERRORS), files.join(folder, "forecast_errors.json"))
 
 
 def forecast_feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from quayline.ml import anomalies, classifiers, forecast, queries
+from quayline.ml.boosting import Boosting, Inputs, fit_regressor
 from quayline.ml.registry import Registry
 from quayline.sources.literals import literal_frame
 from tests.support import frame, read_json, values, write_extracts
@@ -215,3 +216,19 @@ def test_identical_weeks_are_not_anomalous(spark, tmp_path):
     lines = [{"order_date_key": key_of_week(week)} for week in range(3)] * 20
     scored = queries.service_anomaly_detection(spark, write_extracts(tmp_path, fact_orders=lines))
     assert values(scored, "anomaly_score", "is_anomaly") == [(0.0, False)] * 3
+
+
+def test_features_reach_the_trees_unchanged(spark):
+    features = [None, math.nan, 1000.0, 1000.0001, 123456.789]
+    rows, inputs = frame(spark, "x double, y double", zip(features, [0.0, 0.0, 1.0, 2.0, 3.0])), Inputs(["x"])
+    assert values(rows.select(*inputs.numbers()), "x") == [0, 0, *features[2:]]
+    model = fit_regressor(rows, "y", inputs, Boosting(depth=3, trees=1, learning_rate=1.0))
+    assert values(model.score(rows, "predicted"), "predicted") == [0, 0, 1, 2, 3]
+
+
+def test_a_registered_run_is_evaluated_only_for_its_own_data(spark, tmp_path, small_dir, sample_dir, monkeypatch):
+    run = forecast.train_forecast(queries.demand_features(spark, small_dir), replace(forecast.BOOSTING, trees=1))
+    Registry(spark, str(tmp_path)).register(run)
+    monkeypatch.setattr(forecast, "train_forecast", lambda series: replace(run, metrics={"mae": -1.0}))
+    errors = [queries.forecast_evaluation(spark, data, str(tmp_path)).first().mae for data in (small_dir, sample_dir)]
+    assert errors == [run.metrics["mae"], -1]
