@@ -1,60 +1,54 @@
 """A stored inverted-file index, for when there are too many questions to compare each with every chunk.
 
-Chunks are filed under the nearest of a set of k-means centroids. A question is compared only with the chunks of
-its few nearest centroids, which trades a little similarity for a large saving.
+K-means over all chunks splits them into coarse cells, and each of those into fine ones. A question is compared with
+the coarse centroids, with the fine centroids under its few nearest, and then with the chunks under the few nearest
+of those. That trades a little similarity for a large saving. Centroids are rows like the chunks, so neither level has
+to fit on one machine.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from quayline.functions.core import content_hash
+from quayline.functions.core import content_hash, or_zero, ratio
 from quayline.functions.text import strip
 from quayline.knowledge.embeddings import VECTOR_SIZE, with_embedding
 from quayline.knowledge.retrieval import HITS_PER_QUESTION
-from quayline.knowledge.scoring import dense_scores, vectors_of
-from quayline.operators.combine import join_per_key
-from quayline.operators.matching import Matcher, best_matches_in_cells, highest_per_row
+from quayline.knowledge.scoring import dense_scores
+from quayline.operators.combine import join_per_key, stack
+from quayline.operators.matching import Matcher, best_matches_in_cells
+from quayline.operators.ranking import first_per_group
 from quayline.sources.stored import StoredTable
-from quayline.sources.workspace import Counted, materialize, materialize_counted
+from quayline.sources.workspace import materialize, materialize_counted
 
-# Bounds the centroids, which every task gets a copy of, to 8 MB.
-MAX_CELLS = 16_384
-TRAINING_VECTORS_PER_CELL = 40
-TRAINING_ITERATIONS = 3
+CENTROID_LEVELS = 2
 PROBED_CELLS = 8
 
-_SEED = 17
-_VECTORS_AT_ONCE = 512
-
 
 class VectorIndex:
-    """Chunk vectors by cell, committed together with the centroids of the cells that hold any."""
+    """Rows of ``level``, ``cell`` and ``embedding``: a centroid with its ``child`` cell or, last, a ``chunk_id``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.vectors = StoredTable(spark, folder)
 
-    def refresh(self, chunks: DataFrame) -> None:
+    def refresh(self, chunks: DataFrame, iterations: int = 1) -> None:
         """Index all chunks in place of whatever the index held, unless it holds exactly these already."""
-        texts, source, filing = chunks.select("chunk_id", "chunk_text"), Observation(), Observation()
+        texts, source = chunks.select("chunk_id", "chunk_text"), Observation()
         content = content_hash(texts).alias("content_hash")
         if self.vectors.is_intact() and self.vectors.note()["content_hash"] == texts.agg(content).first()[0]:
             return
-        embedded = materialize_counted(with_embedding(texts, "chunk_text").observe(source, content).drop("chunk_text"))
-        centroids = _train_centroids(embedded)
-        filed = _with_nearest_cells(embedded.rows, centroids, 1).observe(filing, F.collect_set("cell").alias("cells"))
-        self.vectors.replace(
-            filed, lambda: {**source.get, "centroids": {cell: centroids[cell] for cell in sorted(filing.get["cells"])}}
-        )
+        embedded = with_embedding(texts, "chunk_text").observe(source, content)
+        filed, size = materialize_counted(embedded.selectExpr("chunk_id", "embedding", "0L AS cell"))
+        # The fine cells number twice the root of the chunks, and each level branches alike.
+        branches, levels = max(2 * math.sqrt(size), 1) ** (1 / CENTROID_LEVELS), []
+        for level in range(CENTROID_LEVELS):
+            centroids, filed = _split_cells(filed, max(round(size / branches ** (level + 1)), 1), iterations)
+            levels.append(centroids)
+        numbered = (rows.withColumn("level", F.lit(level)) for level, rows in enumerate([*levels, filed]))
+        self.vectors.replace(stack(numbered), lambda: source.get)
 
     def search(
         self, questions: DataFrame, key: str, text: str, k: int = HITS_PER_QUESTION, probed_cells: int = PROBED_CELLS
@@ -64,38 +58,40 @@ class VectorIndex:
         Each wording is searched once, however often it was asked. No cell is empty and at least ``k`` are probed,
         so every question gets ``k`` hits if the index has that many. More ``probed_cells`` find better ones.
         """
-        centroids = {int(cell): centroid for cell, centroid in self.vectors.note()["centroids"].items()}
-        asked = questions.select(key, text, F.unhex(F.sha2(text, 256)).alias("wording"))
+        stored, asked = self.vectors.read(), questions.select(key, text, F.unhex(F.sha2(text, 256)).alias("wording"))
         wordings = with_embedding(asked.where(strip(text) != "").select("wording", text).distinct(), text)
-        probes = _with_nearest_cells(wordings.select("wording", "embedding"), centroids, max(probed_cells, k))
+        probes = vectors = materialize(wordings.selectExpr("wording", "embedding", "0L AS cell"))
+        for level in range(CENTROID_LEVELS):
+            nearest = _nearest(probes, "wording", stored.where(F.col("level") == level), max(probed_cells, k))
+            probes = materialize(vectors.drop("cell").join(nearest, "wording"))
         matcher = Matcher(dense_scores, ("similarity",), "wording", ("chunk_id",))
-        hits = best_matches_in_cells(materialize(probes), self.vectors.read(), matcher, k)
+        hits = best_matches_in_cells(probes, stored.where(F.col("level") == CENTROID_LEVELS), matcher, k)
         answered = join_per_key(asked.select(key, "wording").distinct(), hits, ["wording"])
         return answered.select(key, "rank", "chunk_id", "similarity")
 
 
-def _train_centroids(embedded: Counted) -> dict[int, list[float]]:
-    """Unit-length centroids by cell number, fitted to a sample. Their number grows as the root of the chunks'."""
-    cells = min(2 * math.isqrt(embedded.size), MAX_CELLS)
-    if cells <= PROBED_CELLS:
-        return {0: [0.0] * VECTOR_SIZE}
-    sample = embedded.rows.sample(min(1.0, cells * TRAINING_VECTORS_PER_CELL / embedded.size), _SEED)
-    # The block solver fails when copies leave fewer distinct vectors than cells.
-    k_means = KMeans(k=cells, maxIter=TRAINING_ITERATIONS, initMode="random", solver="row", seed=_SEED)
-    model = k_means.fit(sample.select(array_to_vector("embedding").alias("features")))
-    return {cell: (mean / (np.linalg.norm(mean) or 1)).tolist() for cell, mean in enumerate(model.clusterCenters())}
+def _split_cells(filed: DataFrame, cell_size: int, iterations: int) -> tuple[DataFrame, DataFrame]:
+    """Run k-means within every cell. Returns the centroids that got any chunk, and the chunks in their new cells."""
 
+    def refiled(centroids: DataFrame) -> DataFrame:
+        return filed.withColumnRenamed("cell", "parent").join(_nearest(filed, "chunk_id", centroids, 1), "chunk_id")
 
-def _with_nearest_cells(rows: DataFrame, centroids: dict[int, list[float]], how_many: int) -> DataFrame:
-    """Each row once for each of the cells nearest to its ``embedding``."""
-    shared = rows.sparkSession.sparkContext.broadcast((np.array(list(centroids)), np.array(list(centroids.values()))))
+    # K-means starts from one chunk in every ``cell_size``, and from at least one in each cell.
+    named = filed.select("cell", F.xxhash64("cell", "chunk_id").alias("child"), "embedding")
+    seeds = named.where(F.col("child") % cell_size == 0).union(first_per_group(named, ["cell"], ["child"]))
+    centroids = materialize(seeds.dropDuplicates(["child"]))
+    for _ in range(iterations):
+        sums = F.expr(f"array({', '.join(f'sum(embedding[{place}])' for place in range(VECTOR_SIZE))})")
+        means = refiled(centroids).groupBy("parent", "cell").agg(sums).toDF("cell", "child", "sums")
+        means = means.withColumn("length", F.sqrt(F.aggregate("sums", F.lit(0.0), lambda total, x: total + x * x)))
+        direction = F.transform("sums", lambda x: or_zero(ratio(x, "length")))
+        centroids = materialize(means.select("cell", "child", direction.alias("embedding")))
+    chunks = materialize(refiled(centroids).drop("parent"))
+    return centroids.join(chunks.selectExpr("cell AS child").distinct(), "child", "left_semi"), chunks
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, directions = shared.value
-        for batch in batches:
-            for first in range(0, len(batch) if len(cells) else 0, _VECTORS_AT_ONCE):
-                some = batch.slice(first, _VECTORS_AT_ONCE)
-                members, nearest = highest_per_row(vectors_of(some) @ directions.T, how_many)
-                yield some.take(members).append_column("cell", pa.array(cells[nearest]))
 
-    return rows.mapInArrow(assign, StructType([*rows.schema, StructField("cell", LongType())]))
+def _nearest(rows: DataFrame, key: str, centroids: DataFrame, how_many: int) -> DataFrame:
+    """For each ``key``, the ``cell`` under each of the nearest centroids in the cells that it is listed in."""
+    matcher = Matcher(dense_scores, (), key, ("child",))
+    nearest = best_matches_in_cells(rows, centroids.select("cell", "child", "embedding"), matcher, how_many)
+    return nearest.select(key, F.col("child").alias("cell"))

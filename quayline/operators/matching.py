@@ -86,6 +86,8 @@ def best_matches_in_cells(
         .withColumn("block", _each_of("blocks"))
         .drop("blocks", "shards")
     )
+    # Fresh column identities let both sides come from the same frame.
+    tiled_items = tiled_items.toDF(*tiled_items.columns)
     schema, tile = _result_schema(probes, items, matcher), ("cell", "block", "shard")
     nothing = to_arrow_schema(schema).empty_table()
 
