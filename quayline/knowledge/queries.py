@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quayline.knowledge import evaluation, memory, retrieval
 from quayline.knowledge.chunks import split_sections
 from quayline.knowledge.embeddings import with_embedding
-from quayline.knowledge.vector_index import VectorIndex
+from quayline.knowledge.notes import NoteStore, notes_among
+from quayline.knowledge.vector_index import PROBED_CELLS, VectorIndex
 from quayline.sources.reports import write_edition
 from quayline.sources.tables import has_table, read_markdown_folder, read_table
 from quayline.sources.workspace import job_folder
@@ -41,12 +42,14 @@ def hybrid_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.retrieve(_cases(spark, data_dir), knowledge_chunks(spark, data_dir))
 
 
-def dense_retrieval_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dense_retrieval_approx(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, probed_cells: int = PROBED_CELLS
+) -> DataFrame:
     """Bring the vector index up to date and answer every logged knowledge question with three chunks from it."""
     index = VectorIndex(spark, job_folder(spark, "vector_index", out_dir))
     index.refresh(knowledge_chunks(spark, data_dir))
     questions = read_table(spark, data_dir, "request_log").where("surface = 'rag'")
-    return index.search(questions, key="request_id", text="request_text")
+    return index.search(questions, key="request_id", text="request_text", probed_cells=probed_cells)
 
 
 def retrieval_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,9 +65,16 @@ def gold_question_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def memory_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All remembered notes, as opposed to policies, that mention each test question's words, best first."""
-    notes = read_table(spark, data_dir, "knowledge_docs").where("kind != 'policy'")
+    notes = notes_among(read_table(spark, data_dir, "knowledge_docs"))
     return memory.search_notes(_cases(spark, data_dir), notes)
 
 
+def remember_notes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the delivered notes that are new to the stored memory, and return all of it, newest first."""
+    store = NoteStore(spark, job_folder(spark, "notes", out_dir))
+    store.add(notes_among(read_table(spark, data_dir, "knowledge_docs")))
+    return store.newest_first()
+
+
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "eval_cases")

@@ -15,6 +15,7 @@ from quayline.knowledge import queries, retrieval
 from quayline.knowledge.chunks import split_sections
 from quayline.knowledge.embeddings import with_embedding
 from quayline.knowledge.memory import search_notes
+from quayline.knowledge.notes import NoteStore
 from quayline.knowledge.scoring import dense_scores
 from quayline.knowledge.vector_index import VectorIndex
 from quayline.operators.matching import Matcher, best_matches, best_matches_in_cells
@@ -145,3 +146,23 @@ def test_notes_rank_by_terms_then_by_age(spark):
     asked = frame(spark, "case_id string, question string", [("q", "is late\xa0Late dock?")])
     found = search_notes(asked, table(spark, "knowledge_docs", notes))
     assert values(found, "rank", "doc_name", "score") == [(1, "old", 2), (2, "undated", 2), (3, "tagged", 1)]
+
+
+def test_notes_are_added_once_and_found_again(spark, tmp_path, stop_before_commit):
+    first = {"doc_name": "a", "kind": "incident", "body": " Flood \r\nDock wet\n\n", "tags": ["x", None, "x"]}
+    store = NoteStore(spark, str(tmp_path))
+    store.add(table(spark, "knowledge_docs", [first, first]))
+    later = table(spark, "knowledge_docs", [{**first, "body": "changed"}, {"doc_name": "b", "kind": "action"}])
+    stop_before_commit("commits")
+    with pytest.raises(InterruptedError):
+        store.add(later)
+    assert [store.add(later), store.add(later), store.table.version()] == [1, 0, 2]
+
+    entered = store.enter("action", "Dry it", "Pump the dock", ["urgent"])
+    assert values(store.newest_first(), "position", "note_id", "title", "note_text", "tags") == [
+        (1, entered, "Dry it", "Pump the dock", ["urgent"]),
+        (2, "a", " Flood \r", "Dock wet\n\n", ["x", "x"]),
+        (3, "b", "", "", []),
+    ]
+    asked = frame(spark, "case_id string, question string", [("q", "urgent dock")])
+    assert values(store.search(asked), "rank", "doc_name", "score") == [(1, entered, 2), (2, "a", 1)]
