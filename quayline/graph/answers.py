@@ -1,4 +1,4 @@
-"""Answer questions from the graph. Each kind of answer is computed once, however many questions ask for it."""
+"""Answer questions from the graph, by joining the nodes and types that they name to the nodes' connections."""
 
 from __future__ import annotations
 
@@ -7,60 +7,94 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.core import ColumnOrName, cents
-from quayline.functions.text import mentions
-from quayline.graph.build import SUPPLIES, links, node_id
-from quayline.graph.suppliers import exposed_segments, worst_suppliers
+from quayline.functions.core import cents
+from quayline.functions.sales import late_sales
+from quayline.graph.build import NODE_COLUMNS, lines_with_segment, node_id, node_type_of
+from quayline.graph.mentions import TYPE_WORDS, named_nodes, named_types
 from quayline.operators.combine import stack
-from quayline.operators.ranking import first_per_group, top_per_group
+from quayline.operators.ranking import first_per_group, number_rows
 from quayline.sources.workspace import materialize
 
-HITS_PER_QUESTION = 5
-OVERVIEW_HITS = 3
 
+def answer_from_graph(questions: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every node that bears on each ``question``, ranked by the late dollars on its connection.
 
-def graph_intent(question: ColumnOrName) -> Column:
-    """Which of the graph's answers a question is after."""
-    about_suppliers = mentions(question, ["supplier"])
-    return (
-        F.when(about_suppliers & mentions(question, ["otif", "late", "fail"]), "late_suppliers")
-        .when(mentions(question, ["customer"]) & mentions(question, ["disrupt", "supplier"]), "exposed_segments")
-        .when(mentions(question, ["depend"]) | (about_suppliers & mentions(question, ["warehouse"])), "dependencies")
-        .otherwise("overview")
-    )
-
+    - A question that names nodes is ``about`` each. It gets their neighbours of the types it asks for. If it asks
+      for none, it gets the connections among the named nodes or, failing those, all their neighbours.
+    - One that names only types gets every connection between them or, for a single type, every node of it.
+    - One that names nothing gets the worst node of each type.
 
-def answer_from_graph(questions: DataFrame, tables: Mapping[str, DataFrame], k: int = HITS_PER_QUESTION) -> DataFrame:
-    """The ``k`` nodes with most late dollars that bear on each question, with the ``path`` that links them.
-
-    They are the worst suppliers, the segments exposed to the very worst, or the warehouses that depend most on a
-    single supplier, as the question's ``intent`` has it.
+    Suppliers and segments are connected ``via`` warehouses. A named node that leads nowhere keeps a row without a
+    ``node_id``.
     """
-    orders, supplier = tables["fact_orders"], node_id("supplier", "vendor_key")
-    segment, warehouse = node_id("segment", "segment"), node_id("warehouse", "warehouse_key")
-    worst = materialize(worst_suppliers(orders, k))
-    exposed = exposed_segments(tables).join(worst.where("rank = 1"), "vendor_key", "left_semi")
-    most_late = cents("late_revenue").desc()
-    dependent = first_per_group(links(orders, SUPPLIES), ["warehouse_key"], [most_late, "vendor_key"])
-    answers = (
-        ("late_suppliers", worst, supplier, F.concat(F.array(supplier), _warehouse_nodes("warehouse_keys"))),
-        ("exposed_segments", exposed, segment, F.concat(F.array(supplier), _warehouse_nodes("via_warehouses"))),
-        ("dependencies", dependent, warehouse, F.array(warehouse, supplier)),
-        ("overview", worst.where(F.col("rank") <= OVERVIEW_HITS), supplier, F.array(supplier)),
+    flows = _late_flows(tables)
+    connections, nodes = materialize(_connections(flows)), _node_totals(flows)
+    asked = materialize(questions.select("case_id", named_types("question").alias("types")))
+    named = materialize(asked.join(named_nodes(questions, tables), "case_id"))
+    general, types, most_late = asked.join(named, "case_id", "left_anti"), F.col("types"), cents("late_revenue").desc()
+
+    # Warehouses sort last among the types, so a pair that has them is listed warehouse by warehouse.
+    pairs = general.where(F.size(types) > 1).select(
+        "case_id", F.array_max(types).alias("about_type"), F.explode(types).alias("node_type")
     )
+    single = general.where(F.size(types) == 1).select("case_id", types[0].alias("node_type"))
+    vague = general.where(F.size(types) == 0).select("case_id", F.explode(F.lit(list(TYPE_WORDS))).alias("node_type"))
     hits = stack(
-        rows.select(
-            F.lit(intent).alias("intent"),
-            node.alias("node_id"),
-            "late_revenue",
-            F.array_union(path, F.array(node)).alias("path"),
-        )
-        for intent, rows, node, path in answers
+        [
+            _about_named_nodes(named, connections),
+            pairs.join(connections.withColumn("about_type", node_type_of("about")), ["about_type", "node_type"]),
+            single.join(nodes, "node_type"),
+            vague.join(first_per_group(nodes, ["node_type"], [most_late, "node_id"]), "node_type"),
+        ]
+    ).select("case_id", "about", "node_id", "node_type", "late_revenue", F.coalesce("via", F.array()).alias("via"))
+    return number_rows(hits, [most_late, "node_id", "about"], ["case_id"]).select("case_id", "rank", *hits.columns[1:])
+
+
+def _about_named_nodes(named: DataFrame, connections: DataFrame) -> DataFrame:
+    wanted = named.withColumn("types", F.array_remove("types", node_type_of("about")))
+    neighbours = wanted.join(connections, "about")
+    untyped = neighbours.where(F.size("types") == 0)
+    mutual = untyped.join(named.selectExpr("case_id", "about AS node_id"), ["case_id", "node_id"], "left_semi")
+    found = stack(
+        [
+            neighbours.where(F.array_contains("types", F.col("node_type"))),
+            mutual.where("about < node_id"),
+            untyped.join(mutual, "case_id", "left_anti"),
+        ]
+    )
+    return stack([found, named.join(connections, "about", "left_anti")])
+
+
+def _late_flows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The late dollars of each supplier, warehouse and segment together: the one pass over the order lines."""
+    totals = lines_with_segment(tables).groupBy(*(NODE_COLUMNS[kind] for kind in TYPE_WORDS))
+    ends = (node_id(kind, NODE_COLUMNS[kind]).alias(kind) for kind in TYPE_WORDS)
+    return materialize(totals.agg(late_sales().alias("late_revenue")).select(*ends, "late_revenue"))
+
+
+def _node_totals(flows: DataFrame) -> DataFrame:
+    members = flows.select(F.explode(F.array_compact(F.array(*TYPE_WORDS))).alias("node_id"), "late_revenue")
+    return members.groupBy("node_id", node_type_of("node_id").alias("node_type")).agg(_late_revenue())
+
+
+def _connections(flows: DataFrame) -> DataFrame:
+    """From each node, the others that it is connected to. Across two hops, the dollars are those of the far end."""
+    supplied, ordered = (
+        flows.dropna(subset=[kind, "warehouse"]).groupBy(F.col(kind).alias("node_id"), "warehouse").agg(_late_revenue())
+        for kind in ("supplier", "segment")
     )
-    best = top_per_group(hits, ["intent"], [most_late, "node_id"], k)
-    asked = questions.select("case_id", graph_intent("question").alias("intent"))
-    return asked.join(best, "intent").select("case_id", "intent", "rank", "node_id", "late_revenue", "path")
+    found = []
+    for near, far in ((supplied, ordered), (ordered, supplied)):
+        found += [
+            near.selectExpr("warehouse AS about", "node_id", "late_revenue"),
+            near.selectExpr("node_id AS about", "warehouse AS node_id", "late_revenue"),
+            near.selectExpr("node_id AS about", "warehouse")
+            .join(far, "warehouse")
+            .groupBy("about", "node_id")
+            .agg(_late_revenue(), F.sort_array(F.collect_list("warehouse")).alias("via")),
+        ]
+    return stack(found).withColumn("node_type", node_type_of("node_id"))
 
 
-def _warehouse_nodes(keys: str) -> Column:
-    return F.transform(keys, lambda key: node_id("warehouse", key))
+def _late_revenue() -> Column:
+    return F.sum("late_revenue").alias("late_revenue")

@@ -49,6 +49,6 @@ def supplier_graph_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The suppliers, segments or warehouses that bear on each test question."""
+    """All suppliers, segments and warehouses that bear on each test question about the graph."""
     tables = open_tables(spark, data_dir)
-    return answer_from_graph(tables["eval_cases"], tables)
+    return answer_from_graph(tables["graph_questions"], tables)

@@ -1,16 +1,40 @@
 import pytest
 
 from quayline.graph import queries
+from quayline.graph.answers import answer_from_graph
 from quayline.graph.build import build_graph
 from quayline.sources.stored import StoredTable
 from quayline.sources.tables import open_tables
-from tests.support import values, write_extracts
+from tests.support import frame, star, values, write_extracts
 
-QUESTIONS = {
-    "late_suppliers": "Which SUPPLIERS are late?",
-    "exposed_segments": "Which customers would a disruption hit?",
-    "dependencies": "What do our sites depend on?",
-    "overview": "",
+# Each question, and its answer in order: what it is about, the node that bears on it, and the late dollars.
+ANSWERS = {
+    "Which customers are hit if supplier 1 is disrupted?": [
+        ("supplier:1", "segment:Home: office", 70),
+        ("supplier:1", "segment:Trade", 50),
+    ],
+    "  CUSTOMERS of\tVENDOR 2? ": [("supplier:2", "segment:Home: office", 70)],
+    "Which warehouses depend on suppliers 2 and 3?": [
+        ("supplier:2", "warehouse:20", 40),
+        ("supplier:3", "warehouse:30", 0),
+    ],
+    "Which sites does émile & sons feed?": [("supplier:2", "warehouse:20", 40), ("supplier:3", "warehouse:30", 0)],
+    "Which suppliers feed Dock, Gate 2?": [("warehouse:20", "supplier:2", 40), ("warehouse:20", "supplier:1", 30)],
+    "Which suppliers are behind late trade orders?": [("segment:Trade", "supplier:1", 50)],
+    "How is supplier 1 linked to dock gate 2?": [("supplier:1", "warehouse:20", 30)],
+    "Where do the late dollars of vendor 2 land?": [
+        ("supplier:2", "segment:Home: office", 70),
+        ("supplier:2", "warehouse:20", 40),
+    ],
+    "Who is hit if supplier 99 stops?": [("supplier:99", None, None)],
+    "List each warehouse with its suppliers.": [
+        ("warehouse:10", "supplier:1", 50),
+        ("warehouse:20", "supplier:2", 40),
+        ("warehouse:20", "supplier:1", 30),
+        ("warehouse:30", "supplier:3", 0),
+    ],
+    "Which SUPPLIERS are late?": [(None, "supplier:1", 80), (None, "supplier:2", 40), (None, "supplier:3", 0)],
+    "": [(None, "supplier:1", 80), (None, "segment:Home: office", 70), (None, "warehouse:20", 70)],
 }
 
 
@@ -19,14 +43,16 @@ def folder(tmp_path_factory):
     """Supplier 1 is worst and supplies two sites. Supplier 3 is never late, and one line names nothing."""
     columns = ("vendor_key", "warehouse_key", "customer_key", "net_sales", "is_late")
     lines = [(1, 10, 7, 50.0, 1), (1, 20, 8, 30.0, 2), (2, 20, 8, 40.0, 1), (3, 30, 9, 99.0, 0), (None,) * 5]
-    # The customer's name is made up for the test.
+    # The names are made up for the test.
     customers = [{"customer_key": 7, "segment": "Trade", "customer_name": "Pat Example"}] * 2
     return write_extracts(
         tmp_path_factory.mktemp("graph"),
         fact_orders=[dict(zip(columns, line)) for line in lines],
         fact_inventory=[{"warehouse_key": key} for key in (10, 40, None)],
         dim_customer=[*customers, {"customer_key": 8, "segment": "Home: office"}],
-        eval_cases=[{"case_id": intent, "question": question} for intent, question in QUESTIONS.items()],
+        dim_vendor=[{"vendor_key": 1}, *({"vendor_key": key, "vendor_name": "Émile & Sons"} for key in (2, 3))],
+        dim_warehouse=[{"warehouse_key": 20, "warehouse_name": "Dock, Gate 2"}],
+        graph_questions=[{"case_id": question, "question": question} for question in ANSWERS],
     )
 
 
@@ -57,18 +83,14 @@ def test_reach_follows_only_late_dollars(spark, folder):
 
 
 def test_questions_get_the_nodes_that_bear_on_them(spark, folder):
-    answers = queries.graph_question_answers(spark, folder)
-    assert answers.where("case_id != intent").count() == 0
-    assert values(answers, "intent", "rank", "late_revenue", "path") == [
-        ("dependencies", 1, 50.0, ["warehouse:10", "supplier:1"]),
-        ("dependencies", 2, 40.0, ["warehouse:20", "supplier:2"]),
-        ("dependencies", 3, 0.0, ["warehouse:30", "supplier:3"]),
-        ("exposed_segments", 1, 70.0, ["supplier:1", "warehouse:20", "segment:Home: office"]),
-        ("exposed_segments", 2, 50.0, ["supplier:1", "warehouse:10", "segment:Trade"]),
-        ("late_suppliers", 1, 80.0, ["supplier:1", "warehouse:10", "warehouse:20"]),
-        ("late_suppliers", 2, 40.0, ["supplier:2", "warehouse:20"]),
-        ("late_suppliers", 3, 0.0, ["supplier:3", "warehouse:30"]),
-        ("overview", 1, 80.0, ["supplier:1"]),
-        ("overview", 2, 40.0, ["supplier:2"]),
-        ("overview", 3, 0.0, ["supplier:3"]),
-    ]
+    answers, found = queries.graph_question_answers(spark, folder).orderBy("rank").collect(), {}
+    for row in answers:
+        found.setdefault(row.case_id, []).append((row.about, row.node_id, row.late_revenue))
+    assert found == ANSWERS
+    assert {tuple(row.via) for row in answers if row.about == "segment:Trade"} == {("warehouse:10",)}
+
+
+def test_a_question_about_dependencies_gets_every_warehouse(spark):
+    tables = star(spark, fact_orders=[{"vendor_key": key % 3, "warehouse_key": key % 20} for key in range(60)])
+    questions = frame(spark, "case_id string, question string", [("q", "Which suppliers does each site depend on?")])
+    assert answer_from_graph(questions, tables).count() == 60
