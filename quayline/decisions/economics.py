@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from quayline.decisions.attribution import attribute_orders, warehouse_names, with_warehouse_name
 from quayline.functions.core import MILLION, cents, is_set, or_zero, percent_of, ratio, row_count, total
-from quayline.functions.dates import day_of_key
-from quayline.functions.sales import late_revenue, profit, revenue
-from quayline.kpis.customers import retention_summary
+from quayline.functions.sales import late_revenue
 from quayline.kpis.logistics import carrier_service
-from quayline.kpis.service import order_service, otif_interval
+from quayline.kpis.service import otif_interval
+from quayline.kpis.views import SharedFigures
 from quayline.operators.combine import stack, with_scalars
 from quayline.operators.distinct import ID_WORD, count_ids, ids_seen, with_id_bits
 from quayline.operators.ranking import top
@@ -33,19 +32,17 @@ def network_exposure(
     tables: Mapping[str, DataFrame],
     otif_target_pct: float = OTIF_TARGET_PCT,
     compared_years: tuple[int, int] = (2016, 2017),
+    shared: SharedFigures | None = None,
 ) -> DataFrame:
     """One row of the dollars exposed to lateness, delay, expediting, stockouts and lapsed customers."""
-    orders = tables["fact_orders"]
-    earlier, later = (_revenue_of_year(year) for year in compared_years)
-    sales = orders.withColumn("year", F.year(day_of_key("order_date_key"))).agg(
-        revenue().alias("revenue"),
-        profit().alias("profit"),
-        late_revenue().alias("late_revenue"),
-        total("line_profit", is_set("is_revenue", "is_late")).alias("late_profit"),
-        percent_of(late_revenue(), revenue()).alias("late_share_pct"),
+    shared = shared or SharedFigures(tables)
+    earlier, later = (F.sum(F.when(F.col("calendar_year") == year, F.col("revenue"))) for year in compared_years)
+    sales = shared.order_tallies().agg(
+        *(total(name).alias(name) for name in ("revenue", "profit", "late_revenue", "late_profit")),
+        percent_of(total("late_revenue"), total("revenue")).alias("late_share_pct"),
         ((later - earlier) / MILLION).alias("yoy_delta_m"),
     )
-    service = order_service(orders).select(
+    service = shared.view("kpi_otif").select(
         (otif_target_pct - F.col("otif_pct")).alias("otif_gap_pp"), "otif_low", "otif_high"
     )
     transport = tables["fact_shipments"].agg(
@@ -54,7 +51,7 @@ def network_exposure(
         _expedite_freight().alias("expedite_freight"),
     )
     stock = tables["fact_inventory"].agg(total("unfilled_value").alias("unfilled_value"))
-    lapsed = retention_summary(orders, tables["dim_customer"]).select(
+    lapsed = shared.view("kpi_customer").select(
         or_zero(F.expr("customers * avg_ltv * churn_180d_pct / 100")).alias("ltv_at_risk")
     )
     figures = with_scalars(sales, service, transport, stock, lapsed)
@@ -188,8 +185,3 @@ def _is_known_warehouse(warehouses: DataFrame, name: str) -> Column:
 
 def _expedite_freight() -> Column:
     return total("freight_cost", is_set("is_advance"))
-
-
-def _revenue_of_year(year: int) -> Column:
-    in_year = F.col("year") == year
-    return F.when(F.count_if(in_year) > 0, total("net_sales", in_year & is_set("is_revenue")))

@@ -6,7 +6,7 @@ with a large share of all lines weighs no more in the join than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.core import MILLION, is_set, percent, percent_of, row_count, share
@@ -23,8 +23,14 @@ def customer_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     Recency is measured to the extract's newest order day, not to today, so results do not age.
     """
+    as_of = orders.agg(F.max(day_of_key("order_date_key"))).scalar()
+    return _known_customers(customer_tallies(orders), customers, as_of)
+
+
+def customer_tallies(orders: DataFrame) -> DataFrame:
+    """The dated lines of each ``customer_key``, known or not, reduced to one row."""
     dated = orders.withColumn("day", day_of_key("order_date_key")).where("day IS NOT NULL")
-    history = dated.groupBy("customer_key").agg(
+    return dated.groupBy("customer_key").agg(
         F.count_distinct("order_id").alias("frequency"),
         revenue().alias("monetary"),
         F.min("day").alias("first_order"),
@@ -32,9 +38,6 @@ def customer_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
         share(is_set("is_otif")).alias("avg_otif"),
         share(is_set("is_late")).alias("avg_late"),
     )
-    as_of = orders.agg(F.max(day_of_key("order_date_key"))).scalar()
-    known = look_up(history, customers, "customer_key", "segment")
-    return known.withColumn("recency_days", F.datediff(as_of, "last_order"))
 
 
 def lifetime_values(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -45,7 +48,11 @@ def lifetime_values(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def retention_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row: customers, their mean value, and the shares recently active and long inactive."""
-    return customer_history(orders, customers).agg(
+    return retention_figures(customer_tallies(orders), customers)
+
+
+def retention_figures(tallies: DataFrame, customers: DataFrame) -> DataFrame:
+    return _known_customers(tallies, customers, tallies.agg(F.max("last_order")).scalar()).agg(
         row_count().alias("customers"),
         F.avg("monetary").alias("avg_ltv"),
         percent(F.col("recency_days") <= RETAINED_WITHIN_DAYS).alias("retained_90d_pct"),
@@ -71,3 +78,8 @@ def segment_profiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
             percent_of(F.sum("late_lines"), F.sum("lines")).alias("late_pct"),
         )
     )
+
+
+def _known_customers(tallies: DataFrame, customers: DataFrame, as_of: Column) -> DataFrame:
+    known = look_up(tallies, customers, "customer_key", "segment")
+    return known.withColumn("recency_days", F.datediff(as_of, "last_order"))

@@ -7,51 +7,58 @@ from pyspark.sql import functions as F
 
 from quayline.functions.core import MILLION, cents, in_millions, is_set, percent_of, ratio, row_count, total
 from quayline.functions.dates import day_of_key, iso_year, week_start
-from quayline.functions.sales import late_revenue, profit, revenue
-from quayline.operators.distinct import sums_and_distinct_counts
+from quayline.functions.sales import late_revenue, revenue
+from quayline.kpis.tallies import add_up, order_tallies
 from quayline.operators.ranking import top
 
 
 def executive_summary(orders: DataFrame) -> DataFrame:
     """One row of headline figures over the revenue lines."""
-    totals = sums_and_distinct_counts(
-        orders.where(is_set("is_revenue")),
-        by=[],
-        key="order_id",
-        distinct={"orders": None},
-        revenue=revenue(),
-        profit=profit(),
-        lines=row_count(),
-        otif_lines=F.count_if(is_set("is_otif")),
-    )
-    return totals.select(
+    return executive_figures(order_tallies(orders.where(is_set("is_revenue"))))
+
+
+def executive_figures(tallies: DataFrame) -> DataFrame:
+    return add_up(tallies).select(
         in_millions("revenue"),
         in_millions("profit"),
         percent_of("profit", "revenue").alias("margin_pct"),
-        "orders",
-        ratio("revenue", "orders").alias("aov"),
-        percent_of("otif_lines", "lines").alias("otif_line_pct"),
+        F.col("revenue_orders").alias("orders"),
+        ratio("revenue", "revenue_orders").alias("aov"),
+        percent_of("otif_lines", "revenue_lines").alias("otif_line_pct"),
     )
 
 
 def yearly_growth(orders: DataFrame) -> DataFrame:
     """Revenue, profit and revenue orders per calendar year, with the change from the year just before."""
-    dated = orders.withColumn("calendar_year", F.year(day_of_key("order_date_key"))).where("calendar_year IS NOT NULL")
-    years = sums_and_distinct_counts(
-        dated, ["calendar_year"], "order_id", {"orders": is_set("is_revenue")}, revenue=revenue(), profit=profit()
-    ).select("calendar_year", in_millions("revenue"), in_millions("profit"), "orders")
+    return yearly_figures(order_tallies(orders, by_year=True))
+
+
+def yearly_figures(tallies: DataFrame) -> DataFrame:
+    years = add_up(tallies.where("calendar_year IS NOT NULL"), ["calendar_year"]).select(
+        "calendar_year", in_millions("revenue"), in_millions("profit"), F.col("revenue_orders").alias("orders")
+    )
     year_before = Window.orderBy("calendar_year").rangeBetween(-1, -1)
     return years.withColumn("delta_m", F.col("revenue_m") - F.max("revenue_m").over(year_before))
 
 
 def late_revenue_pool(orders: DataFrame) -> DataFrame:
     """One row: the revenue that shipped late, in millions and as a percentage of all revenue."""
-    return orders.agg(
-        (late_revenue() / MILLION).alias("late_revenue_m"),
-        percent_of(late_revenue(), revenue()).alias("late_share_pct"),
+    return late_figures(orders.agg(late_revenue().alias("late_revenue"), revenue().alias("revenue")))
+
+
+def late_figures(tallies: DataFrame) -> DataFrame:
+    return tallies.agg(
+        (total("late_revenue") / MILLION).alias("late_revenue_m"),
+        percent_of(total("late_revenue"), total("revenue")).alias("late_share_pct"),
     )
 
 
+def order_window(orders: DataFrame) -> DataFrame:
+    """One row: the first and last order day, as ``window_start`` and ``window_end``."""
+    day = day_of_key("order_date_key")
+    return orders.agg(F.min(day).alias("window_start"), F.max(day).alias("window_end"))
+
+
 def top_categories(orders: DataFrame, products: DataFrame, limit: int = 15) -> DataFrame:
     """The categories with most revenue, and the OTIF rate of their revenue lines."""
     categories = (

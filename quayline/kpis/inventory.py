@@ -23,12 +23,13 @@ def stock_summary(inventory: DataFrame) -> DataFrame:
 
 def latest_stock(inventory: DataFrame) -> DataFrame:
     """The stock counted on the newest valid day; no row if there is none. Missed counts are not carried on."""
-    days = inventory.groupBy("date_key").agg(
+    newest = inventory.where(day_of_key("date_key").isNotNull()).agg(F.max("date_key")).scalar()
+    # Spark runs the subquery first, on that column alone, and hands its value to the Parquet reader.
+    return inventory.where(F.col("date_key") == newest).groupBy("date_key").agg(
         (total("on_hand_value") / MILLION).alias("on_hand_m"),
         total("on_hand_units").alias("on_hand_units"),
         _stockout_pct(),
     )
-    return days.where(day_of_key("date_key").isNotNull()).orderBy(F.desc("date_key")).limit(1)
 
 
 def product_stockouts(inventory: DataFrame, products: DataFrame) -> DataFrame:

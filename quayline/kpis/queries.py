@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.kpis import customers, experiments, finance, inventory, logistics, service, views
+from quayline.kpis import customers, dictionary, experiments, finance, inventory, logistics, service, views
 from quayline.operators.quantiles import histogram
 from quayline.sources import files
-from quayline.sources.reports import write_edition, write_summary
+from quayline.sources.reports import records_of, write_edition, write_summary
 from quayline.sources.tables import open_tables, read_table
 from quayline.sources.workspace import job_folder
 
@@ -141,3 +141,11 @@ def mode_otif_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """All dashboard figures in one long table; each section is also published as a ``kpi_<section>`` view."""
     return views.dashboard_bundle(open_tables(spark, data_dir))
+
+
+def metric_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The governed metrics with their meaning, limits and values. The written dictionary states the days covered."""
+    tables, path = open_tables(spark, data_dir), files.join(job_folder(spark, "dictionary", out_dir), "dictionary.json")
+    (window,) = records_of(finance.order_window(tables["fact_orders"]))
+    write_summary(dictionary.list_entries(spark), path, lambda _: window)
+    return dictionary.with_current_values(spark, tables)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayline.functions.core import in_millions, is_set, percent_of, ratio, row_count, total
 from quayline.functions.intervals import DASHBOARD_Z, critical_z, wilson
 from quayline.functions.sales import revenue
+from quayline.kpis.tallies import add_up, order_tallies
 from quayline.operators.distinct import sums_and_distinct_counts
 
 
@@ -29,11 +30,16 @@ def otif_interval(successes: str, trials: str) -> dict[str, Column]:
 
 def order_service(orders: DataFrame) -> DataFrame:
     """One row: the share of orders that were wholly OTIF or perfect, with an interval on the first."""
-    network = order_outcomes(orders).select(
+    return service_figures(order_tallies(orders))
+
+
+def service_figures(tallies: DataFrame) -> DataFrame:
+    otif_orders = F.col("orders") - F.col("not_otif")
+    network = add_up(tallies).select(
         "orders",
-        "otif_orders",
-        percent_of("otif_orders", "orders").alias("otif_pct"),
-        percent_of("perfect_orders", "orders").alias("perfect_order_pct"),
+        otif_orders.alias("otif_orders"),
+        percent_of(otif_orders, "orders").alias("otif_pct"),
+        percent_of(F.col("orders") - F.col("not_perfect"), "orders").alias("perfect_order_pct"),
     )
     return network.withColumns(otif_interval("otif_orders", "orders"))
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.kpis import customers, finance, inventory, logistics, service
+from quayline.kpis.tallies import order_tallies
 from quayline.operators.combine import stack
+from quayline.operators.concurrency import together
+from quayline.sources.workspace import materialize
 
 # Each view's definition, followed by the tables it takes.
 VIEWS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
@@ -42,10 +46,47 @@ def publish_views(tables: Mapping[str, DataFrame], names: Iterable[str] = tuple(
     return views
 
 
+class SharedFigures:
+    """The KPI views for a job that needs several: two passes over the order lines, made on first use, serve all."""
+
+    _FROM_ORDER_TALLIES = {
+        "kpi_executive": finance.executive_figures,
+        "kpi_growth": finance.yearly_figures,
+        "kpi_late_revenue": finance.late_figures,
+        "kpi_otif": service.service_figures,
+    }
+
+    def __init__(self, tables: Mapping[str, DataFrame]):
+        self.tables = tables
+        self._passes: list[DataFrame] = []
+        self._first_use = threading.Lock()
+
+    def view(self, name: str) -> DataFrame:
+        if name in self._FROM_ORDER_TALLIES:
+            return self._FROM_ORDER_TALLIES[name](self.order_tallies())
+        if name == "kpi_customer":
+            return customers.retention_figures(self._tallies()[1], self.tables["dim_customer"])
+        return kpi_view(self.tables, name)
+
+    def order_tallies(self) -> DataFrame:
+        return self._tallies()[0]
+
+    def _tallies(self) -> list[DataFrame]:
+        orders = self.tables["fact_orders"]
+        with self._first_use:
+            self._passes = self._passes or together(
+                orders.sparkSession,
+                lambda: materialize(order_tallies(orders, by_year=True)),
+                lambda: materialize(customers.customer_tallies(orders)["customer_key", "monetary", "last_order"]),
+            )
+        return self._passes
+
+
 def dashboard_bundle(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Publish the dashboard's views and return their figures, one row per section, period and metric."""
-    views = publish_views(tables, [f"kpi_{section}" for section in DASHBOARD_SECTIONS])
-    return stack(_figures(section, views[f"kpi_{section}"]) for section in DASHBOARD_SECTIONS)
+    publish_views(tables, [f"kpi_{section}" for section in DASHBOARD_SECTIONS])
+    shared = SharedFigures(tables)
+    return stack(_figures(section, shared.view(f"kpi_{section}")) for section in DASHBOARD_SECTIONS)
 
 
 def _figures(section: str, view: DataFrame) -> DataFrame:
