@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quayline.functions.core import is_set, or_zero, percent, percent_of, row_count, total
 from quayline.functions.dates import week_start
 from quayline.functions.sales import late_revenue, revenue
 from quayline.operators.distinct import ID_WORD, count_ids, ids_seen, with_id_bits
+from quayline.sources import files
+from quayline.sources.reports import write_summary
+from quayline.sources.stored import StoredTable, partitions_of
+from quayline.streaming.runtime import Pace, start
 
 # A week is anomalous below this OTIF percentage, or above this late share of its revenue.
 POOR_OTIF_PCT = 32
 HIGH_LATE_SHARE = 0.7
 ALLOWED_LATENESS_DAYS = 7
 
+_TICK = "week_start date, revenue double, late_revenue double, otif_pct double, orders bigint, kind string"
+
 
 def weekly_tallies(lines: DataFrame) -> DataFrame:
     """What ``weekly_ticks`` are made from: running sums, and the order ids seen, per week and word of 64 ids.
@@ -58,6 +65,39 @@ def tick_summary(ticks: DataFrame) -> DataFrame:
     )
 
 
+class WeeklyTicks:
+    """Keeps the ticks of a stream of order lines current, at a cost that does not grow with history.
+
+    The stream hands over only the tallies that a batch changed. They are merged into a table stored by week, and
+    only those weeks' ticks are worked out again. Repeating a batch after a stop changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._changes, self.tallies, self._ticks = (
+            StoredTable(spark, files.join(folder, name)) for name in ("changes", "tallies", "table")
+        )
+
+    def start(self, lines: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
+        writer = weekly_tallies(lines).writeStream.outputMode("update").foreachBatch(self._merge)
+        return start(writer, self._spark, files.join(self._folder, "progress"), pace)
+
+    def read(self) -> DataFrame:
+        return self._ticks.read_or_empty(_TICK)
+
+    def _merge(self, batch: DataFrame, _batch_id: int) -> None:
+        self._changes.replace(batch)
+        changes, week = self._changes.read(), F.col("week_start")
+        weeks = partitions_of(changes, week)
+        # A tally counts more lines each time it changes, so the one with most is the newest.
+        versions = self.tallies.read_or_empty(changes.schema, weeks).unionByName(changes)
+        newest = F.max_by(F.struct(*changes.columns), "lines").alias("newest")
+        current = versions.groupBy(week, ID_WORD).agg(newest).select("newest.*")
+        self.tallies.replace_partitions(current, week)
+        self._ticks.replace(self.read().where(~week.cast("string").isin(weeks)).union(weekly_ticks(current)))
+        write_summary(tick_summary(self.read()), files.join(self._folder, "summary.json"))
+
+
 def mark_overdue(lines: DataFrame, allowed_lateness_days: int = ALLOWED_LATENESS_DAYS) -> DataFrame:
     """Add each line's ``week_start`` and whether it is ``overdue``: landed once its week had closed.
 

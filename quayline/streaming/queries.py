@@ -1,7 +1,7 @@
 """The streaming jobs as queries: each works off the files that have arrived and returns its stored result.
 
 Given the same ``out_dir`` again, a job resumes where it stopped and reads only new files. A ``pace`` can keep it
-running, and a ``horizon`` such as '2 days' bounds how long request ids are remembered.
+running.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.sources import files
-from quayline.sources.reports import write_summary
 from quayline.sources.workspace import job_folder
 from quayline.streaming import orders, request_log
 from quayline.streaming.rate_limit import RateLimiter
@@ -20,14 +19,8 @@ def weekly_replay_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Weekly ticks of revenue and service with poor weeks flagged; ``summary.json`` has the anomaly rate."""
-    folder = job_folder(spark, "weekly_ticks", out_dir)
-    tallies = orders.weekly_tallies(read_arrivals(spark, data_dir, "fact_orders", pace))
-    ticks = RunningTotals(tallies, folder, finish=orders.weekly_ticks)
-
-    def summarize() -> None:
-        write_summary(orders.tick_summary(ticks.read()), files.join(folder, "summary.json"))
-
-    await_all(ticks.start(pace, after_batch=summarize))
+    ticks = orders.WeeklyTicks(spark, job_folder(spark, "weekly_ticks", out_dir))
+    await_all(ticks.start(read_arrivals(spark, data_dir, "fact_orders", pace), pace))
     return ticks.read()
 
 
@@ -55,30 +48,28 @@ def rate_limit_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def route_stats_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace(), horizon: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Running call, latency, token, cache and cost figures per model route."""
-    totals = request_log.route_totals(read_arrivals(spark, data_dir, "request_log", pace), horizon)
+    totals = request_log.route_totals(read_arrivals(spark, data_dir, "request_log", pace))
     routes = RunningTotals(totals, job_folder(spark, "route_stats", out_dir))
     await_all(routes.start(pace))
     return request_log.with_overall_hit_rate(routes.read())
 
 
 def guardrail_report_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace(), horizon: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Running guardrail findings per day, surface and rule."""
-    totals = request_log.guard_totals(read_arrivals(spark, data_dir, "request_log", pace), horizon)
+    totals = request_log.guard_totals(read_arrivals(spark, data_dir, "request_log", pace))
     report = RunningTotals(totals, job_folder(spark, "guardrail_report", out_dir))
     await_all(report.start(pace))
     return report.read()
 
 
-def audit_log_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace(), horizon: str | None = None
-) -> DataFrame:
+def audit_log_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """The append-only audit trail of investigations and SQL calls, with its JSON details decoded."""
-    entries = request_log.audit_entries(read_arrivals(spark, data_dir, "request_log", pace), horizon)
+    entries = request_log.audit_entries(read_arrivals(spark, data_dir, "request_log", pace))
     trail = AppendLog(entries, job_folder(spark, "audit_log", out_dir))
     await_all(trail.start(pace))
     return request_log.decode_details(trail.read())

@@ -3,14 +3,14 @@
 Each decision depends on earlier ones, which seems to force all of a client's requests through one task. But the
 chain only matters while a client is near its limit. Time is cut into slots one window long; a slot whose requests
 and its predecessor's stay within the limit is admitted whole. Only the remaining bursts are replayed, each on its
-own, and a very long burst in slices that pass on no more than one window's admissions.
+own. The replay sees just the number of requests at each instant and says just how many are admitted; the requests
+themselves are then picked in parallel. A very long burst goes in slices that pass on one window's admissions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayline.functions.core import row_count
-from quayline.functions.dates import epoch_micros, moment
-from quayline.operators.combine import join_per_key, stack
+from quayline.functions.dates import epoch_micros
+from quayline.operators.combine import broadcast_if_small, join_per_key, stack
 from quayline.operators.ranking import number_rows, top_per_group
 from quayline.sources import files
-from quayline.sources.literals import literal_frame
-from quayline.sources.stored import StoredTable
+from quayline.sources.stored import StoredTable, partitions_of
 from quayline.sources.workspace import job_folder, materialize
 from quayline.streaming.runtime import Pace, start
 
@@ -32,13 +31,13 @@ ANONYMOUS = "anon"
 
 _REQUEST = ("request_id", "client", "ts")
 _BURST = ("client", "burst")
-_ARRIVAL_ORDER = ("micros", "request_id")
+_INSTANT = ("client", "micros")
 _DECISION = "request_id bigint, client string, ts timestamp_ntz, in_window int, admitted boolean"
 
 
 @dataclass(frozen=True)
 class RateLimit:
-    """At most ``calls`` per client within ``seconds``. No task replays more than ``slice_rows`` of one burst."""
+    """At most ``calls`` per client within ``seconds``. No task replays over ``slice_rows`` instants of a burst."""
 
     calls: int = 60
     seconds: int = 60
@@ -59,29 +58,34 @@ def decide(requests: DataFrame, limit: RateLimit = RateLimit()) -> DataFrame:
     )
     bursts = materialize(_burst_slots(timed, limit))
     placed = join_per_key(timed, bursts.drop("requests"), ["client", "slot"], "left")
+    contested = placed.where("burst IS NOT NULL")
+    instants = contested.groupBy(*_BURST, "micros").agg(row_count().alias("requests"))
     (longest,) = bursts.groupBy(*_BURST).agg(F.sum("requests").alias("size")).agg(F.max("size")).first()
-    calm = placed.where("burst IS NULL").withColumn("admitted", F.lit(True))
-    decided = stack([calm, *_replay_bursts(placed.where("burst IS NOT NULL"), longest or 0, limit)])
+    quotas = _replay(instants, limit) if (longest or 0) <= limit.slice_rows else _replay_in_slices(instants, limit)
+    first_come = top_per_group(timed.join(quotas, list(_INSTANT)), _INSTANT, ["request_id"], limit.calls)
+    winners = materialize(first_come.where("rank <= requests").select(*timed.columns))
 
     # Only admitted requests enter these windows, and the limit itself bounds how many a client can have.
     recent = Window.partitionBy("client").orderBy("micros").rangeBetween(1 - limit.micros, -1)
-    simultaneous = Window.partitionBy("client", "micros").orderBy("request_id")
+    simultaneous = Window.partitionBy(*_INSTANT).orderBy("request_id")
     earlier = row_count().over(recent) + F.row_number().over(simultaneous) - 1
-    admitted = decided.where("admitted").withColumn("in_window", earlier.cast("int"))
-    refused = decided.where("NOT admitted").withColumn("in_window", F.lit(limit.calls))
-    return stack([admitted, refused]).select(*_REQUEST, "in_window", "admitted")
+    admitted = stack([placed.where("burst IS NULL"), winners]).withColumn("in_window", earlier.cast("int"))
+    refused = contested.join(winners, "request_id", "left_anti").withColumn("in_window", F.lit(limit.calls))
+    decided = stack([admitted, refused]).select(*_REQUEST, "in_window")
+    return decided.withColumn("admitted", F.col("in_window") < limit.calls)
 
 
 class RateLimiter:
     """Keeps the decisions on a stream of requests in a table stored by day.
 
-    The table is also the limiter's state. A late request can change decisions after it, so each batch decides
-    anew from its earliest request on, starting from the admissions in the window before.
+    The table is also the limiter's state. A late request can change its client's decisions after it, so each client
+    of a batch is decided anew from its earliest new request on, starting from its admissions in the window before.
+    Only the days on which a decision is new or differs are rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit: RateLimit = RateLimit()):
         self._spark, self._folder, self._limit = spark, folder, limit
-        self._table = StoredTable(spark, files.join(folder, "table"))
+        self.table = StoredTable(spark, files.join(folder, "table"))
 
     def start(self, requests: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
         calls = requests.select("request_id", F.coalesce("actor", F.lit(ANONYMOUS)).alias("client"), "ts")
@@ -89,23 +93,33 @@ class RateLimiter:
         return start(writer, self._spark, files.join(self._folder, "progress"), pace)
 
     def read(self) -> DataFrame:
-        return self._table.read() if self._table.exists() else literal_frame(self._spark, [], _DECISION)
+        return self.table.read_or_empty(_DECISION)
 
     def merge(self, batch: DataFrame) -> None:
         """Take in requests, in any order. One that was seen before changes nothing."""
-        day, ts = F.col("ts").cast("date"), F.col("ts")
-        if not self._table.exists():
-            self._table.replace_partitions(decide(batch.distinct(), self._limit), day)
+        day = F.col("ts").cast("date")
+        if not self.table.exists():
+            self.table.replace_partitions(decide(batch.distinct(), self._limit), day)
             return
-        (earliest,) = batch.agg(F.min("ts")).first()
-        if earliest is None:
-            return
-        window_start = earliest - timedelta(seconds=self._limit.seconds)
-        days = [name for name in self._table.partitions() if name >= window_start.date().isoformat()]
-        stored, is_open = self._table.read(days), ts >= moment(earliest)
-        relevant = stored.where(is_open | (F.col("admitted") & (ts > moment(window_start)))).select(*_REQUEST)
-        decided = decide(stack([relevant, batch]).distinct(), self._limit)
-        self._table.replace_partitions(stack([stored.where(~is_open), decided.where(is_open)]), day, days)
+        batch = materialize(batch.distinct())
+        new = materialize(batch.join(self.table.read(partitions_of(batch, day)), "request_id", "left_anti"))
+        (earliest,) = new.agg(F.min("ts")).first()
+        if earliest is not None:
+            revised = materialize(self._revisions(new, earliest))
+            days = partitions_of(revised, day)
+            standing = self.table.read(days).join(revised, "request_id", "left_anti")
+            self.table.replace_partitions(stack([standing, revised]), day, days)
+
+    def _revisions(self, new: DataFrame, earliest: datetime) -> DataFrame:
+        """The decisions on new requests, and those on stored ones that they change."""
+        window = timedelta(seconds=self._limit.seconds)
+        days = [name for name in self.table.partitions() if name >= (earliest - window).date().isoformat()]
+        reopened = broadcast_if_small(new.groupBy("client").agg(F.min("ts").alias("since")))
+        is_open, fills_window = F.col("ts") >= F.col("since"), F.col("ts") > F.col("since") - F.lit(window)
+        stored = self.table.read(days).join(reopened, "client").where(is_open | (F.col("admitted") & fills_window))
+        decided = decide(stack([stored.select(*_REQUEST), new]), self._limit)
+        open_decisions = decided.join(reopened, "client").where(is_open)
+        return open_decisions.join(stored, ["request_id", "in_window"], "left_anti").select(*decided.columns)
 
 
 def _burst_slots(timed: DataFrame, limit: RateLimit) -> DataFrame:
@@ -123,40 +137,40 @@ def _burst_slots(timed: DataFrame, limit: RateLimit) -> DataFrame:
     )
 
 
-def _replay_bursts(requests: DataFrame, longest: int, limit: RateLimit) -> Iterator[DataFrame]:
-    """The requests of all bursts with ``admitted``, in as many passes as the longest burst has slices."""
-    if longest <= limit.slice_rows:
-        yield from [_replay(requests, limit)] if longest else []
-        return
-    numbered = number_rows(requests, _ARRIVAL_ORDER, by=_BURST, name="number")
-    slices = StoredTable(requests.sparkSession, job_folder(requests.sparkSession, "burst_slices"))
-    slices.replace_partitions(numbered, F.expr(f"(number - 1) DIV {limit.slice_rows}"))
-    carried = numbered.limit(0)
-    for done in range(0, longest, limit.slice_rows):
-        replayed = _replay(stack([carried, slices.read([str(done // limit.slice_rows)])]), limit)
+def _replay_in_slices(instants: DataFrame, limit: RateLimit) -> DataFrame:
+    """``_replay`` in as many passes as the longest burst has slices. Sorting and slicing are done in parallel."""
+    spark = instants.sparkSession
+    slices, quotas = (StoredTable(spark, job_folder(spark, name)) for name in ("burst_slices", "burst_quotas"))
+    slices.replace_partitions(number_rows(instants, ["micros"], _BURST), F.expr(f"(rank - 1) DIV {limit.slice_rows}"))
+    carried = instants.limit(0)
+    for name in sorted(slices.partitions(), key=int):
+        replayed = _replay(stack([carried, slices.read([name]).drop("rank")]), limit)
+        quotas.append(replayed)
         # Replayed at the head of the next slice, these are all admitted again and so restore the window.
-        carried = top_per_group(replayed.where("admitted"), _BURST, [F.desc("number")], limit.calls)
-        carried = carried.select(*numbered.columns)
-        yield replayed.where(F.col("number") > done).drop("number")
+        carried = top_per_group(replayed, _BURST, [F.desc("micros")], limit.calls).drop("rank")
+    return quotas.read().distinct()
+
 
+def _replay(instants: DataFrame, limit: RateLimit) -> DataFrame:
+    """The instants at which any request is admitted, with the number of such ``requests``."""
 
-def _replay(requests: DataFrame, limit: RateLimit) -> DataFrame:
     def replay_burst(burst: pa.Table) -> pa.Table:
-        in_order = burst.sort_by([(name, "ascending") for name in _ARRIVAL_ORDER])
-        return in_order.append_column("admitted", pa.array(_admissions(in_order["micros"].to_numpy(), limit)))
+        in_order = burst.sort_by("micros")
+        taken = _admissions(in_order["micros"].to_numpy(), in_order["requests"].to_numpy(), limit)
+        rows, admitted = np.unique(taken, return_counts=True)
+        return in_order.take(rows).drop_columns("requests").append_column("requests", pa.array(admitted))
 
-    schema = requests.withColumn("admitted", F.lit(True)).schema.toNullable()
-    return materialize(requests.groupBy(*_BURST).applyInArrow(replay_burst, schema))
+    return materialize(instants.groupBy(*_BURST).applyInArrow(replay_burst, instants.schema.toNullable()))
 
 
-def _admissions(times: np.ndarray, limit: RateLimit) -> np.ndarray:
-    """Which of these sorted times are admitted. While the window is full, it jumps to when a place frees up."""
-    taken, position = [], 0
+def _admissions(times: np.ndarray, requests: np.ndarray, limit: RateLimit) -> list[int]:
+    """Each admission's place among the sorted instants. While the window is full, it jumps to when one expires."""
+    taken, position, waiting = [], 0, requests.copy()
     while position < len(times):
         taken.append(position)
-        position += 1
+        waiting[position] -= 1
+        if not waiting[position]:
+            position += 1
         if len(taken) >= limit.calls:
             position = max(position, times.searchsorted(times[taken[-limit.calls]] + limit.micros))
-    admitted = np.zeros(len(times), dtype=bool)
-    admitted[taken] = True
-    return admitted
+    return taken

@@ -15,24 +15,16 @@ ACTOR_PREFIX_LENGTH = 6
 QUESTION_PREFIX_LENGTH = 80
 
 
-def first_deliveries(requests: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Each ``request_id`` once.
+def first_deliveries(requests: DataFrame) -> DataFrame:
+    """Each ``request_id`` once. Every id is remembered, so a request counts once however late or often it comes."""
+    return thin_copies(requests, "request_id").dropDuplicates(["request_id"])
 
-    By default every id is remembered, so a request counts once however late or often it comes. A ``horizon``
-    such as '2 days' bounds the state with a watermark instead; requests later than that are then dropped.
-    """
-    thinned = thin_copies(requests, "request_id")
-    if horizon is None:
-        return thinned.dropDuplicates(["request_id"])
-    timed = thinned.withColumn("event_time", F.col("ts").cast("timestamp")).withWatermark("event_time", horizon)
-    return timed.dropDuplicates(["request_id", "event_time"]).drop("event_time")
 
-
-def route_totals(requests: DataFrame, horizon: str | None = None) -> DataFrame:
+def route_totals(requests: DataFrame) -> DataFrame:
     """Calls, cache hits, speed, tokens and cost per model route."""
     means, sums = ("latency_ms", "ttft_ms", "tokens_per_sec"), ("tokens_in", "tokens_out", "cost_usd")
-    calls = requests.where("route IS NOT NULL").select("request_id", "ts", "route", "cache_hit", *means, *sums)
-    return first_deliveries(calls, horizon).groupBy("route").agg(
+    calls = requests.where("route IS NOT NULL").select("request_id", "route", "cache_hit", *means, *sums)
+    return first_deliveries(calls).groupBy("route").agg(
         row_count().alias("calls"),
         F.count_if(is_set("cache_hit")).alias("cache_hits"),
         *(F.avg(name).alias(f"avg_{name}") for name in means),
@@ -45,12 +37,12 @@ def with_overall_hit_rate(routes: DataFrame) -> DataFrame:
     return with_scalars(routes, routes.agg(ratio(F.sum("cache_hits"), F.sum("calls")).alias("overall_hit_rate")))
 
 
-def guard_totals(requests: DataFrame, horizon: str | None = None) -> DataFrame:
+def guard_totals(requests: DataFrame) -> DataFrame:
     """Requests, blocks and each rule's matches per day and surface. Texts are judged before the shuffle."""
     judged = screen_requests(requests).select("request_id", "ts", "surface", "rules", "allowed")
     blocked = ~F.col("allowed")
     return (
-        first_deliveries(judged, horizon)
+        first_deliveries(judged)
         .groupBy(F.col("ts").cast("date").alias("request_date"), "surface")
         .agg(
             row_count().alias("requests"),
@@ -61,7 +53,7 @@ def guard_totals(requests: DataFrame, horizon: str | None = None) -> DataFrame:
     )
 
 
-def audit_entries(requests: DataFrame, horizon: str | None = None) -> DataFrame:
+def audit_entries(requests: DataFrame) -> DataFrame:
     """An audit row with a JSON ``detail`` for every investigation, and every SQL call by a role that may make one."""
     is_question = F.col("surface") == "agent"
     is_statement = (F.col("surface") == "sql") & ~F.col("user_role").eqNullSafe("viewer")
@@ -77,7 +69,7 @@ def audit_entries(requests: DataFrame, horizon: str | None = None) -> DataFrame:
         F.substring("actor", 1, ACTOR_PREFIX_LENGTH).alias("actor_prefix"),
         detail.alias("detail"),
     )
-    return first_deliveries(entries, horizon)
+    return first_deliveries(entries)
 
 
 def decode_details(entries: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ A job takes any streaming DataFrame with the table's columns, so a message broke
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from quayline.session import temporary_settings
 from quayline.sources import files
-from quayline.sources.literals import literal_frame
 from quayline.sources.schemas import DDL
 from quayline.sources.stored import StoredTable
 from quayline.sources.tables import table_path
@@ -77,30 +75,20 @@ def await_all(*queries: StreamingQuery) -> None:
 
 
 class RunningTotals:
-    """A streaming aggregation, kept current as a stored table under ``folder``.
+    """A streaming aggregation with few groups, such as one per route or day, kept current under ``folder``."""
 
-    ``finish`` turns the aggregation's rows into the table's, by steps that a stream itself does not allow.
-    """
-
-    def __init__(self, totals: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows):
-        self._totals, self._folder, self._finish = totals, folder, finish
+    def __init__(self, totals: DataFrame, folder: str):
+        self._totals, self._folder = totals, folder
         self._table = StoredTable(totals.sparkSession, files.join(folder, "table"))
 
-    def start(self, pace: Pace = Pace(), after_batch: Callable[[], object] = lambda: None) -> StreamingQuery:
+    def start(self, pace: Pace = Pace()) -> StreamingQuery:
         """Each batch stores all totals, so repeating one after a stop changes nothing."""
-
-        def store(totals: DataFrame, _batch_id: int) -> None:
-            self._table.replace(self._finish(totals))
-            after_batch()
-
-        writer = self._totals.writeStream.outputMode("complete").foreachBatch(store)
+        writer = self._totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: self._table.replace(rows))
         return start(writer, self._totals.sparkSession, files.join(self._folder, "progress"), pace)
 
     def read(self) -> DataFrame:
         """The totals so far; none before the first batch."""
-        if self._table.exists():
-            return self._table.read()
-        return self._finish(literal_frame(self._totals.sparkSession, [], self._totals.schema))
+        return self._table.read_or_empty(self._totals.schema)
 
 
 class AppendLog:

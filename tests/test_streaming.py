@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quayline.sources.literals import literal_frame
-from quayline.streaming import queries
+from quayline.streaming import queries, rate_limit
+from quayline.streaming.orders import WeeklyTicks
 from quayline.streaming.rate_limit import RateLimit, RateLimiter, decide
 from quayline.streaming.request_log import route_totals
 from quayline.streaming.runtime import Pace, RunningTotals, read_arrivals
@@ -87,6 +88,16 @@ def test_weekly_ticks_count_every_line_once_across_batches_and_a_stop(deliver, t
     assert summary["rows"] == [{"ticks": 2, "anomalies": 1, "anomaly_rate_pct": 50.0}]
 
 
+def test_a_batch_reads_and_rewrites_only_its_own_weeks(spark, deliver, tmp_path, scans):
+    deliver(queries.weekly_replay_stream, "fact_orders", [line(week, 7 * week, 1.0) for week in range(5)])
+    tallies = WeeklyTicks(spark, str(tmp_path / "out")).tallies
+    before = set(tallies.folders())
+    ticks = deliver(queries.weekly_replay_stream, "fact_orders", [line(1, 8, 2.0), line(640, 9, 4.0)])
+    assert values(ticks, "revenue", "orders") == [*[(1.0, 1)] * 4, (7.0, 2)]
+    assert [folder[-10:] for folder in before - set(tallies.folders())] == ["2017-03-13"]
+    assert all("(1 paths)" in scan and "2017-03-13" in scan for scan in scans("tallies/data")) and scans("tallies/data")
+
+
 def test_lines_are_overdue_from_the_moment_their_week_closes(spark, deliver, tmp_path):
     closing = MONDAY + timedelta(14)
     deliver(queries.late_arrival_stream, "fact_orders", [line(1, 6, 2.0, landed_at=closing)])
@@ -107,13 +118,6 @@ def test_a_request_counts_once_however_late_it_comes_again(deliver):
     ]
 
 
-def test_a_horizon_drops_requests_that_come_later_than_it(deliver):
-    recent, old, slightly_late = (request(n, second, route="mock") for n, second in enumerate([10**6, 0, 10**6 - 60]))
-    deliver(queries.route_stats_stream, "request_log", [recent], horizon="1 day")
-    routes = deliver(queries.route_stats_stream, "request_log", [recent, old, slightly_late], horizon="1 day")
-    assert values(routes, "calls") == [2]
-
-
 def test_a_stream_from_nowhere_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         queries.audit_log_stream(spark, str(tmp_path))
@@ -180,7 +184,7 @@ def test_rate_decisions_equal_taking_requests_one_by_one(spark, slice_rows):
 def test_a_burst_too_long_for_one_task_is_replayed_in_slices_within_a_stream(spark, tmp_path):
     requests = [{**row, "actor": row["client"]} for row in bursty_requests(seed=2)]
     write_file(tmp_path / "request_log.parquet", "request_log", requests)
-    limiter = RateLimiter(spark, str(tmp_path / "out"), RateLimit(calls=3, seconds=10, slice_rows=80))
+    limiter = RateLimiter(spark, str(tmp_path / "out"), RateLimit(calls=3, seconds=10, slice_rows=40))
     assert limiter.start(read_arrivals(spark, str(tmp_path), "request_log")).awaitTermination(300)
     assert decisions_of(limiter.read()) == limit_one_by_one(requests, 3, 10)
 
@@ -193,6 +197,22 @@ def test_late_requests_revise_the_decisions_after_them(spark, tmp_path):
     assert decisions_of(limiter.read()) == limit_one_by_one(requests, 3, 10)
 
 
+def test_a_replay_writes_nothing_and_a_late_request_reopens_only_its_client(spark, tmp_path, monkeypatch):
+    daily = [request(2 * day + n, 86_400 * day, client=client) for day in range(4) for n, client in enumerate("ab")]
+    limiter, decided = RateLimiter(spark, str(tmp_path), RateLimit(calls=1)), []
+    limiter.merge(calls_of(spark, daily))
+    before = set(limiter.table.folders())
+    monkeypatch.setattr(rate_limit, "decide", lambda rows, limit: decided.append(rows) or decide(rows, limit))
+    limiter.merge(calls_of(spark, daily[:3]))
+    assert limiter.table.version() == 1 and not decided
+
+    late = request(99, 86_399, client="a")
+    limiter.merge(calls_of(spark, [daily[1], late]))
+    assert values(decided[0], "request_id") == [2, 4, 6, 99]
+    assert [folder[-10:] for folder in before - set(limiter.table.folders())] == ["2017-03-12"]
+    assert decisions_of(limiter.read()) == limit_one_by_one([*daily, late], 1, 60)
+
+
 def test_the_limiter_resumes_with_every_window_intact(deliver, stop_before_commit):
     requests = [request(number, number // 2, actor=None, client="anon") for number in range(150)]
     deliver(queries.rate_limit_stream, "request_log", requests[:50])
