@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.functions.core import or_zero
-from quayline.operators.combine import broadcast_if_small, join_per_key
+from quayline.operators.combine import join_per_key
 from quayline.operators.concurrency import together
 from quayline.operators.ranking import first_per_group, number_rows
 from quayline.sources import files
@@ -19,6 +19,7 @@ from quayline.sources.workspace import materialize
 
 STATUSES = ("proposed", "accepted", "rejected", "done")
 INITIAL_STATUS = "proposed"
+BUCKETS = 8
 
 _EVENT_ORDER = ("event_ts", "event_id")
 
@@ -28,16 +29,10 @@ def proposals(events: DataFrame) -> DataFrame:
     return first_per_group(events.where("event_kind = 'add'"), ["item_id"], _EVENT_ORDER)
 
 
-def judge_events(events: DataFrame, items: DataFrame | None = None) -> DataFrame:
-    """Every distinct event with the ``refusal`` that keeps it out of the ledger, null if it applies.
-
-    ``items`` are distinct ``item_id`` values to restrict this to.
-    """
+def judge_events(events: DataFrame) -> DataFrame:
+    """Every distinct event with the ``refusal`` that keeps it out of the ledger, null if it applies."""
     starts = proposals(events).select("item_id", F.struct(*_EVENT_ORDER).alias("start"))
-    if items is None:
-        dated = join_per_key(events, starts, ["item_id"], "left")
-    else:
-        dated = events.join(broadcast_if_small(items.join(starts, "item_id", "left")), "item_id")
+    dated = join_per_key(events, starts, ["item_id"], "left")
     moment, start, kind = F.struct(*_EVENT_ORDER), F.col("start"), F.col("event_kind")
     refusal = (
         F.when(kind == "add", F.when(moment != start, "already_added"))
@@ -98,30 +93,38 @@ def status_history(events: DataFrame) -> DataFrame:
 class Ledger:
     """A stored ledger: the journal of all events received, the current ``items`` and the ``refused`` events."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
-        """``buckets`` splits the items so that a small batch rewrites few; it is fixed for a folder's life."""
-        self.items = StoredTable(spark, files.join(folder, "items"))
-        self.refused = StoredTable(spark, files.join(folder, "refused"))
-        self._spark = spark
-        self._journal = files.join(folder, "journal")
-        self._buckets = buckets
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        """All three are split into ``buckets`` by item. A folder keeps the number that it was first given."""
+        self.journal, self.items, self.refused = (
+            StoredTable(spark, files.join(folder, name)) for name in ("journal", "items", "refused")
+        )
+        layout = files.join(folder, "layout.json")
+        if not files.exists(spark, layout):
+            files.create_json(spark, layout, {"buckets": buckets})
+        self._spark, self._buckets = spark, files.read_json(spark, layout)["buckets"]
 
     def merge(self, events: DataFrame) -> None:
-        """Take in a batch of events. After a stop, deliver the batch again: repeats change nothing.
+        """Take in a batch of events, reading only the buckets it falls in and rewriting only those it adds to.
 
-        The batch's items are derived anew from their whole history, because a late ``add`` can move an item's
-        start and so admit changes that were refused before.
+        Items with new events are derived anew from their whole history, because a late ``add`` can move an item's
+        start and so admit changes that were refused before. The journal is committed last, so after a stop the batch
+        is simply delivered again.
         """
-        events.write.mode("append").parquet(self._journal)
-        touched = events.select("item_id").distinct()
-        history = self._spark.read.schema(events.schema).parquet(self._journal)
-        judged = materialize(judge_events(history, touched))
-        buckets = partitions_of(events, self._bucket())
+        if self.journal.exists():
+            known = self.journal.read(partitions_of(events, self._bucket()))
+            events = events.join(known, "event_id", "left_anti").select(*events.columns)
+        new = materialize(events.distinct())
+        buckets = partitions_of(new, self._bucket())
+        if self.journal.exists() and not buckets:
+            return
+        touched, earlier = new.select("item_id").distinct(), self.journal.read_or_empty(new.schema, buckets)
+        judged = materialize(judge_events(new.unionByName(earlier.join(touched, "item_id", "left_semi"))))
         together(
             self._spark,
             lambda: self._restate(self.items, current_items(judged), touched, buckets),
             lambda: self._restate(self.refused, judged.where("refusal IS NOT NULL"), touched, buckets),
         )
+        self.journal.replace_partitions(new.unionByName(earlier), self._bucket())
 
     def _restate(self, table: StoredTable, rows: DataFrame, touched: DataFrame, buckets: set[str]) -> None:
         if table.exists():
