@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.decisions import cards, economics, ledger, policy, studies
+from quayline.decisions import cards, economics, ledger, monitor, policy, service_evidence, studies
 from quayline.sources.reports import write_edition
 from quayline.sources.tables import open_tables, read_table
 from quayline.sources.workspace import job_folder
@@ -86,9 +86,21 @@ def next_action(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy.recommend_action(open_tables(spark, data_dir))
 
 
-def ledger_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def policy_breach_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchasing, freight and returns against the operating policies' thresholds, with every breach flagged."""
+    return monitor.find_breaches(open_tables(spark, data_dir))
+
+
+def otif_miss_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each warehouse week: late against short shipments, the worst carrier, and stockouts behind late orders."""
+    return service_evidence.weekly_evidence(open_tables(spark, data_dir))
+
+
+def ledger_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = ledger.BUCKETS
+) -> DataFrame:
     """Merge the delivered events into the stored ledger of recommended actions and return its items."""
-    stored = ledger.Ledger(spark, job_folder(spark, "ledger", out_dir))
+    stored = ledger.Ledger(spark, job_folder(spark, "ledger", out_dir), buckets)
     stored.merge(read_table(spark, data_dir, "ledger_events"))
     return stored.items.read()
 

@@ -6,7 +6,9 @@ import pytest
 from quayline.decisions import economics, studies
 from quayline.decisions.cards import DEFINITIONS, ledger_cards
 from quayline.decisions.ledger import Ledger, status_history
+from quayline.decisions.monitor import find_breaches
 from quayline.decisions.policy import recommend_action
+from quayline.decisions.service_evidence import weekly_evidence
 from quayline.operators.stratified import adjusted_difference, stratum_table, with_verdict
 from tests.support import by_key, frame, star, table, values
 
@@ -160,6 +162,51 @@ def test_ledger_does_not_depend_on_delivery_order_repeats_or_stops(spark, tmp_pa
     ]
 
 
+def test_a_ledger_merge_touches_only_the_buckets_with_new_events(spark, tmp_path, scans):
+    proposed = [event(number, 0, f"item {number}", "add") for number in range(40)]
+    Ledger(spark, str(tmp_path), buckets=4).merge(table(spark, "ledger_events", proposed))
+    ledger = Ledger(spark, str(tmp_path))
+    before, change = set(ledger.journal.folders()), [event(99, 1, "item 7", "set_status", "done")]
+    for _ in range(2):
+        ledger.merge(table(spark, "ledger_events", change))
+    assert (len(before), len(before - set(ledger.journal.folders())), ledger.items.version()) == (4, 1, 2)
+    assert all("(1 paths)" in scan for scan in scans("journal/data")) and scans("journal/data")
+    assert values(ledger.items.read().where("status = 'done'"), "item_id") == ["item 7"]
+
+
+def test_a_vendor_is_in_breach_after_two_calendar_months_in_a_row(spark):
+    punctual = {20161215: 3, 20170115: 3, 20170315: 0, 20170415: 4, 20170532: 0}
+    lines = [
+        {"vendor_key": 7, "po_date_key": key, "is_on_time_receipt": line < count or None, "po_value": line - 2.0}
+        for key, count in punctual.items()
+        for line in range(5)
+    ]
+    found = find_breaches(star(spark, fact_procurement=lines))
+    assert values(found.where("subject = '7'"), "period_start", "value", "breached") == [
+        (date(2016, 12, 1), 0.6, False),
+        (date(2017, 1, 1), 0.6, True),
+        (date(2017, 3, 1), 0.0, False),
+        (date(2017, 4, 1), 0.8, False),
+    ]
+    assert set(values(found.where("rule = 'preferred_mix'"), "value", "breached")) == {(None, False)}
+
+
+def test_late_lines_are_exposed_by_the_latest_count_on_or_before_their_day(spark):
+    here, wednesday = {"warehouse_key": 1}, {"warehouse_key": 1, "order_date_key": 20170315}
+    counts = [(1, 20150115, 1), (2, 20170228, 1), (2, 20170315, None)]
+    counts += [(3, 20170315, 0), (3, 20170315, 2), (4, 20170316, 1)]
+    tables = star(
+        spark,
+        fact_inventory=[dict(zip(("product_key", "date_key", "stockout_flag"), count), **here) for count in counts],
+        fact_orders=[
+            {**wednesday, "product_key": key, "is_late": 1, "is_revenue": 1, "net_sales": 10.0**key} for key in range(5)
+        ],
+        fact_shipments=[{**wednesday, "carrier_key": key, "is_late": 1, "is_in_full": key - 1} for key in (1, 2, 3, 3)],
+        dim_carrier=[{"carrier_key": key, "carrier_name": name} for key, name in ((1, "A"), (2, "A"), (3, "B"))],
+    )
+    assert tuple(weekly_evidence(tables).first()) == (1, date(2017, 3, 13), 4, 3, 0, 1, False, "A", [1, 3], 1010.0)
+
+
 def test_cards_define_known_metrics_and_refuse_others(spark):
     events = [
         event(1, 0, "named", "add", metric_id="growth"),
