@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from quayline.functions.core import or_zero, row_count
 from quayline.functions.sales import revenue
+from quayline.operators.combine import stack
 from quayline.operators.distinct import sums_and_distinct_counts
-from quayline.sources.schemas import FACTS
+from quayline.sources.schemas import FACTS, columns_of
 from quayline.sources.tables import Tables
 
 # Head-office roles see every row. A local role sees the rows that agree with its warehouse in one column.
@@ -20,6 +21,8 @@ GLOBAL_ROLES = ("Exec_Global", "Finance_Global", "Procurement", "Analyst_Read")
 LOCAL_ROLES = {"Warehouse_Mgr": "warehouse_key", "Region_Ops": "market_code"}
 
 _EVERYTHING = "*"
+_SHARED_TABLES = ("dim_product", "dim_vendor", "dim_carrier")
+_SEEN_THROUGH_FACTS = {"dim_customer": "customer_key", "dim_region": "region_key"}
 
 
 def entitlements(warehouses: DataFrame) -> DataFrame:
@@ -58,8 +61,9 @@ def visibility(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
 def tables_for_user(tables: Mapping[str, DataFrame], user: str | None = None, role: str | None = None) -> Tables:
     """The tables as one user sees them, in one role or in all of theirs; the default is the session's user.
 
-    Any query or metric runs on the result. A fact that lacks the column a role is tied to shows that role
-    nothing. Dimensions are not restricted.
+    Any query or metric runs on the result. A user without a grant sees no row of any table, and nobody sees the
+    grants. A local role sees the facts and warehouses that agree with it, the customers and destinations that those
+    facts name, and the shared lists of products, vendors and carriers. Any other table shows it nothing.
     """
     name = F.lower(F.current_user() if user is None else F.lit(user))
     held = entitlements(tables["dim_warehouse"]).where((F.col("user_name") == name) & F.col("scope_value").isNotNull())
@@ -69,9 +73,12 @@ def tables_for_user(tables: Mapping[str, DataFrame], user: str | None = None, ro
     scopes = dict(held.select("scope", "scope_value").collect())
 
     def restricted(table: str) -> DataFrame:
-        rows = tables[table]
-        if table not in FACTS or _EVERYTHING in scopes:
+        rows = tables[table].drop("user_grants")
+        if _EVERYTHING in scopes or (scopes and table in _SHARED_TABLES):
             return rows
+        if key := _SEEN_THROUGH_FACTS.get(table):
+            named = stack(restricted(fact).select(key) for fact in FACTS if key in columns_of(fact))
+            return rows.join(named.distinct(), key, "left_semi")
         allowed = (F.col(column) == value for column, value in scopes.items() if column in rows.columns)
         return rows.where(reduce(or_, allowed, F.lit(False)))
 
