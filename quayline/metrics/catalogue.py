@@ -7,7 +7,7 @@ an unknown ingredient as 0.
 
 from __future__ import annotations
 
-from operator import attrgetter
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,8 +65,14 @@ REVENUE = summed(ORDERS, "net_sales", "is_revenue")
 REVENUE_ORDERS = distinct(ORDERS, "order_id", "is_revenue")
 
 
-def _same_as(metric: str) -> Formula:
-    return attrgetter(metric)
+@dataclass(frozen=True)
+class Alias:
+    """Another name for a metric."""
+
+    metric: str
+
+    def __call__(self, m: Context) -> Column:
+        return getattr(m, self.metric)
 
 
 def _per(numerator: str, denominator: str) -> Formula:
@@ -151,7 +157,7 @@ def _lead_time_variance(m: Context) -> Column:
 
 EXECUTIVE: Subject = {
     "revenue": REVENUE,
-    "revenue_lines_value": _same_as("revenue"),
+    "revenue_lines_value": Alias("revenue"),
     "revenue_share": lambda m: ratio(m.revenue, m.overall().revenue),
     "gross_sales": summed(ORDERS, "gross_sales", "is_revenue"),
     "discount": summed(ORDERS, "discount_amount", "is_revenue"),
@@ -182,16 +188,16 @@ EXECUTIVE: Subject = {
         summed(ORDERS, "net_sales", "status_code = 'PENDING_PAYMENT'")
     ),
     "payables": lambda m: m.over(Span.SEVEN_DAYS).po_spend,
-    "inventory_value": _same_as("on_hand_value"),
+    "inventory_value": Alias("on_hand_value"),
     "working_capital": lambda m: or_zero(m.on_hand_value) + m.receivables - m.payables,
     "working_capital_days": _days_of("working_capital", "revenue"),
     "inventory_days": _days_of("avg_inventory", "cogs"),
     "dso": _days_of("receivables", "revenue"),
     "dpo": _days_of("payables", "cogs"),
     "cash_cycle": lambda m: or_zero(m.inventory_days) + or_zero(m.dso) - or_zero(m.dpo),
-    "revenue_yoy_rate": growth(_same_as("revenue"), months=12),
-    "profit_yoy_rate": growth(_same_as("profit"), months=12),
-    "order_volume_yoy_rate": growth(_same_as("order_volume"), months=12),
+    "revenue_yoy_rate": growth(Alias("revenue"), months=12),
+    "profit_yoy_rate": growth(Alias("profit"), months=12),
+    "order_volume_yoy_rate": growth(Alias("order_volume"), months=12),
     "revenue_yoy_label": lambda m: signed_percent(m.revenue_yoy_rate),
     "profit_yoy_label": lambda m: signed_percent(m.profit_yoy_rate),
     "order_volume_yoy_label": lambda m: signed_percent(m.order_volume_yoy_rate),
@@ -215,7 +221,7 @@ EXECUTIVE: Subject = {
 
 SUPPLY_CHAIN: Subject = {
     "in_full_rate": _order_share(SHIPMENTS, "is_in_full"),
-    "order_fill_rate": _same_as("in_full_rate"),
+    "order_fill_rate": Alias("in_full_rate"),
     "line_fill_rate": _row_share(ORDERS, "is_revenue"),
     "perfect_revenue": summed(ORDERS, "net_sales", "is_revenue AND is_perfect_order"),
     "stockout_events": counted(INVENTORY, "stockout_flag"),
@@ -232,8 +238,8 @@ SUPPLY_CHAIN: Subject = {
     "lead_time_variance": _lead_time_variance,
     "lead_time_std": lambda m: F.sqrt(m.lead_time_variance),
     "scheduled_lead_time": _mean(SHIPMENTS, "days_ship_scheduled"),
-    "lead_time_adherence": _same_as("on_time_rate"),
-    "order_cycle_time": _same_as("lead_time"),
+    "lead_time_adherence": Alias("on_time_rate"),
+    "order_cycle_time": Alias("lead_time"),
     "late_rate": _order_share(SHIPMENTS, "is_late"),
     "advance_rate": _order_share(SHIPMENTS, "is_advance"),
     "predicted_late_rate": _mean(SHIPMENTS, "CAST(late_delivery_risk AS INT)"),
@@ -252,8 +258,8 @@ SUPPLY_CHAIN: Subject = {
 
 VENDOR: Subject = {
     "vendor_reliability": _order_share(ORDERS, "is_otif"),
-    "vendor_otif_rate": _same_as("vendor_reliability"),
-    "vendor_on_time_rate": _same_as("vendor_sla_rate"),
+    "vendor_otif_rate": Alias("vendor_reliability"),
+    "vendor_on_time_rate": Alias("vendor_sla_rate"),
     "vendor_perfect_order_rate": _order_share(ORDERS, "is_perfect_order"),
     "vendor_defect_rate": _order_share(ORDERS, "is_canceled OR is_fraud"),
     "vendor_quality": lambda m: 1 - or_zero(m.vendor_defect_rate),
@@ -263,8 +269,8 @@ VENDOR: Subject = {
     "vendor_score": _vendor_score,
     "vendor_score_rank": lambda m: m.rank(lambda own: F.round(own.vendor_score, 6), among="vendor"),
     "vendor_count": distinct(ORDERS, "vendor_key"),
-    "vendor_spend": _same_as("revenue"),
-    "vendor_po_spend": _same_as("po_spend"),
+    "vendor_spend": Alias("revenue"),
+    "vendor_po_spend": Alias("po_spend"),
     "top_vendor_share": lambda m: ratio(
         m.across("vendor")(largest_member(REVENUE, "vendor_key")), m.across("vendor").revenue
     ),
@@ -272,7 +278,7 @@ VENDOR: Subject = {
         m(summed(ORDERS, "net_sales", "is_revenue AND is_preferred", ("is_preferred",))), m.revenue
     ),
     "single_source_share": _row_share(PRODUCTS, "vendor_key IS NOT NULL"),
-    "supplier_availability": _same_as("service_level"),
+    "supplier_availability": Alias("service_level"),
     "price_variance": summed(
         PURCHASES,
         "(coalesce(try_divide(po_value, ordered_units), 0) - coalesce(list_price, 0)) * received_units",
@@ -293,9 +299,9 @@ LOGISTICS: Subject = {
     "delay_rate": _order_share(SHIPMENTS, "days_delay > 0"),
     "avg_delay_days": _mean(SHIPMENTS, "greatest(days_delay, 0)"),
     "failed_delivery_rate": _order_share(SHIPMENTS, "is_canceled_ship"),
-    "early_delivery_rate": _same_as("advance_rate"),
-    "avg_transit_days": _same_as("lead_time"),
-    "lane_on_time_rate": _same_as("on_time_rate"),
+    "early_delivery_rate": Alias("advance_rate"),
+    "avg_transit_days": Alias("lead_time"),
+    "lane_on_time_rate": Alias("on_time_rate"),
     "route_score": _route_score,
     "mode_mix": lambda m: ratio(m.shipment_volume, m.across("mode").shipment_volume),
     "same_day_on_time_rate": _on_time_by("SAM"),
@@ -303,8 +309,9 @@ LOGISTICS: Subject = {
     "second_class_on_time_rate": _on_time_by("SEC"),
     "standard_class_on_time_rate": _on_time_by("STD"),
     "expedite_rate": _order_share(SHIPMENTS, "mode_code IN ('FIR', 'SAM')", picks="mode"),
-    "countries_served": distinct(SHIPMENTS, "bill_to_country"),
-    "regions_served": distinct(SHIPMENTS, "region_key"),
+    "countries_served": distinct(SHIPMENTS, "country_name"),
+    "regions_served": distinct(SHIPMENTS, "region_name"),
+    "billing_countries": distinct(SHIPMENTS, "bill_to_country"),
 }
 
 WAREHOUSING: Subject = {
@@ -318,11 +325,11 @@ WAREHOUSING: Subject = {
     "receipts_units": summed(INVENTORY, "receipts_units"),
     "issues_units": summed(INVENTORY, "issues_units"),
     "throughput_units": summed(SHIPMENTS, "unit_count"),
-    "throughput_orders": _same_as("shipment_volume"),
+    "throughput_orders": Alias("shipment_volume"),
     "median_daily_volume": over_days(SHIPMENTS, "count(DISTINCT order_id)", "median({0})"),
     "capacity_strain": lambda m: ratio(ratio(m.shipment_volume, m.days()), m.median_daily_volume),
     "utilization": lambda m: ratio(m.on_hand_units, m.on_hand_units + 2 * or_zero(m.safety_stock_units)),
-    "days_on_hand": _same_as("inventory_days"),
+    "days_on_hand": Alias("inventory_days"),
     "turns_vs_target": lambda m: m.annual_turnover / TURNS_TARGET,
     "slow_mover_share": _stock_share_of_class("C"),
     "fast_mover_share": _stock_share_of_class("A"),
@@ -333,8 +340,8 @@ WAREHOUSING: Subject = {
     "dead_products": IDLE_PRODUCTS,
     "dead_stock_share": lambda m: ratio(m(IDLE_STOCK_VALUE), m.inventory_value),
     "inventory_quality": lambda m: 1 - or_zero(m.dead_stock_share),
-    "warehouse_otif_rate": _same_as("otif_rate"),
-    "warehouse_profit": _same_as("profit"),
+    "warehouse_otif_rate": Alias("otif_rate"),
+    "warehouse_profit": Alias("profit"),
 }
 
 RISK: Subject = {
@@ -353,7 +360,7 @@ RISK: Subject = {
     ),
     "cost_of_stockout": lambda m: m.unfilled_value * (1 + or_zero(m.margin)),
     "total_cost_rate": _per("total_cost", "revenue"),
-    "customer_otif_rate": _same_as("otif_rate"),
+    "customer_otif_rate": Alias("otif_rate"),
 }
 
 PROCUREMENT: Subject = {
@@ -366,7 +373,7 @@ PROCUREMENT: Subject = {
     "po_on_time_rate": _row_share(PURCHASES, "is_on_time_receipt"),
     "po_ordered_units": summed(PURCHASES, "ordered_units"),
     "po_received_units": summed(PURCHASES, "received_units"),
-    "fill_vs_receipt": _same_as("receipts_vs_demand"),
+    "fill_vs_receipt": Alias("receipts_vs_demand"),
     "vendor_snapshot_reliability": _mean(VENDOR_MONTHS, "reliability"),
     "vendor_snapshot_risk": _mean(VENDOR_MONTHS, "risk"),
 }

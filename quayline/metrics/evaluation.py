@@ -198,15 +198,14 @@ class _Evaluation:
         timeframes: Sequence[Timeframe] = (),
     ) -> Grouping:
         moved = [timeframe for timeframe in timeframes if timeframe != CURRENT]
-        rows = fact.rows(self._tables)
-        bridge = axis.bridge(rows, [CURRENT, *moved]) if moved else None
+        rows = fact.rows(self._tables, axis.reach(moved))
         rows = with_lookups(rows, self._tables, (DIMENSIONS[dimension] for dimension in (*grouped, *filtered)))
         for dimension in filtered:
             rows = rows.where(_is_member(DIMENSIONS[dimension], self._filters[dimension]))
         if grouped and one_at_a_time:
             members = ", ".join(f"'{name}', CAST({DIMENSIONS[name]} AS STRING)" for name in grouped)
             rows = rows.selectExpr("*", f"stack({len(grouped)}, {members}) AS (dimension, member)")
-        return Grouping(self._tables, rows, _columns_of(grouped, one_at_a_time), axis, bridge)
+        return Grouping(self._tables, rows, _columns_of(grouped, one_at_a_time), axis, moved)
 
     def _axis_of(self, fact: Fact, timeframe: Timeframe) -> TimeAxis:
         if not fact.dated_by:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,16 @@ from quayline.sources.schemas import columns_of, is_flag
 DIMENSIONS = {
     "market": "market_code",
     "region": "region_key",
-    "country": "bill_to_country",
+    "region_name": "region_name",
+    "country": "country_name",
+    "billing_country": "bill_to_country",
     "site": "warehouse_key",
     "warehouse": "warehouse_name",
     "vendor": "vendor_key",
+    "vendor_name": "vendor_name",
+    "vendor_tier": "vendor_tier",
     "carrier": "carrier_key",
+    "carrier_name": "carrier_name",
     "mode": "mode_code",
     "status": "status_code",
     "payment_type": "payment_type",
@@ -46,6 +52,9 @@ class Lookup:
 
 LOOKUPS = (
     Lookup("dim_warehouse", "warehouse_key", {"warehouse_name": "warehouse_name"}),
+    Lookup("dim_region", "region_key", {"region_name": "region_name", "country_name": "country_name"}),
+    Lookup("dim_vendor", "vendor_key", {"vendor_name": "vendor_name", "vendor_tier": "risk_tier"}),
+    Lookup("dim_carrier", "carrier_key", {"carrier_name": "carrier_name"}),
     Lookup(
         "dim_product",
         "product_key",
@@ -78,9 +87,18 @@ class Fact:
         own = self.derived_keys or columns_of(self.table)
         return column in own or any(column in lookup.columns and lookup.key in own for lookup in LOOKUPS)
 
-    def rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """The fact's rows with boolean flags and their ``day``."""
-        rows = self.derive(tables[self.table]) if self.derive else tables[self.table]
+    def rows(self, tables: Mapping[str, DataFrame], days: tuple[date, date] | None = None) -> DataFrame:
+        """The fact's rows with boolean flags and their ``day``: all, or at least those of the given ``days``.
+
+        The days are asked of the stored date key, so that Parquet can skip the rest. A derived fact sums up the
+        order lines of whole months.
+        """
+        rows = tables[self.table]
+        if days:
+            key, first = ("order_date_key", days[0].replace(day=1)) if self.derive else (self.dated_by, days[0])
+            rows = rows.where(F.col(key).between(*(int(f"{day:%Y%m%d}") for day in (first, days[1]))))
+        if self.derive:
+            rows = self.derive(rows)
         added = {name: F.expr(f"coalesce(CAST({name} AS INT) > 0, false)") for name in rows.columns if is_flag(name)}
         if self.dated_by:
             added["day"] = day_in(rows, self.dated_by)

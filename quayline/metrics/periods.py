@@ -24,6 +24,16 @@ class Span(Enum):
     SEVEN_DAYS = "date_sub({last}, 6)"
 
 
+# How many months before that of its last day a span can begin.
+_MONTHS_SPANNED = {
+    Span.PERIOD: 0,
+    Span.YEAR_TO_DATE: 11,
+    Span.TWELVE_MONTHS: 12,
+    Span.THIRTEEN_WEEKS: 4,
+    Span.SEVEN_DAYS: 1,
+}
+
+
 @dataclass(frozen=True)
 class Timeframe:
     """A span taken at the reporting period, or at that period moved some months back."""
@@ -74,6 +84,15 @@ class TimeAxis:
             rows = rows.where("day IS NOT NULL").withColumn(*self.keys, self._period_of_day())
         return rows
 
+    def reach(self, timeframes: Sequence[Timeframe]) -> tuple[date, date] | None:
+        """A range of days outside which no row bears on the axis or on these timeframes of it, if there is one."""
+        months = max((timeframe.months_back + _MONTHS_SPANNED[timeframe.span] for timeframe in timeframes), default=0)
+        if not (self.between and months):
+            return self.between
+        first, last = self.between
+        year, month = divmod(max(first.year * 12 + first.month - 1 - months, 12), 12)
+        return date(year, month + 1, 1), last
+
     def days(self, timeframe: Timeframe) -> Column:
         """The number of calendar days in each result's timeframe."""
         first, last = timeframe.bounds(*self._ends())

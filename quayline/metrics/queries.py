@@ -1,4 +1,7 @@
-"""The metric layer's standard reports over a folder of extracts."""
+"""The metric layer's standard reports over a folder of extracts.
+
+``between`` limits a report to a range of days, and then only those days and the ones it compares with are read.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from quayline.metrics import reports
 from quayline.metrics.catalogue import METRICS
 from quayline.metrics.evaluation import Filters, Selection, explore
+from quayline.metrics.reports import Days
 from quayline.metrics.security import visibility
 from quayline.metrics.variants import Pick
 from quayline.metrics.vendor_months import vendor_months
@@ -26,105 +30,105 @@ DASHBOARD_METRICS = {
 DASHBOARD_DIMENSIONS = "market region vendor carrier mode warehouse category abc_class segment".split()
 
 
-def sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_metrics(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """Sales, discount, profit and volume per month and warehouse, also per order and per customer."""
-    return reports.SALES.run(open_tables(spark, data_dir))
+    return reports.SALES.run(open_tables(spark, data_dir), between=between)
 
 
-def cost_to_serve_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_to_serve_metrics(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """What serving customers cost, and what sales were lost, per month and warehouse."""
-    return reports.COST_TO_SERVE.run(open_tables(spark, data_dir))
+    return reports.COST_TO_SERVE.run(open_tables(spark, data_dir), between=between)
 
 
-def working_capital_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def working_capital_metrics(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """The cash tied up in stock and receivables, and for how many days, per month and warehouse."""
-    return reports.WORKING_CAPITAL.run(open_tables(spark, data_dir))
+    return reports.WORKING_CAPITAL.run(open_tables(spark, data_dir), between=between)
 
 
-def order_risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_risk_metrics(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """Cancellations, fraud, unpaid and stuck orders and returns per month and warehouse."""
-    return reports.ORDER_RISK.run(open_tables(spark, data_dir))
+    return reports.ORDER_RISK.run(open_tables(spark, data_dir), between=between)
 
 
-def health_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_score(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """Service, fill, margin, stock and vendor punctuality as one score per month and warehouse."""
-    return reports.HEALTH.run(open_tables(spark, data_dir))
+    return reports.HEALTH.run(open_tables(spark, data_dir), between=between)
 
 
-def revenue_time_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_time_intelligence(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """Each warehouse's monthly revenue beside earlier, year-to-date and rolling periods."""
-    return reports.REVENUE_OVER_TIME.run(open_tables(spark, data_dir))
+    return reports.REVENUE_OVER_TIME.run(open_tables(spark, data_dir), between=between)
 
 
-def active_customer_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_customer_windows(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """Exact distinct customers per month and market over shifted, year-to-date and rolling periods."""
-    return reports.CUSTOMERS_OVER_TIME.run(open_tables(spark, data_dir))
+    return reports.CUSTOMERS_OVER_TIME.run(open_tables(spark, data_dir), between=between)
 
 
-def delivery_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_service_metrics(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """Delivery rates and lead-time statistics per order month and warehouse."""
-    return reports.DELIVERY_SERVICE.run(open_tables(spark, data_dir))
+    return reports.DELIVERY_SERVICE.run(open_tables(spark, data_dir), between=between)
 
 
-def route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_performance(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """Service, cost and a score for every lane: a warehouse, a destination region and a mode."""
-    return reports.ROUTES.run(open_tables(spark, data_dir))
+    return reports.ROUTES.run(open_tables(spark, data_dir), between=between)
 
 
-def sustainability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def sustainability_metrics(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """Emissions and mode shares per month and warehouse, and what less air freight would save."""
-    return reports.SUSTAINABILITY.run(open_tables(spark, data_dir))
+    return reports.SUSTAINABILITY.run(open_tables(spark, data_dir), between=between)
 
 
-def capacity_strain(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_strain(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """How far each warehouse's mean day in a month exceeds its median day."""
-    return reports.CAPACITY.run(open_tables(spark, data_dir))
+    return reports.CAPACITY.run(open_tables(spark, data_dir), between=between)
 
 
-def date_role_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_role_volumes(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """Shipments and purchases per month, by when they were placed and by when they left or were due."""
-    return reports.DATE_ROLES.run(open_tables(spark, data_dir))
+    return reports.DATE_ROLES.run(open_tables(spark, data_dir), between=between)
 
 
-def inventory_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_position(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """Closing stock levels and the month's flows per warehouse."""
-    return reports.INVENTORY_POSITION.run(open_tables(spark, data_dir))
+    return reports.INVENTORY_POSITION.run(open_tables(spark, data_dir), between=between)
 
 
-def dead_stock_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_stock_mix(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """How much stock value sits in unmoved, slow and fast products, per month and warehouse."""
-    return reports.DEAD_STOCK.run(open_tables(spark, data_dir))
+    return reports.DEAD_STOCK.run(open_tables(spark, data_dir), between=between)
 
 
-def demand_variability(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_variability(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """How erratic each product's daily demand is."""
-    return reports.DEMAND_VARIABILITY.run(open_tables(spark, data_dir))
+    return reports.DEMAND_VARIABILITY.run(open_tables(spark, data_dir), between=between)
 
 
-def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_scorecard(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """Every vendor scored and ranked on reliability, quality, risk and margin."""
-    return reports.VENDOR_SCORECARD.run(open_tables(spark, data_dir))
+    return reports.VENDOR_SCORECARD.run(open_tables(spark, data_dir), between=between)
 
 
-def vendor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_concentration(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """How much monthly revenue of each warehouse hangs on one vendor, preferred vendors and class A."""
-    return reports.VENDOR_CONCENTRATION.run(open_tables(spark, data_dir))
+    return reports.VENDOR_CONCENTRATION.run(open_tables(spark, data_dir), between=between)
 
 
-def procurement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def procurement_metrics(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """Spend, punctuality, price variance and receipts against demand for every vendor."""
-    return reports.PROCUREMENT.run(open_tables(spark, data_dir))
+    return reports.PROCUREMENT.run(open_tables(spark, data_dir), between=between)
 
 
-def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_turnover(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """Stock turns, days of supply and margin return on stock per year and product."""
-    turns = reports.TURNOVER.run(open_tables(spark, data_dir))
+    turns = reports.TURNOVER.run(open_tables(spark, data_dir), between=between)
     return turns.select(F.year("year_start").alias("calendar_year"), *turns.columns[1:])
 
 
-def revenue_variance_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_variance_view(spark: SparkSession, data_dir: str, between: Days | None = None) -> DataFrame:
     """Monthly net revenue, gross sales and returns against the year before and the revenue target."""
-    return reports.variance_by_basis(open_tables(spark, data_dir))
+    return reports.variance_by_basis(open_tables(spark, data_dir), between=between)
 
 
 def metric_explorer(
@@ -133,9 +137,10 @@ def metric_explorer(
     metrics: Selection = DASHBOARD_METRICS,
     dimensions: Sequence[str] = DASHBOARD_DIMENSIONS,
     filters: Filters | None = None,
+    between: Days | None = None,
 ) -> DataFrame:
     """Chosen metrics by each chosen dimension in turn, as the dashboard's pickers offer them."""
-    return explore(open_tables(spark, data_dir), metrics, dimensions, filters=filters)
+    return explore(open_tables(spark, data_dir), metrics, dimensions, filters=filters, between=between)
 
 
 def metric_catalogue(
@@ -147,10 +152,11 @@ def metric_catalogue(
     variant: str = "current",
     basis: str = "net",
     view: str = "actual",
+    between: Days | None = None,
 ) -> DataFrame:
     """Every metric of the catalogue, a row each, under any grouping, filter, period variant, basis and view."""
     picks = {name: Pick(name, variant, basis, view) for name in METRICS}
-    return reports.metric_rows(open_tables(spark, data_dir), picks, by, period, filters)
+    return reports.metric_rows(open_tables(spark, data_dir), picks, by, period, filters, between)
 
 
 def vendor_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:

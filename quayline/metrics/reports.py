@@ -14,7 +14,12 @@ from quayline.functions.text import signed_percent
 from quayline.metrics.catalogue import SUBJECTS
 from quayline.metrics.context import Formula
 from quayline.metrics.evaluation import Filters, evaluate
+from quayline.metrics.glossary import describe
 from quayline.metrics.variants import BASES, VARIANCE_VIEWS, Pick
+from quayline.sources.literals import literal_frame
+
+# The first and the last day to report on.
+Days = tuple[date, date]
 
 
 @dataclass(frozen=True)
@@ -27,7 +32,7 @@ class Report:
     keep: str = "true"
 
     def run(
-        self, tables: Mapping[str, DataFrame], filters: Filters | None = None, between: tuple[date, date] | None = None
+        self, tables: Mapping[str, DataFrame], filters: Filters | None = None, between: Days | None = None
     ) -> DataFrame:
         metrics = dict((column, column) if isinstance(column, str) else column for column in self.columns)
         return evaluate(tables, metrics, self.by, self.period, filters, between).where(self.keep)
@@ -291,10 +296,12 @@ PROCUREMENT = Report(
 )
 
 
-def variance_by_basis(tables: Mapping[str, DataFrame], by: Sequence[str] = (), period: str = "month") -> DataFrame:
+def variance_by_basis(
+    tables: Mapping[str, DataFrame], by: Sequence[str] = (), period: str = "month", between: Days | None = None
+) -> DataFrame:
     """Revenue on every basis, a row each, against the year before and against the revenue target."""
     picks = {f"{basis}_{view}": Pick("revenue", basis=basis, view=view) for basis in BASES for view in VARIANCE_VIEWS}
-    wide = evaluate(tables, picks, by, period)
+    wide = evaluate(tables, picks, by, period, between=between)
     keys = [column for column in wide.columns if column not in picks]
     bases = (
         F.struct(F.lit(basis).alias("basis"), *(F.col(f"{basis}_{view}").alias(view) for view in VARIANCE_VIEWS))
@@ -311,15 +318,23 @@ def metric_rows(
     by: Sequence[str] = (),
     period: str | None = None,
     filters: Filters | None = None,
+    between: Days | None = None,
 ) -> DataFrame:
-    """A row per group and pick, with its ``subject`` and its ``metric_value`` or, for text, its ``metric_text``."""
+    """A row per group and pick, with its ``metric_value`` or, for text, its ``metric_text``.
+
+    The ``unit`` and ``definition`` are those of the metric that the pick's basis shows, before its variant and view.
+    """
     subject_of = {name: subject for subject, metrics in SUBJECTS.items() for name in metrics}
-    wide = evaluate(tables, picks, by, period, filters)
-    kinds, entries = dict(wide.dtypes), []
+    wide = evaluate(tables, picks, by, period, filters, between)
+    kinds, entries, meanings = dict(wide.dtypes), [], []
     for name, pick in picks.items():
         number, text = ("NULL", name) if kinds[name] == "string" else (name, "NULL")
         entries.append(f"'{subject_of[pick.metric]}', '{name}', CAST({number} AS DOUBLE), CAST({text} AS STRING)")
-    return wide.selectExpr(
+        unit, definition = describe(BASES[pick.basis](pick.metric))
+        meanings.append({"metric": name, "unit": unit, "definition": definition})
+    long = wide.selectExpr(
         *(column for column in wide.columns if column not in picks),
         f"stack({len(entries)}, {', '.join(entries)}) AS (subject, metric, metric_value, metric_text)",
     )
+    glossary = literal_frame(wide.sparkSession, meanings, "metric string, unit string, definition string")
+    return long.join(glossary, "metric").select(*long.columns, "unit", "definition")

@@ -10,31 +10,40 @@ from pyspark.sql import functions as F
 
 from quayline.metrics.measures import Distinct, IdleStock, Measure
 from quayline.metrics.model import with_lookups
-from quayline.metrics.periods import TimeAxis
+from quayline.metrics.periods import CURRENT, TimeAxis, Timeframe
 from quayline.operators.distinct import ID_WORD, with_id_bits
+from quayline.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Grouping:
     """A fact's ``rows`` and what to group them by.
 
-    With a ``bridge`` from days to timeframes, every period is taken over each timeframe.
+    With ``moved`` timeframes, every period is taken over each of them as well as over itself.
     """
 
     tables: Mapping[str, DataFrame]
     rows: DataFrame
     dimensions: Sequence[str]
     axis: TimeAxis
-    bridge: DataFrame | None = None
+    moved: Sequence[Timeframe] = ()
 
     @property
     def has_timeframes(self) -> bool:
-        return self.bridge is not None
+        return bool(self.moved)
 
     @property
     def keys(self) -> list[str]:
         return [*self.dimensions, *self.axis.keys, *(["timeframe"] if self.has_timeframes else [])]
 
+    def fan_out(self, daily: DataFrame) -> DataFrame:
+        """Each day's figures once for every period and timeframe that covers the day.
+
+        The calendar is taken from these figures, so it costs no further scan of the fact.
+        """
+        kept = materialize(daily)
+        return kept.join(self.axis.bridge(kept, [CURRENT, *self.moved]), "day")
+
     def rows_for(self, measures: Mapping[str, Measure]) -> DataFrame:
         """The rows with the attributes these measures read, so that no scan pays for another's joins."""
         wanted = (column for measure in measures.values() for column in (measure.per, *measure.lookups))
@@ -100,7 +109,7 @@ def _first_sightings(measures: Mapping[str, Measure], grouping: Grouping) -> Dat
     )
     is_new = "(previous_day IS NULL OR previous_day < first_day)"
     counts = {name: f"sum(IF(measure = {number} AND {is_new}, sightings, 0))" for number, name in enumerate(measures)}
-    return gaps.join(grouping.bridge, "day").groupBy(*grouping.keys).agg(*_named(counts))
+    return grouping.fan_out(gaps).groupBy(*grouping.keys).agg(*_named(counts))
 
 
 def _idle_stock(measures: Mapping[str, Measure], grouping: Grouping) -> DataFrame:
@@ -123,7 +132,7 @@ def _gather(rows: DataFrame, aggregates: Mapping[str, str], per: Sequence[str],
     if not grouping.has_timeframes:
         return grouping.axis.assign(rows).groupBy(*keys).agg(*_named(aggregates))
     daily = rows.groupBy(*_unique([*grouping.dimensions, *per, "day"])).agg(*_named(aggregates))
-    fanned_out = daily.join(grouping.bridge, "day")
+    fanned_out = grouping.fan_out(daily)
     if "day" in per:
         return fanned_out
     return fanned_out.groupBy(*keys).agg(*_named({name: f"sum({name})" for name in aggregates}))

@@ -163,6 +163,22 @@ def test_measures_of_one_shape_share_a_scan(spark, small_dir):
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize(("variant", "first_key"), [("current", 20170305), ("yoy", 20160301)])
+def test_a_date_range_reaches_the_only_scan(spark, small_dir, scans, variant, first_key):
+    days, picks = (date(2017, 3, 5), date(2017, 3, 31)), {"figure": Pick("revenue", variant)}
+    evaluate(open_tables(spark, small_dir), picks, period="month", between=days).collect()
+    (scan,) = scans("fact_orders")
+    assert f"GreaterThanOrEqual(order_date_key,{first_key}), LessThanOrEqual(order_date_key,20170331)" in scan
+
+
+def test_reading_only_a_range_changes_no_figure(spark, small_dir):
+    variants = ("mom", "ytd", "prior_ytd", "rolling_12m", "rolling_13w")
+    picks = {f"{name}_{variant}": Pick(name, variant) for name in ("revenue", "order_volume") for variant in variants}
+    tables, picks = open_tables(spark, small_dir), picks | {"risk": "vendor_snapshot_risk", "owed": "payables"}
+    limited = evaluate(tables, picks, period="month", between=(date(2017, 12, 1), date(2017, 12, 31))).collect()
+    assert_same_rows(limited, evaluate(tables, picks, period="month").where("month_start = '2017-12-01'").collect())
+
+
 def test_the_whole_catalogue_agrees_with_its_metrics_taken_in_small_groups(spark, small_dir):
     figures = by_key(queries.metric_catalogue(spark, small_dir), "year_start", "warehouse_key", "metric")
     known = {key[2] for key, row in figures.items() if row.metric_value is not None or row.metric_text is not None}
@@ -210,14 +226,21 @@ def test_users_see_what_their_roles_allow(spark, user, role, lines, counts):
             site(2, "S", both="Region_Ops", torn=manager),
         ],
         fact_orders=[
-            {"order_id": 1, "warehouse_key": 1},
-            {"order_id": 2, "warehouse_key": 2, "market_code": "S"},
+            {"order_id": 1, "customer_key": 1, "warehouse_key": 1},
+            {"order_id": 2, "customer_key": 2, "warehouse_key": 2, "market_code": "S"},
             {"order_id": 3},
         ],
+        dim_customer=[{"customer_key": key} for key in (1, 2, 3)],
+        dim_product=[{"product_key": 1}],
+        request_log=[{"request_id": 1}],
         fact_inventory=[{"warehouse_key": 1}, {"warehouse_key": 2}],
     )
     visible = tables_for_user(tables, user, role)
     assert (values(visible["fact_orders"], "order_id"), visible["fact_inventory"].count()) == (lines, counts)
+    assert values(visible["dim_customer"], "customer_key") == lines
+    assert values(visible["dim_warehouse"], "warehouse_key") == [key for key in lines if key < 3]
+    assert (visible["dim_product"].count(), visible["request_log"].count()) == (bool(lines), 3 in lines)
+    assert "user_grants" not in visible["dim_warehouse"].columns
 
 
 def test_a_group_of_vendors_ranks_where_its_own_score_falls_among_them(spark):
