@@ -14,6 +14,7 @@ from quayline.functions.core import row_count, total
 from quayline.functions.dates import day_in
 from quayline.operators.combine import stack
 from quayline.operators.distinct import surplus_rows
+from quayline.sources import files
 from quayline.sources.literals import literal_frame
 from quayline.sources.reports import Record
 from quayline.sources.schemas import columns_of, is_flag
@@ -21,7 +22,8 @@ from quayline.sources.schemas import columns_of, is_flag
 
 @dataclass(frozen=True)
 class Contract:
-    """``foreign_keys`` maps a column to the table that must list its values under the same column name.
+    """``foreign_keys`` maps a column to the ``table.column`` that must list its values, or just to the table if the
+    column has the same name there.
 
     ``event_date`` is a date or date-key column whose newest day may lag by at most ``max_lag_days``.
     """
@@ -35,6 +37,28 @@ class Contract:
     # Generous by default, because the extracts are history and not a live feed.
     max_lag_days: int = 4000
 
+    def references(self) -> dict[str, tuple[str, str]]:
+        """The table and column that each foreign key refers to."""
+        targets = {key: target.partition(".") for key, target in self.foreign_keys.items()}
+        return {key: (table, column or key) for key, (table, _, column) in targets.items()}
+
+
+def contract_files(spark: SparkSession, folder: str) -> list[str]:
+    """The JSON files of a folder. Each holds the fields of one ``Contract``."""
+    paths = [files.join(folder, name) for name in files.list_names(spark, folder) if name.endswith(".json")]
+    if not paths:
+        raise FileNotFoundError(f"there is no contract file in {folder}")
+    return paths
+
+
+def read_contract(spark: SparkSession, path: str) -> Contract:
+    try:
+        contract = Contract(**files.read_json(spark, path))
+        contract.references()
+    except (AttributeError, TypeError, ValueError) as error:
+        raise ValueError(f"{path} is not a contract: {error}") from error
+    return contract
+
 
 def standard_contracts() -> list[Contract]:
     """The contracts of the four tables that the KPIs depend on most."""
@@ -50,7 +74,8 @@ def standard_contracts() -> list[Contract]:
 
 def tables_named(contracts: Sequence[Contract]) -> list[str]:
     """Every table that checking these contracts reads."""
-    return sorted({name for contract in contracts for name in (contract.table, *contract.foreign_keys.values())})
+    referenced = {table for contract in contracts for table, _ in contract.references().values()}
+    return sorted(referenced.union(contract.table for contract in contracts))
 
 
 def check_contracts(spark: SparkSession, tables: Mapping[str, DataFrame], contracts: Sequence[Contract]) -> DataFrame:
@@ -65,9 +90,10 @@ def check_contracts(spark: SparkSession, tables: Mapping[str, DataFrame], contra
         own = columns[contract.table]
         runnable = {
             "primary_key_unique": contract.primary_key in own,
-            **{_flag_check(flag): flag in own for flag in contract.flags},
-            **{f"fk_{key}": key in own and key in columns[other] for key, other in contract.foreign_keys.items()},
+            **{flag_check(flag): flag in own for flag in contract.flags},
         }
+        for key, (table, listed) in contract.references().items():
+            runnable[f"fk_{key}"] = key in own and listed in columns[table]
         outcomes = {"required_columns": sum(name not in own for name in contract.required_columns)}
         outcomes |= {check: None for check, possible in runnable.items() if not possible}
         settled += [
@@ -113,6 +139,15 @@ def unmatched_rows(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame
     return per_key.join(dimension.select(key).distinct(), key, "left_anti").agg(total("rows").alias("rows"))
 
 
+def flag_check(flag: str) -> str:
+    return f"flag_{flag}_01"
+
+
+def is_stray_flag(value: Column) -> Column:
+    """Neither 0, 1 nor null."""
+    return value.isNotNull() & ~F.coalesce(value.try_cast("double").isin(0, 1), F.lit(False))
+
+
 def _count_violations(
     tables: Mapping[str, DataFrame], contract: Contract, runnable: Mapping[str, bool]
 ) -> Iterator[DataFrame]:
@@ -124,15 +159,15 @@ def _count_violations(
         surplus = surplus_rows(rows, contract.primary_key)
         yield surplus.selectExpr("'primary_key_unique' AS check_name", "surplus AS violations")
     strays = [
-        F.count_if(~F.col(flag).cast("double").isin(0, 1)).alias(_flag_check(flag))
+        F.count_if(is_stray_flag(F.col(flag))).alias(flag_check(flag))
         for flag in contract.flags
-        if runnable[_flag_check(flag)]
+        if runnable[flag_check(flag)]
     ]
     if strays:
         yield rows.agg(*strays).unpivot([], None, "check_name", "violations")
-    for key, dimension in contract.foreign_keys.items():
+    for key, (table, listed) in contract.references().items():
         if runnable[f"fk_{key}"]:
-            orphans = unmatched_rows(rows.dropna(subset=[key]), tables[dimension], key)
+            orphans = unmatched_rows(rows.dropna(subset=[key]), tables[table].select(F.col(listed).alias(key)), key)
             yield orphans.select(F.lit(f"fk_{key}").alias("check_name"), F.col("rows").alias("violations"))
 
 
@@ -141,9 +176,5 @@ def _as_documented(table: str, event_date: str, foreign_keys: Mapping[str, str])
     return Contract(table, columns[0], columns, list(filter(is_flag, columns)), foreign_keys, event_date)
 
 
-def _flag_check(flag: str) -> str:
-    return f"flag_{flag}_01"
-
-
 def _event_day(rows: DataFrame, column: str) -> Column:
     return day_in(rows, column) if column in rows.columns else F.lit(None).cast("date")

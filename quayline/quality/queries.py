@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.quality import catalog, contracts, profile, validation
+from quayline.quality.enforcement import ContractGate
 from quayline.sources import files
+from quayline.sources.literals import literal_frame
 from quayline.sources.reports import write_summary
 from quayline.sources.tables import open_as_delivered, open_tables, present_tables, read_as_delivered
 from quayline.sources.workspace import job_folder
@@ -15,16 +18,34 @@ from quayline.sources.workspace import job_folder
 # The last day the extracts are meant to cover, and the day freshness is judged on. Fixed days keep runs repeatable.
 EXTRACT_END = date(2018, 1, 31)
 FRESHNESS_DAY = date(2029, 1, 15)
+BUNDLED_CONTRACTS = f"file://{Path(__file__).resolve().parent / 'contract_files'}"
 
 
-def contract_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Hold the main tables to their data contracts: columns, keys, flags and foreign keys."""
+def contract_checks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, contracts_dir: str | None = None
+) -> DataFrame:
+    """Hold tables to their data contracts (columns, keys, flags, foreign keys): the standard ones or a folder's."""
     declared = contracts.standard_contracts()
+    if contracts_dir:
+        declared = [contracts.read_contract(spark, path) for path in contracts.contract_files(spark, contracts_dir)]
     tables = present_tables(spark, data_dir, contracts.tables_named(declared))
     path = files.join(job_folder(spark, "contract_checks", out_dir), "contracts.json")
     return write_summary(contracts.check_contracts(spark, tables, declared), path, contracts.table_verdicts)
 
 
+def contract_file_enforcement(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, contracts_dir: str = BUNDLED_CONTRACTS
+) -> DataFrame:
+    """Publish the rows that meet a folder's contracts and quarantine the others; count them by the checks failed."""
+    verdicts = ContractGate(spark, job_folder(spark, "contract_gate", out_dir)).enforce(data_dir, contracts_dir)
+    counts = (
+        {"table_name": verdict["table_name"], "failed_checks": failed_checks, "row_count": count}
+        for verdict in verdicts
+        for failed_checks, count in verdict["row_counts"].items()
+    )
+    return literal_frame(spark, counts, "table_name string, failed_checks string, row_count bigint")
+
+
 def warehouse_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The nine checks that decide whether the warehouse can be used."""
     path = files.join(job_folder(spark, "warehouse_validation", out_dir), "validation.json")

@@ -1,3 +1,4 @@
+import json
 import math
 from datetime import date, datetime
 from decimal import Decimal
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayline.quality import queries
 from quayline.quality.contracts import Contract, check_contracts, check_freshness
+from quayline.quality.enforcement import ContractGate
 from quayline.quality.profile import PROFILED_TABLES, approximate_profile, exact_profile
 from quayline.sources.schemas import columns_of
 from tests.support import by_key, frame, read_json, table, values, write_file
@@ -41,6 +43,43 @@ def test_contract_report_has_a_verdict_per_table(spark, tmp_path):
     assert verdicts == {"fact_orders": False, "fact_shipments": False, "fact_inventory": False, "dim_customer": True}
 
 
+@pytest.fixture
+def contracted(spark, tmp_path):
+    """Customers and regions, and in ``contracts`` a file whose foreign key has another name on each side."""
+    countries = {1: "Norvé", 2: "Norve", None: None}
+    customers = [{"customer_key": key, "bill_to_country": country} for key, country in countries.items()]
+    write_file(tmp_path / "dim_customer.parquet", "dim_customer", [*customers, customers[1]])
+    write_file(tmp_path / "dim_region.parquet", "dim_region", [{"country_name": "Norvé"}] * 2)
+    references = {"bill_to_country": "dim_region.country_name"}
+    (tmp_path / "contracts").mkdir()
+    (tmp_path / "contracts" / "customers.json").write_text(
+        json.dumps({"table": "dim_customer", "primary_key": "customer_key", "foreign_keys": references})
+    )
+    return {"data_dir": str(tmp_path), "out_dir": str(tmp_path / "out"), "contracts_dir": str(tmp_path / "contracts")}
+
+
+def test_contracts_can_come_from_files(spark, contracted):
+    checks = values(queries.contract_checks(spark, **contracted), "check_name", "violations")
+    assert checks == [("fk_bill_to_country", 2), ("primary_key_unique", 2), ("required_columns", 0)]
+
+
+def test_rows_are_published_or_quarantined_whatever_other_contracts_do(spark, tmp_path, contracted):
+    # These three contracts are broken on purpose.
+    (tmp_path / "contracts" / "cut_short.json").write_text('{"table": ')
+    (tmp_path / "contracts" / "no_column.json").write_text('{"table": "dim_region", "primary_key": "id"}')
+    (tmp_path / "contracts" / "no_table.json").write_text('{"table": "absent", "primary_key": "id"}')
+    for _ in range(2):
+        counts = queries.contract_file_enforcement(spark, **contracted)
+    both = "fk_bill_to_country,primary_key"
+    assert values(counts, "failed_checks", "row_count") == [("", 1), (both, 2), ("primary_key", 1)]
+    gate = ContractGate(spark, contracted["out_dir"])
+    assert gate.published("customers").columns == columns_of("dim_customer")
+    assert values(gate.quarantined("customers"), "bill_to_country") == [None, "Norve", "Norve"]
+    verdicts = read_json(tmp_path / "out" / "enforcement.json")["contracts"]
+    assert not any(verdict["passed"] for verdict in verdicts) and "is not a contract" in verdicts[1]["problem"]
+    assert [verdict["problem"] for verdict in verdicts[2:]] == ["missing: dim_region.id", "missing: absent"]
+
+
 @pytest.mark.parametrize(("day", "lag", "passed"), [(1, -1, True), (5, 3, True), (6, 4, False)])
 def test_freshness_threshold_is_inclusive(spark, day, lag, passed):
     tables = {"t": frame(spark, "k int", [(20170102,), (20170231,)])}
