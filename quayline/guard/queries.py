@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.guard.console import SqlConsole, judge_statements
+from quayline.guard.gateway import Gateway, Model, Provider, offline_answer
 from quayline.guard.routing import route_questions
 from quayline.guard.rules import screen_requests
 from quayline.sources.tables import read_table
+from quayline.sources.workspace import job_folder
 
 LATE_LINES_BY_CUSTOMER = """
     SELECT customer_key, count(*) AS late_lines
@@ -33,6 +35,18 @@ def question_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return _once_per_request(route_questions(questions, "request_text"), ["kpi_labels", "defaulted"])
 
 
+def prompt_batch_completion(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model: Model = offline_answer,
+    prices: Mapping[str, tuple[float, float]] | None = None,
+) -> DataFrame:
+    """Answer every logged prompt that the guardrails allow, from the cache at ``out_dir`` or else by the model."""
+    gateway = Gateway(spark, job_folder(spark, "gateway", out_dir), Provider(model, prices or {}))
+    return gateway.complete(read_table(spark, data_dir, "request_log").where("surface = 'prompt'"))
+
+
 def sql_guard_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the console may run each logged SQL statement. None is run."""
     statements = read_table(spark, data_dir, "request_log").where("surface = 'sql'")
