@@ -9,16 +9,16 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.kpis.views import VIEWS, publish_views
-from quayline.operators.concurrency import together
+from quayline.operators.concurrency import for_each, together
 from quayline.quality import contracts, profile, validation
 from quayline.quality.catalog import write_catalog
 from quayline.sources import files
 from quayline.sources.literals import literal_frame
 from quayline.sources.reports import Headline, Record, records_of, write_summary
-from quayline.sources.schemas import STAR_TABLES
-from quayline.sources.tables import Tables, with_documented_columns
+from quayline.sources.schemas import LOOKUP_TABLES, STAR_TABLES
+from quayline.sources.tables import Tables, present_tables, with_documented_columns
 from quayline.sources.workspace import job_folder
-from quayline.warehouse.cleaning import clean_tables, cleaned_table
+from quayline.warehouse.cleaning import clean, clean_tables, cleaned_table
 from quayline.warehouse.landing import land
 from quayline.warehouse.loading import Warehouse
 
@@ -51,12 +51,14 @@ def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, folder: str, force: bool = False) -> Warehouse:
-    """Land, clean and load the extracts."""
+    """Land, clean and load the extracts. Lookup tables that lie beside them are small, and are taken over each time."""
     landing = land(spark, data_dir, files.join(folder, "landing"), STAR_TABLES)
     cleaned_dir, digests = files.join(folder, "cleaned"), {name: landing.digest(name) for name in STAR_TABLES}
     clean_tables(spark, Tables(landing.read), STAR_TABLES, cleaned_dir, digests)
     warehouse = open_warehouse(spark, folder)
     warehouse.load({name: cleaned_table(spark, cleaned_dir, name) for name in STAR_TABLES}, force)
+    lookups = present_tables(spark, data_dir, LOOKUP_TABLES)
+    for_each(spark, lambda name: warehouse.table(name).replace(clean(lookups[name])), lookups)
     return warehouse
 
 
@@ -75,7 +77,7 @@ def lineage() -> list[tuple[str, str]]:
 
 def _check_and_document(warehouse: Warehouse, folder: str, as_of: date) -> Record:
     spark, declared = warehouse.spark, contracts.standard_contracts()
-    tables = {name: warehouse.table(name).read() for name in warehouse.table_names()}
+    tables = {name: warehouse.table(name).read() for name in warehouse.table_names() if name in STAR_TABLES}
     # A dropped column must fail its contract, not the job, so all other readers see it as null.
     padded = {name: with_documented_columns(rows, name) for name, rows in tables.items()}
 

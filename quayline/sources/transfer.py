@@ -18,16 +18,20 @@ from quayline.sources.literals import literal_frame
 from quayline.sources.reports import Record, records_of
 
 _BLOCK_BYTES = 8 << 20
-_COPY = "source string, target string, known_sha256 string"
+_COPY = "source string, target string, known_sha256 string, distrust_target boolean"
 _RECEIPT = "target string, size bigint, sha256 string, skipped boolean"
 
 
 class Copy(NamedTuple):
-    """Two qualified paths. If the target exists and the source still has ``known_sha256``, nothing is copied."""
+    """Two qualified paths. If the target exists and the source still has ``known_sha256``, nothing is copied.
+
+    With ``distrust_target`` the target is read too, and must have that hash itself.
+    """
 
     source: str
     target: str
     known_sha256: str | None = None
+    distrust_target: bool = False
 
 
 def copy_files(spark: SparkSession, copies: Iterable[Copy]) -> dict[str, Record]:
@@ -48,11 +52,12 @@ def _copy_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_pylist([_copy_file(**copy)])
 
 
-def _copy_file(source: str, target: str, known_sha256: str | None) -> Record:
+def _copy_file(source: str, target: str, known_sha256: str | None, distrust_target: bool) -> Record:
     system, path = _open_location(target)
     if known_sha256 and (existing := system.get_file_info(path)).is_file:
         size, sha256 = _read_through(source)
-        if (size, sha256) == (existing.size, known_sha256):
+        landed = _read_through(target) if distrust_target else (existing.size, known_sha256)
+        if (size, sha256) == landed == (size, known_sha256):
             return {"target": target, "size": size, "sha256": sha256, "skipped": True}
     # Copying under a hidden name first makes a retried or interrupted task harmless.
     system.create_dir(posixpath.dirname(path))

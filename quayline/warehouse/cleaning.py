@@ -11,7 +11,7 @@ from quayline.functions.core import content_hash, is_set, row_count
 from quayline.operators.concurrency import for_each
 from quayline.sources import files
 from quayline.sources.reports import Record
-from quayline.sources.schemas import is_flag
+from quayline.sources.schemas import FACT_DATES, is_flag
 from quayline.sources.stored import StoredTable
 
 REPORT = "cleaning_report.json"
@@ -44,7 +44,7 @@ def clean_tables(
     def clean_one(name: str) -> Record:
         target, digest = cleaned_table(spark, folder, name), (source_digests or {}).get(name)
         if not (digest and target.is_intact() and target.note()["source_digest"] == digest):
-            _store_cleaned(tables[name], target, digest)
+            _store_cleaned(_by_month(tables[name], FACT_DATES.get(name)), target, digest)
         return {"table_name": name, **target.note()}
 
     report = for_each(spark, clean_one, names)
@@ -52,6 +52,17 @@ def clean_tables(
     return report
 
 
+def _by_month(rows: DataFrame, date_key: str | None) -> DataFrame:
+    """Bring each month's rows together in date order, so that a filter on the key skips most files and pages.
+
+    Spark gives a large month many files and lets small ones share one.
+    """
+    if date_key not in rows.columns:
+        return rows
+    month = F.expr(f"try_cast({date_key} AS BIGINT) DIV 100")
+    return rows.withColumn("_month", month).hint("rebalance", "_month").sortWithinPartitions(date_key).drop("_month")
+
+
 def _store_cleaned(rows: DataFrame, target: StoredTable, source_digest: str | None) -> None:
     """Write the cleaned rows. The report's figures are observed on the way, so the table is read only once."""
     flags = [name for name in rows.columns if is_flag(name)]

@@ -58,11 +58,16 @@ def land(spark: SparkSession, source_dir: str, landing_dir: str, tables: Sequenc
     """
     origin, folder = files.qualified(spark, source_dir), files.qualified(spark, landing_dir)
     manifest_path = files.join(folder, MANIFEST)
-    known = _recorded_hashes(files.read_json_if_sound(spark, manifest_path))
+    earlier = files.read_json_if_sound(spark, manifest_path)
+    known = _recorded_hashes(earlier)
+    # A run that was stopped may have replaced copies without recording it, so after one the copies are hashed too.
+    was_stopped = bool(known) and earlier.get("state") != "complete"
     table_of = {name: table for table in tables for name in data_files(spark, table_path("", table), origin)}
-    copies = {name: Copy(files.join(origin, name), files.join(folder, name), known.get(name)) for name in table_of}
-    # Until this run's manifest is written, copies may be newer than the old one says. A stop must not leave it.
-    files.write_json(spark, manifest_path, {"state": "landing"})
+    copies = {
+        name: Copy(files.join(origin, name), files.join(folder, name), known.get(name), was_stopped)
+        for name in table_of
+    }
+    files.write_json(spark, manifest_path, {"state": "landing", "files": earlier["files"] if known else []})
     receipts = copy_files(spark, copies.values())
     entries = [{"table": table_of[name], "name": name, **receipts[copies[name].target]} for name in sorted(copies)]
     skipped = sum(entry["skipped"] for entry in entries)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,19 +56,28 @@ def reporting_range_refresh(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    ranges: Sequence[tuple[datetime, datetime]] = (HISTORY, RECENT_MONTHS),
+    ranges: Sequence[tuple[date, date]] = (HISTORY, RECENT_MONTHS),
 ) -> DataFrame:
-    """Refresh the reporting store for each time range in turn, and return its monthly control totals."""
+    """Refresh the reporting store for each time range in turn, and return its monthly control totals.
+
+    A range includes its start and not its end. A bound that is a day means the midnight at which that day begins.
+    """
     store = ReportingStore(spark, job_folder(spark, "reporting", out_dir))
     tables = open_as_delivered(spark, data_dir, FACTS)
-    for start, end in ranges:
-        store.refresh(tables, start, end)
+    for bounds in ranges:
+        store.refresh(tables, *(datetime.fromisoformat(bound.isoformat()) for bound in bounds))
     return store.monthly_totals()
 
 
-def calendar_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def calendar_dimension(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    fiscal_start_month: int = 1,
+    holidays: Mapping[date, str] | None = None,
+) -> DataFrame:
     """Store the calendar of the order history with all its reporting attributes, and return the core ones."""
     calendar = order_calendar(read_table(spark, data_dir, "fact_orders"))
     table = StoredTable(spark, job_folder(spark, "calendar", out_dir))
-    table.replace(with_reporting_attributes(calendar))
+    table.replace(with_reporting_attributes(calendar, fiscal_start_month, holidays))
     return table.read().select(*calendar.columns)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from quayline.functions.core import is_set, row_count
-from quayline.operators.concurrency import for_each, together
-from quayline.operators.deduplication import latest_per_key, repeated_keys
+from quayline.operators.concurrency import for_each
+from quayline.operators.deduplication import MAX_BROADCAST_KEYS, repeated_keys
+from quayline.operators.ranking import first_per_group
 from quayline.sources import files
 from quayline.sources.reports import Record
 from quayline.sources.schemas import columns_of, schema_of
@@ -100,22 +101,36 @@ class StagingArea:
         return accounts
 
     def load_table(self, name: str, rows: DataFrame) -> Record:
-        """Stage one fact. Of the fitting rows of a key the latest delivery is loaded; the rest are duplicates."""
-        fact, key, reason = STAGED_FACTS[name], columns_of(name)[0], rejection_reason(rows, name)
-        delivered, loaded = Observation(), Observation()
-        judged = rows.withColumn("reason", reason)
-        counted = judged.observe(delivered, row_count().alias("rows_in"), F.count("reason").alias("rows_rejected"))
-        typed = judged.where("reason IS NULL").selectExpr(
-            *(f"try_cast({column} AS {kind}) AS {column}" for column, kind in staged_types(name).items())
+        """Stage one fact. Of the fitting rows of a key the latest delivery is loaded; the rest are duplicates.
+
+        After a look at the key column, the source is read and judged once, in one write that parts its rows into
+        sound, contested and rejected ones. The files of sound rows then become part of the table as they are.
+        """
+        fact, key = STAGED_FACTS[name], columns_of(name)[0]
+        repeated = repeated_keys(rows.select(F.col(key).try_cast("bigint").alias("repeated")), "repeated")
+        contested = F.broadcast(repeated.rows) if repeated.size <= MAX_BROADCAST_KEYS else repeated.rows
+        fits, delivered = F.col("reason").isNull(), Observation()
+        judged = (
+            rows.withColumn("reason", rejection_reason(rows, name))
+            .join(contested, F.col(key).try_cast("bigint") == F.col("repeated"), "left")
+            .observe(delivered, row_count().alias("rows_in"), F.count("reason").alias("rows_rejected"))
+            .select(
+                *(F.col(column).try_cast(kind).alias(column) for column, kind in staged_types(name).items()),
+                F.when(~fits, F.struct(*rows.columns, "reason")).alias("rejected"),
+                F.when(~fits, "rejected").when(F.isnull("repeated"), "sound").otherwise("contested").alias("fate"),
+            )
         )
+        table = self.table(name)
+        folders = table.write_partitions(judged, F.col("fate"), regroup=False)
 
-        def load_latest() -> None:
-            delivered_keys = rows.select(F.col(key).try_cast("bigint").alias(key))
-            latest = latest_per_key(typed, key, fact.version or key, repeated_keys(delivered_keys, key))
-            amount = F.sum(F.col(fact.amount).cast("decimal(38,4)")).cast("string")
-            self.table(name).replace(latest.observe(loaded, row_count().alias("rows_loaded"), amount.alias("amount")))
+        def of_fate(fate: str) -> DataFrame:
+            return table.read_folders(judged.schema, [folders.pop(fate)] if fate in folders else [])
 
-        together(self.spark, load_latest, lambda: self.rejects(name).replace(counted.where("reason IS NOT NULL")))
-        account = {"table_name": name, **delivered.get, **loaded.get}
-        duplicates = account["rows_in"] - account["rows_rejected"] - account["rows_loaded"]
-        return {**account, "rows_duplicate": duplicates, "amount": Decimal(account["amount"] or 0)}
+        self.rejects(name).replace(of_fate("rejected").select("rejected.*"))
+        winners = first_per_group(of_fate("contested"), [key], [F.desc(fact.version or key)]).drop("rejected", "fate")
+        table.adopt(winners.schema, folders | table.write_partitions(winners, F.lit("winners"), regroup=False))
+
+        amount = F.coalesce(F.sum(F.col(fact.amount).cast("decimal(38,4)")), F.lit(0)).cast("string")
+        loaded, dollars = table.read().agg(row_count(), amount).first()
+        account = {"table_name": name, **delivered.get, "rows_loaded": loaded, "amount": Decimal(dollars)}
+        return {**account, "rows_duplicate": account["rows_in"] - account["rows_rejected"] - loaded}

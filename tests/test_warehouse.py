@@ -9,6 +9,7 @@ import pytest
 from quayline.functions.core import content_hash
 from quayline.sources.schemas import columns_of
 from quayline.sources.tables import open_exports
+from quayline.sources.transfer import copy_files
 from quayline.warehouse.calendar_table import order_calendar, with_reporting_attributes
 from quayline.warehouse.cleaning import clean, clean_tables, cleaned_table
 from quayline.warehouse.landing import land
@@ -48,6 +49,39 @@ def test_landing_copies_only_what_changed(spark, tmp_path):
     assert skipped() == []
 
 
+def test_a_stopped_landing_copies_again_only_what_it_replaced(spark, tmp_path, monkeypatch):
+    def stop_after_copying(*arguments):
+        copy_files(*arguments)
+        raise InterruptedError("stopped by the test")
+
+    def land_product(key):
+        write_extracts(tmp_path / "source", dim_product=[{"product_key": key}])
+        return land(spark, str(tmp_path / "source"), str(tmp_path / "landed"), ["dim_product", "dim_customer"])
+
+    land_product(1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("quayline.warehouse.landing.copy_files", stop_after_copying)
+        land_product(2)
+    landing = land_product(1)
+    assert landing.skipped("dim_customer") and values(landing.read("dim_product"), "product_key") == [1]
+
+
+def test_facts_are_stored_month_by_month(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = [{"order_date_key": 20170000 + 100 * month + day} for day in (9, 3, 20) for month in range(1, 13)]
+    clean_tables(session, {"fact_orders": table(session, "fact_orders", lines)}, ["fact_orders"], str(tmp_path))
+    stored = cleaned_table(spark, str(tmp_path), "fact_orders").read()
+    homes = stored.selectExpr("order_date_key DIV 100 AS month", "_metadata.file_name").distinct()
+    assert homes.count() == 12 and len(set(values(homes, "file_name"))) > 1
+
+
+def test_staging_judges_its_source_in_one_pass(spark, tmp_path, small_dir, scans):
+    StagingArea(spark, str(tmp_path)).load_table("fact_orders", open_exports(spark, small_dir)["fact_orders"])
+    keys, whole = scans("fact_orders.parquet")
+    assert keys.endswith("struct<order_line_key:bigint>") and "net_sales" in whole
+
+
 def test_a_landed_table_has_only_the_files_last_offered(spark, tmp_path):
     for delivery, parts in {"first": ["site=1/a", "site=2/b"], "second": ["site=2/b"]}.items():
         for part in parts:
