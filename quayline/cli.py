@@ -9,15 +9,17 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.guard.console import DEFAULT_ROW_LIMIT, SqlConsole
+from quayline.kpis.dictionary import ENTRIES
 from quayline.kpis.views import publish_views
 from quayline.metrics.catalogue import SUBJECTS
 from quayline.metrics.evaluation import evaluate
+from quayline.metrics.glossary import describe
 from quayline.metrics.model import DIMENSIONS
 from quayline.metrics.periods import GRAINS
 from quayline.metrics.security import tables_for_user
@@ -80,9 +82,14 @@ def _list_names() -> None:
     print("Queries")
     for name, query in named_queries().items():
         print(f"  {name:<32} {inspect.getdoc(query).splitlines()[0]}")
-    print("Metrics")
+    print("Governed KPIs")
+    for entry in ENTRIES:
+        print(f"  {entry.metric_id:<32} {entry.definition} ({entry.unit})")
     for subject, metrics in SUBJECTS.items():
-        print(f"  {subject}: {', '.join(metrics)}")
+        print(f"Metrics: {subject}")
+        for name in metrics:
+            unit, definition = describe(name)
+            print(f"  {name:<32} {definition} ({unit})")
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -155,11 +162,22 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def _value(text: str) -> Any:
-    """A parameter's value: JSON, a date such as 2018-01-31, or else the text itself."""
-    for parse in (json.loads, date.fromisoformat):
-        with suppress(ValueError):
-            return parse(text)
-    return text
+    """A parameter's value: JSON or else the text itself. Anywhere in it, 2018-01-31 is a date."""
+    with suppress(ValueError):
+        return _with_dates(json.loads(text))
+    return _with_dates(text)
+
+
+def _with_dates(value: Any) -> Any:
+    if isinstance(value, list):
+        return list(map(_with_dates, value))
+    if isinstance(value, dict):
+        return {_with_dates(key): _with_dates(item) for key, item in value.items()}
+    if isinstance(value, str) and "-" in value:
+        for parse in (date.fromisoformat, datetime.fromisoformat):
+            with suppress(ValueError):
+                return parse(value)
+    return value
 
 
 def _metric_name(name: str) -> str:
