@@ -1,205 +1,151 @@
 """Answer a batch of business questions end to end.
 
-The evidence is the same for everyone, so it is computed once, as a short table of sentences. Questions only choose
-among them: they are screened, routed by their keywords, and joined to evidence, advice and cited policy.
+Questions are screened and routed to KPI labels. The findings of the labels that any of them asked for are computed
+once, as a short table, and questions are joined to those, to the policy they cite and to the graph.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.decisions.attribution import with_warehouse_name
+from quayline.decisions.attribution import late_revenue_by_warehouse
 from quayline.decisions.cards import bind_definitions
+from quayline.decisions.economics import largest_late_pools, network_exposure
 from quayline.decisions.policy import recommend_action, worded_decision
-from quayline.functions.core import is_set, percent
-from quayline.functions.dates import day_of_key
+from quayline.functions.core import or_zero, share
 from quayline.functions.text import present_strings
 from quayline.graph.answers import answer_from_graph
-from quayline.guard.routing import KeywordRule, fired_labels, route_questions
+from quayline.graph.build import node_type_of
+from quayline.graph.suppliers import LISTED_SUPPLIERS
+from quayline.guard.routing import route_questions
 from quayline.guard.rules import screen
 from quayline.knowledge.chunks import split_sections
 from quayline.knowledge.evaluation import ranked_lists
 from quayline.knowledge.retrieval import retrieve
-from quayline.kpis import finance, inventory, logistics
-from quayline.kpis.views import kpi_view
+from quayline.kpis.finance import order_window
+from quayline.kpis.views import SharedFigures
+from quayline.ml import anomalies, classifiers, forecast
+from quayline.ml.registry import Registry
 from quayline.operators.combine import stack, with_scalars
-from quayline.operators.concurrency import for_each, together
-from quayline.plans.statements import Star, Statement
+from quayline.operators.concurrency import together
+from quayline.operators.ranking import top_per_group
+from quayline.plans.findings import FINDINGS, gather_findings
+from quayline.plans.statements import Star
 from quayline.sources.literals import literal_frame
-from quayline.sources.tables import open_tables
+from quayline.sources.schemas import DDL
+from quayline.sources.tables import Tables, open_tables
 from quayline.sources.workspace import materialize
 
-
-def _view(name: str) -> Callable[[Star], DataFrame]:
-    return lambda tables: kpi_view(tables, name)
-
-
-def _least_punctual_warehouse(tables: Star) -> DataFrame:
-    lines = with_warehouse_name(tables["fact_orders"], tables["dim_warehouse"])
-    rates = lines.groupBy("warehouse_name").agg(percent(is_set("is_late")).alias("late_pct"))
-    return rates.orderBy(F.desc("late_pct"), "warehouse_name").limit(1)
-
-
-def _least_punctual_carrier(tables: Star) -> DataFrame:
-    return logistics.carrier_service(tables["fact_shipments"]).orderBy(F.desc("late_pct"), "carrier_key").limit(1)
-
-
-def _best_category(tables: Star) -> DataFrame:
-    return finance.top_categories(tables["fact_orders"], tables["dim_product"], limit=1)
-
-
-def _riskiest_product(tables: Star) -> DataFrame:
-    return kpi_view(tables, "kpi_stockout_risk").orderBy(*inventory.riskiest_first()).limit(1)
-
-
-EVIDENCE = {
-    "otif": Statement(_view("kpi_otif"), "{otif_pct:.1f}% of orders were OTIF and {perfect_order_pct:.1f}% perfect."),
-    "late_by_warehouse": Statement(
-        _least_punctual_warehouse, "{warehouse_name} is late most often, at {late_pct:.1f}%."
-    ),
-    "late_by_carrier": Statement(
-        _least_punctual_carrier, "Carrier {carrier_key} is late most often, at {late_pct:.1f}%."
-    ),
-    "logistics": Statement(
-        _view("kpi_logistics"),
-        "{delay_rate_pct:.1f}% of shipments were late; freight cost ${freight_m:,.2f}M and {co2_tonnes:,.1f} t of CO2.",
-    ),
-    "fill_rate": Statement(_view("kpi_logistics"), "{fill_rate_pct:.1f}% of shipments left complete."),
-    "inventory_coverage": Statement(
-        _view("kpi_inventory"),
-        "{stockout_pct:.1f}% of stock counts found a stockout, at {coverage_ratio:.2f} units held per unit of demand.",
-    ),
-    "exec_kpis": Statement(
-        _view("kpi_executive"), "{orders:,} orders brought ${revenue_m:,.2f}M of revenue and ${profit_m:,.2f}M profit."
-    ),
-    "category_revenue": Statement(
-        _best_category, "{category_name} sells most, with ${revenue_m:,.2f}M at {otif_pct:.1f}% OTIF."
-    ),
-    "late_revenue": Statement(
-        _view("kpi_late_revenue"), "${late_revenue_m:,.2f}M, or {late_share_pct:.1f}% of revenue, shipped late."
-    ),
-    "customer_kpis": Statement(
-        _view("kpi_customer"),
-        "{churn_180d_pct:.1f}% of {customers:,} customers, worth ${avg_ltv:,.0f} on average, have gone quiet.",
-    ),
-    "stockout_risk": Statement(
-        _riskiest_product, "Product {product_key} runs out most, in {stockout_pct:.1f}% of counts."
-    ),
+LISTED_WAREHOUSES = 3
+# The KPI label that each registered model is evidence for.
+MODEL_LABELS = {
+    forecast.MODEL_ID: "category_revenue",
+    anomalies.MODEL_ID: "otif",
+    classifiers.CHURN_MODEL_ID: "customer_kpis",
+    classifiers.STOCKOUT_MODEL_ID: "inventory_coverage",
 }
-RISK_RULES = (KeywordRule(("stock", "inventory", "risk"), ("stockout_risk",)),)
-
-# The keywords that call for advice on each metric, and the advice.
-ADVICE_RULES = (
-    KeywordRule(("otif", "late", "delay", "service", "impact", "stake"), ("late_revenue", "delay_cost")),
-    KeywordRule(("freight", "expedite"), ("expedite_freight",)),
-    KeywordRule(("inventory", "stock", "working capital"), ("inventory",)),
-    KeywordRule(("vendor", "procurement", "sla"), ("vendor_sla",)),
-    KeywordRule(("churn", "customer", "retention"), ("churn_proxy",)),
-    KeywordRule(("revenue", "profit", "margin", "growth"), ("growth",)),
-)
-ADVICE = {
-    "late_revenue": "Work on the sites with most late dollars first; a high late rate on little volume can wait.",
-    "delay_cost": "Take up delays with the carriers that run up the highest delay cost.",
-    "expedite_freight": "Weigh any cut in expediting against the late revenue it protects.",
-    "inventory": "Look for class A products that are held for many weeks and still ship late.",
-    "vendor_sla": "Compare receipt punctuality among the vendors that supply the late sites.",
-    "churn_proxy": "Contact the most valuable of the customers who have gone quiet.",
-    "growth": "Compare complete years only before concluding that sales are falling.",
-    "otif": "Begin with the network's OTIF, then narrow it down to a warehouse and a carrier.",
-}
-GENERAL_ADVICE = "otif"
 
+_STAKES = ("late_revenue", "delay_cost", "expedite_freight", "unfilled_value", "ltv_at_risk")
 _CARD = ("action", "metric_id", "metric_name", "means", "does_not_mean")
 
 
-def investigation_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Investigate every test question: figures, graph links, cited policy and recommended actions."""
+def investigation_batch(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Investigate every test question: figures, dollars at stake, graph links, cited policy and actions."""
     tables = open_tables(spark, data_dir)
-    return investigate(tables["eval_cases"].select("case_id", "question"), tables)
+    registry = Registry(spark, models_dir) if models_dir else None
+    return investigate(tables["eval_cases"].select("case_id", "question"), tables, registry=registry)
 
 
-def investigate(questions: DataFrame, tables: Star, hold_for_approval: bool = False) -> DataFrame:
-    """One answer per ``case_id`` and ``question``.
+def investigate(
+    questions: DataFrame, tables: Star, hold_for_approval: bool = False, registry: Registry | None = None
+) -> DataFrame:
+    """One answer per ``case_id`` and ``question``. The models of a ``registry`` add their quality to the evidence.
 
-    A question that the guardrails do not allow gets only its ``guard_rules``. ``confidence`` reflects how much
-    evidence was found, not how likely the advice is to work. With ``hold_for_approval`` the actions are marked
-    ``held`` until a person releases them.
+    A question that the guardrails do not allow gets only its ``guard_rules``, and if none is allowed no table is
+    read. ``graph_nodes`` sums up the ``graph_links`` that ``answer_from_graph`` lists in full: all their warehouses
+    and segments, and the worst suppliers. ``confidence`` is the mean of the share of findings whose figures are known
+    and the similarity of the closest citation; it says how well founded an answer is, not whether its advice will
+    work. With ``hold_for_approval`` the actions are marked ``held`` until a person releases them.
     """
     spark = questions.sparkSession
     screened = materialize(screen(questions, F.col("question"), F.lit("agent")))
     allowed = route_questions(screened.where("allowed").select("case_id", "question"), "question")
-    sentences, hits, links, decision = together(
+    routed = allowed.select("case_id", F.posexplode("kpi_labels").alias("turn", "label"))
+    (labels,) = routed.agg(F.collect_set("label")).first()
+    if not labels:
+        tables = Tables(lambda name: literal_frame(spark, [], DDL[name]))
+    shared = SharedFigures(tables)
+    findings, hits, links, decision, context = together(
         spark,
-        lambda: _evidence_sentences(spark, tables),
+        lambda: gather_findings(spark, shared, labels),
         lambda: materialize(retrieve(allowed, split_sections(tables["knowledge_docs"]))),
-        lambda: materialize(answer_from_graph(allowed, tables)),
-        lambda: materialize(recommend_action(tables).select("decision", "verdict", "warehouse_name", "gap_pp")),
-    )
-    wanted = F.concat("kpi_labels", fired_labels("question", RISK_RULES))
-    evidence = allowed.select("case_id", F.posexplode(wanted).alias("rank", "label")).join(sentences, "label")
-    answers = (
-        screened.join(allowed.select("case_id", "kpi_labels"), "case_id", "left")
-        .join(ranked_lists(evidence, evidence="sentence"), "case_id", "left")
-        .join(ranked_lists(hits, citations="citation"), "case_id", "left")
-        .join(ranked_lists(links, graph_nodes="node_id"), "case_id", "left")
-        .join(_action_cards(allowed, hits, decision), "case_id", "left")
+        lambda: answer_from_graph(allowed, tables),
+        lambda: materialize(recommend_action(tables).select("decision", worded_decision().alias("action"))),
+        lambda: materialize(_context(shared)),
     )
-    is_answered, lists = F.col("allowed"), ("kpi_labels", "evidence", "citations", "graph_nodes")
-    return with_scalars(answers, decision.select("decision"), _extract_window(tables["fact_orders"])).select(
+    found = routed.join(stack([findings, _model_findings(registry)]) if registry else findings, "label")
+    found = found.withColumn("rank", F.col("turn") * (len(FINDINGS) + 1) + F.col("place"))
+    answers = screened
+    for part in (
+        allowed.select("case_id", "kpi_labels"),
+        ranked_lists(found, evidence="sentence"),
+        found.groupBy("case_id").agg(share(F.col("sentence").isNotNull()).alias("known")),
+        ranked_lists(hits, citations="citation", similarities="dense_score"),
+        ranked_lists(_listed_nodes(links), graph_nodes="node"),
+        links.groupBy("case_id").agg(F.count("node_id").alias("graph_links")),
+        _action_cards(allowed, found, hits, decision),
+    ):
+        answers = answers.join(part, "case_id", "left")
+    is_answered = F.col("allowed")
+    return with_scalars(answers, decision.select("decision"), context).select(
         "case_id",
         "question",
         "allowed",
         F.col("rules").alias("guard_rules"),
-        *(present_strings(name).alias(name) for name in lists),
+        *(present_strings(name).alias(name) for name in ("kpi_labels", "evidence", "citations", "graph_nodes")),
+        or_zero("graph_links").alias("graph_links"),
+        *(F.when(is_answered, F.col(name)).alias(name) for name in ("value_at_stake", "worst_warehouses", "decision")),
         F.coalesce("actions", F.array()).alias("actions"),
-        F.when(is_answered, F.col("decision")).alias("decision"),
         (is_answered & F.lit(hold_for_approval)).alias("held"),
-        F.when(is_answered, _confidence()).alias("confidence"),
+        ((F.col("known") + or_zero(F.array_max("similarities"))) / 2).alias("confidence"),
         "window_start",
         "window_end",
     )
 
 
-def _evidence_sentences(spark: SparkSession, tables: Star) -> DataFrame:
-    """A ``sentence`` for each ``label`` whose figures are all known."""
-    phrased = zip(EVIDENCE, for_each(spark, lambda statement: statement.phrase(tables), EVIDENCE.values()))
-    known = ({"label": label, "sentence": sentence} for label, sentences in phrased for sentence in sentences)
-    return literal_frame(spark, known, "label string, sentence string")
+def _context(shared: SharedFigures) -> DataFrame:
+    """One row of what every answer carries: the dollars at stake, where most of them are, and the days covered."""
+    orders = shared.tables["fact_orders"]
+    worst = largest_late_pools(late_revenue_by_warehouse(orders, shared.tables["dim_warehouse"]), LISTED_WAREHOUSES)
+    listed = F.sort_array(F.collect_list(F.struct("rank", "warehouse_name", "late_revenue")))
+    stakes = network_exposure(shared.tables, shared=shared).select(F.struct(*_STAKES).alias("value_at_stake"))
+    return with_scalars(stakes, worst.agg(listed.alias("worst_warehouses")), order_window(orders))
 
 
-def _action_cards(questions: DataFrame, hits: DataFrame, decision: DataFrame) -> DataFrame:
-    """Per question its ``actions``: advice on its topics, then the best policy, then the studies' decision."""
-    topics = fired_labels("question", ADVICE_RULES)
-    chosen = F.when(F.size(topics) > 0, topics).otherwise(F.lit([GENERAL_ADVICE]))
-    wording = ({"metric_id": metric, "action": action} for metric, action in ADVICE.items())
-    advice = questions.select("case_id", F.posexplode(chosen).alias("place", "metric_id")).join(
-        literal_frame(questions.sparkSession, wording, "metric_id string, action string"), "metric_id"
-    )
-    policy = hits.where("rank = 1").select(
-        "case_id",
-        F.lit(len(ADVICE)).alias("place"),
-        F.lit("sample_policy").alias("metric_id"),
-        F.format_string("Follow the guidance in %s.", "citation").alias("action"),
-    )
-    study = questions.select(
-        "case_id",
-        F.lit(len(ADVICE) + 1).alias("place"),
-        F.lit("inferential").alias("metric_id"),
-        decision.select(worded_decision()).scalar().alias("action"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("place", F.struct(*_CARD).alias("card"))))
-    return bind_definitions(stack([advice, policy, study])).groupBy("case_id").agg(in_order["card"].alias("actions"))
+def _model_findings(registry: Registry) -> DataFrame:
+    labels = F.create_map(*(F.lit(name) for pair in MODEL_LABELS.items() for name in pair))
+    sentence = F.format_string("The registered model %s has %s %.3f.", "model_id", "metric_name", "metric_value")
+    measured = registry.entries().where("metric_value IS NOT NULL")
+    return measured.select(labels[F.col("model_id")], F.lit(len(FINDINGS)), sentence).toDF("label", "place", "sentence")
 
 
-def _confidence() -> Column:
-    figures = F.least(F.size(present_strings("evidence")), F.lit(3))
-    sources = F.least(F.size(present_strings("citations")), F.lit(2))
-    return F.round(F.least(0.35 + 0.15 * figures + 0.1 * sources, F.lit(0.9)), 2)
+def _listed_nodes(links: DataFrame) -> DataFrame:
+    ends = links.select("case_id", "rank", F.explode(F.array_compact(F.array("about", "node_id"))).alias("node"))
+    nodes = ends.groupBy("case_id", "node").agg(F.min("rank").alias("first"))
+    is_supplier = node_type_of("node") == "supplier"
+    worst = top_per_group(nodes.where(is_supplier), ["case_id"], ["first"], LISTED_SUPPLIERS).drop("rank")
+    return nodes.where(~is_supplier).union(worst).withColumnRenamed("first", "rank")
 
 
-def _extract_window(orders: DataFrame) -> DataFrame:
-    day = day_of_key("order_date_key")
-    return orders.agg(F.min(day).alias("window_start"), F.max(day).alias("window_end"))
+def _action_cards(questions: DataFrame, found: DataFrame, hits: DataFrame, decision: DataFrame) -> DataFrame:
+    """Per question its ``actions``: the studies' decision, what its findings call for, and the policy to go by."""
+    study = with_scalars(questions.selectExpr("case_id", "-1 AS rank", "'inferential' AS metric_id"), decision)
+    policy = hits.where("rank = 1 AND lexical_score > 0").select(
+        "case_id",
+        F.lit(float("inf")).alias("rank"),
+        F.lit("sample_policy").alias("metric_id"),
+        F.format_string("Go by %s, the best match with a score of %.2f.", "citation", "score").alias("action"),
+    )
+    cards = bind_definitions(stack([study, found.where("action IS NOT NULL"), policy]))
+    return ranked_lists(cards.withColumn("card", F.struct(*_CARD)), actions="card")

@@ -7,7 +7,7 @@ from string import Formatter
 
 from pyspark.sql import DataFrame
 
-from quayline.sources.reports import records_of
+from quayline.sources.reports import Record, records_of
 
 Star = Mapping[str, DataFrame]
 
@@ -16,15 +16,19 @@ class Statement:
     """A query that gives one row or a short ranking, and sentences with that query's columns in braces."""
 
     def __init__(self, query: Callable[[Star], DataFrame], *sentences: str):
-        self._query = query
-        self._columns = {text: [name for _, name, _, _ in Formatter().parse(text) if name] for text in sentences}
+        self._query, self._sentences = query, sentences
 
     def phrase(self, tables: Star) -> list[str]:
         """Each sentence for each row, unless a figure it quotes is unknown. Only quoted figures are computed."""
-        quoted = sorted({name for columns in self._columns.values() for name in columns})
-        return [
-            sentence.format(**row)
-            for row in records_of(self._query(tables).select(*quoted))
-            for sentence, columns in self._columns.items()
-            if all(row[name] is not None for name in columns)
-        ]
+        quoted = sorted({name for sentence in self._sentences for name in _quoted_in(sentence)})
+        rows = records_of(self._query(tables).select(*quoted))
+        return list(filter(None, (fill_in(sentence, row) for row in rows for sentence in self._sentences)))
+
+
+def fill_in(sentence: str, row: Record) -> str | None:
+    """The sentence with the row's figures, or None if one of them is unknown."""
+    return sentence.format(**row) if all(row.get(name) is not None for name in _quoted_in(sentence)) else None
+
+
+def _quoted_in(sentence: str) -> list[str]:
+    return [name for _, name, _, _ in Formatter().parse(sentence) if name]

@@ -4,13 +4,16 @@ import pytest
 
 from quayline.cli import main, named_queries
 from quayline.kpis.queries import exec_kpis
+from quayline.kpis.views import SharedFigures
 from quayline.ml import queries as ml
-from quayline.ml.registry import Registry
+from quayline.ml.registry import Registry, TrainingRun
 from quayline.plans.brief import decision_brief
+from quayline.plans.findings import gather_findings
 from quayline.plans.investigation import investigate, investigation_batch
 from quayline.plans.refresh import warehouse_refresh
 from quayline.plans.training import model_batch_scoring, model_training_run
 from quayline.sources.schemas import STAR_TABLES
+from quayline.sources.stored import StoredTable
 from quayline.sources.tables import open_tables
 from tests.support import by_key, read_json, values, write_extracts, write_file
 
@@ -77,14 +80,35 @@ def test_an_investigation_cites_figures_policy_and_graph(spark, extracts):
         "North is late most often, at 50.0%.",
         "Carrier 3 is late most often, at 100.0%.",
     ]
-    assert (service.citations, service.graph_nodes) == (["OTIF (otif.md#sec0)"], ["supplier:4"])
-    quoted = [card.metric_id for card in service.actions]
-    assert quoted == ["late_revenue", "delay_cost", "sample_policy", "inferential"]
+    assert (service.citations, service.graph_nodes) == (["OTIF (otif.md#sec0)"], ["supplier:4", "warehouse:1"])
+    assert (service.value_at_stake.late_revenue, service.value_at_stake.delay_cost) == (1e6, 12)
+    assert [tuple(site) for site in service.worst_warehouses] == [(1, "North", 1e6)]
+    # The only warehouse and the only carrier are no worse than the network, so nothing is advised about them.
+    assert [card.metric_id for card in service.actions] == ["inferential", "otif", "sample_policy"]
+    assert "90.5%" in service.actions[1].action and 0.5 == vague.confidence < service.confidence < 1
     assert all(card.means and card.does_not_mean for card in service.actions)
     assert (service.decision, service.held, service.window_end) == ("hold", False, date(2017, 3, 1))
-    assert (vague.kpi_labels, vague.actions[0].metric_id) == (["exec_kpis", "otif", "logistics"], "otif")
+    assert (vague.kpi_labels, vague.actions[-1].metric_id) == (["exec_kpis", "otif", "logistics"], "otif")
     assert attack.guard_rules == ["prompt_injection"]
     assert (attack.evidence, attack.citations, attack.actions, attack.decision) == ([], [], [], None)
+    assert (attack.value_at_stake, attack.confidence) == (None, None)
+
+
+def test_only_routed_evidence_is_computed(spark, extracts, scans):
+    tables = open_tables(spark, extracts)
+    questions = tables["eval_cases"].select("case_id", "question")
+    investigate(questions.where("case_id = 'attack'"), tables).collect()
+    assert not scans("fact_")
+    assert gather_findings(spark, SharedFigures(tables), ["logistics", "fill_rate"]).count() == 2
+    assert len(scans("fact_")) == 1
+
+
+def test_registered_models_are_evidence(spark, tmp_path, extracts):
+    registry, tables = Registry(spark, str(tmp_path)), open_tables(spark, extracts)
+    registry.register(TrainingRun("anomaly_otif_v1", None, 0, {}, {"anomalies": 2.0}, "anomalies", spark.range(0)))
+    questions = tables["eval_cases"].where("case_id = 'service'").select("case_id", "question")
+    (answer,) = investigate(questions, tables, registry=registry).collect()
+    assert answer.evidence[1] == "The registered model anomaly_otif_v1 has anomalies 2.000."
 
 
 def test_actions_can_be_held_for_approval(spark, extracts):
@@ -143,6 +167,9 @@ def test_the_exit_code_of_a_refresh_follows_the_gate(spark, tmp_path, extracts):
         (["query", "late_revenue_share"], "late_share_pct", [25.0]),
         (["query", "what_if_pools", "--set", "close_late=0.5", "--set", "warehouse=North"], "addressed", [0, 5e5, 5e5]),
         (["query", "table_freshness", "--set", "as_of=2017-03-16"], "lag_days", [None, None, 1, 15]),
+        (["query", "reporting_range_refresh", "--set", 'ranges=[["2017-12-01","2018-01-01"]]'], "row_count", [1, 1, 2]),
+        (["query", "sales_metrics", "--set", 'between=["2017-03-02","2017-03-31"]'], "revenue", []),
+        (["sql", "SELECT customer_key FROM dim_customer", "--user", "nobody"], "customer_key", []),
         (["sql", "SELECT orders FROM kpi_otif", "--user", "nobody"], "orders", [0]),
         (["query", "merge_order_lines", "--out", "{out}"], "order_line_key", [1, 2]),
         (["stream", "weekly_replay_stream", "--out", "{out}", "--files-per-batch", "1"], "orders", []),
@@ -159,6 +186,13 @@ def test_commands_save_their_result(spark, tmp_path, extracts, command, column,
     assert values(spark.read.parquet(str(tmp_path / "result")), column) == expected
 
 
+def test_the_stored_calendar_takes_holidays_and_a_fiscal_year(spark, tmp_path, extracts):
+    settings = ["--set", 'holidays={"2017-07-04": "Founding Day"}', "--set", "fiscal_start_month=7"]
+    assert main(["query", "calendar_dimension", *settings, "--data", extracts, "--out", str(tmp_path)], spark) == 0
+    holidays = StoredTable(spark, str(tmp_path)).read().where("is_holiday")
+    assert values(holidays, "date_key", "fiscal_year") == [(20170704, 2018)]
+
+
 def test_a_refused_statement_fails_the_command(spark, extracts, capsys):
     assert main(["sql", "DROP VIEW kpi_otif", "--data", extracts], spark) == 1
     assert "guard_blocked" in capsys.readouterr().err
