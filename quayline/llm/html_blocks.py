@@ -56,6 +56,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as has-sidebar or tag-social describe the article, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+_STORY_CLASS = re.compile(r"\b(?:article|entry|post|story)(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 
@@ -76,8 +77,12 @@ class Element:
     holds_content: bool = False
 
     @property
-    def blocks(self) -> slice:
-        return slice(self.first, self.stop)
+    def blocks(self) -> range:
+        return range(self.first, self.stop)
+
+    @property
+    def size(self) -> int:
+        return self.stop - self.first
 
 
 @dataclass
@@ -86,6 +91,11 @@ class Block:
     link_density: float
     element: Element
 
+    @property
+    def own_length(self) -> float:
+        """The characters outside links."""
+        return len(self.text) * (1 - self.link_density)
+
 
 def read_page(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks in page order, and the block-level elements with the inner ones first."""
@@ -158,16 +168,17 @@ class _Reader:
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
         mark = _mark_of(tag, attributes) if attributes or tag in _FURNITURE_TAGS else None
         is_content = not mark and (tag in ("article", "main") or attributes.get("role") in ("article", "main"))
+        classes = attributes.get("class", "")
         element = Element(
             tag,
             self._holder,
             first=len(self._blocks),
-            classes=attributes.get("class", ""),
+            classes=classes,
             mark=mark,
             silent=outer.silent or tag in _SILENT_TAGS or _is_hidden(attributes),
             # Marked inline text weighs like a link: it sinks a block that it fills, but leaves no hole in prose.
             linked=outer.linked or (tag == "a" and "href" in attributes) or (mark is not None and not is_block),
-            in_content=outer.in_content or is_content,
+            in_content=outer.in_content or is_content or (tag != "body" and bool(_STORY_CLASS.search(classes))),
             holds_content=is_content,
         )
         self._stack.append(element)

@@ -8,7 +8,7 @@ as menu, advert or comment is set aside, and the edges of its article count as g
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.llm.html_blocks import COMMENTS, HEADER, HEADINGS, Block, Element, read_page
+from quayline.llm.html_blocks import HEADINGS, Block, read_page
+from quayline.llm.html_layout import Layout
 from quayline.llm.texts import per_text
 
 GOOD, BAD, NEAR_GOOD, SHORT = "good", "bad", "near good", "short"
@@ -33,12 +34,8 @@ STOP_WORDS = frozenset(
     al como con del el ha las lo los más no o para pero por su sus una y""".split()
 )
 
-_COMMENTS_HEADING = re.compile(
-    r"(\d+ |reader |user )?(comments?|replies|responses|kommentare|commentaires|comentarios)( \(\d+\))?:?"
-    r"|leave a (comment|reply)",
-    re.IGNORECASE,
-)
-_LATIN_OR_NO_LETTER = re.compile(r"[\x00-ɏ\W\d]+")
+_WORD = re.compile(r"\w+")
+_LATIN_OR_NO_LETTER = re.compile(r"[\x00-\u024f\W\d]+")
 
 
 @dataclass(frozen=True)
@@ -65,14 +62,13 @@ class BlockRules:
 
     def in_article(self, block: Block, label: str) -> str:
         """Articles hold tables, code and cited links, so there only a block that is mostly links is bad by itself."""
-        own_length = len(block.text) * (1 - block.link_density)
-        mostly_links = block.link_density > self.max_link_density_in_article and own_length < self.short_length
+        mostly_links = block.link_density > self.max_link_density_in_article and block.own_length < self.short_length
         return SHORT if label == BAD and not mostly_links else label
 
     def _stop_density(self, text: str) -> float:
         """Text in another script cannot be judged by the list, and is given the benefit of the doubt."""
-        words = text.lower().split()
-        density = sum(map(self.stop_words.__contains__, words)) / len(words)
+        words = _WORD.findall(text.lower())
+        density = sum(map(self.stop_words.__contains__, words)) / max(len(words), 1)
         if density < self.low_stop_density and 2 * len(_LATIN_OR_NO_LETTER.sub("", text)) > len(text):
             return self.high_stop_density
         return density
@@ -98,44 +94,32 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     blocks, elements = read_page(html)
     labels = [rules.classify(block) for block in blocks]
-    aside = _marked_as_surroundings(blocks, elements, labels)
-    article = _find_article(blocks, elements, labels, aside)
-    in_scope = _covered(len(blocks), (element.blocks for element in article or elements[-1:]))
-    chosen = [(block, label) for block, label, inside, out in zip(blocks, labels, in_scope, aside) if inside > out]
-    kept = _settle([block for block, _ in chosen], [label for _, label in chosen], bool(article), rules)
-    return "\n\n".join(block.text for block in kept)
-
-
-def _settle(blocks: list[Block], labels: list[str], is_article: bool, rules: BlockRules) -> Iterable[Block]:
-    """The second pass. On a page with no article to be found, the paragraphs beside prose stand in for one."""
-    prose = [block.element for block, label in zip(blocks, labels) if label in (GOOD, NEAR_GOOD)]
-    homes = {element.parent for element in prose if element.tag == "p"}
-    trusted = [is_article or (_is_running_text(block.element) and block.element.parent in homes) for block in blocks]
-    labels = [rules.in_article(block, label) if sure else label for block, label, sure in zip(blocks, labels, trusted)]
-    if GOOD not in labels:
-        labels = [GOOD if label == NEAR_GOOD and sure else label for label, sure in zip(labels, trusted)]
-    edge = GOOD if is_article else BAD
+    places, is_sure = Layout(blocks, elements, [label in (GOOD, NEAR_GOOD) for label in labels]).article()
+    blocks, labels = [blocks[place] for place in places], [labels[place] for place in places]
+    if is_sure:
+        labels = list(map(rules.in_article, blocks, labels))
+    return "\n\n".join(block.text for block, stays in zip(blocks, _settle(blocks, labels, is_sure)) if stays)
+
+
+def _settle(blocks: list[Block], labels: list[str], in_article: bool) -> Iterator[bool]:
+    """The second pass: whether each block stays, given the nearest decided blocks on either side.
+
+    Between a good and a bad one, a block needs to be near good or to have a near good one on its bad side. Within
+    a known article, one neighbour that is not bad is enough.
+    """
+    edge = GOOD if in_article else BAD
     decided, judged = _neighbours(labels, (GOOD, BAD), edge), _neighbours(labels, (GOOD, BAD, NEAR_GOOD), edge)
-    for place, (block, label) in enumerate(zip(blocks, labels)):
-        before, after = decided[place]
+    for block, label, (before, after), nearest, following in zip(blocks, labels, decided, judged, [*labels[1:], edge]):
         if label in (GOOD, BAD):
-            stays = label == GOOD
-        elif block.element.tag == "h1":
-            stays = trusted[place] or after == GOOD
+            yield label == GOOD
         elif block.element.tag in HEADINGS:
-            stays = after == GOOD or (trusted[place] and labels[place + 1 : place + 2] != [BAD])
-        elif trusted[place]:
-            stays = GOOD in (before, after) or NEAR_GOOD in (label, *judged[place])
+            yield after == GOOD or (in_article and (block.element.tag == "h1" or following != BAD))
+        elif in_article:
+            yield label == NEAR_GOOD or nearest != (BAD, BAD)
         elif before == after:
-            stays = before == GOOD
+            yield before == GOOD
         else:
-            stays = NEAR_GOOD in (label, judged[place][after == BAD])
-        if stays:
-            yield block
-
-
-def _is_running_text(element: Element) -> bool:
-    return element.tag in ("p", "pre", "blockquote") or element.tag in HEADINGS
+            yield NEAR_GOOD in (label, nearest[after == BAD])
 
 
 def _neighbours(labels: list[str], among: tuple[str, ...], edge: str) -> list[tuple[str, str]]:
@@ -145,69 +129,3 @@ def _neighbours(labels: list[str], among: tuple[str, ...], edge: str) -> list[tu
         return list(accumulate(order, lambda last, label: label if label in among else last, initial=edge))[:-1]
 
     return list(zip(carried(labels), reversed(carried(reversed(labels)))))
-
-
-def _marked_as_surroundings(blocks: list[Block], elements: list[Element], labels: list[str]) -> list[bool]:
-    """Which blocks the markup gives away. An element that wraps the whole article is not believed."""
-    length = _totals(len(block.text) * (1 - block.link_density) for block in blocks)
-    headlines = _totals(block.element.tag == "h1" for block in blocks)
-    prose = _totals(label == GOOD for label in labels)
-    marked, article_headers = [], []
-    for element in filter(lambda element: element.mark, elements):
-        looks_whole = element.holds_content or (prose(element) and (headlines(element) or element.tag == "form"))
-        if element.mark == COMMENTS or not looks_whole or 2 * length(element) <= length(elements[-1]):
-            heads_article = element.mark == HEADER and element.in_content
-            (article_headers if heads_article else marked).append(element.blocks)
-    for place, block in enumerate(blocks):
-        if block.element.tag in HEADINGS and block.element.tag != "h1" and _COMMENTS_HEADING.fullmatch(block.text):
-            marked.append(slice(place, block.element.parent.stop))
-    return [
-        is_marked or (in_header and block.element.tag not in HEADINGS and label not in (GOOD, NEAR_GOOD))
-        for block, label, is_marked, in_header in zip(
-            blocks, labels, _covered(len(blocks), marked), _covered(len(blocks), article_headers)
-        )
-    ]
-
-
-def _find_article(blocks: list[Block], elements: list[Element], labels: list[str], aside: list[bool]) -> list[Element]:
-    """The elements that make up the article: as marked, or else the least with the headline and half the text."""
-    length = _totals(0 if out else len(block.text) * (1 - block.link_density) for block, out in zip(blocks, aside))
-    headlines = _totals(
-        block.element.tag == "h1" and not out and block.link_density < 1 for block, out in zip(blocks, aside)
-    )
-    page = elements[-1]
-    marked = [
-        element
-        for element in elements
-        if element.in_content and element.holds_content and length(element)
-        if 4 * length(element) >= length(page) or (headlines(element) and element.stop - element.first > 1)
-    ]
-    if marked:
-        best = max(marked, key=lambda element: (element.tag == "article", headlines(element) > 0, length(element)))
-    else:
-        headed = (element for element in elements if headlines(element) and element.stop - element.first > 1)
-        best = next((element for element in headed if 2 * length(element) >= length(page)), page)
-        if best.blocks == page.blocks and BAD in labels:
-            return []
-
-    def belongs(element: Element) -> bool:
-        """Articles also come in several like parts, and with the headline just above them."""
-        if (element.parent, element.tag, element.classes) == (best.parent, best.tag, best.classes):
-            return bool(best.classes) or best.tag == "section" or headlines(element) == headlines(best)
-        return element.tag == "h1" and element.parent is best.parent and not headlines(best)
-
-    return list(filter(belongs, elements))
-
-
-def _totals(values: Iterable[float]) -> Callable[[Element], float]:
-    """The sum of one value per block over any element."""
-    running = list(accumulate(values, initial=0))
-    return lambda element: running[element.stop] - running[element.first]
-
-
-def _covered(size: int, ranges: Iterable[slice]) -> list[bool]:
-    steps = [0] * (size + 1)
-    for span in ranges:
-        steps[span.start] += 1
-        steps[span.stop] -= 1
-    return [depth > 0 for depth in accumulate(steps[:-1])]

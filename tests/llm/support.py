@@ -31,8 +31,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "one",
     "Two  Words ",
-    "ÉCOLE Straße İstanbul ΟΔΟΣ ǅ ﬁn é",
-    "no\xa0break em \x85 next\x1c\x1f 　   wide​\x00",
+    "ÉCOLE Straße İstanbul ΟΔΟΣ ǅ ﬁn e\u0301",
+    "no\xa0break\u2003em \x85 next\x1c\x1f \u3000 \u2028 wide\u200b\x00",
     "it's they'LL 'd ''s 12,345.67 a.b,c...",
     "<|endoftext|>x <|startoftext|> <|ENDOFTEXT|> <|endoftext",
     "日本語のテキスト 🚚🚚 \U0010ffff",

@@ -18,7 +18,7 @@ from quayline.llm.texts import offsets_of
 from tests.llm.support import ODD_TEXTS, documents, odd_rows, read_rows
 from tests.support import assert_same_rows, frame, values
 
-FRAGMENTS = st.sampled_from([*"aAé .,'s1!\n\t\xa0\x85 　́Σà", "  ", "the", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*"aAé .,'s1!\n\t\xa0\x85\u2003\u3000\u0301Σà", "  ", "the", "<|endoftext|>"])
 TEXTS = st.lists(st.lists(FRAGMENTS | st.characters(codec="utf-8")).map("".join), min_size=1, max_size=8)
 
 

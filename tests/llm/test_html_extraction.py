@@ -39,6 +39,16 @@ LAYOUTS = {
         <div class="ad">{COMMENT}</div><p>Nobody knew why.</p><aside>{NOTICE}</aside><h2>Later</h2>
         <p>{SECOND}<button>Share</button></p><p hidden>{NOTICE}</p><p style="display: none">x</p><p>The end.</p>
         <h3>More stories</h3>{LINKS}</article>""",
+    "long unmarked comments": f"""<div><h1>Port News</h1></div>{LINKS * 3}<div><div>{STORY}</div>
+        <div>{f'<div><b>pat</b><p>{COMMENT}</p></div>' * 9}</div></div>""",
+    "comments among the paragraphs": f"<main>{STORY}<div><div><b>pat</b><p>{COMMENT}</p></div></div></main>",
+    "comments as inner articles": f"<article>{STORY}<div>{f'<article><p>{COMMENT}</article>' * 3}</div></article>",
+    "headline apart": f"""<div>{NOTICE}</div>{LINKS}<div><h1>Harbour shut</h1><span>Tuesday</span></div>
+        <div>{STORY.partition("</h1>")[2]}</div><div>{NOTICE}</div>""",
+    "header by class": f"""<div class="site-header"><h1>Port News</h1></div><div class="post">
+        <div class="header"><h1>Harbour shut</h1>Tuesday</div>{STORY.partition("</h1>")[2]}</div>""",
+    "line breaks": f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(STORY_BLOCKS)}<td>{NOTICE}</table>",
+    "only divisions": f"{LINKS}<div>{''.join(f'<div>{text}</div>' for text in STORY_BLOCKS)}</div><div>Top</div>",
     "in parts": f"""{LINKS}<div><h1>Harbour shut</h1><article class="part"><p>{FIRST}</p><p>Nobody knew why.</article>
         <div>Buy now</div><article class="part"><h2>Later</h2><p>{SECOND}</p><p>The end.</p></article></div>""",
 }
@@ -70,7 +80,7 @@ def test_short_blocks_take_the_label_of_their_decided_neighbours():
         ('<p title="1 > 0">a < b <!-- <p>x --></p><script>"</p><p>x"</SCRIPT><style>p{}</style>', "a < b"),
         ("<ul><li>a<li>b</ul><pre>x  = 1</pre><table><tr><td>1<td>2</table>", "a\n\nb\n\nx = 1\n\n1\n\n2"),
         ("<b><p>a</b> b</p><![odd]><svg><text>x</text></svg><p>c<", "a b\n\nc<"),
-        (f"<p>a&#{'9' * 5000};&#{'0' * 5000}65;", "a�A"),
+        (f"<p>a&#{'9' * 5000};&#{'0' * 5000}65;", "a\ufffdA"),
         (f'<p>{SENTENCE} <a href="/">{SENTENCE}</a>', f"{SENTENCE} {SENTENCE}"),
     ],
 )

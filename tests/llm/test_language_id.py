@@ -28,7 +28,7 @@ def model(spark):
 
 
 def test_ngrams_are_counted_within_each_text():
-    texts, plain = ["Abab, AB!", "", "12 ́", "é", "x" * 1000], [" abab ab ", "", "", " é ", f" {'x' * 1000} "]
+    texts, plain = ["Abab, AB!", "", "12 \u0301", "é", "x" * 1000], [" abab ab ", "", "", " é ", f" {'x' * 1000} "]
     counts = ngram_counts(pa.array(texts))
     for text, start, stop in zip(plain, counts.offsets, counts.offsets[1:]):
         grams = Counter(text[place : place + n] for n in (1, 2, 3) for place in range(len(text) - n + 1))
@@ -66,7 +66,7 @@ def test_the_whole_text_decides(spark, model):
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
-    rows = [*odd_rows(), (30, "12 + ² _ 🚚 ́")]
+    rows = [*odd_rows(), (30, "12 + ² _ 🚚 \u0301")]
     predicted = identify_language(documents(spark, rows), model).collect()
     assert Counter((row.doc_id, row.lang_pred == "und") for row in predicted) == Counter(
         (doc_id, not any(map(str.isalpha, text or ""))) for doc_id, text in rows
