@@ -45,7 +45,8 @@ def read_arrivals(spark: SparkSession, data_dir: str, table: str, pace: Pace = P
 
 def watch_files(spark: SparkSession, path: str, schema: StructType | str, pace: Pace = Pace()) -> DataFrame:
     """A Parquet file, or a folder that such files arrive in, as a stream."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark passes over a new file that is dated a week before one it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if not files.exists(spark, path):
         raise FileNotFoundError(f"there is no file or folder to watch at {path}")
     if pace.files_per_batch:

@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 
 import quayline
-from quayline.cli import named_queries
+from quayline.cli import QUERY_MODULES, named_queries
 from tests.support import assert_matches_sql
 
-SQL_FILES = sorted(Path(quayline.__file__).parent.glob("*/sql/*.sql"))
+PACKAGES = {Path(quayline.__file__).parent / module.partition(".")[0] for module in QUERY_MODULES}
+SQL_FILES = sorted(path for package in PACKAGES for path in package.glob("sql/*.sql"))
 
 
 @pytest.mark.parametrize("folder", ["rough_dir", "empty_dir"])

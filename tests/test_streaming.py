@@ -1,4 +1,5 @@
 import json
+import os
 import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta
@@ -118,6 +119,15 @@ def test_a_request_counts_once_however_late_it_comes_again(deliver):
     ]
 
 
+def test_a_new_file_counts_however_old_its_date(spark, tmp_path):
+    for number, modified in enumerate([2e9, 1e9]):
+        path = tmp_path / "request_log.parquet" / str(number)
+        write_file(path, "request_log", [request(number, surface="agent")])
+        os.utime(path, (modified, modified))
+        trail = queries.audit_log_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    assert trail.count() == 2
+
+
 def test_a_stream_from_nowhere_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         queries.audit_log_stream(spark, str(tmp_path))
