@@ -7,7 +7,6 @@ as it was before or after a change, never in between, and nothing is ever delete
 
 from __future__ import annotations
 
-import posixpath
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
@@ -19,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from quayline.sources import files
 from quayline.sources.literals import literal_frame
-from quayline.sources.transfer import Copy, copy_files, data_files
+from quayline.sources.transfer import copy_files, data_files
 
 _COMMITS = "commits"
 _DATA = "data"
@@ -94,12 +93,9 @@ class StoredTable:
         version, original = self.version(), source._latest()
         origin, home = (files.qualified(self.spark, table.path) for table in (source, self))
         folders = {name: files.join(_DATA, files.unique_name()) for name in original["folders"]}
-        copies = (
-            Copy(files.join(origin, file), files.join(home, folders[name], posixpath.basename(file)))
-            for name, folder in original["folders"].items()
-            for file in data_files(self.spark, folder, origin)
-        )
-        copy_files(self.spark, copies)
+        for name, folder in original["folders"].items():
+            source_folder = files.join(origin, folder)
+            copy_files(data_files(self.spark, source_folder), source_folder, files.join(home, folders[name]))
         self._commit(version + 1, StructType.fromJson(original["schema"]), folders, original["note"])
 
     def replace_partitions(

@@ -5,67 +5,59 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayline.sources import files
-from quayline.sources.literals import literal_frame
-from quayline.sources.reports import Record, records_of
+from quayline.sources.reports import Record
+from quayline.sources.workspace import materialize
 
 _BLOCK_BYTES = 8 << 20
-_COPY = "source string, target string, known_sha256 string, distrust_target boolean"
-_RECEIPT = "target string, size bigint, sha256 string, skipped boolean"
 
 
-class Copy(NamedTuple):
-    """Two qualified paths. If the target exists and the source still has ``known_sha256``, nothing is copied.
-
-    With ``distrust_target`` the target is read too, and must have that hash itself.
-    """
-
-    source: str
-    target: str
-    known_sha256: str | None = None
-    distrust_target: bool = False
-
+def data_files(spark: SparkSession, root: str, path: str = "") -> DataFrame:
+    """The ``name``, relative to the qualified folder ``root``, of each file that Spark would read at ``path`` in it."""
+    listing = spark.read.format("binaryFile").load(files.join(root, path), recursiveFileLookup=True)
+    return listing.select(F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias("name"))
 
-def copy_files(spark: SparkSession, copies: Iterable[Copy]) -> dict[str, Record]:
-    """Make the copies and return, by target, each file's ``size``, ``sha256`` and whether it was ``skipped``."""
-    receipts = literal_frame(spark, (copy._asdict() for copy in copies), _COPY).mapInArrow(_copy_batches, _RECEIPT)
-    return {receipt.pop("target"): receipt for receipt in records_of(receipts)}
 
+def copy_files(names: DataFrame, origin: str, target: str, distrust_copies: bool = False) -> DataFrame:
+    """Copy each ``name`` between qualified folders, and add its ``size``, ``sha256`` and whether it was ``skipped``.
 
-def data_files(spark: SparkSession, path: str, root: str) -> list[str]:
-    """The files that Spark would read at ``path``, named relative to the qualified folder ``root``."""
-    listing = spark.read.format("binaryFile").load(files.join(root, path), recursiveFileLookup=True)
-    return sorted(posixpath.relpath(unquote(urlsplit(uri).path), _plain_path(root)) for uri in listing.inputFiles())
+    A file is skipped if its copy exists and it still has the row's ``known_sha256``. With ``distrust_copies`` the
+    copy is read too, and must have that hash itself.
+    """
 
+    def copy_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                paths = (files.join(folder, row["name"]) for folder in (origin, target))
+                receipt = _copy_file(*paths, row.pop("known_sha256", None), distrust_copies)
+                yield pa.RecordBatch.from_pylist([row | receipt])
 
-def _copy_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for copy in batch.to_pylist():
-            yield pa.RecordBatch.from_pylist([_copy_file(**copy)])
+    receipts = f"{names.drop('known_sha256').schema.toDDL()}, size bigint, sha256 string, skipped boolean"
+    return materialize(names.mapInArrow(copy_batches, receipts))
 
 
-def _copy_file(source: str, target: str, known_sha256: str | None, distrust_target: bool) -> Record:
+def _copy_file(source: str, target: str, known_sha256: str | None, distrust_copy: bool) -> Record:
     system, path = _open_location(target)
     if known_sha256 and (existing := system.get_file_info(path)).is_file:
         size, sha256 = _read_through(source)
-        landed = _read_through(target) if distrust_target else (existing.size, known_sha256)
+        landed = _read_through(target) if distrust_copy else (existing.size, known_sha256)
         if (size, sha256) == landed == (size, known_sha256):
-            return {"target": target, "size": size, "sha256": sha256, "skipped": True}
+            return {"size": size, "sha256": sha256, "skipped": True}
     # Copying under a hidden name first makes a retried or interrupted task harmless.
     system.create_dir(posixpath.dirname(path))
     draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft")
     with system.open_output_stream(draft, compression=None) as sink:
         size, sha256 = _read_through(source, sink)
     system.move(draft, path)
-    return {"target": target, "size": size, "sha256": sha256, "skipped": False}
+    return {"size": size, "sha256": sha256, "skipped": False}
 
 
 def _read_through(source: str, sink: pa.NativeFile | None = None) -> tuple[int, str]:

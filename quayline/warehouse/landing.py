@@ -1,53 +1,53 @@
 """Land source files byte for byte, skipping those that have not changed since the last run.
 
-Executors hash and copy the files. Only the manifest, one entry per file, is gathered in one place.
+Executors hash and copy the files, and write the manifest's entries as a table of JSON lines. ``manifest.json`` has
+only the totals and the place of that table.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quayline.functions.core import content_hash, row_count
+from quayline.operators.combine import stack
 from quayline.sources import files
-from quayline.sources.reports import Record
+from quayline.sources.literals import literal_frame
+from quayline.sources.reports import Record, records_of
 from quayline.sources.tables import table_path
-from quayline.sources.transfer import Copy, copy_files, data_files
+from quayline.sources.transfer import copy_files, data_files
 
 MANIFEST = "manifest.json"
 
+_ENTRY = "table string, name string, size bigint, sha256 string, skipped boolean"
+
 
 @dataclass(frozen=True)
 class Landing:
-    """The outcome of a run: a manifest entry for every file offered."""
+    """The outcome of a run: the manifest's ``entries``, one for every file offered, and their totals by table."""
 
-    spark: SparkSession
     folder: str
-    entries: Sequence[Record]
+    entries: DataFrame
+    tables: Mapping[str, Record]
 
     def read(self, table: str) -> DataFrame:
-        """A landed table. Only this run's files are read, so copies of withdrawn source files do no harm."""
-        root = table_path(self.folder, table)
-        paths = [files.join(self.folder, entry["name"]) for entry in self._entries_of(table)]
-        reader = self.spark.read if paths == [root] else self.spark.read.option("basePath", root)
-        return reader.parquet(*paths)
+        """A landed table. Copies of source files that have since been withdrawn are left out."""
+        spark, root = self.entries.sparkSession, table_path(self.folder, table)
+        if not self.tables[table]["withdrawn"]:
+            return spark.read.parquet(root)
+        names = self.entries.where(F.col("table") == table).select("name").toLocalIterator()
+        return spark.read.option("basePath", root).parquet(*(files.join(self.folder, name) for (name,) in names))
 
     def skipped(self, table: str) -> bool:
         """Whether none of a table's files had to be copied."""
-        return all(entry["skipped"] for entry in self._entries_of(table))
+        return not self.tables[table]["copied"]
 
     def digest(self, table: str) -> str:
-        """The SHA-256 of a table's file or, if it has several, of the list of their names and hashes."""
-        entries = self._entries_of(table)
-        if len(entries) == 1:
-            return entries[0]["sha256"]
-        listing = "".join(f"{entry['sha256']}  {entry['name']}\n" for entry in entries)
-        return hashlib.sha256(listing.encode()).hexdigest()
-
-    def _entries_of(self, table: str) -> list[Record]:
-        return [entry for entry in self.entries if entry["table"] == table]
+        """The SHA-256 of a table's file or, if it has several, a hash of their names and hashes."""
+        return self.tables[table]["digest"]
 
 
 def land(spark: SparkSession, source_dir: str, landing_dir: str, tables: Sequence[str]) -> Landing:
@@ -57,27 +57,35 @@ def land(spark: SparkSession, source_dir: str, landing_dir: str, tables: Sequenc
     everything is copied.
     """
     origin, folder = files.qualified(spark, source_dir), files.qualified(spark, landing_dir)
-    manifest_path = files.join(folder, MANIFEST)
+    manifest_path, offered = files.join(folder, MANIFEST), _files_of(spark, origin, tables)
     earlier = files.read_json_if_sound(spark, manifest_path)
-    known = _recorded_hashes(earlier)
+    earlier = earlier if isinstance(earlier, dict) else {}
+    known = _read_entries(spark, folder, earlier.get("entries")).selectExpr("name", "sha256 AS known_sha256")
+    wanted = offered.join(known, "name", "left").repartition(spark.sparkContext.defaultParallelism)
+    files.write_json(spark, manifest_path, {"state": "landing", "entries": earlier.get("entries")})
     # A run that was stopped may have replaced copies without recording it, so after one the copies are hashed too.
-    was_stopped = bool(known) and earlier.get("state") != "complete"
-    table_of = {name: table for table in tables for name in data_files(spark, table_path("", table), origin)}
-    copies = {
-        name: Copy(files.join(origin, name), files.join(folder, name), known.get(name), was_stopped)
-        for name in table_of
-    }
-    files.write_json(spark, manifest_path, {"state": "landing", "files": earlier["files"] if known else []})
-    receipts = copy_files(spark, copies.values())
-    entries = [{"table": table_of[name], "name": name, **receipts[copies[name].target]} for name in sorted(copies)]
-    skipped = sum(entry["skipped"] for entry in entries)
-    manifest = {"state": "complete", "copied": len(entries) - skipped, "skipped": skipped, "files": entries}
-    files.write_json(spark, manifest_path, manifest)
-    return Landing(spark, folder, entries)
-
-
-def _recorded_hashes(manifest: object) -> dict[str, str]:
-    try:
-        return {entry["name"]: str(entry["sha256"]) for entry in manifest["files"]}
-    except (KeyError, TypeError):
-        return {}
+    entries = copy_files(wanted, origin, folder, distrust_copies=earlier.get("state") != "complete")
+
+    location = files.join("manifests", files.unique_name())
+    entries.write.json(files.join(folder, location))
+    digest = F.when(F.count("sha256") == 1, F.max("sha256")).otherwise(content_hash(entries.select("name", "sha256")))
+    totals = entries.groupBy("table").agg(
+        F.count_if(~F.col("skipped")).alias("copied"), F.count_if("skipped").alias("skipped"), digest.alias("digest")
+    )
+    landed = _files_of(spark, folder, tables).groupBy("table").agg(row_count().alias("landed"))
+    totals = totals.join(landed, "table").withColumn("withdrawn", F.expr("landed - copied - skipped"))
+    by_table = {record.pop("table"): record for record in records_of(totals)}
+    counts = {name: sum(record[name] for record in by_table.values()) for name in ("copied", "skipped")}
+    files.write_json(spark, manifest_path, {"state": "complete", **counts, "entries": location, "tables": by_table})
+    return Landing(folder, entries, by_table)
+
+
+def _files_of(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFrame:
+    return stack(data_files(spark, folder, table_path("", name)).withColumn("table", F.lit(name)) for name in tables)
+
+
+def _read_entries(spark: SparkSession, folder: str, location: object) -> DataFrame:
+    """As many of a manifest's entries as can still be read."""
+    if not (isinstance(location, str) and files.exists(spark, files.join(folder, location))):
+        return literal_frame(spark, [], _ENTRY)
+    return spark.read.option("ignoreCorruptFiles", True).json(files.join(folder, location), _ENTRY)

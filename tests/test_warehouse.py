@@ -35,7 +35,7 @@ def test_landing_copies_only_what_changed(spark, tmp_path):
     content, manifest = (source / "dim_product.parquet").read_bytes(), read_json(target / "manifest.json")
     assert (target / "dim_product.parquet").read_bytes() == content
     assert (manifest["copied"], manifest["skipped"]) == (1, 1)
-    assert manifest["files"][1] == {
+    assert by_key(spark.read.json(str(target / manifest["entries"])), "table")["dim_product"].asDict() == {
         "table": "dim_product",
         "name": "dim_product.parquet",
         "size": len(content),
@@ -50,8 +50,8 @@ def test_landing_copies_only_what_changed(spark, tmp_path):
 
 
 def test_a_stopped_landing_copies_again_only_what_it_replaced(spark, tmp_path, monkeypatch):
-    def stop_after_copying(*arguments):
-        copy_files(*arguments)
+    def stop_after_copying(*arguments, **options):
+        copy_files(*arguments, **options)
         raise InterruptedError("stopped by the test")
 
     def land_product(key):
