@@ -13,6 +13,7 @@ from quayline.operators.distinct import ID_WORD, count_ids, ids_seen, with_id_bi
 from quayline.sources import files
 from quayline.sources.reports import write_summary
 from quayline.sources.stored import StoredTable, partitions_of
+from quayline.sources.workspace import materialize
 from quayline.streaming.runtime import Pace, start
 
 # A week is anomalous below this OTIF percentage, or above this late share of its revenue.
@@ -21,6 +22,7 @@ HIGH_LATE_SHARE = 0.7
 ALLOWED_LATENESS_DAYS = 7
 
 _TICK = "week_start date, revenue double, late_revenue double, otif_pct double, orders bigint, kind string"
+_ARRIVALS = "week_start date, overdue boolean, lines bigint, revenue double"
 
 
 def weekly_tallies(lines: DataFrame) -> DataFrame:
@@ -108,15 +110,35 @@ def mark_overdue(lines: DataFrame, allowed_lateness_days: int = ALLOWED_LATENESS
     return _by_week(lines).withColumn("overdue", F.col("landed_at").cast("date") >= closing_day)
 
 
-def arrival_totals(marked: DataFrame) -> DataFrame:
-    """Timely and overdue lines and revenue per week, from ``mark_overdue``."""
-    overdue, is_revenue = F.col("overdue"), is_set("is_revenue")
-    return marked.groupBy("week_start").agg(
-        F.count_if(~overdue).alias("timely_lines"),
-        F.count_if(overdue).alias("overdue_lines"),
-        total("net_sales", is_revenue & ~overdue).alias("timely_revenue"),
-        total("net_sales", is_revenue & overdue).alias("overdue_revenue"),
-    )
+class LateArrivals:
+    """Keeps each week's timely and overdue totals, and the ``overdue`` lines themselves, from one pass over a stream.
+
+    Each batch owns a partition of both tables, so repeating one after a stop changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._weeks, self.overdue = (StoredTable(spark, files.join(folder, name)) for name in ("weeks", "overdue"))
+
+    def start(self, marked: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
+        """Take in the lines from ``mark_overdue``."""
+        writer = marked.writeStream.foreachBatch(self._store)
+        return start(writer, self._spark, files.join(self._folder, "progress"), pace)
+
+    def read(self) -> DataFrame:
+        kinds = {"timely": ~F.col("overdue"), "overdue": F.col("overdue")}
+        totals = (total(name, kinds[kind]).alias(f"{kind}_{name}") for name in ("lines", "revenue") for kind in kinds)
+        return self._weeks.read_or_empty(_ARRIVALS).groupBy("week_start").agg(*totals)
+
+    def _store(self, marked: DataFrame, batch_id: int) -> None:
+        # Timely lines shrink to a row per week, while overdue ones come through the same aggregation whole.
+        line = F.when(F.col("overdue"), F.struct(*marked.drop("overdue").columns)).alias("line")
+        grouped = marked.groupBy("week_start", "overdue", line)
+        tallies = materialize(grouped.agg(row_count().alias("lines"), revenue().alias("revenue")))
+        set_aside = tallies.where("overdue").selectExpr("line", "explode(sequence(1, lines))").select("line.*")
+        weeks = tallies.groupBy("week_start", "overdue").sum("lines", "revenue").toDF(*tallies.drop("line").columns)
+        for table, rows in ((self.overdue, set_aside), (self._weeks, weeks)):
+            table.replace_partitions(rows, F.lit(batch_id), regroup=False)
 
 
 def _by_week(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.sources import files
 from quayline.sources.workspace import job_folder
 from quayline.streaming import orders, request_log
 from quayline.streaming.rate_limit import RateLimiter
@@ -32,11 +31,9 @@ def late_arrival_stream(
     allowed_lateness_days: int = orders.ALLOWED_LATENESS_DAYS,
 ) -> DataFrame:
     """Timely and overdue lines per order week. The overdue lines themselves are set aside under ``overdue``."""
-    folder = job_folder(spark, "late_arrivals", out_dir)
+    weeks = orders.LateArrivals(spark, job_folder(spark, "late_arrivals", out_dir))
     marked = orders.mark_overdue(read_arrivals(spark, data_dir, "fact_orders", pace), allowed_lateness_days)
-    weeks = RunningTotals(orders.arrival_totals(marked), files.join(folder, "weeks"))
-    set_aside = AppendLog(marked.where("overdue").drop("overdue"), files.join(folder, "overdue"))
-    await_all(weeks.start(pace), set_aside.start(pace))
+    await_all(weeks.start(marked, pace))
     return weeks.read()
 
 

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from quayline.sources.literals import literal_frame
 from quayline.streaming import queries, rate_limit
-from quayline.streaming.orders import WeeklyTicks
+from quayline.streaming.orders import LateArrivals, WeeklyTicks
 from quayline.streaming.rate_limit import RateLimit, RateLimiter, decide
 from quayline.streaming.request_log import route_totals
 from quayline.streaming.runtime import Pace, RunningTotals, read_arrivals
@@ -101,11 +101,11 @@ def test_a_batch_reads_and_rewrites_only_its_own_weeks(spark, deliver, tmp_path,
 
 def test_lines_are_overdue_from_the_moment_their_week_closes(spark, deliver, tmp_path):
     closing = MONDAY + timedelta(14)
-    deliver(queries.late_arrival_stream, "fact_orders", [line(1, 6, 2.0, landed_at=closing)])
+    deliver(queries.late_arrival_stream, "fact_orders", [line(1, 6, 2.0, landed_at=closing)] * 2)
     timely = line(2, 0, 3.0, landed_at=closing - timedelta(microseconds=1))
     weeks = deliver(queries.late_arrival_stream, "fact_orders", [timely, timely])
-    assert values(weeks, *weeks.columns) == [(MONDAY.date(), 2, 1, 6.0, 2.0)]
-    assert values(spark.read.parquet(str(tmp_path / "out" / "overdue" / "rows")), "order_id") == [1]
+    assert values(weeks, *weeks.columns) == [(MONDAY.date(), 2, 2, 6.0, 4.0)]
+    assert values(LateArrivals(spark, str(tmp_path / "out")).overdue.read(), "order_id") == [1, 1]
 
 
 def test_a_request_counts_once_however_late_it_comes_again(deliver):
