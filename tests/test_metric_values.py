@@ -8,7 +8,7 @@ import pytest
 from quayline.metrics import queries, reports
 from quayline.metrics.catalogue import METRICS, Alias
 from quayline.sources.tables import open_tables
-from tests.support import by_key, write_extracts
+from tests.support import by_key, star, write_extracts
 from tests.worked_example import STAR
 
 TEN_DAYS = (date(2017, 3, 1), date(2017, 3, 10))
@@ -202,6 +202,12 @@ SUSTAINABILITY = {
     "co2_if_shifted": 55 * 0.85,
 }
 EXPECTED = EXECUTIVE | SUPPLY_CHAIN | VENDOR | LOGISTICS | WAREHOUSING | RISK | PROCUREMENT | SUSTAINABILITY
+EXPECTED |= {name: EXPECTED[entry.metric] for name, entry in METRICS.items() if isinstance(entry, Alias)}
+MONTHLY_REPORTS = {
+    name: report
+    for name, report in vars(reports).items()
+    if isinstance(report, reports.Report) and (list(report.by), report.period) == (["site"], "month")
+}
 
 
 @pytest.fixture(scope="module")
@@ -212,9 +218,8 @@ def folder(spark, tmp_path_factory):
 
 def test_every_metric_has_its_worked_value_and_a_meaning(spark, folder):
     rows = by_key(queries.metric_catalogue(spark, folder, by=[], period=None, between=TEN_DAYS), "metric")
-    aliases = {name: EXPECTED[entry.metric] for name, entry in METRICS.items() if isinstance(entry, Alias)}
     figures = {name: row.metric_text or row.metric_value for name, row in rows.items()}
-    assert figures == pytest.approx(EXPECTED | aliases)
+    assert figures == pytest.approx(EXPECTED)
     assert all(row.unit and row.definition for row in rows.values())
     assert (rows["dso"].unit, rows["vendor_spend"].unit) == ("days", "USD")
 
@@ -227,6 +232,17 @@ def test_without_a_range_undated_and_earlier_lines_count_too(spark, folder):
     assert row.asDict() == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("name", MONTHLY_REPORTS)
+def test_a_monthly_report_shows_the_worked_values_under_its_headings(spark, name):
+    report = MONTHLY_REPORTS[name]
+    one_site = star(spark, **{table: [row | {"warehouse_key": 1} for row in STAR[table]] for table in STAR})
+    (row,) = report.run(one_site, between=TEN_DAYS).collect()
+    shown = dict((column, column) if isinstance(column, str) else column for column in report.columns)
+    expected = {heading: EXPECTED[metric] for heading, metric in shown.items() if isinstance(metric, str)}
+    assert (row.month_start, row.warehouse_key) == (date(2017, 3, 1), 1)
+    assert {heading: row[heading] for heading in expected} == pytest.approx(expected)
+
+
 def test_a_monthly_report_is_cut_to_its_range(spark, folder):
     rows = by_key(queries.sales_metrics(spark, folder, between=(date(2017, 3, 1), date(2017, 3, 3))), "warehouse_key")
     assert {site: (row.month_start, row.revenue) for site, row in rows.items()} == {
