@@ -22,6 +22,7 @@ from quayline.metrics.measures import (
     closing_stock,
     counted,
     distinct,
+    distinct_names,
     largest_member,
     median,
     over_days,
@@ -309,9 +310,9 @@ LOGISTICS: Subject = {
     "second_class_on_time_rate": _on_time_by("SEC"),
     "standard_class_on_time_rate": _on_time_by("STD"),
     "expedite_rate": _order_share(SHIPMENTS, "mode_code IN ('FIR', 'SAM')", picks="mode"),
-    "countries_served": distinct(SHIPMENTS, "country_name"),
-    "regions_served": distinct(SHIPMENTS, "region_name"),
-    "billing_countries": distinct(SHIPMENTS, "bill_to_country"),
+    "countries_served": distinct_names(SHIPMENTS, "country_name"),
+    "regions_served": distinct_names(SHIPMENTS, "region_name"),
+    "billing_countries": distinct_names(SHIPMENTS, "bill_to_country"),
 }
 
 WAREHOUSING: Subject = {

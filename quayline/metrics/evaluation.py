@@ -177,8 +177,9 @@ class _Evaluation:
         for source, by_timeframe in self._needs.items():
             grouped = tuple(filter(source.is_grouped_by, dimensions))
             filtered = tuple(filter(source.is_filtered_by, self._filters))
-            # Only the measures that are wanted over other timeframes pay for the detour through the calendar.
-            moved = {name for timeframe, named in by_timeframe.items() if timeframe != CURRENT for name in named}
+            # Only the measures that are wanted over odd stretches of days pay for the detour through the calendar.
+            odd = (named for timeframe, named in by_timeframe.items() if not self._axis.is_own_period(timeframe))
+            moved = {name for named in odd for name in named}
             for timeframe, named in by_timeframe.items():
                 axis = self._axis_of(source.fact, timeframe)
                 for name, measure in named.items():

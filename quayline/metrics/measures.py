@@ -34,6 +34,11 @@ class Distinct(Measure):
     """A count of distinct ``per`` values. It gathers their bits, so neighbouring ids can be gathered together."""
 
 
+@dataclass(frozen=True)
+class FewValues(Measure):
+    """A measure on the counts of a ``per`` column with few values. Such measures can be gathered all together."""
+
+
 @dataclass(frozen=True)
 class IdleStock(Measure):
     """A measure over the listed products that had no issues in the group and period.
@@ -58,9 +63,14 @@ def distinct(fact: Fact, key: str, where: str = "true") -> Measure:
     return Distinct(fact, f"bit_or(IF({where}, {ID_BIT}, NULL))", "sum(bit_count({0}))", key)
 
 
+def distinct_names(fact: Fact, attribute: str) -> Measure:
+    """How many non-null values an attribute with few of them takes."""
+    return FewValues(fact, "count(*)", f"bigint(size(collect_set({attribute})))", attribute)
+
+
 def median(fact: Fact, value: str) -> Measure:
     """The exact median of a column with few distinct values, from the count of each."""
-    return Measure(fact, "count(*)", f"percentile({value}, 0.5, {{0}})", value, zero_if_empty=False)
+    return FewValues(fact, "count(*)", f"percentile({value}, 0.5, {{0}})", value, zero_if_empty=False)
 
 
 def over_days(fact: Fact, daily: str, finish: str, lookups: tuple[str, ...] = ()) -> Measure:

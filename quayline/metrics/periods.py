@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # How long a period of each grain lasts.
 GRAINS = {"day": "1 DAY", "week": "7 DAYS", "month": "1 MONTH", "quarter": "3 MONTHS", "year": "1 YEAR"}
+_GRAIN_MONTHS = {"month": 1, "quarter": 3, "year": 12}
 
 
 class Span(Enum):
@@ -84,6 +85,12 @@ class TimeAxis:
             rows = rows.where("day IS NOT NULL").withColumn(*self.keys, self._period_of_day())
         return rows
 
+    def is_own_period(self, timeframe: Timeframe) -> bool:
+        """Whether a timeframe always is one of the axis' own periods, so that its figures need only be moved."""
+        if self.between or timeframe.span != Span.PERIOD or self.grain not in _GRAIN_MONTHS:
+            return timeframe == CURRENT
+        return timeframe.months_back % _GRAIN_MONTHS[self.grain] == 0
+
     def reach(self, timeframes: Sequence[Timeframe]) -> tuple[date, date] | None:
         """A range of days outside which no row bears on the axis or on these timeframes of it, if there is one."""
         months = max((timeframe.months_back + _MONTHS_SPANNED[timeframe.span] for timeframe in timeframes), default=0)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.metrics.measures import Distinct, IdleStock, Measure
+from quayline.metrics.measures import Distinct, FewValues, IdleStock, Measure
 from quayline.metrics.model import with_lookups
 from quayline.metrics.periods import CURRENT, TimeAxis, Timeframe
 from quayline.operators.distinct import ID_WORD, with_id_bits
@@ -52,6 +52,8 @@ class Grouping:
 
 def roll_up(measures: Mapping[str, Measure], grouping: Grouping) -> list[DataFrame]:
     """Frames keyed by the grouping that together hold the named measures, in as few scans as their shapes allow."""
+    if grouping.moved and all(map(grouping.axis.is_own_period, grouping.moved)):
+        return [_moved_on(periods, grouping) for periods in roll_up(measures, replace(grouping, moved=()))]
     scans: dict[tuple, dict[str, Measure]] = {}
     additive = {}
     for name, measure in measures.items():
@@ -59,6 +61,8 @@ def roll_up(measures: Mapping[str, Measure], grouping: Grouping) -> list[DataFra
             scans.setdefault((_idle_stock,), {})[name] = measure
         elif isinstance(measure, Distinct) and grouping.has_timeframes:
             scans.setdefault((_first_sightings, measure.per), {})[name] = measure
+        elif isinstance(measure, FewValues):
+            scans.setdefault((_two_steps, FewValues), {})[name] = measure
         elif measure.per:
             scans.setdefault((_two_steps, measure.per), {})[name] = measure
         else:
@@ -70,6 +74,13 @@ def roll_up(measures: Mapping[str, Measure], grouping: Grouping) -> list[DataFra
     return [aggregate(members, grouping) for (aggregate, *_), members in scans.items()]
 
 
+def _moved_on(periods: DataFrame, grouping: Grouping) -> DataFrame:
+    """Each period's figures, also as the earlier timeframes of the periods that look back to it."""
+    (key,), timeframes = grouping.axis.keys, [CURRENT, *grouping.moved]
+    uses = ", ".join(f"'{timeframe.label}', add_months({key}, {timeframe.months_back})" for timeframe in timeframes)
+    return periods.selectExpr(*periods.drop(key).columns, f"stack({len(timeframes)}, {uses}) AS (timeframe, {key})")
+
+
 def _two_steps(measures: Mapping[str, Measure], grouping: Grouping) -> DataFrame:
     rows, keyed = grouping.rows_for(measures), [measure for measure in measures.values() if measure.per]
     per, counts_ids = list({measure.per for measure in keyed}), [isinstance(measure, Distinct) for measure in keyed]

@@ -40,8 +40,9 @@ def stretch(variant, start, months):
     }[variant]
 
 
+@pytest.mark.parametrize("spans", [(), ("ytd", "prior_ytd", "rolling_12m", "rolling_13w")], ids=len)
 @pytest.mark.parametrize(("period", "months"), [("month", 1), ("quarter", 3)])
-def test_variants_recompute_measures_that_cannot_be_added_up(spark, period, months):
+def test_variants_recompute_measures_that_cannot_be_added_up(spark, period, months, spans):
     draw = random.Random(5)
     rows = [
         (date(2015, 1, 1) + timedelta(draw.randrange(900)), draw.randrange(25), draw.randrange(9)) for _ in range(70)
@@ -56,7 +57,7 @@ def test_variants_recompute_measures_that_cannot_be_added_up(spark, period, mont
         "lead_time_median": lambda within: median(n for *_, n in within) if within else None,
         "on_hand_units": lambda within: sum(n for day, _, n in within if day == max(within)[0]) if within else None,
     }
-    variants = ("current", "prior_month", "prior_year", "ytd", "prior_ytd", "rolling_12m", "rolling_13w")
+    variants = ("current", "prior_month", "prior_year", *spans)
     picks = {f"{metric}_{variant}": Pick(metric, variant) for metric in by_hand for variant in variants}
 
     def expected_row(start):
@@ -179,6 +180,11 @@ def test_reading_only_a_range_changes_no_figure(spark, small_dir):
     assert_same_rows(limited, evaluate(tables, picks, period="month").where("month_start = '2017-12-01'").collect())
 
 
+def test_the_catalogue_shares_its_scans(spark, small_dir, scans):
+    evaluate(open_tables(spark, small_dir), sorted(set(METRICS) - {"vendor_score_rank"}), ["site"], "year").collect()
+    assert (len(scans("fact_orders")), len(scans("fact_shipments"))) == (6, 4)
+
+
 def test_the_whole_catalogue_agrees_with_its_metrics_taken_in_small_groups(spark, small_dir):
     figures = by_key(queries.metric_catalogue(spark, small_dir), "year_start", "warehouse_key", "metric")
     known = {key[2] for key, row in figures.items() if row.metric_value is not None or row.metric_text is not None}
