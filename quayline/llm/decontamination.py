@@ -116,7 +116,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         _starts(width),
         lambda start: _window_key(F.slice(template, start, width), F.slice(words, start, width), matching),
     )
-    repeats = F.transform(words, lambda word: F.array_position(words, word))
+    repeats = F.zip_with(template, words, lambda token, word: F.when(is_slot(token), F.array_position(words, word)))
     questions = (
         with_template(readings, F.col("reading"))
         .where(F.size(words) >= matching.min_item_tokens)

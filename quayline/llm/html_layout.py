@@ -78,11 +78,12 @@ class Layout:
         """The best ``article`` element and its like siblings, up to the small articles that close it as comments."""
         best = max(articles, key=lambda element: (self._headlines(element) > 0, self._length(element)))
         parts = [part for part in self._alike(best) if best.classes or self._headlines(part) == self._headlines(best)]
+        opening = next((place for place in best.blocks if self._prose[place]), best.stop)
         comments = (
             inner.first
             for inner in self._elements
-            if inner.tag == "article" and best.first < inner.first < best.stop and not self._headlines(inner)
-            if 2 * self._length(inner) < self._length(best) and any(self._prose[best.first : inner.first])
+            if inner.tag == "article" and opening < inner.first < best.stop and not self._headlines(inner)
+            if 2 * self._length(inner) < self._length(best)
         )
         stop = next(comments, best.stop)
         spans = [range(best.first, stop) if part is best else part.blocks for part in parts]
