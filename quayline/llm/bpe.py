@@ -22,8 +22,9 @@ from quayline.llm.texts import MEGABYTE, as_lists, keep_elements, offsets_of, pe
 from quayline.sources import files
 
 # A partition is indexed this much text at a time, and this many symbols of new words, to bound a task's memory.
-_SLICE_BYTES = 6 * MEGABYTE
-_INDEXED_SYMBOLS = 1 << 20
+_SLICE_BYTES = 3 * MEGABYTE
+_INDEXED_SYMBOLS = 1 << 19
+_CACHE_BYTES = 24 * MEGABYTE
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 # The bytes that stand for themselves in a byte-level vocabulary; the others follow from U+0100 in order.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -47,7 +48,7 @@ class BytePairCodec:
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._byte_level = spec["decoder"] is not None
         self._spellings = _spellings({**vocabulary, **self._special}, self._byte_level)
-        self.encode = PieceCache(self._encode_pieces) if cuts_at_words(spec) else self._encode_pieces
+        self.encode = PieceCache(self._encode_pieces, _CACHE_BYTES) if cuts_at_words(spec) else self._encode_pieces
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """A null list is an empty text. Ids that are null or not in the vocabulary are passed over."""

@@ -11,12 +11,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from quayline.llm.texts import MEGABYTE, as_lists, positions_in, utf8_bytes
+from quayline.llm.texts import as_lists, positions_in, utf8_bytes
 from quayline.sources import files
 
 Encode = Callable[[pa.StringArray], pa.ListArray]
 
-MAX_CACHE_BYTES = 40 * MEGABYTE
 # The split pattern of tokenizers that drop white space and mark word ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORDWISE_NORMALIZERS = (
@@ -80,24 +79,24 @@ class PieceCache:
     It stops learning once it is full, by which time the frequent pieces are in.
     """
 
-    def __init__(self, encode: Encode, max_bytes: int = MAX_CACHE_BYTES):
+    def __init__(self, encode: Encode, max_bytes: int):
         self._encode, self._max_bytes = encode, max_bytes
-        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._known = pa.schema({"piece": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
 
     def __call__(self, texts: pa.StringArray) -> pa.ListArray:
         pieces = cut_into_pieces(texts)
         coded = pieces.values.dictionary_encode()
         # The cache is looked up in the slice, since a hash table of the slice is much the cheaper to build.
-        needed_at = positions_in(self._pieces, coded.dictionary)
+        needed_at = positions_in(self._known["piece"], coded.dictionary)
         seen = needed_at[needed_at >= 0]
         unseen = np.delete(np.arange(len(coded.dictionary), dtype=np.int32), seen)
         new_pieces = coded.dictionary.take(unseen)
         new_ids = self._encode(new_pieces)
-        table = pa.concat_arrays([self._ids.filter(needed_at >= 0), new_ids])
+        table = pa.concat_arrays([*self._known["ids"].filter(needed_at >= 0).chunks, new_ids])
         row_of = np.argsort(np.concatenate([seen, unseen])).astype(np.int32)
-        if sum(part.nbytes for part in (self._pieces, self._ids, new_pieces, new_ids)) <= self._max_bytes:
-            self._pieces = pa.concat_arrays([self._pieces, new_pieces])
-            self._ids = pa.concat_arrays([self._ids, new_ids])
+        learned = pa.table([new_pieces, new_ids], self._known.schema.names)
+        if len(learned) and self._known.nbytes + learned.nbytes <= self._max_bytes:
+            self._known = pa.concat_tables([self._known, learned])
         return join_lists(table, row_of[coded.indices.to_numpy()], pieces.offsets.to_numpy())
 
 

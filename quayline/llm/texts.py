@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.functions.core import ColumnOrName, as_column
@@ -16,6 +16,9 @@ from quayline.functions.core import ColumnOrName, as_column
 MEGABYTE = 1 << 20
 # What a row weighs besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256
+BATCH_BYTES = 8 * MEGABYTE
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(text: ColumnOrName) -> Column:
@@ -36,7 +39,9 @@ def per_text(
         for texts in batches:
             for rows in slices_of(texts, slice_bytes):
                 yield work(texts[rows].cast(pa.string()))
+            _release_memory()
 
+    _bound_batches(SparkSession.active())
     return F.arrow_udf(run, returns)(readable_text(text))
 
 
@@ -55,6 +60,23 @@ def sliced(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.R
     for batch in batches:
         for rows in slices_of(batch["text"], slice_bytes):
             yield batch[rows]
+        _release_memory()
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the session has chosen a size.
+
+    The JVM and Python each hold a few batches of whole texts outside the heap. A lazy result is computed with the
+    session's settings of that later moment, so this one has to stay.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back. Arrow and NumPy each hoard their own, and a worker outlives the job that used it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def slices_of(texts: pa.Array, slice_bytes: int) -> list[slice]:

@@ -30,6 +30,7 @@ FORMAT = "rans-blocks-1"
 BLOCK_TOKENS = 2 << 20
 
 _SLICE_BYTES = 4 * MEGABYTE
+_CACHE_BYTES = 40 * MEGABYTE
 _STAGED = "part int, start long, tokens long, doc_ids array<long>, lengths array<long>, ids binary"
 _BLOCKS = (
     "start long, stop long, doc_ids array<long>, lengths array<long>, stream binary,"
@@ -178,7 +179,7 @@ def _library_encoder(tokenizer_json: str) -> Encode:
             parts.append(as_lists(offsets_of(list(map(len, ids))), np.fromiter(chain.from_iterable(ids), np.int32)))
         return pa.concat_arrays(parts)
 
-    return PieceCache(encode) if cuts_at_words(json.loads(tokenizer_json)) else encode
+    return PieceCache(encode, _CACHE_BYTES) if cuts_at_words(json.loads(tokenizer_json)) else encode
 
 
 def _count_ids(staged: DataFrame, id_type: np.dtype, vocabulary_size: int) -> np.ndarray:
