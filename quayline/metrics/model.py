@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from quayline.functions.dates import day_in
 from quayline.metrics.vendor_months import vendor_months
+from quayline.sources.months import KeyRange
 from quayline.sources.schemas import columns_of, is_flag
+from quayline.sources.tables import rows_within
 
 # The names users pick dimensions by, and the column each one stands for.
 DIMENSIONS = {
@@ -90,13 +92,14 @@ class Fact:
     def rows(self, tables: Mapping[str, DataFrame], days: tuple[date, date] | None = None) -> DataFrame:
         """The fact's rows with boolean flags and their ``day``: all, or at least those of the given ``days``.
 
-        The days are asked of the stored date key, so that Parquet can skip the rest. A derived fact sums up the
+        The days are asked of the stored date key, so that the rest is never read. A derived fact sums up the
         order lines of whole months.
         """
-        rows = tables[self.table]
         if days:
             key, first = ("order_date_key", days[0].replace(day=1)) if self.derive else (self.dated_by, days[0])
-            rows = rows.where(F.col(key).between(*(int(f"{day:%Y%m%d}") for day in (first, days[1]))))
+            rows = rows_within(tables, self.table, KeyRange(key, *(int(f"{day:%Y%m%d}") for day in (first, days[1]))))
+        else:
+            rows = tables[self.table]
         if self.derive:
             rows = self.derive(rows)
         added = {name: F.expr(f"coalesce(CAST({name} AS INT) > 0, false)") for name in rows.columns if is_flag(name)}

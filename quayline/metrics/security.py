@@ -13,8 +13,9 @@ from quayline.functions.core import or_zero, row_count
 from quayline.functions.sales import revenue
 from quayline.operators.combine import stack
 from quayline.operators.distinct import sums_and_distinct_counts
+from quayline.sources.months import KeyRange
 from quayline.sources.schemas import FACTS, columns_of
-from quayline.sources.tables import Tables
+from quayline.sources.tables import Tables, rows_within
 
 # Head-office roles see every row. A local role sees the rows that agree with its warehouse in one column.
 GLOBAL_ROLES = ("Exec_Global", "Finance_Global", "Procurement", "Analyst_Read")
@@ -72,8 +73,8 @@ def tables_for_user(tables: Mapping[str, DataFrame], user: str | None = None, ro
     # At most one row per known role. As literals, the conditions reach the scans.
     scopes = dict(held.select("scope", "scope_value").collect())
 
-    def restricted(table: str) -> DataFrame:
-        rows = tables[table].drop("user_grants")
+    def restricted(table: str, keys: KeyRange | None = None) -> DataFrame:
+        rows = (rows_within(tables, table, keys) if keys else tables[table]).drop("user_grants")
         if _EVERYTHING in scopes or (scopes and table in _SHARED_TABLES):
             return rows
         if key := _SEEN_THROUGH_FACTS.get(table):
@@ -82,4 +83,4 @@ def tables_for_user(tables: Mapping[str, DataFrame], user: str | None = None, ro
         allowed = (F.col(column) == value for column, value in scopes.items() if column in rows.columns)
         return rows.where(reduce(or_, allowed, F.lit(False)))
 
-    return Tables(restricted)
+    return Tables(restricted, open_range=restricted)

@@ -88,14 +88,25 @@ class StoredTable:
         rows.write.parquet(files.join(self.path, folder))
         self._commit(version + 1, rows.schema, {_WHOLE: folder}, note())
 
+    def replace_sorted(
+        self, rows: DataFrame, partition: Column, order: str, note: Callable[[], Mapping[str, Any]] = dict
+    ) -> None:
+        """``replace``, with a folder for each ``partition`` and every file in ``order``. There is no shuffle."""
+        version = self.version()
+        folders = self._write_placed(rows.withColumn(_PART, partition).sortWithinPartitions(_PART, order))
+        self._commit(version + 1, rows.schema, folders, note())
+
     def replace_with_copy(self, source: StoredTable) -> None:
-        """Make this table a copy of another, note included, by copying its files as they are."""
+        """Make this table a copy of another, note included, by copying the files of each write as they are."""
         version, original = self.version(), source._latest()
         origin, home = (files.qualified(self.spark, table.path) for table in (source, self))
-        folders = {name: files.join(_DATA, files.unique_name()) for name in original["folders"]}
+        copies, folders = {}, {}
         for name, folder in original["folders"].items():
-            source_folder = files.join(origin, folder)
-            copy_files(data_files(self.spark, source_folder), source_folder, files.join(home, folders[name]))
+            write = folder.partition(f"/{_PART}=")[0]
+            if write not in copies:
+                copies[write], written = files.join(_DATA, files.unique_name()), files.join(origin, write)
+                copy_files(data_files(self.spark, written), written, files.join(home, copies[write]))
+            folders[name] = copies[write] + folder.removeprefix(write)
         self._commit(version + 1, StructType.fromJson(original["schema"]), folders, original["note"])
 
     def replace_partitions(
@@ -113,16 +124,19 @@ class StoredTable:
 
     def write_partitions(self, rows: DataFrame, partition: Column, regroup: bool = True) -> dict[str, str]:
         """Write the rows without committing them, and return the folder of each partition."""
-        folder, placed = files.join(_DATA, files.unique_name()), rows.withColumn(_PART, partition)
-        writer = (placed.hint("rebalance", _PART) if regroup else placed).write
-        writer.partitionBy(_PART).parquet(files.join(self.path, folder))
-        names, prefix = files.list_names(self.spark, files.join(self.path, folder)), f"{_PART}="
-        return {name.removeprefix(prefix): files.join(folder, name) for name in names if name.startswith(prefix)}
+        placed = rows.withColumn(_PART, partition)
+        return self._write_placed(placed.hint("rebalance", _PART) if regroup else placed)
 
     def adopt(self, schema: StructType, folders: dict[str, str]) -> None:
         """Make some folders from ``write_partitions`` the whole table, with these of their columns."""
         self._commit(self.version() + 1, schema, folders, {})
 
+    def _write_placed(self, placed: DataFrame) -> dict[str, str]:
+        folder = files.join(_DATA, files.unique_name())
+        placed.write.partitionBy(_PART).parquet(files.join(self.path, folder))
+        names, prefix = files.list_names(self.spark, files.join(self.path, folder)), f"{_PART}="
+        return {name.removeprefix(prefix): files.join(folder, name) for name in names if name.startswith(prefix)}
+
     def _latest(self) -> dict[str, Any]:
         version = self.version()
         if not version:

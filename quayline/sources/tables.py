@@ -5,13 +5,14 @@ The folder holds either raw extracts called ``<name>.parquet``, or stored tables
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.operators.concurrency import for_each
 from quayline.sources import files
+from quayline.sources.months import KeyRange, months_within
 from quayline.sources.schemas import DDL, schema_of
 from quayline.sources.stored import StoredTable
 
@@ -19,14 +20,31 @@ UNPARSED_LINE = "unparsed_line"
 
 
 class Tables(dict[str, DataFrame]):
-    """Tables by name, each opened on first use. Any plain mapping of DataFrames can stand in for it."""
+    """Tables by name, each opened on first use. Any plain mapping of DataFrames can stand in for it.
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    ``open_range`` opens only as much of a table as holds a range of days.
+    """
+
+    def __init__(
+        self, open_table: Callable[[str], DataFrame], open_range: Callable[[str, KeyRange], DataFrame] | None = None
+    ):
         super().__init__()
-        self._open_table = open_table
+        self._open_table, self._open_range = open_table, open_range
+        self._opened: dict[str, DataFrame] = {}
 
     def __missing__(self, name: str) -> DataFrame:
-        return self.setdefault(name, self._open_table(name))
+        return self.setdefault(name, self._opened.setdefault(name, self._open_table(name)))
+
+    def covering(self, name: str, keys: KeyRange) -> DataFrame:
+        """At least the rows of those days. A table that the caller has put in is taken as it is."""
+        is_own = self.get(name) is self._opened.get(name)
+        return self._open_range(name, keys) if is_own and self._open_range else self[name]
+
+
+def rows_within(tables: Mapping[str, DataFrame], name: str, keys: KeyRange) -> DataFrame:
+    """A table's rows of the days in a range. Other months' folders are left out, and Parquet skips other days."""
+    rows = tables.covering(name, keys) if isinstance(tables, Tables) else tables[name]
+    return rows.where(F.col(keys.key).between(keys.first, keys.last))
 
 
 def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
@@ -49,7 +67,13 @@ def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
-    return Tables(lambda name: read_table(spark, data_dir, name))
+    def open_range(name: str, keys: KeyRange) -> DataFrame:
+        stored = StoredTable(spark, files.join(data_dir, name))
+        months = months_within(stored, keys)
+        return tables[name] if months is None else stored.read(months)
+
+    tables = Tables(lambda name: read_table(spark, data_dir, name), open_range)
+    return tables
 
 
 def open_as_delivered(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayline.functions.core import content_hash, is_set, row_count
 from quayline.operators.concurrency import for_each
 from quayline.sources import files
+from quayline.sources.months import MONTHS_OF, month_partition
 from quayline.sources.reports import Record
 from quayline.sources.schemas import FACT_DATES, is_flag
 from quayline.sources.stored import StoredTable
@@ -44,7 +45,7 @@ def clean_tables(
     def clean_one(name: str) -> Record:
         target, digest = cleaned_table(spark, folder, name), (source_digests or {}).get(name)
         if not (digest and target.is_intact() and target.note()["source_digest"] == digest):
-            _store_cleaned(_by_month(tables[name], FACT_DATES.get(name)), target, digest)
+            _store_cleaned(tables[name], FACT_DATES.get(name), target, digest)
         return {"table_name": name, **target.note()}
 
     report = for_each(spark, clean_one, names)
@@ -52,23 +53,22 @@ def clean_tables(
     return report
 
 
-def _by_month(rows: DataFrame, date_key: str | None) -> DataFrame:
-    """Bring each month's rows together in date order, so that a filter on the key skips most files and pages.
+def _by_month(rows: DataFrame, date_key: str) -> DataFrame:
+    """Bring each month's rows together. Spark gives a large month many tasks and lets small ones share one."""
+    return rows.withColumn("_month", month_partition(date_key)).hint("rebalance", "_month").drop("_month")
 
-    Spark gives a large month many files and lets small ones share one.
-    """
-    if date_key not in rows.columns:
-        return rows
-    month = F.expr(f"try_cast({date_key} AS BIGINT) DIV 100")
-    return rows.withColumn("_month", month).hint("rebalance", "_month").sortWithinPartitions(date_key).drop("_month")
 
+def _store_cleaned(rows: DataFrame, date_key: str | None, target: StoredTable, source_digest: str | None) -> None:
+    """Write the cleaned rows, by month and in date order if they have the date key.
 
-def _store_cleaned(rows: DataFrame, target: StoredTable, source_digest: str | None) -> None:
-    """Write the cleaned rows. The report's figures are observed on the way, so the table is read only once."""
+    The report's figures are observed on the way, so the table is read only once.
+    """
+    is_dated = date_key in rows.columns
     flags = [name for name in rows.columns if is_flag(name)]
     before, after = Observation(), Observation()
     repaired = _count_cells(flags, "coalesce(CAST(`{}` AS BIGINT), -1) NOT IN (0, 1)")
-    watched = rows.observe(before, row_count().alias("rows_in"), repaired.alias("flags_repaired"))
+    grouped = _by_month(rows, date_key) if is_dated else rows
+    watched = grouped.observe(before, row_count().alias("rows_in"), repaired.alias("flags_repaired"))
     cleaned = clean(watched)
     written = cleaned.observe(
         after,
@@ -77,7 +77,14 @@ def _store_cleaned(rows: DataFrame, target: StoredTable, source_digest: str | No
         content_hash(cleaned).alias("content_hash"),
     )
     described = {"flag_columns": len(flags), "columns": rows.columns, "source_digest": source_digest}
-    target.replace(written, note=lambda: {**before.get, **after.get, **described})
+
+    def note() -> Record:
+        return {**before.get, **after.get, **described, MONTHS_OF: date_key if is_dated else None}
+
+    if is_dated:
+        target.replace_sorted(written, month_partition(date_key), date_key, note)
+    else:
+        target.replace(written, note)
 
 
 def _count_cells(columns: Sequence[str], condition: str) -> Column:

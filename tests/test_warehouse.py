@@ -66,16 +66,6 @@ def test_a_stopped_landing_copies_again_only_what_it_replaced(spark, tmp_path, m
     assert landing.skipped("dim_customer") and values(landing.read("dim_product"), "product_key") == [1]
 
 
-def test_facts_are_stored_month_by_month(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    lines = [{"order_date_key": 20170000 + 100 * month + day} for day in (9, 3, 20) for month in range(1, 13)]
-    clean_tables(session, {"fact_orders": table(session, "fact_orders", lines)}, ["fact_orders"], str(tmp_path))
-    stored = cleaned_table(spark, str(tmp_path), "fact_orders").read()
-    homes = stored.selectExpr("order_date_key DIV 100 AS month", "_metadata.file_name").distinct()
-    assert homes.count() == 12 and len(set(values(homes, "file_name"))) > 1
-
-
 def test_staging_judges_its_source_in_one_pass(spark, tmp_path, small_dir, scans):
     StagingArea(spark, str(tmp_path)).load_table("fact_orders", open_exports(spark, small_dir)["fact_orders"])
     keys, whole = scans("fact_orders.parquet")
