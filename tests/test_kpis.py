@@ -1,5 +1,6 @@
 """Every KPI query against values worked out by hand from ``worked_example``."""
 
+import math
 import re
 from datetime import date
 from statistics import correlation
@@ -109,6 +110,33 @@ def test_lateness_correlates_with_shipping_days(spark, folder):
     assert pytest.approx(correlation([0, 1, 0, 0], [2, 6, 1, 1])) in figures
 
 
+def test_late_sales_are_compared_on_revenue_lines_with_a_value(spark, tmp_path):
+    late, on_time = {"is_revenue": 1, "is_late": 2}, {"is_revenue": 1, "is_on_time": 1}
+    sales = [(late, 1.0), (late, 3.0), (late, None), (on_time, 5.0), (on_time, 7.0), ({"is_late": 1}, 99.0)]
+    folder = write_extracts(tmp_path, fact_orders=[{**flags, "net_sales": value} for flags, value in sales])
+    arms = by_key(queries.late_sales_welch_test(spark, folder), "arm")
+    # Student's distribution has closed forms for one and two degrees of freedom.
+    reach, p_value = math.tan(0.475 * math.pi), 1 - math.sqrt(0.8)
+    for arm, mean in {"late": 2, "on_time": 6}.items():
+        expected = (arm, 2, mean, math.sqrt(2), mean - reach, mean + reach, -math.sqrt(8), 2, p_value, False)
+        assert tuple(arms[arm]) == pytest.approx(expected)
+
+
+def test_modes_are_compared_in_warehouses_that_use_both(spark, tmp_path):
+    flags = {(1, "STD"): [1, 1, 2, 0], (1, "SEC"): [1, 0, -1, None], (1, "FIR"): [1], (3, "STD"): [1]}
+    flags |= {(warehouse, mode): [1] for warehouse in (2, None) for mode in ("STD", "SEC")}
+    shipments = [
+        {"warehouse_key": warehouse, "mode_code": mode, "is_otif": flag}
+        for (warehouse, mode), outcomes in flags.items()
+        for flag in outcomes
+    ]
+    result = queries.mode_otif_ab_test(spark, write_extracts(tmp_path, fact_shipments=shipments))
+    tests = by_key(result.select(*"warehouse_key n_a n_b p_a p_b lift z p_value".split()), "warehouse_key")
+    assert sorted(tests) == [1, 2]
+    assert tuple(tests[1]) == pytest.approx((1, 4, 4, 0.75, 0.25, -0.5, math.sqrt(2), math.erfc(1)))
+    assert tuple(tests[2]) == pytest.approx((2, 1, 1, 1, 1, 0, 0, 1))
+
+
 def test_the_bundle_reads_the_order_lines_twice(spark, folder, scans):
     figures = by_key(queries.kpi_bundle(spark, folder), "section", "period", "metric")
     picked = [("executive", "all", "aov"), ("otif", "all", "orders"), ("growth", "2017", "orders")]
