@@ -18,14 +18,18 @@ _UNIT_NOUNS = """dollar euro cent pound millimeter millimetre centimeter centime
     day week month year degree""".split()
 UNITS = [*_UNIT_SIGNS, *_UNIT_NOUNS, *(f"{noun}s" for noun in _UNIT_NOUNS)]
 
-_TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,6}|[%$€£¥°]"
+# The blocks of Han characters. Chinese and Japanese have no spaces, so each of these is a word by itself.
+_HAN = r"\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}"
+_WORD = rf"[a-z[\p{{L}}\p{{M}}&&[^{_HAN}]]]+"
+_TOKEN = rf"{_WORD}|[0-9]+(?:[.,][0-9]+){{0,6}}|[%$€£¥°{_HAN}]"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 
 
 def with_template(rows: DataFrame, find_names: Column) -> DataFrame:
     """Replace ``text`` by its lower-case ``words`` and a ``template`` of the same length. Punctuation is dropped.
 
-    A name is a capitalised word, where ``find_names`` holds. Words in capitals throughout are not names.
+    A name is a capitalised word, where ``find_names`` holds. Words in capitals throughout are not names. Each Han
+    character is a word.
     """
 
     def placeholder_or_word(token: Column, word: Column) -> Column:

@@ -13,6 +13,7 @@ from tests.support import by_key, frame, values
 QUESTION = "{} has {} {} of flour and sells {} {} to {} at the market. How many {} does {} have left after meeting {}?"
 ITEM = QUESTION.format("Ada", "12", "kg", "5", "kg", "Bo", "kg", "Ada", "Bo")
 LONG_ITEM = prose(7, 60)
+CHINESE = "仓库里有{}箱苹果，上午运走了{}箱，请问现在还剩下多少箱苹果？"
 FIGURES = "1 2 3 4 5 6 7 8 9 10 11 12 13 14"
 ITEMS = [
     (1, ITEM),
@@ -24,6 +25,7 @@ ITEMS = [
     (7, ""),
     (8, ITEM),
     (9, QUESTION.format("Cy", "3", "g", "1", "g", "Di", "g", "Cy", "Di")),
+    (10, CHINESE.format(40, 15)),
 ]
 # Each text, and the item that it leaks with whether its slots were changed.
 CASES = {
@@ -43,6 +45,9 @@ CASES = {
     "the same figures": (FIGURES, (5, False)),
     "other figures": (" ".join(map(str, range(20, 60))), None),
     "at the end of a long text": (f"{prose(8, 200_000)} {ITEM}", (1, False)),
+    "without spaces": (f"老师说{CHINESE.format(40, 15)[:-1]}大家想一想", (10, False)),
+    "without spaces, other slots": (f"老师说{CHINESE.format(72, 8)}", (10, True)),
+    "without spaces, a phrase": ("他问现在还剩下多少箱香蕉", None),
     "clean": (prose(9, 300), None),
 }
 
@@ -64,6 +69,11 @@ def test_slots_become_typed_placeholders(spark):
     assert with_template(rows, F.lit(True)).first().template == template.split()
 
 
+def test_han_characters_are_words_by_themselves(spark):
+    rows = frame(spark, "text string", [("倉庫にはbox3個𠀋 склад",)])
+    assert with_template(rows, F.lit(True)).first().template == "倉 庫 にはbox <number> 個 𠀋 склад".split()
+
+
 @pytest.mark.parametrize("name", CASES)
 def test_leaks_are_told_from_lookalikes(flagged, name):
     row = flagged[name]
