@@ -66,13 +66,15 @@ def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return _read(spark, data_dir, name, spark.read)
 
 
-def open_tables(spark: SparkSession, data_dir: str) -> Tables:
+def open_tables(spark: SparkSession, data_dir: str, read: Callable[..., DataFrame] = read_table) -> Tables:
+    """The folder's tables as ``read`` gives them. A range of days opens only its months of a stored fact."""
+
     def open_range(name: str, keys: KeyRange) -> DataFrame:
         stored = StoredTable(spark, files.join(data_dir, name))
         months = months_within(stored, keys)
         return tables[name] if months is None else stored.read(months)
 
-    tables = Tables(lambda name: read_table(spark, data_dir, name), open_range)
+    tables = Tables(lambda name: read(spark, data_dir, name), open_range)
     return tables
 
 

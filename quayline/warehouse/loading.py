@@ -11,7 +11,7 @@ from quayline.operators.concurrency import for_each
 from quayline.sources import files
 from quayline.sources.reports import Record
 from quayline.sources.stored import StoredTable
-from quayline.sources.tables import Tables, open_tables
+from quayline.sources.tables import Tables, open_tables, read_as_delivered
 
 LOAD_RECORD = "load_record.json"
 
@@ -32,7 +32,7 @@ class Warehouse:
 
     def tables(self) -> Tables:
         """The loaded tables, ready for any KPI, metric or decision function."""
-        return open_tables(self.spark, self.folder)
+        return open_tables(self.spark, self.folder, read_as_delivered)
 
     def load(self, cleaned: Mapping[str, StoredTable], force: bool = False) -> list[Record]:
         """Take over those cleaned tables whose rows changed or that went missing; with ``force``, all of them.
