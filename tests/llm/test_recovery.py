@@ -3,12 +3,18 @@
 import pytest
 
 from quayline.llm.__main__ import main
+from quayline.llm.bpe import encode_and_decode
+from quayline.llm.decontamination import flag_contamination
+from quayline.llm.exact_dedup import drop_exact_copies
+from quayline.llm.html_extraction import extract_main_text
+from quayline.llm.language_id import fit_language_model, identify_language
 from quayline.llm.lm_scoring import fit_suffix_tree, score_texts
 from quayline.llm.pieces import tokenizer_file
-from quayline.llm.queries import BYTE_TOKENIZER
+from quayline.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from quayline.llm.sharding import assign_shards
 from quayline.llm.simhash import group_near_copies
 from quayline.llm.token_files import read_token_files, write_token_files
+from quayline.llm.toxicity import fit_toxicity, score_toxicity
 from quayline.session import temporary_settings
 from quayline.sources.workspace import job_folder
 from tests.llm.support import prose, write_tables
@@ -22,7 +28,34 @@ def through_token_files(docs):
     return read_token_files(docs.sparkSession, folder)
 
 
+def main_texts(docs):
+    return extract_main_text(docs.selectExpr("doc_id", "'<nav>Home</nav><main><p>' || text AS html"), keep=["doc_id"])
+
+
+def severities(docs):
+    # A nonsense word that is made up to stand for abuse.
+    marked = docs.selectExpr("doc_id", "doc_id % 2 AS toxic", "text || repeat(' zwokky', int(toxic)) AS text")
+    return score_toxicity(marked, fit_toxicity(marked, marked))
+
+
+def languages(docs):
+    mixed = docs.selectExpr(
+        "doc_id", "string(doc_id % 2) AS lang", "if(doc_id % 2 = 0, text, translate(text, 'aeiou', 'qwxyz')) AS text"
+    )
+    return identify_language(mixed, fit_language_model(mixed))
+
+
+def leaks(docs):
+    return flag_contamination(docs, docs.where("doc_id < 3").withColumnRenamed("doc_id", "item_id"))
+
+
 OPERATORS = {
+    "main texts": main_texts,
+    "severities": severities,
+    "token ids": lambda docs: encode_and_decode(docs, tokenizer_file(WORD_TOKENIZER)),
+    "languages": languages,
+    "leaks": leaks,
+    "exact copies": drop_exact_copies,
     "shards": lambda docs: assign_shards(docs, 4),
     "near copies": group_near_copies,
     "token files": through_token_files,
