@@ -28,6 +28,7 @@ class Matching:
 
     An item shorter than a ``window`` must appear whole, and one shorter than ``min_item_tokens`` is too common a
     phrase to be evidence. A window with fewer than ``min_fixed_words`` outside its slots must match word for word.
+    One that the benchmark has ``stock_uses`` times or more is a stock phrase, which changes the plan but no result.
     """
 
     window: int = 8
@@ -35,6 +36,7 @@ class Matching:
     min_coverage: float = 0.8
     min_item_tokens: int = 5
     min_fixed_words: int = 3
+    stock_uses: int = 8
 
 
 def find_leaks(
@@ -49,18 +51,32 @@ def find_leaks(
     ``matched_tokens`` and ``coverage`` say how much of the item was found, and ``reparameterised`` whether any slot
     differs. Items that differ only in their slots are one question, reported under the smallest of their ids.
     """
+    accepted = _accepted_windows(join_windows(docs, benchmark, matching, id_col, text_col))
+    changed = F.bool_or("changed").alias("reparameterised")
+    return _covering_enough(accepted, ["identity", "item_id"], matching, changed)
+
+
+def join_windows(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The windows at a ``position`` in a document and a ``start`` in an item that agree and can be part of a leak.
+
+    A stock phrase such as "which of the following is" would pair every document that has it with every item that
+    does. So it is looked up only for the items with which the document has some other window in common.
+    """
     items = materialize(_item_windows(benchmark, matching))
     texts = docs.select(identity_of(id_col, text_col), text_or_empty(text_col).alias("text"))
-    hits = _candidate_windows(texts, items, matching).join(items, ["hash", "key"])
-    covered = _accepted_windows(hits).withColumn("token", F.explode(F.expr("sequence(start, start + width - 1)")))
-    enough = (F.col("matched_tokens") >= matching.min_tokens) | (F.col("coverage") >= matching.min_coverage)
-    return (
-        covered.groupBy("identity", "item_id", "item_tokens")
-        .agg(F.size(F.collect_set("token")).alias("matched_tokens"), F.bool_or("changed").alias("reparameterised"))
-        .withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
-        .where(enough)
-        .drop("item_tokens")
-    )
+    windows, stock = _candidate_windows(texts, items, matching), materialize(_stock_windows(items, matching))
+    if stock.isEmpty():
+        return windows.join(items, ["hash", "key"])
+    windows = materialize(windows)
+    telling = windows.join(items.join(stock, ["question", "start"], "left_anti"), ["hash", "key"])
+    wanted = telling.select("identity", "item").distinct().join(stock, "item")
+    return telling.unionByName(windows.join(wanted, ["identity", "hash", "key"]))
 
 
 def flag_contamination(
@@ -129,6 +145,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         "item_id",
         "question",
         "size(words) AS item_tokens",
+        "struct(item_id, size(words) AS item_tokens) AS item",
         "start",
         "width",
         "xxhash64(slice(template, start, width)) AS hash",
@@ -137,6 +154,25 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
+def _stock_windows(items: DataFrame, matching: Matching) -> DataFrame:
+    """The windows that are stock phrases, in the items that cannot be leaked by those alone."""
+    phrases = items.groupBy("hash").count().where(F.col("count") >= matching.stock_uses)
+    shared = items.join(phrases, "hash", "left_semi")
+    return shared.join(_covering_enough(shared, ["item"], matching), "item", "left_anti")
+
+
+def _covering_enough(windows: DataFrame, keys: list[str], matching: Matching, *figures: Column) -> DataFrame:
+    """The groups of an item's windows that amount to a leak, with their ``matched_tokens`` and ``coverage``."""
+    return (
+        windows.withColumn("token", F.explode(F.expr("sequence(start, start + width - 1)")))
+        .groupBy(*keys, "item_tokens")
+        .agg(F.size(F.collect_set("token")).alias("matched_tokens"), *figures)
+        .withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
+        .where((F.col("matched_tokens") >= matching.min_tokens) | (F.col("coverage") >= matching.min_coverage))
+        .drop("item_tokens")
+    )
+
+
 def _candidate_windows(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """The documents' windows that pass a blocked Bloom filter of the items' hashes. Only these are ever shuffled."""
     widths = items.agg(F.collect_set("width")).first()[0]

@@ -3,11 +3,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quayline.llm.decontamination import drop_contaminated, find_leaks, flag_contamination
+from quayline.llm.decontamination import Matching, drop_contaminated, find_leaks, flag_contamination, join_windows
 from quayline.llm.queries import benchmark_contamination
 from quayline.llm.templates import with_template
 from tests.llm.support import documents, odd_rows, prose, read_rows, runs_python
-from tests.support import by_key, frame, values
+from tests.support import assert_same_rows, by_key, frame, values
 
 # The questions are made up for the tests.
 QUESTION = "{} has {} {} of flour and sells {} {} to {} at the market. How many {} does {} have left after meeting {}?"
@@ -101,6 +101,23 @@ def test_empty_tables_flag_nothing(spark, items):
     assert flag_contamination(docs.limit(0), items).count() == 0
 
 
+def test_a_stock_phrase_pairs_no_document_with_every_item_and_loses_no_leak(spark):
+    opening, preamble = prose(1, 10), prose(2, 15)
+    questions = [(number or None, f"{opening} {prose(100 + number, 12)}") for number in range(40)]
+    instructed = [(number, f"{preamble} {prose(100 + number, 12)}") for number in range(50, 60)]
+    benchmark = frame(spark, "item_id long, text string", questions + instructed)
+    bystanders = [(number, f"{opening} anyway {prose(number, 20)}") for number in range(1000, 1050)]
+    words = questions[7][1].split()
+    cases = [(1, questions[0][1]), (2, " ".join(words[:13])), (3, " ".join(words[:12])), (None, preamble)]
+    docs = documents(spark, bystanders + cases)
+
+    assert join_windows(docs, benchmark).where("identity.doc_id >= 1000").isEmpty()
+    expected = [(1, None, 22), (2, 7, 13), *((None, item_id, 15) for item_id, _ in instructed)]
+    for matching in (Matching(), Matching(stock_uses=1000)):
+        leaks = find_leaks(docs, benchmark, matching).select("identity.doc_id", "item_id", "matched_tokens")
+        assert_same_rows(leaks.collect(), expected)
+
+
 def test_the_search_stays_in_the_jvm(spark, items):
     assert not runs_python(find_leaks(documents(spark, [(1, ITEM)]), items))
 
