@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from quayline.llm.texts import as_lists, positions_in, utf8_bytes
+from quayline.llm.texts import as_lists, offsets_of, positions_in, utf8_bytes
 from quayline.sources import files
 
 Encode = Callable[[pa.StringArray], pa.ListArray]
@@ -26,6 +26,7 @@ _WORDWISE_NORMALIZERS = (
 # The last two bytes of every white space character beyond ASCII.
 _WIDE_SPACES = filter(str.isspace, map(chr, range(0x80, 0x3001)))
 _WIDE_SPACE_TAILS = [int.from_bytes(space.encode()[-2:], "big") for space in _WIDE_SPACES]
+_PIECES_PER_CALL = 128
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -54,6 +55,26 @@ def depends_on_context(added_token: dict[str, Any]) -> bool:
 def cut_into_pieces(texts: pa.StringArray) -> pa.ListArray:
     """Cut before each run of white space that begins in ASCII, and between an ASCII letter and a period or comma."""
     data, offsets = utf8_bytes(texts)
+    cuts = _sure_cuts(data)
+    cuts[offsets] = True
+    starts = np.flatnonzero(cuts).astype(np.int32)
+    return as_lists(np.searchsorted(starts, offsets), _strings(data, starts))
+
+
+def encode_joined(encode: Encode, id_bytes: np.ndarray, pieces: pa.StringArray) -> pa.ListArray:
+    """What ``encode`` gives for each piece, from far fewer texts. Each id must stand for so many bytes of the text.
+
+    Pieces are joined where the tokenizer is sure to cut them apart again, and the ids are dealt back by their bytes.
+    """
+    data, offsets = utf8_bytes(pieces)
+    apart = ~_sure_cuts(data)[offsets]
+    apart[::_PIECES_PER_CALL] = True
+    ids = encode(_strings(data, offsets[apart])).flatten()
+    return as_lists(np.searchsorted(offsets_of(id_bytes[ids.to_numpy()]), offsets), ids)
+
+
+def _sure_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether a piece begins before each byte, or after the last. Neither end of the bytes is marked."""
     is_space = (data == ord(" ")) | (data - ord("\t") < 5)
     is_letter = (data | 0x20) - ord("a") < 26
     cuts = np.zeros(len(data) + 1, bool)
@@ -61,10 +82,11 @@ def cut_into_pieces(texts: pa.StringArray) -> pa.ListArray:
     after_wide = np.flatnonzero(cuts[1:] & (data >= 0x80)) + 1
     tails = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
     cuts[after_wide[np.isin(tails, _WIDE_SPACE_TAILS)]] = False
-    cuts[offsets] = True
-    starts = np.flatnonzero(cuts).astype(np.int32)
-    pieces = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
-    return as_lists(np.searchsorted(starts, offsets), pieces)
+    return cuts
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
 
 
 def join_lists(lists: pa.ListArray, chosen: np.ndarray, offsets: np.ndarray) -> pa.ListArray:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate, chain
 
 import numpy as np
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from quayline.llm.pieces import Encode, PieceCache, cuts_at_words, once_per_worker
+from quayline.llm.pieces import Encode, PieceCache, cuts_at_words, encode_joined, once_per_worker
 from quayline.llm.rans import Checkpoint, CorruptBlockError, RansCoder, scale_counts
 from quayline.llm.texts import MEGABYTE, as_lists, offsets_of, readable_text, runs_of, sliced, slices_of
 from quayline.sources import files
@@ -143,7 +145,7 @@ def _documents(coder: RansCoder, block: dict, doc_ids: list[int | None], offsets
 def _stage_blocks(texts: DataFrame, source: str, end_id: int, block_tokens: int, id_type: np.dtype) -> DataFrame:
     """Sort and tokenize the texts into a table of plain blocks, each with its ``start`` within its ``part``."""
     spark = texts.sparkSession
-    encoder, schema = once_per_worker(spark, _library_encoder, source), to_arrow_schema(StructType.fromDDL(_STAGED))
+    encoder, schema = once_per_worker(spark, library_encoder, source), to_arrow_schema(StructType.fromDDL(_STAGED))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
@@ -166,7 +168,7 @@ def _stage_blocks(texts: DataFrame, source: str, end_id: int, block_tokens: int,
     return spark.read.schema(_STAGED).parquet(path)
 
 
-def _library_encoder(tokenizer_json: str) -> Encode:
+def library_encoder(tokenizer_json: str) -> Encode:
     """The ``tokenizers`` library, asked about each distinct piece once where the tokenizer allows that."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
@@ -179,7 +181,23 @@ def _library_encoder(tokenizer_json: str) -> Encode:
             parts.append(as_lists(offsets_of(list(map(len, ids))), np.fromiter(chain.from_iterable(ids), np.int32)))
         return pa.concat_arrays(parts)
 
-    return PieceCache(encode, _CACHE_BYTES) if cuts_at_words(json.loads(tokenizer_json)) else encode
+    spec = json.loads(tokenizer_json)
+    if not cuts_at_words(spec):
+        return encode
+    id_bytes = _bytes_per_id(spec)
+    return PieceCache(encode if id_bytes is None else partial(encode_joined, encode, id_bytes), _CACHE_BYTES)
+
+
+def _bytes_per_id(spec: dict) -> np.ndarray | None:
+    """How many bytes of a text each id stands for, or None unless the ids spell every text byte for byte."""
+    model = spec["model"]
+    is_marked = model.get("end_of_word_suffix") or model.get("continuing_subword_prefix")
+    is_plain = model["type"] == "BPE" and spec["pre_tokenizer"]["type"] == "ByteLevel" and not is_marked
+    if not is_plain or not all(byte in model["vocab"] for byte in ByteLevel.alphabet()):
+        return None
+    sizes = {token_id: len(token) for token, token_id in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in spec["added_tokens"]}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
 
 
 def _count_ids(staged: DataFrame, id_type: np.dtype, vocabulary_size: int) -> np.ndarray:
@@ -189,8 +207,8 @@ def _count_ids(staged: DataFrame, id_type: np.dtype, vocabulary_size: int) -> np
             counts += np.bincount(np.frombuffer(block["ids"], id_type), minlength=vocabulary_size)
         yield pa.record_batch({"id": np.flatnonzero(counts), "uses": counts[counts > 0]})
 
-    partial = staged.select("ids").mapInArrow(count, "id long, uses long")
-    table = partial.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
+    tallies = staged.select("ids").mapInArrow(count, "id long, uses long")
+    table = tallies.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
     counts = np.zeros(vocabulary_size, np.int64)
     counts[table["id"].to_numpy()] = table["uses"].to_numpy()
     return counts

@@ -15,12 +15,9 @@ from quayline.llm.pair_index import MergeTable, merge_words
 from quayline.llm.pieces import PieceCache, tokenizer_file
 from quayline.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
 from quayline.llm.texts import offsets_of
-from tests.llm.support import ODD_TEXTS, documents, odd_rows, read_rows
+from tests.llm.support import ODD_TEXTS, TEXTS, documents, odd_rows, read_rows
 from tests.support import assert_same_rows, frame, values
 
-FRAGMENTS = st.sampled_from([*"aAé .,'s1!\n\t\xa0\x85\u2003\u3000\u0301Σà", "  ", "the", "<|endoftext|>"])
-TEXTS = st.lists(st.lists(FRAGMENTS | st.characters(codec="utf-8")).map("".join), min_size=1, max_size=8)
-
 
 def source_of(name):
     return (Path(os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")

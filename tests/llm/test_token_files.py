@@ -3,14 +3,16 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
 from tokenizers import Tokenizer
 
 from quayline.llm.pieces import tokenizer_file
 from quayline.llm.queries import BYTE_TOKENIZER, token_file_round_trip
 from quayline.llm.rans import PRECISION, CorruptBlockError, RansCoder, scale_counts
-from quayline.llm.token_files import read_token_files, write_token_files
-from tests.llm.support import documents, odd_rows, prose, read_rows, write_tables
+from quayline.llm.token_files import library_encoder, read_token_files, write_token_files
+from tests.llm.support import ODD_TEXTS, TEXTS, documents, odd_rows, prose, read_rows, write_tables
 from tests.support import assert_same_rows
 
 
@@ -24,6 +26,21 @@ def packed_ids():
     return pack
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return library_encoder((Path(os.environ["TOKENIZER_DIR"]) / BYTE_TOKENIZER).read_text(encoding="utf-8"))
+
+
+@given(TEXTS)
+@example([*ODD_TEXTS[1:], prose(1, 5000)])
+@example([""])
+@settings(max_examples=600, deadline=None)
+def test_joined_and_cached_pieces_give_the_ids_of_whole_texts(encoder, packed_ids, texts):
+    for _ in range(2):
+        found = encoder(pa.array(texts, pa.string())).to_pylist()
+        assert [np.array([*ids, 0], "<u4").tobytes() for ids in found] == list(map(packed_ids, texts))
+
+
 def coded(symbols):
     coder = RansCoder(scale_counts(np.bincount(symbols)))
     return coder, *coder.encode(symbols)
