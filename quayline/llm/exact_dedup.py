@@ -17,6 +17,7 @@ from quayline.functions.core import row_count
 from quayline.llm.selection import identity_of, keep_documents
 from quayline.llm.texts import text_or_empty
 from quayline.operators.combine import broadcast_if_small, join_per_key
+from quayline.session import temporary_settings
 from quayline.sources import files
 from quayline.sources.literals import literal_frame
 from quayline.sources.stored import StoredTable
@@ -25,6 +26,8 @@ from quayline.streaming.runtime import AppendLog, Pace, await_all, start, watch_
 
 # Texts are fetched from a list of files while it is this short, and beyond that from the whole source.
 _MAX_LISTED_FILES = 1000
+# An update is one batch, so each task closes its store when it is done and leaves the memory to whatever runs next.
+_CLOSE_STORES = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 def sha256(text: Column) -> Column:
@@ -59,7 +62,9 @@ class ExactDedup:
         log = self._log(pace)
         await_all(log.start(pace))
         writer = _state_of(log.follow(), "digest").writeStream.outputMode("update").foreachBatch(self._commit)
-        await_all(start(writer, self._spark, files.join(self._folder, "state"), Pace()))
+        with temporary_settings(self._spark, _CLOSE_STORES, override=False):
+            folding = start(writer, self._spark, files.join(self._folder, "state"), Pace())
+        await_all(folding)
         return self
 
     def groups(self) -> DataFrame:
