@@ -1,15 +1,16 @@
 """Score texts with a probabilistic suffix tree that Spark counts from a corpus.
 
-The root of the tree is the add-one distribution over the whole vocabulary. It grows with the corpus, so it stays a
-table that rare words are joined with. Above it, sequences are counted level by level over all training texts. Those
-that reach the tree's least probability are provably few, and they travel to the tasks; so do the frequent words,
-which keeps every hot key out of the join.
+The root of the tree is the add-one distribution over the whole vocabulary. Above it, sequences are counted level by
+level over all training texts. Root and levels grow with the corpus, so they stay tables that the rare words and
+sequences of a text are joined with. The common ones are provably few, and a copy of them travels to the tasks, which
+keeps the hot keys out of the join.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,24 +19,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.core import or_zero, row_count, total
-from quayline.llm.suffix_tree import ABSENT, END, START, Contexts, Level, Sequences, choose_contexts, gains_over_root
-from quayline.llm.texts import MEGABYTE, keep_elements, per_slice, per_text, split_words, struct_of
+from quayline.llm.sequences import END, SLICE_BYTES, START, HashFilter, Tokens, count_sequences
+from quayline.llm.suffix_tree import choose_contexts, smooth_level, with_parents
+from quayline.llm.texts import as_lists, offsets_of, per_slice, per_text, positions_in, split_words, struct_of
 from quayline.sources.workspace import job_folder
 
-_SLICE_BYTES = 6 * MEGABYTE
+# What a sequence adds to a text each time that it occurs there.
+_FIGURES = ("known", "weight", "gain", "depth")
 
 
 @dataclass(frozen=True)
 class Growth:
     """How the tree grows.
 
-    A context, or a successor of one, is considered if it occurs ``min_count`` times and makes up ``min_probability``
-    of the training tokens, which allows at most ``1 / min_probability`` sequences of each length. Contexts have up to
-    ``max_depth`` tokens. ``penalty`` scales the divergence test: 1 is the Bayesian information criterion.
+    A context, or a successor of one, is considered if it occurs ``min_count`` times, however large the corpus. Contexts
+    have up to ``max_depth`` tokens. ``penalty`` scales the divergence test: 1 is the Bayesian information criterion.
     """
 
     max_depth: int = 3
-    min_probability: float = 1e-6
     min_count: int = 3
     prior: float = 4.0
     penalty: float = 1.0
@@ -43,111 +44,130 @@ class Growth:
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The ``count`` of every ``token`` in ``vocabulary``, how many there are in all and distinct, and the tree."""
+    """The ``count`` of every ``token`` in ``vocabulary``, how many there are in all and distinct, and the tree.
+
+    For each depth, the tree has a table of the retained ``contexts`` and one of the ``sequences`` a token longer.
+    """
 
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
-    sequences: Sequences
-    contexts: list[Contexts]
+    sequences: list[DataFrame]
+    contexts: list[DataFrame]
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth(), text_col: str = "text") -> SuffixTreeModel:
     """Learn from every row. Tokens are the words between ASCII white space, with A to Z lower-cased, and one end."""
     texts = docs.select(F.col(text_col).alias("text"))
-    counted = per_slice(_count_tokens, texts, "token string, count long", 2 * _SLICE_BYTES)
+    counted = per_slice(_count_tokens, texts, "token string, count long", 4 * SLICE_BYTES)
     vocabulary = _stored(counted.groupBy("token").agg(F.sum("count").alias("count")))
     is_end = F.col("token") == END
-    tokens, distinct, ends = vocabulary.agg(total("count"), row_count(), total("count", is_end)).first()
-
-    least = max(growth.min_count, math.ceil(growth.min_probability * tokens))
-    frequent = vocabulary.where((F.col("count") >= least) & ~is_end).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
-    sequences = Sequences(
-        pa.concat_arrays([pa.array([START, END]), *frequent["token"].cast(pa.string()).chunks]),
-        np.concatenate([[ends, ends], frequent["count"].to_numpy()]),
+    tokens, distinct = vocabulary.agg(total("count"), row_count()).first()
+
+    # There are as many starts as ends.
+    level = vocabulary.where(F.col("count") >= growth.min_count).select(
+        F.explode(F.when(is_end, F.lit([START, END])).otherwise(F.array("token"))).alias("sequence"),
+        "count",
+        F.lit(None).cast("long").alias("hash"),
+        ((F.col("count") + 1) / (tokens + distinct + 1)).alias("probability"),
+        F.lit(0).alias("state"),
     )
-    for _ in range(growth.max_depth):
-        level = _next_level(texts, sequences, least)
-        if not len(level.keys):
+    sequences, contexts, min_divergence = [], [], growth.penalty * math.log(max(tokens, 1)) / 2
+    for depth in range(1, growth.max_depth + 1):
+        counted = count_sequences(texts, depth + 1, growth.min_count, tokens, HashFilter(level) if sequences else None)
+        successors = _stored(with_parents(counted, level, depth))
+        if successors.isEmpty():
             break
-        sequences = replace(sequences, levels=(*sequences.levels, level))
-
-    root = (sequences.counts + 1) / (tokens + distinct + 1)
-    contexts = choose_contexts(sequences, root, growth.prior, growth.penalty * math.log(max(tokens, 1)) / 2)
+        contexts.append(_stored(choose_contexts(successors, level, depth, growth.prior, min_divergence)))
+        level = _stored(smooth_level(successors, contexts[-1], depth, growth.prior))
+        sequences.append(level)
     return SuffixTreeModel(vocabulary, tokens, distinct, sequences, contexts)
 
 
-def score_texts(docs: DataFrame, model: SuffixTreeModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: SuffixTreeModel, id_col: str = "doc_id", text_col: str = "text", common_share: float = 1e-6
+) -> DataFrame:
     """Each row's ``doc_id`` and the log10 probability of its whole text: ``score``, and ``base_score`` at the root.
 
     It also has its ``n_tokens``, the ``n_known`` of them seen in training, the model's ``train_tokens``, its
     ``perplexity`` and the ``mean_context`` length of its states. A null or empty text is the end token alone. A model
     of no rows gives every text a score of 0. Null ids and repeated rows pass through, each scored by its own text,
     no rows give none, and other columns are ignored. Nothing is ranked, so there are no ties to break.
+
+    Sequences that make up ``common_share`` of the training tokens are looked up in the tasks and all others by a
+    join, which changes the plan but no result.
     """
-    sequences, contexts = model.sequences, model.contexts
-
-    def score_frequent(texts: pa.StringArray) -> pa.Array:
-        walk = sequences.walk(texts)
-        symbols, starts = walk.nodes[0], walk.offsets[:-1]
-        # Neither the start, which is the first symbol, nor a rare word, which indexes the last, counts here.
-        counts = np.concatenate([[0], sequences.counts[1:], [0]])
-        gains, depths = gains_over_root(walk, contexts)
-        is_rare = np.delete(symbols, np.concatenate([starts, walk.offsets[1:] - 1])) == ABSENT
-        return struct_of(
-            n_tokens=np.diff(walk.offsets) - 1,
-            known=np.add.reduceat((counts > 0)[symbols], starts, dtype=np.int64),
-            weight=np.add.reduceat(np.log10(counts + 1)[symbols], starts),
-            gain=np.add.reduceat(gains, starts),
-            depth=np.add.reduceat(depths, starts, dtype=np.int64),
-            rare=keep_elements(walk.words, is_rare),
-        )
-
-    returns = "n_tokens long, known long, weight double, gain double, depth long, rare array<string>"
-    scored = docs.select(F.col(id_col).alias("doc_id"), per_text(score_frequent, text_col, returns, _SLICE_BYTES))
+    terms, sums = _terms(model), [F.sum(or_zero(name).cast("double")).alias(name) for name in _FIGURES]
+    is_common, matters = F.col("count") >= common_share * model.train_tokens, F.col("gain").isNotNull()
+    common = terms.where(is_common).groupBy("length", "sequence").agg(*sums).toArrow()
+    lookups = [common.filter(pc.equal(common["length"], n + 1)) for n in range(len(model.sequences) + 1)]
+    in_tree = HashFilter(terms.where(matters & (F.col("length") > 1)))
+
+    returns = ", ".join(["n_tokens long", *(f"{name} double" for name in _FIGURES), "rare array<string>"])
+    part = per_text(partial(_score_common, lookups, in_tree), text_col, returns, SLICE_BYTES)
+    scored = docs.select(F.col(id_col).alias("doc_id"), part.alias("part"))
     # Row numbers are stored before anything depends on them, so a repeated task cannot change them.
-    rows = _stored(scored.toDF("doc_id", "part").selectExpr("monotonically_increasing_id() AS row", "doc_id", "part.*"))
+    rows = _stored(scored.selectExpr("monotonically_increasing_id() AS row", "doc_id", "part.*"))
     rare = (
-        rows.select("row", F.explode("rare").alias("token"))
-        .join(model.vocabulary, "token")
+        rows.select("row", F.explode("rare").alias("sequence"))
+        .join(terms.where(matters & ~is_common), "sequence")
         .groupBy("row")
-        .agg(row_count().alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_weight"))
+        .agg(F.struct(*sums).alias("joined"))
     )
+    known, weight, gain, depth = (F.col(name) + or_zero(f"joined.{name}") for name in _FIGURES)
     n_tokens, denominator = F.col("n_tokens"), model.train_tokens + model.distinct_tokens + 1
-    base_score = F.col("weight") + or_zero("rare_weight") - n_tokens * math.log10(denominator)
-    score = base_score + F.col("gain")
+    base_score = weight - n_tokens * math.log10(denominator)
+    score = base_score + gain
     return rows.join(rare, "row", "left").select(
         "doc_id",
         n_tokens,
-        (F.col("known") + or_zero("rare_known")).alias("n_known"),
+        known.cast("long").alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         base_score.alias("base_score"),
         score.alias("score"),
         F.pow(10, -score / n_tokens).alias("perplexity"),
-        (F.col("depth") / n_tokens).alias("mean_context"),
+        (depth / n_tokens).alias("mean_context"),
     )
 
 
+def _terms(model: SuffixTreeModel) -> DataFrame:
+    """What each sequence adds as a word, as a context and as a successor. One with a null ``gain`` adds nothing."""
+    figures = "1 AS known", "log10(count + 1) AS weight", "0D AS gain", "0 AS depth"
+    words = model.vocabulary.selectExpr("token AS sequence", "count", "bigint(NULL) AS hash", *figures)
+    tables = [(1, words), *enumerate(model.contexts, start=1), *enumerate(model.sequences, start=2)]
+    parts = (table.withColumn("length", F.lit(length)) for length, table in tables)
+    return reduce(lambda terms, more: terms.unionByName(more, allowMissingColumns=True), parts)
+
+
+def _score_common(lookups: list[pa.Table], in_tree: HashFilter, texts: pa.StringArray) -> pa.Array:
+    """Each text's sums over its common sequences, and the ``rare`` ones that may add to them."""
+    tokens, sums = Tokens.of_texts(texts), {name: np.zeros(len(texts)) for name in _FIGURES}
+    rare, rare_owners = [], []
+    for length, lookup in enumerate(lookups, start=1):
+        (starts, hashes), names = tokens.sequences(length), lookup["sequence"].cast(pa.string()).combine_chunks()
+        if length == 1:
+            places = positions_in(tokens.distinct, names)[tokens.symbols]
+        else:
+            starts = starts[in_tree.passes(hashes)]
+            places = positions_in(tokens.names(starts, length), names)
+        owners, is_rare = tokens.owners[starts], places < 0
+        for name in _FIGURES:
+            # A rare sequence indexes the zero at the end.
+            sums[name] += np.bincount(owners, np.append(lookup[name].to_numpy(), 0)[places], len(texts))
+        rare.append(tokens.names(starts[is_rare], length))
+        rare_owners.append(owners[is_rare])
+    owners = np.concatenate(rare_owners)
+    offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
+    by_text = as_lists(offsets, pa.concat_arrays(rare).take(np.argsort(owners, kind="stable")))
+    return struct_of(n_tokens=np.bincount(tokens.owners) - 1, **sums, rare=by_text)
+
+
 def _count_tokens(batch: pa.RecordBatch) -> pa.RecordBatch:
     tokens, counts = split_words(pc.ascii_lower(batch["text"])).values.value_counts().flatten()
     tokens, counts = pa.concat_arrays([tokens, pa.array([END])]), np.append(counts, len(batch))
     return pa.record_batch({"token": tokens, "count": counts})
 
 
-def _next_level(texts: DataFrame, sequences: Sequences, least: int) -> Level:
-    """The sequences one token longer that occur at least so often."""
-
-    def count_candidates(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, keys = sequences.walk(batch["text"]).next_keys()
-        return pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
-
-    counted = per_slice(count_candidates, texts, "key long, count long", _SLICE_BYTES)
-    frequent = counted.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
-    table = frequent.toArrow().sort_by("key")
-    return Level(table["key"].to_numpy(), table["count"].to_numpy())
-
-
 def _stored(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a table in the shared folder, which unlike a checkpoint can be read column by column."""
     path = job_folder(rows.sparkSession, "lm_scoring")

@@ -1,114 +1,73 @@
-"""A probabilistic suffix tree over words (after Ron, Singer and Tishby, 1996), as flat arrays.
+"""A probabilistic suffix tree over words (after Ron, Singer and Tishby, 1996), as tables.
 
-Level k lists the frequent sequences of k tokens. A sequence is named by two sequences one level down, itself without
-its last token and itself without its first, so one key links it both to its context and to its parent's entry. A
-context stays in the tree only if what follows it diverges from what follows its longest retained suffix. A retained
-context gives its frequent successors smoothed estimates, and shares the rest out as that suffix does.
+A level lists the sequences of one length. Each is a context and a successor of it; without its first token, it is the
+parent's entry one level down. A context stays in the tree only if what follows it diverges from what follows its
+longest retained suffix. A retained context gives its listed successors smoothed estimates, and shares the rest out as
+that suffix does.
+
+A level has each ``sequence`` with its ``count`` and ``hash``, the ``probability`` of its last token after the others,
+and the length of the ``state`` that gives it. Each state is stated against its parent, so the steps on the way down to
+it add up: over the sequences in a text, ``gain`` sums to the log10 of its probability over that at the root, and
+``depth`` to the lengths of its states.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-
-from quayline.llm.texts import positions_in, split_words
-
-# Words hold no white space, so none can be mistaken for these.
-START, END = "\t", "\n"
-ABSENT = -1
-
-
-class Level(NamedTuple):
-    """Sequences of one length above 1, and how often each occurs."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-
-
-class Walk(NamedTuple):
-    """Texts laid end to end, each between a start and an end, and for each level the sequence that ends there."""
-
-    words: pa.ListArray
-    offsets: np.ndarray
-    nodes: list[np.ndarray]
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-    def next_keys(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where a sequence one token longer ends that could be frequent, since both its parts are, and its key."""
-        last = self.nodes[-1]
-        possible = (last[:-1] != ABSENT) & (last[1:] != ABSENT)
-        possible[self.offsets[1:-1] - 1] = False
-        ends = np.flatnonzero(possible) + 1
-        return ends, last[ends - 1].astype(np.int64) << 32 | last[ends]
+_EPSILON = 2.0**-52
 
 
-@dataclass(frozen=True)
-class Sequences:
-    """The frequent ``tokens``, which begin with the start and the end, their ``counts``, and the longer ``levels``."""
+def with_parents(counted: DataFrame, shorter: DataFrame, depth: int) -> DataFrame:
+    """Counted sequences with their ``context`` of ``depth`` tokens, and what is ``inherited`` from which ``state``."""
+    parents = shorter.selectExpr("sequence AS parent", "probability AS inherited", "state")
+    return (
+        counted.withColumn("parent", F.substring_index("sequence", " ", -depth))
+        .join(parents, "parent")
+        .withColumn("context", F.substring_index("sequence", " ", depth))
+        .drop("parent")
+    )
 
-    tokens: pa.StringArray
-    counts: np.ndarray
-    levels: tuple[Level, ...] = ()
 
-    def walk(self, texts: pa.Array) -> Walk:
-        words = split_words(pc.ascii_lower(texts))
-        bounds = words.offsets.to_numpy()
-        marks = np.tile([0, 1], len(texts))
-        symbols = np.insert(positions_in(words.values, self.tokens), bounds.repeat(2)[1:-1], marks)
-        walk = Walk(words, bounds + 2 * np.arange(len(bounds)), [symbols])
-        for level in self.levels:
-            ends, keys = walk.next_keys()
-            walk.nodes.append(np.full(len(symbols), ABSENT, np.int32))
-            walk.nodes[-1][ends] = positions_in(keys, level.keys)
-        return walk
-
-
-class Contexts(NamedTuple):
-    """The contexts of one length. In log10, a successor's probability exceeds what the parent state gives it by its
-    own ``gain`` if it is listed after the context, and by the context's ``backoff`` if not.
-    """
-
-    retained: np.ndarray
-    backoff: np.ndarray
-    gain: np.ndarray
-
-
-def choose_contexts(sequences: Sequences, root: np.ndarray, prior: float, min_divergence: float) -> list[Contexts]:
-    """Test and smooth the contexts, shortest first. ``root`` has each frequent token's probability without any.
+def choose_contexts(
+    successors: DataFrame, shorter: DataFrame, depth: int, prior: float, min_divergence: float
+) -> DataFrame:
+    """The retained contexts of one length. Their ``gain`` is that of a successor that is not listed.
 
     Estimates lean on the parent state as if that had added ``prior`` observations. A context is retained if its
     count times its Kullback-Leibler divergence from the parent reaches ``min_divergence`` for each listed successor.
     """
-    chosen, context_counts, shorter = [], sequences.counts, root
-    for keys, counts in sequences.levels:
-        context, inherited, size = keys >> 32, shorter[keys & 0xFFFFFFFF], len(context_counts)
-        own = (counts + prior * inherited) / (context_counts[context] + prior)
-        inherited_rest = np.maximum(1 - np.bincount(context, inherited, size), np.finfo(float).eps)
-        unlisted = context_counts - np.bincount(context, counts, size)
-        own_rest = (unlisted + prior * inherited_rest) / (context_counts + prior)
-        gain, backoff = np.log(own / inherited), np.log(own_rest / inherited_rest)
-        divergence = np.bincount(context, own * gain, size) + own_rest * backoff
-        successors = np.bincount(context, minlength=size)
-        retained = (successors > 0) & (context_counts * divergence >= min_divergence * successors)
-        chosen.append(Contexts(retained, backoff / np.log(10), gain / np.log(10)))
-        context_counts, shorter = counts, np.where(retained[context], own, inherited)
-    return chosen
-
-
-def gains_over_root(walk: Walk, contexts: list[Contexts]) -> tuple[np.ndarray, np.ndarray]:
-    """For each token, the log10 of its probability in its state over that at the root, and the length of that state.
-
-    The state is the longest retained context that ends before the token. Each state's probabilities are stated
-    against its parent's, so the steps on the way down to it add up.
-    """
-    gains, depths = np.zeros(len(walk.nodes[0])), np.zeros(len(walk.nodes[0]), np.int32)
-    for depth, (level, shorter, longer) in enumerate(zip(contexts, walk.nodes, walk.nodes[1:]), start=1):
-        places = np.flatnonzero(np.append(level.retained, False)[shorter[:-1]]) + 1
-        steps, listed = level.backoff[shorter[places - 1]], longer[places] != ABSENT
-        steps[listed] = level.gain[longer[places[listed]]]
-        gains[places] += steps
-        depths[places] = depth
-    return gains, depths
+    count, inherited = F.col("count"), F.col("inherited")
+    mass = count + prior * inherited
+    sums = successors.groupBy(F.col("context").alias("sequence")).agg(
+        F.count("*").alias("successors"),
+        F.sum(count).alias("listed"),
+        F.sum(inherited).alias("inherited"),
+        F.sum(mass).alias("mass"),
+        F.sum(mass * F.log(mass / inherited)).alias("log_mass"),
+        F.max("state").alias("state"),
+    )
+    inherited_rest = F.greatest(1 - inherited, F.lit(_EPSILON))
+    own_rest = (count - F.col("listed") + prior * inherited_rest) / (count + prior)
+    backoff = own_rest / inherited_rest
+    of_listed = (F.col("log_mass") - F.col("mass") * F.log(count + prior)) / (count + prior)
+    return (
+        sums.join(shorter.select("sequence", "count", "hash"), "sequence")
+        .where(count * (of_listed + own_rest * F.log(backoff)) >= min_divergence * F.col("successors"))
+        .select("sequence", "count", "hash", F.log10(backoff).alias("gain"), (depth - F.col("state")).alias("depth"))
+    )
+
+
+def smooth_level(successors: DataFrame, contexts: DataFrame, depth: int, prior: float) -> DataFrame:
+    """The level of the successors. Their ``gain`` comes on top of the context's, and is null unless it is retained."""
+    retained = contexts.selectExpr("sequence AS context", "count AS seen", "gain AS backoff")
+    own = (F.col("count") + prior * F.col("inherited")) / (F.col("seen") + prior)
+    return successors.join(retained, "context", "left").select(
+        "sequence",
+        "count",
+        "hash",
+        F.coalesce(own, "inherited").alias("probability"),
+        F.when(own.isNull(), F.col("state")).otherwise(depth).alias("state"),
+        (F.log10(own / F.col("inherited")) - F.col("backoff")).alias("gain"),
+    )

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
 import pytest
@@ -66,6 +67,14 @@ class PlainTree:
         steps = (self.probability(tokens[max(n - depth, 0) : n], tokens[n]) for n in range(1, len(tokens)))
         return sum(map(math.log10, steps))
 
+    def mean_context(self, text):
+        def length(history):
+            is_state = not history or (history in self.successors and self.state(history))
+            return len(history) if is_state else length(history[1:])
+
+        tokens = tokens_of(text)
+        return fmean(length(tokens[max(n - GROWTH.max_depth, 0) : n]) for n in range(1, len(tokens)))
+
 
 @pytest.fixture(scope="module")
 def plain():
@@ -83,14 +92,26 @@ def test_every_state_is_a_distribution(plain, history):
     assert sum(plain.probability(context, token) for token in [*plain.vocabulary, b"unknown"]) == pytest.approx(1)
 
 
-def test_odd_rows_are_scored_as_by_the_definition(spark, model, plain):
+@pytest.mark.parametrize("common_share", [1e-6, 0.01, 1])
+def test_odd_rows_are_scored_as_by_the_definition(spark, model, plain, common_share):
     rows = [*odd_rows(), *enumerate(corpus(2, 20), start=100)]
     known, expected = set(plain.vocabulary), []
     for doc_id, text in rows:
         is_known = [token in known for token in tokens_of(text)[1:]]
-        expected.append((doc_id, len(is_known), sum(is_known), plain.score(text, 0), plain.score(text, 3)))
-    scores = score_texts(documents(spark, rows), model)
-    assert_same_rows(scores.select("doc_id", "n_tokens", "n_known", "base_score", "score").collect(), expected)
+        figures = plain.score(text, 0), plain.score(text, 3), plain.mean_context(text)
+        expected.append((doc_id, len(is_known), sum(is_known), *figures))
+    scores = score_texts(documents(spark, rows), model, common_share=common_share)
+    columns = "doc_id", "n_tokens", "n_known", "base_score", "score", "mean_context"
+    assert_same_rows(scores.select(*columns).collect(), expected)
+
+
+def test_a_phrase_seen_three_times_is_learnt_among_millions_of_tokens(spark):
+    phrase = "seven amber lanterns"
+    large = fit_suffix_tree(documents(spark, enumerate([prose(1, 100_000, 8)] * 32 + [phrase] * 3)))
+    scored = score_texts(documents(spark, [(1, phrase)]), large).first()
+    assert large.train_tokens > 3_000_000 and scored.mean_context == 1
+    # The phrase opens 3 of 35 texts, and each of its words is followed by the same token 3 times in 3.
+    assert 10**scored.score == pytest.approx(3 / (35 + GROWTH.prior) * (3 / (3 + GROWTH.prior)) ** 3, rel=1e-3)
 
 
 def test_a_long_context_is_used_where_a_short_one_cannot_tell(spark, model):
@@ -101,7 +122,7 @@ def test_a_long_context_is_used_where_a_short_one_cannot_tell(spark, model):
 
 def test_independent_words_retain_no_context(spark):
     noise = fit_suffix_tree(documents(spark, [(number, prose(number, 2000, 8)) for number in range(10)]))
-    assert len(noise.contexts) == 3 and not any(level.retained.any() for level in noise.contexts)
+    assert len(noise.contexts) == 3 and all(level.isEmpty() for level in noise.contexts)
 
 
 def test_a_model_of_no_rows_scores_zero(spark, tmp_path):
