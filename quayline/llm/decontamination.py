@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.llm.selection import identity_of, keep_documents
@@ -126,7 +126,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Every window of every question. A second ``reading`` without names matches copies whose case was changed."""
     readings = benchmark.select(
         "item_id", text_or_empty("text").alias("text"), F.explode(F.lit([True, False])).alias("reading")
-    )
+    ).withColumn("digest", F.sha2("text", 256))
     template, words, width = F.col("template"), F.col("words"), F.col("width")
     keys = F.transform(
         _starts(width),
@@ -140,6 +140,10 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .withColumn("keys", keys)
         .withColumn("question", F.unhex(F.sha2(F.to_json(F.struct("keys", repeats.alias("repeats"))), 256)))
     )
+    # Items that differ in their names alone share an id in both readings, so that one copy is one leak.
+    named = F.max(F.when(F.col("reading"), F.col("question"))).over(Window.partitionBy("digest"))
+    first = F.min(F.struct("item_id")).over(Window.partitionBy("named"))
+    questions = questions.withColumn("named", named).withColumn("item_id", first["item_id"])
     distinct = first_per_group(questions, ["question"], ["item_id", "words"])
     return distinct.withColumn("start", F.explode(_starts(width))).selectExpr(
         "item_id",
@@ -174,15 +178,23 @@ def _covering_enough(windows: DataFrame, keys: list[str], matching: Matching, *f
 
 
 def _candidate_windows(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """The documents' windows that pass a blocked Bloom filter of the items' hashes. Only these are ever shuffled."""
+    """The documents' windows that pass a blocked Bloom filter of the items' hashes. Only these are ever shuffled.
+
+    Like the items, a window with names has a second ``reading`` without, which is the same in any letter case.
+    """
     widths = items.agg(F.collect_set("width")).first()[0]
     word = F.shiftrightunsigned("hash", 64 - _FILTER_BITS)
     bits = F.expr("shiftleft(1L, int(hash & 63)) | shiftleft(1L, int(shiftright(hash, 6) & 63))")
     bloom = items.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    unnamed = F.zip_with("named", "words", lambda token, plain: F.when(token == NAME, plain).otherwise(token))
     return (
         with_template(texts, F.lit(True))
+        .withColumnRenamed("template", "named")
+        .withColumn("reading", F.explode(F.lit([True, False])))
+        .withColumn("template", F.when(F.col("reading"), F.col("named")).otherwise(unnamed))
         .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
         .withColumn("position", F.explode(_starts(F.col("width"))))
+        .where(F.col("reading") | F.array_contains(F.slice("named", "position", "width"), NAME))
         .withColumn("hash", F.expr("xxhash64(slice(template, position, width))"))
         .join(F.broadcast(bloom), (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits), "left_semi")
         .selectExpr(

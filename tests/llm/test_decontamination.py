@@ -33,6 +33,11 @@ CASES = {
     "respaced": (re.sub(r"\W+", " |\n", ITEM), (1, False)),
     "lower case": (ITEM.lower(), (1, False)),
     "capitals": (ITEM.upper(), (1, False)),
+    "title case": (ITEM.title(), (1, False)),
+    "title case, no names": (LONG_ITEM.title(), (2, False)),
+    "title case, a phrase": (" ".join(LONG_ITEM.title().split()[20:32]), None),
+    "title case, clean": (prose(9, 300).title(), None),
+    "one more capital": ("tell me Which crane lifts the heaviest box today", (3, False)),
     "other slots": (QUESTION.format("Éva", "1,200.5", "tons", "nine", "tons", "Li", "tons", "Éva", "Li"), (1, True)),
     "a name changes halfway": (QUESTION.format("Eva", "7", "kg", "2", "kg", "Li", "kg", "Max", "Li"), None),
     "two people become one": (QUESTION.format("Eva", "7", "kg", "2", "kg", "Eva", "kg", "Eva", "Eva"), None),
@@ -85,6 +90,13 @@ def test_coverage_counts_the_tokens_of_the_item(flagged):
     assert (flagged["an excerpt"].matched_tokens, flagged["an excerpt"].coverage) == (13, 13 / 60)
 
 
+def test_items_that_differ_in_names_are_one_leak_in_any_case(spark):
+    renamed = ITEM.replace("Ada", "Cy")
+    benchmark = frame(spark, "item_id long, text string", [(1, ITEM), (2, renamed)])
+    docs = documents(spark, enumerate([renamed, renamed.title(), renamed.lower()]))
+    assert values(flag_contamination(docs, benchmark), "item_id", "n_items", "coverage") == [(1, 1, 1.0)] * 3
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark, items):
     docs = documents(spark, [*odd_rows(), (22, ITEM), (None, ITEM), (30, ITEM), (30, ITEM)])
     verdicts = flag_contamination(docs, items)
