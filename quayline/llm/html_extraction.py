@@ -36,6 +36,10 @@ STOP_WORDS = frozenset(
 
 _WORD = re.compile(r"\w+")
 _LATIN_OR_NO_LETTER = re.compile(r"[\x00-\u024f\W\d]+")
+_COPYRIGHT = re.compile(r"^(copyright )?©|© ?\d{4}", re.IGNORECASE)
+_SENTENCE_END = re.compile(r"[.!?…](?!\w)|:$")
+# Elements whose text need not be sentences of the article's language.
+_FREE_FORM_TAGS = HEADINGS | frozenset("address blockquote caption dd dt figcaption figure li pre td th".split())
 
 
 @dataclass(frozen=True)
@@ -60,10 +64,27 @@ class BlockRules:
             return GOOD
         return NEAR_GOOD if density >= self.low_stop_density else BAD
 
-    def in_article(self, block: Block, label: str) -> str:
-        """Articles hold tables, code and cited links, so there only a block that is mostly links is bad by itself."""
-        mostly_links = block.link_density > self.max_link_density_in_article and block.own_length < self.short_length
-        return SHORT if label == BAD and not mostly_links else label
+    def in_article(self, block: Block, label: str, knows_language: bool) -> str:
+        """A block stays bad in an article if it is mostly links, a copyright line or a list of keywords.
+
+        Articles also hold tables, code, cited links and terse sentences, so other bad blocks are left to their
+        neighbours. Keywords can be told from prose only if the stop words are those of the article's language.
+        """
+        if label != BAD:
+            return label
+        if block.link_density > self.max_link_density_in_article and block.own_length < self.short_length:
+            return BAD
+        if any(element and element.tag in _FREE_FORM_TAGS for element in (block.element, block.element.parent)):
+            return SHORT
+        is_copyright = len(block.text) <= self.long_length and _COPYRIGHT.search(block.text)
+        return BAD if is_copyright or (knows_language and self._is_keywords(block.text)) else SHORT
+
+    def _is_keywords(self, text: str) -> bool:
+        """Mostly different words, enough to judge, with neither a stop word nor the end of a sentence."""
+        if len(text) < self.short_length or _SENTENCE_END.search(text) or self._stop_density(text):
+            return False
+        words = _WORD.findall(text.lower())
+        return 2 * len(set(filter(str.isalpha, words))) > len(words) > 1
 
     def _stop_density(self, text: str) -> float:
         """Text in another script cannot be judged by the list, and is given the benefit of the doubt."""
@@ -97,7 +118,8 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     places, is_sure = Layout(blocks, elements, [label in (GOOD, NEAR_GOOD) for label in labels]).article()
     blocks, labels = [blocks[place] for place in places], [labels[place] for place in places]
     if is_sure:
-        labels = list(map(rules.in_article, blocks, labels))
+        knows_language = GOOD in labels
+        labels = [rules.in_article(block, label, knows_language) for block, label in zip(blocks, labels)]
     return "\n\n".join(block.text for block, stays in zip(blocks, _settle(blocks, labels, is_sure)) if stays)
 
 

@@ -15,6 +15,7 @@ from tests.support import frame, values
 SENTENCE = "The harbour was closed for a week, and the ships had to wait in the bay with all of their cargo."
 FIRST, SECOND, COMMENT = (" ".join([opening, *[SENTENCE] * 3]) for opening in ("First.", "Second.", "I think so."))
 NOTICE = "We use cookies to improve the service that you get from us, and by using the site you agree to all of this."
+KEYWORDS = "cheap freight, pallets, containers, shipping, cranes, customs, warehouse, logistics, trucks"
 LINKS = "<ul>" + "".join(f'<li><a href="/{name}">{name} page</a></li>' for name in ("Home", "News", "Sport")) + "</ul>"
 STORY = f"<h1>Harbour shut</h1><p>{FIRST}</p><p>Nobody knew why.</p><h2>Later</h2><p>{SECOND}</p><p>The end.</p>"
 STORY_BLOCKS = ["Harbour shut", FIRST, "Nobody knew why.", "Later", SECOND, "The end."]
@@ -65,6 +66,26 @@ def test_the_first_pass_judges_length_links_and_stop_words():
     assert [BlockRules().classify(block) for block in read_page(page)[0]] == [GOOD, NEAR_GOOD, SHORT, BAD, BAD, BAD]
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("line", [KEYWORDS, "© Port News", "Text and photos © 2020 Port News. All rights reserved."])
+def test_keywords_and_copyright_lines_are_dropped_inside_an_article(tag, line):
+    assert main_text(f"<{tag}><p>{FIRST}<p>{line}<p>{SECOND}</{tag}>").split("\n\n") == [FIRST, SECOND]
+
+
+@pytest.mark.parametrize(
+    "opening, markup, text",
+    [
+        (FIRST, "<pre>", KEYWORDS),
+        (FIRST, "<table><tr><td><p>", KEYWORDS),
+        (FIRST, "<p>", "Heavy storms closed several northern ports yesterday, leaving forty ships stranded."),
+        (FIRST, "<p>", "The sign © was missing from all of the charts."),
+        ("Satama suljettiin.", "<p>", "Laivat odottivat lahdella koko viikon lastinsa kanssa myrskyn laantumista"),
+    ],
+)
+def test_an_article_keeps_the_bad_blocks_that_the_rules_cannot_judge(opening, markup, text):
+    assert main_text(f"<article><p>{opening}</p>{markup}{text}").split("\n\n") == [opening, text]
+
+
 def test_short_blocks_take_the_label_of_their_decided_neighbours():
     link = '<a href="/">Home</a>'
     parts = [link, "among links", link, "before", FIRST, "between", SECOND, "beside", SENTENCE, "after", link]
