@@ -4,28 +4,43 @@ The root of the tree is the add-one distribution over the whole vocabulary. Abov
 level over all training texts. Root and levels grow with the corpus, so they stay tables that the rare words and
 sequences of a text are joined with. The common ones are provably few, and a copy of them travels to the tasks, which
 keeps the hot keys out of the join.
+
+Every step stores its result and frees its shuffle, so the disk holds the model and one step at a time.
 """
 
 from __future__ import annotations
 
 import math
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.functions.core import or_zero, row_count, total
-from quayline.llm.sequences import END, SLICE_BYTES, START, HashFilter, Tokens, count_sequences
+from quayline.functions.core import row_count, total
+from quayline.llm.sequences import (
+    END,
+    MIN_BUCKET_TOKENS,
+    SLICE_BYTES,
+    START,
+    HashFilter,
+    bucket_column,
+    bucket_count,
+    count_sequences,
+)
 from quayline.llm.suffix_tree import choose_contexts, smooth_level, with_parents
-from quayline.llm.texts import as_lists, offsets_of, per_slice, per_text, positions_in, split_words, struct_of
-from quayline.sources.workspace import job_folder
+from quayline.llm.term_sums import FIGURES, CommonTerms, sum_common, sum_rare
+from quayline.llm.texts import bound_batches, per_slice, split_words
+from quayline.operators.combine import stack
+from quayline.session import temporary_settings
+from quayline.sources import files
+from quayline.sources.workspace import job_folder, shared_folder
 
-# What a sequence adds to a text each time that it occurs there.
-_FIGURES = ("known", "weight", "gain", "depth")
+# A large join is done in turns, each of at least so many groups, so that only a part of its shuffle is on disk.
+_MAX_TURNS, _MIN_TURN_GROUPS = 8, 48
 
 
 @dataclass(frozen=True)
@@ -58,7 +73,8 @@ class SuffixTreeModel:
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth(), text_col: str = "text") -> SuffixTreeModel:
     """Learn from every row. Tokens are the words between ASCII white space, with A to Z lower-cased, and one end."""
-    texts = docs.select(F.col(text_col).alias("text"))
+    spark, texts = docs.sparkSession, docs.select(F.col(text_col).alias("text"))
+    bound_batches(spark)
     counted = per_slice(_count_tokens, texts, "token string, count long", 4 * SLICE_BYTES)
     vocabulary = _stored(counted.groupBy("token").agg(F.sum("count").alias("count")))
     is_end = F.col("token") == END
@@ -74,12 +90,13 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth(), text_col: str =
     )
     sequences, contexts, min_divergence = [], [], growth.penalty * math.log(max(tokens, 1)) / 2
     for depth in range(1, growth.max_depth + 1):
-        counted = count_sequences(texts, depth + 1, growth.min_count, tokens, HashFilter(level) if sequences else None)
-        successors = _stored(with_parents(counted, level, depth))
-        if successors.isEmpty():
-            break
-        contexts.append(_stored(choose_contexts(successors, level, depth, growth.prior, min_divergence)))
-        level = _stored(smooth_level(successors, contexts[-1], depth, growth.prior))
+        counted = count_sequences(texts, depth + 1, growth.min_count, tokens, _filter_of(level) if sequences else None)
+        with files.scratch_folder(spark, shared_folder(spark)) as scratch:
+            successors = _stored(with_parents(counted, level, depth), scratch)
+            if successors.isEmpty():
+                break
+            contexts.append(_stored(choose_contexts(successors, level, depth, growth.prior, min_divergence)))
+            level = _stored(smooth_level(successors, contexts[-1], depth, growth.prior))
         sequences.append(level)
     return SuffixTreeModel(vocabulary, tokens, distinct, sequences, contexts)
 
@@ -97,28 +114,27 @@ def score_texts(
     Sequences that make up ``common_share`` of the training tokens are looked up in the tasks and all others by a
     join, which changes the plan but no result.
     """
-    terms, sums = _terms(model), [F.sum(or_zero(name).cast("double")).alias(name) for name in _FIGURES]
-    is_common, matters = F.col("count") >= common_share * model.train_tokens, F.col("gain").isNotNull()
-    common = terms.where(is_common).groupBy("length", "sequence").agg(*sums).toArrow()
-    lookups = [common.filter(pc.equal(common["length"], n + 1)) for n in range(len(model.sequences) + 1)]
-    in_tree = HashFilter(terms.where(matters & (F.col("length") > 1)))
-
-    returns = ", ".join(["n_tokens long", *(f"{name} double" for name in _FIGURES), "rare array<string>"])
-    part = per_text(partial(_score_common, lookups, in_tree), text_col, returns, SLICE_BYTES)
-    scored = docs.select(F.col(id_col).alias("doc_id"), part.alias("part"))
-    # Row numbers are stored before anything depends on them, so a repeated task cannot change them.
-    rows = _stored(scored.selectExpr("monotonically_increasing_id() AS row", "doc_id", "part.*"))
-    rare = (
-        rows.select("row", F.explode("rare").alias("sequence"))
-        .join(terms.where(matters & ~is_common), "sequence")
-        .groupBy("row")
-        .agg(F.struct(*sums).alias("joined"))
-    )
-    known, weight, gain, depth = (F.col(name) + or_zero(f"joined.{name}") for name in _FIGURES)
+    spark, terms, buckets = docs.sparkSession, _terms(model), bucket_count(model.train_tokens)
+    bound_batches(spark)
+    sums, is_common = [total(name).alias(name) for name in FIGURES], F.col("count") >= common_share * model.train_tokens
+    with _freeing_shuffles(spark):
+        common = CommonTerms(terms.where(is_common).groupBy("sequence", "hash").agg(*sums).toArrow())
+    terms = terms.where("gain IS NOT NULL").withColumn("bucket", bucket_column(buckets))
+    in_tree = _filter_of(terms.where("length > 1"))
+
+    texts = docs.select(F.col(id_col), F.col(text_col), F.monotonically_increasing_id()).toDF("doc_id", "text", "row")
+    with files.scratch_folder(spark, shared_folder(spark)) as scratch:
+        # Row numbers are stored before another task depends on them, so a repeated task cannot change them.
+        parts = _stored(sum_common(texts, common, in_tree, len(model.sequences) + 1, buckets), scratch)
+        rare = [_stored(turn, scratch) for turn in _rare_turns(parts, terms, model.train_tokens)]
+        own = parts.where("bucket IS NULL").select("row", "doc_id", "n_tokens", *FIGURES)
+        carried = (F.first(name, ignorenulls=True).alias(name) for name in ("doc_id", "n_tokens"))
+        rows = _stored(stack([own, *rare]).groupBy("row").agg(*carried, *sums))
+    known, weight, gain, depth = map(F.col, FIGURES)
     n_tokens, denominator = F.col("n_tokens"), model.train_tokens + model.distinct_tokens + 1
     base_score = weight - n_tokens * math.log10(denominator)
     score = base_score + gain
-    return rows.join(rare, "row", "left").select(
+    return rows.select(
         "doc_id",
         n_tokens,
         known.cast("long").alias("n_known"),
@@ -132,34 +148,29 @@ def score_texts(
 
 def _terms(model: SuffixTreeModel) -> DataFrame:
     """What each sequence adds as a word, as a context and as a successor. One with a null ``gain`` adds nothing."""
-    figures = "1 AS known", "log10(count + 1) AS weight", "0D AS gain", "0 AS depth"
+    figures = "1D AS known", "log10(count + 1) AS weight", "0D AS gain", "0D AS depth"
     words = model.vocabulary.selectExpr("token AS sequence", "count", "bigint(NULL) AS hash", *figures)
     tables = [(1, words), *enumerate(model.contexts, start=1), *enumerate(model.sequences, start=2)]
-    parts = (table.withColumn("length", F.lit(length)) for length, table in tables)
-    return reduce(lambda terms, more: terms.unionByName(more, allowMissingColumns=True), parts)
-
-
-def _score_common(lookups: list[pa.Table], in_tree: HashFilter, texts: pa.StringArray) -> pa.Array:
-    """Each text's sums over its common sequences, and the ``rare`` ones that may add to them."""
-    tokens, sums = Tokens.of_texts(texts), {name: np.zeros(len(texts)) for name in _FIGURES}
-    rare, rare_owners = [], []
-    for length, lookup in enumerate(lookups, start=1):
-        (starts, hashes), names = tokens.sequences(length), lookup["sequence"].cast(pa.string()).combine_chunks()
-        if length == 1:
-            places = positions_in(tokens.distinct, names)[tokens.symbols]
-        else:
-            starts = starts[in_tree.passes(hashes)]
-            places = positions_in(tokens.names(starts, length), names)
-        owners, is_rare = tokens.owners[starts], places < 0
-        for name in _FIGURES:
-            # A rare sequence indexes the zero at the end.
-            sums[name] += np.bincount(owners, np.append(lookup[name].to_numpy(), 0)[places], len(texts))
-        rare.append(tokens.names(starts[is_rare], length))
-        rare_owners.append(owners[is_rare])
-    owners = np.concatenate(rare_owners)
-    offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
-    by_text = as_lists(offsets, pa.concat_arrays(rare).take(np.argsort(owners, kind="stable")))
-    return struct_of(n_tokens=np.bincount(tokens.owners) - 1, **sums, rare=by_text)
+    terms = stack(table.withColumn("length", F.lit(length)) for length, table in tables)
+    return terms.withColumn("hash", F.coalesce("hash", F.xxhash64("sequence")))
+
+
+def _rare_turns(parts: DataFrame, terms: DataFrame, train_tokens: int) -> list[DataFrame]:
+    """The texts' sums over their rare sequences, in shares that add up.
+
+    Buckets are sized for the training texts. Far more text than that is spread over lanes, which each get all terms.
+    """
+    with _freeing_shuffles(parts.sparkSession):
+        (size,) = parts.agg(total("n_tokens")).first()
+    lanes = size // (2 * max(train_tokens, MIN_BUCKET_TOKENS)) + 1
+    packs = parts.where("bucket IS NOT NULL").withColumn("lane", F.pmod(F.xxhash64("slice"), F.lit(lanes)))
+    turns, shares = min(max(bucket_count(train_tokens) * lanes // _MIN_TURN_GROUPS, 1), _MAX_TURNS), []
+    for turn in range(turns):
+        first_lane = F.pmod(turn - F.col("bucket"), F.lit(turns))
+        its_lanes = F.sequence(first_lane, F.lit(lanes - 1), F.lit(turns))
+        offered = terms.where(first_lane < lanes).withColumn("lane", F.explode(its_lanes))
+        shares.append(sum_rare(packs.where(F.col("lane") % turns == first_lane), offered))
+    return shares
 
 
 def _count_tokens(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -168,8 +179,20 @@ def _count_tokens(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"token": tokens, "count": counts})
 
 
-def _stored(rows: DataFrame) -> DataFrame:
+def _freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop an action's shuffle files when it ends, and not whenever garbage is next collected."""
+    return temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def _filter_of(rows: DataFrame) -> HashFilter:
+    with _freeing_shuffles(rows.sparkSession):
+        return HashFilter(rows)
+
+
+def _stored(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Cut the lineage with a table in the shared folder, which unlike a checkpoint can be read column by column."""
-    path = job_folder(rows.sparkSession, "lm_scoring")
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = files.join(scratch, files.unique_name()) if scratch else job_folder(spark, "lm_scoring")
+    with _freeing_shuffles(spark):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)

@@ -5,23 +5,39 @@ Hashes only deal sequences into buckets and rule out those that a table cannot h
 
 from __future__ import annotations
 
+from itertools import pairwise, repeat
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.llm.texts import MEGABYTE, as_lists, offsets_of, owners_of, per_slice, split_words
+from quayline.llm.texts import MEGABYTE, as_lists, offsets_of, owners_of, per_slice, split_words, utf8_bytes
 
 # Words hold no white space, so none can be mistaken for these.
 START, END, _SEPARATOR = "\t", "\n", "\r"
 SLICE_BYTES = 3 * MEGABYTE
 
-_BUCKET_TOKENS = 1 << 19
+# Buckets stand for the fewer tokens until they are many, and then for up to the more, so that packs stay long.
+MIN_BUCKET_TOKENS, _MAX_BUCKET_TOKENS, _MANY_BUCKETS = 1 << 19, 1 << 21, 256
+# With this seed, a single token has the hash that Spark's ``xxhash64`` gives it.
+_SEED = 42
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-# A filter has 2 ** 21 words of 64 bits, and is put together from pages of 2 ** 13.
-_FILTER_BITS, _PAGE_BITS = 21, 13
+# A filter has 2 ** 21 to 2 ** 23 words of 64 bits, and is put together from pages of 2 ** 13.
+_MIN_FILTER_BITS, _MAX_FILTER_BITS, _PAGE_BITS = 21, 23, 13
+_HASHES_PER_WORD = 8
+
+
+class Tally(NamedTuple):
+    """Sequences with their hashes and how often each occurs. ``owners`` has the list of each occurrence in turn."""
+
+    names: pa.StringArray
+    hashes: np.ndarray
+    counts: np.ndarray
+    owners: np.ndarray
 
 
 class Tokens:
@@ -29,7 +45,7 @@ class Tokens:
 
     def __init__(self, distinct: pa.StringArray, symbols: np.ndarray, offsets: np.ndarray):
         self.distinct, self.symbols, self.owners = distinct, symbols, owners_of(offsets)
-        digests = map(xxhash.xxh3_64_intdigest, distinct.cast(pa.binary()).to_numpy(zero_copy_only=False))
+        digests = map(xxhash.xxh64_intdigest, distinct.cast(pa.binary()).to_numpy(zero_copy_only=False), repeat(_SEED))
         self._hashes = np.fromiter(digests, np.uint64, len(distinct))[symbols]
 
     @classmethod
@@ -56,13 +72,24 @@ class Tokens:
         starts = np.flatnonzero(self.owners[: len(hashes)] == self.owners[length - 1 :])
         return starts, hashes[starts]
 
-    def names(self, starts: np.ndarray, length: int) -> pa.StringArray:
-        parts = (self.distinct.take(self.symbols[starts + step]) for step in range(length))
-        return pc.binary_join_element_wise(*parts, " ")
+    def tally(self, starts: np.ndarray, hashes: np.ndarray, length: int) -> Tally:
+        """Some of the ``sequences``, counted and in the order of their buckets.
+
+        Equal ones meet by the upper half of their hash. Those that merely share it may be listed more than once.
+        """
+        order = (np.sort(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)) & 0xFFFFFFFF).view(np.int64)
+        starts, is_first = starts[order], np.arange(len(order)) == 0
+        symbols = [self.symbols[step:][starts] for step in range(length)]
+        for column in symbols:
+            is_first[1:] |= column[1:] != column[:-1]
+        firsts = np.flatnonzero(is_first)
+        names = pc.binary_join_element_wise(*(self.distinct.take(column[firsts]) for column in symbols), " ")
+        counts = np.diff(firsts, append=len(starts)).astype(np.int32)
+        return Tally(names, hashes[order[firsts]], counts, self.owners[starts])
 
 
 class HashFilter:
-    """A blocked Bloom filter of a table's ``hash``. Its size is fixed: a fuller one passes more, but misses none."""
+    """A blocked Bloom filter of a table's ``hash``, of 16 to 64 MB. A fuller one passes more, but misses none."""
 
     def __init__(self, rows: DataFrame):
         def lay_out(key: tuple[pa.Scalar], filled: pa.Table) -> pa.Table:
@@ -70,20 +97,21 @@ class HashFilter:
             words[filled["word"].to_numpy() % len(words)] = filled["bits"].to_numpy()
             return pa.table({"page": [key[0].as_py()], "words": [words.tobytes()]})
 
+        self._bits = min(max((rows.count() // _HASHES_PER_WORD).bit_length(), _MIN_FILTER_BITS), _MAX_FILTER_BITS)
         bits = F.expr("shiftleft(1L, int(hash & 63)) | shiftleft(1L, int(shiftright(hash, 6) & 63))")
         pages = (
-            rows.groupBy(F.shiftrightunsigned("hash", 64 - _FILTER_BITS).alias("word"))
+            rows.groupBy(F.shiftrightunsigned("hash", 64 - self._bits).alias("word"))
             .agg(F.bit_or(bits).alias("bits"))
             .withColumn("page", F.shiftright("word", _PAGE_BITS))
             .groupBy("page")
             .applyInArrow(lay_out, "page long, words binary")
         )
-        self._words = np.zeros(1 << _FILTER_BITS, np.uint64)
+        self._words = np.zeros(1 << self._bits, np.uint64)
         for page in pages.toArrow().to_pylist():
             self._words.reshape(-1, 1 << _PAGE_BITS)[page["page"]] = np.frombuffer(page["words"], np.uint64)
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
-        words = self._words[hashes >> 64 - _FILTER_BITS]
+        words = self._words[hashes >> 64 - self._bits]
         return (words >> (hashes & 63)) & (words >> (hashes >> 6 & 63)) & 1 == 1
 
 
@@ -93,7 +121,7 @@ def count_sequences(texts: DataFrame, length: int, min_count: int, size: int, pa
     Such a sequence is as frequent without its first token or its last, so both must pass ``parts`` if that is given.
     A slice's counts travel as one compressed row for each bucket, and the number of buckets grows with the texts.
     """
-    buckets = size // _BUCKET_TOKENS + 1
+    buckets = bucket_count(size)
 
     def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokens = Tokens.of_texts(batch["text"])
@@ -104,33 +132,59 @@ def count_sequences(texts: DataFrame, length: int, min_count: int, size: int, pa
             passed[part_starts] = parts.passes(part_hashes)
             possible = passed[starts] & passed[starts + 1]
             starts, hashes = starts[possible], hashes[possible]
-        return _pack(tokens.names(starts, length), hashes % buckets)
+        found = tokens.tally(starts, hashes, length)
+        filled, sizes = np.unique(buckets_of(found.hashes, buckets), return_counts=True)
+        bounds = offsets_of(sizes)
+        return pa.record_batch(
+            {"bucket": filled, "names": pack_names(found.names, bounds), "counts": pack(found.counts, bounds)}
+        )
 
     def add_up(rows: pa.Table) -> pa.Table:
-        sums = _unpack(rows).group_by("sequence", use_threads=False).aggregate([("count", "sum")])
+        listed = pa.table({"sequence": unpack_names(rows["names"]).values, "count": unpack(rows["counts"], np.int32)})
+        sums = listed.group_by("sequence", use_threads=False).aggregate([("count", "sum")])
         frequent = sums.filter(pc.greater_equal(sums["count_sum"], min_count))
         _, hashes = Tokens.of_names(frequent["sequence"].combine_chunks()).sequences(length)
         return frequent.select(["sequence", "count_sum"]).append_column("hash", pa.array(hashes.view(np.int64)))
 
-    dealt = per_slice(deal, texts, "bucket long, names binary, size int, counts array<int>", SLICE_BYTES)
+    dealt = per_slice(deal, texts, "bucket long, names binary, counts binary", SLICE_BYTES)
     counted = dealt.groupBy("bucket").applyInArrow(add_up, "sequence string, count_sum long, hash long")
     return counted.withColumnRenamed("count_sum", "count")
 
 
-def _pack(names: pa.StringArray, buckets: np.ndarray) -> pa.RecordBatch:
-    """For each bucket, the distinct names in it and how often each is given."""
-    encoded = names.dictionary_encode()
-    numbers, homes = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), np.int64)
-    homes[numbers] = buckets
-    order, (filled, sizes) = pc.sort_indices(pa.array(homes)).to_numpy(), np.unique(homes, return_counts=True)
-    joined = pc.binary_join(as_lists(offsets_of(sizes), encoded.dictionary.take(order)), _SEPARATOR)
-    packed = pa.array([pa.compress(text.as_buffer(), "zstd", asbytes=True) for text in joined], pa.binary())
-    counts = as_lists(offsets_of(sizes), np.bincount(numbers)[order].astype(np.int32))
-    return pa.record_batch({"bucket": filled, "names": packed, "size": pc.binary_length(joined), "counts": counts})
+def bucket_count(size: int) -> int:
+    """Into how many buckets the sequences of ``size`` tokens are dealt."""
+    return max(min(size // MIN_BUCKET_TOKENS, _MANY_BUCKETS), size // _MAX_BUCKET_TOKENS) + 1
+
+
+def buckets_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> 32) * buckets >> 32).view(np.int64)
+
+
+def bucket_column(buckets: int) -> Column:
+    """``buckets_of`` for a table's ``hash``."""
+    return F.shiftright(F.shiftrightunsigned("hash", 32) * buckets, 32)
+
+
+def pack(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The values between each two bounds, compressed, after their size in bytes."""
+    codec, runs = pa.Codec("zstd"), (values[start:stop] for start, stop in pairwise(bounds.tolist()))
+    return pa.array([run.nbytes.to_bytes(4, "big") + codec.compress(run, asbytes=True) for run in runs], pa.binary())
+
+
+def unpack(packs: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The values of all packs end to end."""
+    return np.frombuffer(b"".join(_contents(packs)), kind)
+
+
+def pack_names(names: pa.StringArray, bounds: np.ndarray) -> pa.BinaryArray:
+    return pack(*utf8_bytes(pc.binary_join(as_lists(bounds, names), _SEPARATOR)))
+
+
+def unpack_names(packs: pa.ChunkedArray) -> pa.ListArray:
+    """The names of each pack."""
+    return pc.split_pattern(pa.array(_contents(packs), pa.binary()).view(pa.string()), _SEPARATOR)
 
 
-def _unpack(rows: pa.Table) -> pa.Table:
-    packed = zip(rows["names"].to_pylist(), rows["size"].to_pylist())
-    joined = pa.array([pa.decompress(names, size, "zstd", asbytes=True) for names, size in packed], pa.string())
-    names = pc.list_flatten(pc.split_pattern(joined, _SEPARATOR))
-    return pa.table({"sequence": names, "count": pc.list_flatten(rows["counts"])})
+def _contents(packs: pa.ChunkedArray) -> list[bytes]:
+    codec = pa.Codec("zstd")
+    return [codec.decompress(one[4:], int.from_bytes(one[:4], "big"), asbytes=True) for one in packs.to_pylist()]

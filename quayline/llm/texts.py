@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayline.functions.core import ColumnOrName, as_column
 
@@ -41,12 +42,15 @@ def per_text(
                 yield work(texts[rows].cast(pa.string()))
             _release_memory()
 
-    _bound_batches(SparkSession.active())
+    bound_batches(SparkSession.active())
     return F.arrow_udf(run, returns)(readable_text(text))
 
 
 def per_slice(
-    work: Callable[[pa.RecordBatch], pa.RecordBatch], rows: DataFrame, returns: str, slice_bytes: int = MEGABYTE
+    work: Callable[[pa.RecordBatch], pa.RecordBatch],
+    rows: DataFrame,
+    returns: StructType | str,
+    slice_bytes: int = MEGABYTE,
 ) -> DataFrame:
     """Whatever ``work`` makes of each slice of rows with a ``text``, such as counts for Spark to add up."""
 
@@ -63,7 +67,7 @@ def sliced(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.R
         _release_memory()
 
 
-def _bound_batches(spark: SparkSession) -> None:
+def bound_batches(spark: SparkSession) -> None:
     """Keep Arrow batches small, unless the session has chosen a size.
 
     The JVM and Python each hold a few batches of whole texts outside the heap. A lazy result is computed with the

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from datetime import datetime, timezone
 from typing import Any
 
@@ -84,6 +85,19 @@ def create_json(spark: SparkSession, path: str, document: Any) -> None:
         raise FileExistsError(path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name inside ``parent``, and afterwards remove that folder and nothing else."""
+    folder = join(parent, f"scratch-{unique_name()}")
+    system, location = _locate(spark, folder)
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"cannot make the new folder {folder}")
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

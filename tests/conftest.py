@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.local.dir": str(tmp_path_factory.mktemp("local")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Results must not depend on the session's time zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",

@@ -1,5 +1,6 @@
 import math
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -7,11 +8,17 @@ from pathlib import Path
 from statistics import fmean
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import SparkFiles
 
 from quayline import llm
+from quayline.llm import lm_scoring, sequences
 from quayline.llm.lm_scoring import Growth, fit_suffix_tree, score_texts
 from quayline.llm.queries import suffix_tree_scores
+from quayline.session import temporary_settings
+from quayline.sources.workspace import shared_folder
 from tests.llm.support import documents, odd_rows, prose, write_tables
 from tests.support import assert_same_rows, values
 
@@ -105,6 +112,41 @@ def test_odd_rows_are_scored_as_by_the_definition(spark, model, plain, common_sh
     assert_same_rows(scores.select(*columns).collect(), expected)
 
 
+def test_buckets_lanes_and_turns_change_no_score(spark, model, plain, monkeypatch):
+    monkeypatch.setattr(sequences, "MIN_BUCKET_TOKENS", 1000)
+    monkeypatch.setattr(lm_scoring, "MIN_BUCKET_TOKENS", 1000)
+    monkeypatch.setattr(lm_scoring, "_MIN_TURN_GROUPS", 4)
+    rows = list(enumerate(corpus(3, 400)))
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        scores = score_texts(documents(spark, rows), model, common_share=0.01)
+    assert_same_rows(scores.select("doc_id", "score").collect(), [(key, plain.score(text, 3)) for key, text in rows])
+
+
+def test_scoring_leaves_only_its_sums_on_disk(spark, model):
+    def files_now():
+        shuffles = Path(SparkFiles.getRootDirectory()).parents[1].glob("blockmgr-*/*/shuffle_*")
+        return set(shuffles), set(Path(shared_folder(spark)).rglob("*.parquet"))
+
+    draw = random.Random(5)
+    # Made-up words that the model has never seen, 400 kB even when compressed.
+    text = " ".join(draw.randbytes(8).hex() for _ in range(50_000))
+    shuffles, tables = files_now()
+    assert score_texts(documents(spark, [(1, text)]), model).first().n_tokens == 50_001
+    assert sum(path.stat().st_size for path in files_now()[1] - tables) < 20_000
+    # Spark removes shuffle files in the background.
+    deadline = time.monotonic() + 10
+    while files_now()[0] - shuffles and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not files_now()[0] - shuffles
+
+
+def test_sequences_with_the_same_hash_are_counted_apart():
+    tokens = sequences.Tokens.of_names(pa.array(["a b a b c b"]))
+    starts, hashes = tokens.sequences(2)
+    found = tokens.tally(starts, np.zeros_like(hashes), 2)
+    assert Counter(np.repeat(found.names.to_pylist(), found.counts)) == {"a b": 2, "b a": 1, "b c": 1, "c b": 1}
+
+
 def test_a_phrase_seen_three_times_is_learnt_among_millions_of_tokens(spark):
     phrase = "seven amber lanterns"
     large = fit_suffix_tree(documents(spark, enumerate([prose(1, 100_000, 8)] * 32 + [phrase] * 3)))
