@@ -120,7 +120,9 @@ def _update_profile(warehouse: Warehouse, path: str) -> None:
     changed = [name for name, content in hashes.items() if earlier.get("content_hashes", {}).get(name) != content]
     rows = [row for row in earlier.get("rows", []) if row["table_name"] not in changed]
     if changed:
-        rows += records_of(profile.exact_profile({name: warehouse.table(name).read() for name in changed}))
+        tables = {name: warehouse.table(name).read() for name in changed}
+        with profile.exact_profile_settings(warehouse.spark, tables):
+            rows += records_of(profile.exact_profile(tables))
     files.write_json(warehouse.spark, path, {"content_hashes": hashes, "rows": rows})
 
 

@@ -8,18 +8,24 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayline.functions.core import or_zero, percent_of, row_count
 from quayline.operators.combine import stack
+from quayline.operators.concurrency import for_each
+from quayline.operators.distinct import ID_WORD, ids_seen, with_id_bits
+from quayline.session import small_tasks
 from quayline.sources.literals import literal_frame
 
 PROFILED_TABLES = ("fact_orders", "fact_shipments", "fact_inventory", "dim_customer", "dim_product")
 
+# An exact count has a shuffle partition for so many cells, which fit in memory even if they all differ.
+CELLS_PER_PARTITION = 4_000_000
 # With these sizes a distinct count is typically off by under 1%, and the median's rank by under 0.3%.
 DISTINCT_SKETCH_BITS = 14
 MEDIAN_SKETCH_SIZE = 1000
@@ -60,30 +66,20 @@ def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: its type, nulls, exact number of distinct values and, for numbers, range and mean.
 
     Equal values are counted before the shuffle and then spread by value, so no column or hot value lands in one
-    task.
+    task. Compute the result within ``exact_profile_settings`` to keep tasks small however large the tables are.
     """
     scans = _scans(tables)
     values = stack(
-        tables[columns[0].table]
-        .selectExpr(f"posexplode(array({', '.join(column.sql for column in columns)})) AS (place, value)")
-        .groupBy("place", "value")
-        .agg(row_count().alias("occurrences"))
-        .selectExpr(
-            f"{scan} AS scan",
-            "place",
-            "occurrences",
-            "value IS NULL AS is_null",
-            f"CAST({'value' if any(column.is_numeric for column in columns) else 'NULL'} AS DOUBLE) AS number",
-        )
+        _tallies(tables[columns[0].table], columns).withColumn("scan", F.lit(scan))
         for scan, columns in enumerate(scans)
     )
     figures = values.groupBy("scan", "place").agg(
         F.expr("sum(occurrences) AS row_count"),
-        F.expr("sum(IF(is_null, occurrences, 0)) AS null_count"),
-        F.expr("count_if(NOT is_null) AS distinct_count"),
-        F.expr("min(number) AS min_value"),
-        F.expr("max(number) AS max_value"),
-        F.expr("try_divide(sum(number * occurrences), sum(IF(is_null, 0, occurrences))) AS mean_value"),
+        F.expr("sum(IF(members = 0, occurrences, 0)) AS null_count"),
+        F.expr("sum(members) AS distinct_count"),
+        F.expr("min(low) AS min_value"),
+        F.expr("max(high) AS max_value"),
+        F.expr("try_divide(sum(total), sum(IF(members = 0, 0, occurrences))) AS mean_value"),
     )
     return _with_names(figures, scans).select(
         "table_name",
@@ -97,6 +93,13 @@ def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def exact_profile_settings(spark: SparkSession, tables: Mapping[str, DataFrame]) -> AbstractContextManager[None]:
+    """Settings under which larger tables give an exact profile more tasks, and not larger ones."""
+    sizes = dict(zip(tables, for_each(spark, lambda rows: rows.count(), tables.values())))
+    cells = max((sizes[columns[0].table] * len(columns) for columns in _scans(tables)), default=0)
+    return small_tasks(spark, cells // CELLS_PER_PARTITION + 1)
+
+
 def approximate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: exact row and null counts, with sketched distinct counts and medians. Only sketches shuffle."""
     scans = _scans(tables)
@@ -132,6 +135,25 @@ def _scans(tables: Mapping[str, DataFrame]) -> list[list[_Column]]:
     return list(alike.values())
 
 
+def _tallies(rows: DataFrame, columns: Sequence[_Column]) -> DataFrame:
+    """Per column and value: its ``occurrences``, distinct ``members``, and ``low``, ``high`` and ``total`` number.
+
+    Up to 64 neighbouring integers share a row as its members. The row of the nulls has none.
+    """
+    cells = rows.selectExpr(f"posexplode(array({', '.join(column.sql for column in columns)})) AS (place, value)")
+    numeric = [place for place, column in enumerate(columns) if column.is_numeric]
+    number = F.when(F.col("place").isin(numeric), F.col("value").try_cast("double"))
+    if columns[0].common_type == "bigint":
+        groups = with_id_bits(cells, "value").groupBy("place", ID_WORD)
+        figures = or_zero(F.bit_count(ids_seen())), F.min(number), F.max(number), F.sum(number)
+    else:
+        groups = cells.groupBy("place", "value")
+        figures = F.col("value").isNotNull().cast("int"), number, number, number * row_count()
+    names = "occurrences", "members", "low", "high", "total"
+    named = (figure.alias(name) for figure, name in zip((row_count(), *figures), names))
+    return groups.agg(*named).select("place", *names)
+
+
 def _with_names(figures: DataFrame, scans: Sequence[Sequence[_Column]]) -> DataFrame:
     """A row for every column, with its description and whatever figures there are for its scan and place."""
     described = (

@@ -69,7 +69,8 @@ def column_profile(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Nulls, exact distinct counts and numeric ranges of every column of the five main tables."""
     tables = open_as_delivered(spark, data_dir, profile.PROFILED_TABLES)
     path = files.join(job_folder(spark, "column_profile", out_dir), "profile.json")
-    return write_summary(profile.exact_profile(tables), path)
+    with profile.exact_profile_settings(spark, tables):
+        return write_summary(profile.exact_profile(tables), path)
 
 
 def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:

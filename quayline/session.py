@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +26,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Parquet grows several times over when it is decoded, so this much of it makes a partition that fits in memory.
 INPUT_BYTES_PER_PARTITION = 128 << 20
 MAX_SHUFFLE_PARTITIONS = 100_000
+# Spark sizes tasks by compressed bytes, and a hash table of narrow distinct rows takes some twenty times as many.
+_SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
 
 _changing_settings = threading.RLock()
 
@@ -46,6 +48,12 @@ def size_shuffles(spark: SparkSession, data_dir: str) -> None:
         spark.conf.set(SHUFFLE_PARTITIONS, max(wanted, spark.sparkContext.defaultParallelism))
 
 
+def small_tasks(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Settings for an aggregation that keeps most of its rows: small splits, and at least so many partitions."""
+    wanted = max(min(partitions, MAX_SHUFFLE_PARTITIONS), int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return temporary_settings(spark, {**_SMALL_TASKS, SHUFFLE_PARTITIONS: str(wanted)})
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str], override: bool = True) -> Iterator[None]:
     """Apply settings and then restore the session. Without ``override``, those that it has chosen stay."""

@@ -1,5 +1,6 @@
 import json
 import math
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -13,7 +14,7 @@ from quayline.quality.contracts import Contract, check_contracts, check_freshnes
 from quayline.quality.enforcement import ContractGate
 from quayline.quality.profile import PROFILED_TABLES, approximate_profile, exact_profile
 from quayline.sources.schemas import columns_of
-from tests.support import by_key, frame, read_json, table, values, write_file
+from tests.support import by_key, frame, read_json, table, values, write_extracts, write_file
 
 
 def cells_of(data_dir, table_name, column):
@@ -129,6 +130,17 @@ def test_exact_profile_tells_close_values_apart(spark):
     assert tuple(profile["empty", "id"])[3:] == (0, 0, None, 0, None, None, None)
 
 
+def test_exact_profile_gets_more_partitions_for_more_cells(spark, tmp_path, plans, monkeypatch):
+    monkeypatch.setattr("quayline.quality.profile.CELLS_PER_PARTITION", 100)
+    keys = [*range(-100, 100), -(2**63), 2**63 - 1, 63, None]
+    folder = write_extracts(tmp_path, fact_orders=[{"order_id": key} for key in keys])
+    ids = by_key(queries.column_profile(spark, folder), "table_name", "column_name")["fact_orders", "order_id"]
+    assert (ids.null_count, ids.distinct_count, ids.min_value, ids.max_value) == (1, 202, -(2.0**63), 2.0**63)
+    partitions = re.findall(r"hashpartitioning\(place#\d+, \w+#\d+L?, (\d+)\)", "".join(plans()))
+    assert min(map(int, partitions)) > 40
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_approximate_profile_keeps_within_its_error(spark, rough_dir):
     profile = by_key(queries.column_profile_approx(spark, rough_dir), "table_name", "column_name")
     assert len(profile) == 35 + 32 + 21
