@@ -21,6 +21,8 @@ NODE_COLUMNS = {
     "product": "product_key",
     "region": "market_code",
 }
+# While orders are counted, a task holds an entry for each relation of about so many lines.
+LINES_PER_TASK = 250_000
 
 
 class Relation(NamedTuple):
@@ -79,11 +81,12 @@ def lines_with_segment(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def links(lines: DataFrame, relation: Relation) -> DataFrame:
     """The edges of one relation under their two plain key columns, for questions that need no others."""
-    return lines.dropna(subset=relation.columns).groupBy(*relation.columns).agg(*_edge_figures())
+    pairs = lines.dropna(subset=relation.columns).groupBy(*relation.columns)
+    return pairs.agg(late_sales().alias("late_revenue"), F.count_distinct("order_id").alias("orders"))
 
 
 def build_graph(tables: Mapping[str, DataFrame]) -> EntityGraph:
-    """The whole graph. All order relations come from one aggregation with a grouping set each, and so do nodes."""
+    """The whole graph. All order relations come from one pass over the lines, and all nodes from another."""
     stocked = tables["fact_inventory"].select("warehouse_key").dropna().distinct()
     holds = stocked.select(
         node_id("warehouse", "warehouse_key").alias("source_id"),
@@ -92,22 +95,34 @@ def build_graph(tables: Mapping[str, DataFrame]) -> EntityGraph:
         F.lit(0.0).alias("late_revenue"),
         F.lit(0).alias("orders"),
     )
-    return EntityGraph(_nodes(tables, holds), stack([_order_edges(lines_with_segment(tables)), holds]))
-
-
-def _edge_figures() -> list[Column]:
-    return [late_sales().alias("late_revenue"), F.count_distinct("order_id").alias("orders")]
-
-
-def _order_edges(lines: DataFrame) -> DataFrame:
-    pairs = lines.groupingSets([relation.columns for relation in ORDER_RELATIONS], *NODE_COLUMNS.values())
-    # Columns outside a row's grouping set are null, so at most one relation finds both of its ends.
+    tasks = tables["fact_orders"].count() // LINES_PER_TASK + 1
+    return EntityGraph(_nodes(tables, holds), stack([_order_edges(lines_with_segment(tables), tasks), holds]))
+
+
+def _order_edges(lines: DataFrame, tasks: int) -> DataFrame:
+    """Lines are dealt out by order, so the orders that each task counts for an edge simply add up."""
+    keys, order = list(NODE_COLUMNS.values()), ["order_id", "lot"]
+    # Lines without an order count for none, so they need not meet in one task.
+    lots = lines.withColumn("lot", F.when(F.col("order_id").isNull(), F.xxhash64(*keys)))
+    dealt = lots.repartition(max(tasks, lines.sparkSession.sparkContext.defaultParallelism), *order)
+    ends = (
+        F.struct(*(F.when(F.lit(key in relation.columns), F.col(key)).alias(key) for key in keys))
+        for relation in ORDER_RELATIONS
+    )
+    pairs = (
+        dealt.select(*order, "net_sales", "is_late", F.inline(F.array(*ends)))
+        .groupBy(*order, *keys)
+        .agg(late_sales().alias("late_revenue"))
+        .groupBy(*keys)
+        .agg(F.sum("late_revenue").alias("late_revenue"), F.count("order_id").alias("orders"))
+    )
+    # Columns outside a row's relation are null, so at most one relation finds both of its ends.
     candidates = []
     for relation in ORDER_RELATIONS:
         source, target = (node_id(end, NODE_COLUMNS[end]) for end in (relation.source, relation.target))
         edge = F.struct(source.alias("source_id"), F.lit(relation.name).alias("rel"), target.alias("target_id"))
         candidates.append(F.when(source.isNotNull() & target.isNotNull(), edge))
-    edges = pairs.agg(*_edge_figures()).withColumn("edge", F.coalesce(*candidates))
+    edges = pairs.withColumn("edge", F.coalesce(*candidates))
     return edges.where("edge IS NOT NULL").select("edge.*", "late_revenue", "orders")
 
 

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from quayline.graph import queries
@@ -5,7 +7,7 @@ from quayline.graph.answers import answer_from_graph
 from quayline.graph.build import build_graph
 from quayline.sources.stored import StoredTable
 from quayline.sources.tables import open_tables
-from tests.support import frame, star, values, write_extracts
+from tests.support import executed_plan, frame, star, values, write_extracts
 
 # Each question, and its answer in order: what it is about, the node that bears on it, and the late dollars.
 ANSWERS = {
@@ -63,6 +65,20 @@ def test_every_edge_ends_in_a_stored_node_and_none_is_a_person(spark, tmp_path,
     assert "Pat" not in " ".join(nodes)
 
 
+def test_more_lines_get_more_tasks_and_each_order_still_counts_once(spark, monkeypatch):
+    monkeypatch.setattr("quayline.graph.build.LINES_PER_TASK", 2)
+    line = {"vendor_key": 1, "warehouse_key": 10, "net_sales": 1.0, "is_late": 1}
+    lines = [{**line, "order_id": order, "product_key": key} for order in (*range(99), None) for key in (5, 5, 6)]
+    edges = build_graph(star(spark, fact_orders=lines)).edges
+    assert values(edges, "source_id", "target_id", "late_revenue", "orders") == [
+        ("product:5", "supplier:1", 200.0, 99),
+        ("product:6", "supplier:1", 100.0, 99),
+        ("supplier:1", "warehouse:10", 300.0, 99),
+    ]
+    by_order = re.findall(r"hashpartitioning\([^)]*order_id[^)]*, (\d+)\)", executed_plan(edges))
+    assert min(map(int, by_order)) > 150
+
+
 def test_neighbourhoods(spark, folder):
     graph = build_graph(open_tables(spark, folder))
     assert values(graph.node("supplier:1"), "late_revenue", "otif_pct") == [(80.0, 0.0)]
